@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.functions.sql import is_one_of
+from broadsheet.functions.sql import is_one_of, text_literal
 
 # Java's \w is ASCII only, which would cut Norwegian words at æ, ø and å.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -28,7 +28,7 @@ def keyword_tokens(keywords: str) -> Column:
 
 def meaningful_words(tokens: str, stop_words: Iterable[str] = ()) -> Column:
     """The tokens that are neither filler nor stop words, in order and with repeats."""
-    is_word = f'btrim(token, "{FILLER_CHARACTERS}") != ""'
+    is_word = f"btrim(token, {text_literal(FILLER_CHARACTERS)}) != ''"
     return F.expr(f"filter({tokens}, token -> {is_word} AND NOT {is_one_of('token', stop_words)})")
 
 

@@ -1,7 +1,6 @@
 """Content-based recommendation: articles whose wording is close to what a reader just read."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,13 @@ from broadsheet.functions.text import words_text
 from broadsheet.operators import tfidf
 from broadsheet.operators.interactions import PAIR, distinct_reads
 from broadsheet.operators.joins import skew_safe_join, translate, with_all_groups
-from broadsheet.operators.ordering import first_per_group, highest_with_ties, number_rows, with_rank
+from broadsheet.operators.ordering import (
+    first_per_group,
+    highest_with_ties,
+    number_rows,
+    with_rank,
+    with_sort_code,
+)
 from broadsheet.operators.sparse_join import Limits, SparseJoin
 from broadsheet.workspace import materialize
 
@@ -76,14 +81,13 @@ class ContentIndex:
     def approximate_neighbours(self, k: int = SIMILAR_ARTICLES) -> DataFrame:
         """Nearly the ``k`` closest other articles, in linear time and with their true cosines."""
         selves = self._ids.selectExpr("id AS src", "id AS dst")
-        rare_targets = min(self._limits.rare_targets, APPROXIMATE_RARE_TARGETS)
-        limits = replace(self._limits, rare_targets=rare_targets)
+        limits = self._limits.for_estimates(APPROXIMATE_RARE_TARGETS)
         join = SparseJoin(self._vectors, self._vectors, selves, limits)
         return self._decode(join.approximate_top(k, breadth=4).drop("shared"), self._ids)
 
     def neighbours_of_new(self, articles: DataFrame, k: int = SIMILAR_ARTICLES) -> DataFrame:
         """The ``k`` closest indexed articles for texts that take no part in the fit."""
-        numbered = number_rows(articles, ["doc_id"], "id").rows
+        numbered = with_sort_code(articles, ["doc_id"], "id")
         vectors = self._weigh(tfidf.count_terms(tfidf.with_terms(numbered.select("id", "text"))))
         nearest = SparseJoin(vectors, self._vectors, limits=self._limits).top(k)
         return self._decode(nearest.drop("shared"), numbered.select("id", "doc_id"))

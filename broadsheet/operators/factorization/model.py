@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import dot, hashed_vector
 from broadsheet.operators.interactions import both_sides
-from broadsheet.operators.joins import skew_safe_join
+from broadsheet.operators.joins import skew_safe_join, spread
 
 N_FACTORS = 40
 SEED = 42
@@ -71,10 +71,7 @@ def with_factors(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def initial_model(cells: DataFrame, n_factors: int = N_FACTORS, seed: int = SEED) -> FactorModel:
     """Uniform factors in [0, 1) and no bias, the same however the work is divided or retried."""
     start = {"factors": hashed_vector("side", "id", n_factors, seed), "bias": F.lit(0.0)}
-    ids = both_sides(cells).distinct()
-    # Hashing costs far more than the few bytes of an id suggest, so it is spread by count.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return FactorModel(ids.repartition(tasks, "id").withColumns(start))
+    return FactorModel(spread(both_sides(cells).distinct(), "id").withColumns(start))
 
 
 def factor_count(vectors: DataFrame, default: int = N_FACTORS) -> int:

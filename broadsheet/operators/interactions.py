@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.joins import skew_safe_join, translate
+from broadsheet.operators.joins import skew_safe_join, translate, union_all
 from broadsheet.operators.ordering import number_rows
 from broadsheet.operators.splits import TEST_DAYS, split_last_days
 from broadsheet.workspace import materialize
@@ -140,17 +140,19 @@ def index_matrices(events: DataFrame) -> IndexedMatrices:
 def with_sampled_zeros(reads: DataFrame, per_read: int, seed: int) -> DataFrame:
     """Reads with rating 1, plus for each up to ``per_read`` unread articles with rating 0.
 
-    A model that sees only ones learns a constant. The zeros are drawn by a hash of the read, so
-    a retried task draws the same ones.
+    A model that sees only ones learns a constant. Half of the zeros are drawn evenly from all
+    articles, and half in proportion to their readers, so that popularity alone does not explain
+    the ones. Draws follow a hash of the read, so a retried task makes the same.
     """
-    ones = reads.selectExpr(*PAIR, "1D AS rating")
-    if per_read == 0:
-        return ones
-    articles = number_rows(reads.select("doc_id").distinct(), ["doc_id"], "number")
-    number = f"1 + pmod(xxhash64({seed}, user_id, doc_id, draw), {max(articles.count, 1)})"
-    zeros = (
-        reads.selectExpr(*PAIR, f"explode(sequence(1, {per_read})) AS draw")
-        .selectExpr("user_id", f"{number} AS number", "0D AS rating")
-        .transform(translate, "number", articles.rows.select("number", "doc_id"), "doc_id")
-    )
-    return ones.unionByName(zeros).groupBy(*PAIR).agg(F.expr("max(rating) AS rating"))
+    cells = [reads.selectExpr(*PAIR, "1D AS rating")]
+    by_readers = reads.select("doc_id")
+    for urn, draws in ((by_readers.distinct(), (per_read + 1) // 2), (by_readers, per_read // 2)):
+        if draws:
+            lots, count = number_rows(urn, ["doc_id"], "lot")
+            lot = f"1 + pmod(xxhash64({seed}, user_id, doc_id, draw), {max(count, 1)})"
+            cells.append(
+                reads.selectExpr(*PAIR, f"explode(sequence(1, {draws})) AS draw")
+                .selectExpr("user_id", f"{lot} AS lot", "0D AS rating")
+                .transform(translate, "lot", lots.select("lot", "doc_id"), "doc_id")
+            )
+    return union_all(cells).groupBy(*PAIR).agg(F.expr("max(rating) AS rating"))

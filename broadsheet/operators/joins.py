@@ -37,6 +37,16 @@ def translate(rows: DataFrame, column: str, dictionary: DataFrame, output: str)
     return joined.drop(column).withColumnRenamed("_value", output)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` over all tasks, ahead of a step that multiplies the rows or their cost.
+
+    Left to itself, adaptive execution would pack such rows into a few tasks by their small size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Put tables end to end by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,7 +1,6 @@
 """Collaborative filtering by cosine neighbourhoods of readers or of articles."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.interactions import PAIR, both_sides, with_rating
 from broadsheet.operators.joins import skew_safe_join, translate
-from broadsheet.operators.ordering import number_rows
+from broadsheet.operators.ordering import with_sort_code
 from broadsheet.operators.sparse_join import Limits, SparseJoin
 from broadsheet.operators.walks import three_step_sums
 from broadsheet.workspace import materialize
@@ -40,7 +39,7 @@ class Neighbourhood:
             .agg(*exprs("count(*) AS degree", "sqrt(sum(rating * rating)) AS norm"))
         )
         self._limits = limits
-        self._nodes = number_rows(nodes, ["side", "id"], "code").rows
+        self._nodes = with_sort_code(nodes, ["side", "id"], "code")
         self._cells = materialize(self._encode(cells.select(*PAIR, "rating")).drop(*PAIR))
 
     def similar_pairs(self, kind: Kind, min_cosine: float = 0.0) -> DataFrame:
@@ -71,7 +70,7 @@ class Neighbourhood:
         """Nearly the ``k`` nearest others, in linear time and with their true cosines."""
         vectors = self._vectors(kind)
         selves = self._side(kind).selectExpr("code AS src", "code AS dst")
-        limits = replace(self._limits, rare_targets=min(self._limits.rare_targets, 4 * k))
+        limits = self._limits.for_estimates(rare_targets=4 * k)
         nearest = SparseJoin(vectors, vectors, selves, limits).approximate_top(k)
         return self._decode_pairs(nearest, kind)
 

@@ -23,13 +23,12 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) -> Numbered:
-    """Number all rows from 1 without gaps, with a distributed sort.
+def with_sort_code(rows: DataFrame, order: Sequence[str | Column], output: str) -> DataFrame:
+    """Sort the rows and give them distinct integers that rise in that order, with gaps.
 
-    Each sorted range counts its own rows, and only one count per partition is collected. The
-    numbers are fixed by a checkpoint, so losing an executor cannot change them.
+    The codes are fixed by a checkpoint, so losing an executor cannot change them.
     """
-    ranges = materialize(
+    return materialize(
         # The origin keeps a mass of rows with equal keys as spread out as it came in.
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
@@ -37,6 +36,14 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) ->
         .drop("_origin")
         .withColumn(output, F.monotonically_increasing_id())
     )
+
+
+def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) -> Numbered:
+    """Number all rows from 1 without gaps, with a distributed sort.
+
+    Each sorted range counts its own rows, and only one count per partition is collected.
+    """
+    ranges = with_sort_code(rows, order, output)
     partition = f"int(shiftright({output}, {_ROW_BITS}))"
     sizes = dict(ranges.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
@@ -55,7 +62,8 @@ def with_rank(rows: DataFrame, group: str, order: str) -> DataFrame:
 def first_per_group(rows: DataFrame, group: str, order: str, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so groups may have any size.
+    For ``n`` up to 1,000 Spark applies the limit in every task before the shuffle, so groups may
+    have any size.
     """
     return with_rank(rows, group, order).where(f"rank <= {n}")
 

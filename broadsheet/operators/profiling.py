@@ -184,7 +184,7 @@ def cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
         )
     )
     kinds = with_all_groups(report, {"kind": COLD_START_KINDS}, ["pairs", "users", "articles"])
-    return kinds.withColumn("share", F.expr("try_divide(pairs, sum(pairs) OVER ())"))
+    return kinds.withColumn("share", F.expr(f"try_divide(pairs, {test.count()})"))
 
 
 def most_active_users(events: DataFrame, n: int) -> DataFrame:
@@ -194,6 +194,7 @@ def most_active_users(events: DataFrame, n: int) -> DataFrame:
         .agg(F.expr("count(DISTINCT event_id) AS events"))
         .orderBy(F.desc("events"), "user_id")
         .limit(n)
+        # The only window without a partition in the library; it sees just these n rows.
         .selectExpr("row_number() OVER (ORDER BY events DESC, user_id) AS rank", "*")
     )
 

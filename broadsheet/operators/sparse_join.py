@@ -15,14 +15,14 @@ The few pairs that remain are completed by looking up their common features, so
 pair is lost.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import TIE_MARGIN, best_first, reaches
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.joins import skew_safe_join, union_all
+from broadsheet.operators.joins import skew_safe_join, spread, union_all
 from broadsheet.operators.ordering import first_per_group, number_rows
 from broadsheet.workspace import materialize
 
@@ -35,6 +35,8 @@ class Limits:
 
     # A feature with more targets than this is common.
     rare_targets: int = 500
+    # Common features are not worth pruning while together they make no more products than this.
+    cheap_products: int = 12_000_000
     # A source with more entries than this has its products summed by many tasks.
     source_entries: int = 5_000
     # A common feature's list is handed out in chunks of this many targets.
@@ -42,6 +44,10 @@ class Limits:
     # Interchangeable targets kept beyond those asked for, to stand in for excluded ones.
     stand_ins: int = 100
 
+    def for_estimates(self, rare_targets: int) -> "Limits":
+        """Limits under which no list longer than ``rare_targets`` is followed in full."""
+        return replace(self, rare_targets=min(self.rare_targets, rare_targets), cheap_products=0)
+
 
 @dataclass(frozen=True)
 class _Entries:
@@ -75,13 +81,17 @@ class SparseJoin:
         self._exclude = exclude
         common = targets.groupBy("feature").count().where(f"count > {limits.rare_targets}")
         busy = sources.groupBy("id").count().where(f"count > {limits.source_entries}")
-        marks = common.selectExpr("'common'").union(busy.selectExpr("'busy'"))
-        found = {mark for (mark,) in marks.distinct().collect()}
-
+        products, any_busy = (
+            _products(common, None if sources is targets else sources)
+            .selectExpr("products", "false AS is_busy")
+            .union(busy.selectExpr("0D", "true"))
+            .agg(*exprs("coalesce(sum(products), 0D)", "bool_or(is_busy)"))
+            .first()
+        )
         self._busy = None
-        if "busy" in found:
+        if any_busy:
             self._busy = materialize(busy.selectExpr("id AS src", "true AS is_busy"))
-        if "common" in found:
+        if products > limits.cheap_products:
             self._targets = self._divide(targets, common)
             self._sources = self._targets if sources is targets else self._divide(sources, common)
         else:
@@ -259,9 +269,9 @@ class SparseJoin:
             )
 
         if self._busy is None:
-            return total(rows.repartition("src"))
+            return total(spread(rows, "src"))
         rows = skew_safe_join(rows, self._busy, "src", "left")
-        ordinary = rows.where("is_busy IS NULL").repartition("src")
+        ordinary = spread(rows.where("is_busy IS NULL"), "src")
         return total(ordinary).union(total(rows.where("is_busy")))
 
     def _vetoes(self) -> list[DataFrame]:
@@ -295,6 +305,16 @@ class SparseJoin:
         )
 
 
+def _products(features: DataFrame, sources: DataFrame | None) -> DataFrame:
+    """An upper bound on the ``products`` of features that have ``count`` targets each."""
+    if sources is None:
+        return features.selectExpr("double(count) * count AS products")
+    probes = sources.groupBy("feature").agg(F.expr("count(*) AS probes"))
+    return features.join(probes, "feature", "left").selectExpr(
+        "double(count) * greatest(count, probes) AS products"
+    )
+
+
 def _with_floor(entries: DataFrame, floor: float) -> DataFrame:
     return entries.selectExpr("*", f"{floor}D AS floor", "false AS needs_spares")
 

@@ -11,7 +11,7 @@ from broadsheet.functions import text
 from broadsheet.functions.scores import best_first
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.interactions import PAIR, distinct_reads
-from broadsheet.operators.joins import skew_safe_join
+from broadsheet.operators.joins import skew_safe_join, spread
 from broadsheet.operators.ordering import first_per_group
 from broadsheet.workspace import materialize
 
@@ -51,7 +51,8 @@ def term_vocabulary(counts: DataFrame, documents: int) -> DataFrame:
             *exprs(
                 "IF(contains(term, ' '), 2, 1) AS n_tokens",
                 "sum(term_count) AS occurrences",
-                "count(term_count) AS doc_freq",
+                # Reading the count lets this share its shuffle with the weights.
+                "count_if(term_count > 0) AS doc_freq",
             )
         )
         .selectExpr("*", f"{smoothed_idf(documents)} AS idf")
@@ -81,10 +82,10 @@ def user_tfidf(events: DataFrame, corpus: DataFrame) -> DataFrame:
     reads = skew_safe_join(reads, sizes, "user_id")
 
     ordinary = count_terms(
-        reads.where(f"articles <= {MAX_ARTICLES_IN_ONE_TASK}").repartition("user_id")
+        spread(reads.where(f"articles <= {MAX_ARTICLES_IN_ONE_TASK}"), "user_id")
     ).selectExpr("*", "count(*) OVER (PARTITION BY user_id, term) AS doc_freq")
     active = count_terms(reads.where(f"articles > {MAX_ARTICLES_IN_ONE_TASK}"))
-    frequencies = active.groupBy("user_id", "term").agg(F.expr("count(term_count) AS doc_freq"))
+    frequencies = active.groupBy("user_id", "term").agg(F.expr("count(*) AS doc_freq"))
     active = skew_safe_join(active, frequencies, ["user_id", "term"])
 
     ordinary, active = (

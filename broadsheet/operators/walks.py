@@ -10,7 +10,7 @@ degree of their two ends (Chiba and Nishizeki 1985).
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.joins import skew_safe_join, union_all
+from broadsheet.operators.joins import skew_safe_join, spread, union_all
 from broadsheet.workspace import materialize
 
 
@@ -38,10 +38,8 @@ def three_step_sums(cells: DataFrame, requests: DataFrame) -> DataFrame:
         "head_norm AS foot_norm",
         "rating AS second_rating",
     )
-    # The join multiplies rows, so its input is spread by count and not by its small size.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wedges = (
-        descents.repartition(tasks, "apex", "middle")
+        spread(descents, "apex", "middle")
         .transform(skew_safe_join, onward, "middle")
         .where("foot_rank <= apex_rank")
     )

@@ -136,8 +136,10 @@ closest AS (
     SELECT doc_id, row_number() OVER (
             PARTITION BY doc_id ORDER BY round(coalesce(cosine, 0), 9) DESC, neighbour_id
         )::INT AS rank, neighbour_id, coalesce(cosine, 0) AS cosine
-    FROM (SELECT a.doc_id, b.doc_id AS neighbour_id FROM {corpus} a, {corpus} b)
-    LEFT JOIN cosines USING (doc_id, neighbour_id)
+    FROM (
+        SELECT a.doc_id, b.doc_id AS neighbour_id
+        FROM {corpus} a, (FROM {corpus} ORDER BY doc_id LIMIT 20) b
+    ) FULL JOIN cosines USING (doc_id, neighbour_id)
     QUALIFY rank <= 10
 )"""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from broadsheet.functions.sql import exprs, quoted
+from broadsheet.functions.sql import exprs, is_one_of, quoted
 from broadsheet.operators.joins import skew_safe_join
 from broadsheet.sources.raw_text import FILE_NAME, with_json_object
 from broadsheet.sources.tables import is_parquet, read_as
@@ -20,6 +20,11 @@ class Attribute(NamedTuple):
     column: str
     type: str = "STRING"
 
+    @classmethod
+    def parse(cls, text: str) -> "Attribute":
+        """Read ``name:column`` or ``name:column:type``."""
+        return cls(*text.split(":", 2))
+
 
 EVENT_ATTRIBUTES = (
     Attribute("eventId", "event_id", "BIGINT"),
@@ -44,21 +49,24 @@ _ADDED_COLUMNS = (
 ).split()
 
 
-def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivery as ``file_name, line_no, raw_line``.
+def read_event_lines(
+    spark: SparkSession, path: str, files: Iterable[str] | None = None
+) -> DataFrame:
+    """Read a delivery, or only the named ``files`` of it, as ``file_name, line_no, raw_line``.
 
     The path is a folder of text files, or a ``.parquet`` table that already has these columns.
     Large files are read in blocks by many tasks. A first pass counts the lines of each block,
     which turns a line's place in its block into its number in the file.
     """
+    is_wanted = "true" if files is None else is_one_of("file_name", files)
     if is_parquet(path):
-        return read_as(spark, path, "event_lines")
+        return read_as(spark, path, "event_lines").where(is_wanted)
     block = ["file_name", "block_start"]
-    lines = spark.read.text(path).selectExpr(
-        FILE_NAME,
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS place",
-        "value AS raw_line",
+    lines = (
+        spark.read.text(path)
+        .selectExpr(FILE_NAME, "_metadata.file_block_start AS block_start", "value AS raw_line")
+        .where(is_wanted)
+        .withColumn("place", F.monotonically_increasing_id())
     )
     lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start)"
     shifts = (

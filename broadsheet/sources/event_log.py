@@ -1,11 +1,14 @@
 """Opening a click log in whichever form it is kept."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from broadsheet.functions.sql import is_one_of
 from broadsheet.sources import event_files
+from broadsheet.sources.filesystem import Folder
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import SCHEMAS, is_parquet
 
@@ -16,34 +19,56 @@ class EventLog(NamedTuple):
     events: DataFrame
     rejects: DataFrame | None = None
 
-    def quarantine(self, output: str) -> None:
-        """Keep the rejected lines, if the log can have any, in ``output/rejected_lines``."""
-        if self.rejects is not None:
-            Table(self.rejects.sparkSession, f"{output}/rejected_lines").write(self.rejects)
+    def quarantine(self, output: str, keep_other_files: bool = False) -> None:
+        """Write the rejected lines, if the log can have any, to ``output/rejected_lines``."""
+        if self.rejects is None:
+            return
+        table = Table(self.rejects.sparkSession, f"{output}/rejected_lines")
+        if keep_other_files:
+            table.upsert(self.rejects, ["file_name"])
+        else:
+            table.write(self.rejects)
 
 
-def open_event_log(spark: SparkSession, path: str, keep_unknown: bool = False) -> EventLog:
+def open_event_log(
+    spark: SparkSession, path: str, keep_unknown: bool = False, files: Iterable[str] | None = None
+) -> EventLog:
     """Open a ``.parquet`` table of events or raw lines, a job's event table, or raw files.
 
     Events have the columns of ``page_views``; those from raw lines also have ``line_no``. Further
     columns of a table always come along. Finding further attributes in raw lines takes a pass
-    over them, which ``keep_unknown`` asks for.
+    over them, which ``keep_unknown`` asks for. ``files`` limits the log to some daily files.
     """
-    if is_parquet(path):
-        rows = spark.read.parquet(path)
-    elif version := (table := Table(spark, path)).latest():
-        rows = table.read(version)
-    else:
-        rows = event_files.read_event_lines(spark, path)
-    if "raw_line" not in rows.columns:
-        return EventLog(_with_declared_columns(rows))
-    names = event_files.attribute_names(rows) if keep_unknown else []
-    parsed = event_files.parse_event_lines(rows, event_files.undeclared_attributes(names))
+    events = _event_table(spark, path)
+    if events is not None:
+        return EventLog(events if files is None else events.where(is_one_of("log_file", files)))
+    lines = event_files.read_event_lines(spark, path, files)
+    names = event_files.attribute_names(lines) if keep_unknown else []
+    parsed = event_files.parse_event_lines(lines, event_files.undeclared_attributes(names))
     return EventLog(
         _with_declared_columns(event_files.valid_events(parsed)), event_files.rejected_lines(parsed)
     )
 
 
+def daily_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files that a log came in, in order."""
+    events = _event_table(spark, path)
+    if events is None and not is_parquet(path):
+        return Folder(spark, path).names()
+    rows = spark.read.parquet(path).select("file_name") if events is None else events[["log_file"]]
+    return sorted(name for (name,) in rows.distinct().collect())
+
+
+def _event_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The typed events at ``path``, or None if it holds raw lines."""
+    if is_parquet(path):
+        rows = spark.read.parquet(path)
+        return None if "raw_line" in rows.columns else _with_declared_columns(rows)
+    table = Table(spark, path)
+    version = table.latest()
+    return _with_declared_columns(table.read(version)) if version else None
+
+
 def _with_declared_columns(events: DataFrame) -> DataFrame:
     """Give the declared columns their types, and add the optional ones that are absent."""
     if "log_file" not in events.columns:

@@ -102,7 +102,10 @@ class Table(Output):
         return self._read_version(self._add_part(rows, [], notes, partition_by))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Replace all stored rows of every key in ``rows``. Key columns must not be null."""
+        """Replace all stored rows of every key in ``rows``; with an empty key, just append.
+
+        Key columns must not be null.
+        """
         previous = self.latest()
         notes = {**notes, "key": list(key)}
         version = self._add_part(rows, previous.notes["parts"] if previous else [], notes)
@@ -135,9 +138,9 @@ class Table(Output):
             reader.parquet(f"{self.path}/{part['name']}").to(schema.toNullable())
             for part in reversed(version.notes["parts"][skip:])
         )
-        newer = rows
+        newer, key = rows, version.notes.get("key")
         for part in older_parts:
-            rows = rows.unionByName(part.join(newer, version.notes["key"], "left_anti"))
+            rows = rows.unionByName(part.join(newer, key, "left_anti") if key else part)
             newer = newer.unionByName(part)
         return rows
 

@@ -1,15 +1,16 @@
 """Continuous loading and enrichment of clicks."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import articles, deliveries
 from broadsheet.operators.interactions import PAIR, interactions
 from broadsheet.sources import event_files
 from broadsheet.sources.metadata_csv import read_metadata
+from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import read_stop_words
 from broadsheet.streaming.inputs import stream_event_lines, stream_table
-from broadsheet.streaming.runner import Running, start_appending, start_upserting
-from broadsheet.workspace import store
+from broadsheet.streaming.runner import Running, start_batches, start_upserting, upsert_once
+from broadsheet.workspace import materialize
 
 
 def follow_event_files(
@@ -23,8 +24,10 @@ def follow_event_files(
     newest = deliveries.newest_event_versions(event_files.valid_events(parsed)).select(
         *event_files.EVENT_COLUMNS, *event_files.LINE_POSITION, "deliveries"
     )
-    loading = start_upserting(newest, ["event_id"], output, "events", every)
-    rejecting = start_appending(event_files.rejected_lines(parsed), output, "rejected_lines", every)
+    loading = start_upserting(newest, ["event_id"], f"{output}/events", every)
+    rejecting = start_upserting(
+        event_files.rejected_lines(parsed), [], f"{output}/rejected_lines", every
+    )
     return Running([*loading.queries, *rejecting.queries], loading.read)
 
 
@@ -37,11 +40,15 @@ def follow_enriched_events(
     every: str | None = None,
 ) -> Running:
     """Append each click once to ``enriched_events``, with its article's metadata and words."""
+    table = Table(spark, f"{output}/enriched_events")
     records = read_metadata(spark, metadata)
-    documents = store(articles.article_documents(records, read_stop_words(spark, stop_words)))
+    documents = materialize(articles.article_documents(records, read_stop_words(spark, stop_words)))
     clicks = stream_table(spark, events, "page_views").where("doc_id IS NOT NULL")
-    enriched = articles.enrich_events(clicks.dropDuplicates(["event_id"]), documents)
-    return start_appending(enriched, output, "enriched_events", every)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert_once(table, articles.enrich_events(batch, documents), [], batch_id)
+
+    return start_batches(clicks.dropDuplicates(["event_id"]), apply, table, every)
 
 
 def follow_interactions(
@@ -49,4 +56,4 @@ def follow_interactions(
 ) -> Running:
     """Keep the reader-by-article matrix ``interactions`` up to date."""
     cells = interactions(stream_table(spark, events, "page_views"))
-    return start_upserting(cells, PAIR, output, "interactions", every)
+    return start_upserting(cells, PAIR, f"{output}/interactions", every)

@@ -47,7 +47,7 @@ def follow_daily_stats(
         )
         upsert_once(table, added_to(table, increments, ["local_date"]), ["local_date"], batch_id)
 
-    return Running([start_batches(new, apply, f"{output}/checkpoints/daily_stats", every)], table.read)
+    return start_batches(new, apply, table, every)
 
 
 def follow_list_ctr(
@@ -82,8 +82,7 @@ def follow_list_ctr(
         upsert_once(rates, totals, day, batch_id)
         upsert_once(impressions, batch, impression, batch_id)
 
-    query = start_batches(outcomes, apply, f"{output}/checkpoints/list_ctr", every)
-    return Running([query], rates.read)
+    return start_batches(outcomes, apply, rates, every)
 
 
 def _impression_outcomes(served: DataFrame, clicks: DataFrame, window: int) -> DataFrame:

@@ -32,13 +32,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as Parquet, whose true size Spark knows before it plans a join.
-
-    That matters for the fixed side of a stream, where joins are not re-planned as they run.
-    """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,7 +22,6 @@ Check = Callable[[pa.Table, str], None]
 
 # A model wider than its matrix is only determined up to rounding errors over the penalty.
 FACTOR_TOLERANCE = 1e-8
-PAIR = ["user_id", "doc_id"]
 RATED_CELLS = """
 SELECT user_id, doc_id, avg(rating) AS rating FROM article_ratings
 WHERE doc_id IS NOT NULL AND rating != 0 GROUP BY ALL"""

@@ -1,17 +1,22 @@
 """Building small tables, and comparing results regardless of row order."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from broadsheet.sources.filesystem import Folder
 from broadsheet.sources.tables import SCHEMAS, table_path
 
 
@@ -35,6 +40,21 @@ def write_table(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
     return path
 
 
+@contextmanager
+def stop_before_completing(output: str, after: int = 0, raises: type = InterruptedError):
+    """Stop the job just before it completes a version of an output, once ``after`` succeeded."""
+    write_note, completed = Folder.write_note, count()
+
+    def write_or_stop(folder: Folder, *arguments) -> None:
+        if folder.path.endswith(f"/{output}") and next(completed) >= after:
+            raise InterruptedError("stopped for the test")
+        write_note(folder, *arguments)
+
+    with patch.object(Folder, "write_note", write_or_stop):
+        with pytest.raises(raises, match="stopped for the test"):
+            yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
