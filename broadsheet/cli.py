@@ -59,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
         )
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()

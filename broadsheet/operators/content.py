@@ -43,7 +43,7 @@ class ContentIndex:
         self._vectors = self._weigh(counts)
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
-        """Every pair ``doc_id < neighbour_id`` that reaches ``min_cosine``, and its shared terms."""
+        """Every pair ``doc_id < neighbour_id`` from ``min_cosine`` up, and its ``shared`` terms."""
         join = SparseJoin(self._vectors, self._vectors, limits=self._limits)
         return self._decode(join.pairs(min_cosine, "src < dst"), self._ids)
 
@@ -60,7 +60,8 @@ class ContentIndex:
         """
         ids, sources = self._ids, self._vectors
         if of is not None:
-            ids = materialize(ids.join(of.select("doc_id").distinct(), "doc_id").select(ids.columns))
+            wanted = ids.join(of.select("doc_id").distinct(), "doc_id")
+            ids = materialize(wanted.select("id", "doc_id"))
             sources = sources.join(ids, "id", "left_semi")
         selves = None if include_self else ids.selectExpr("id AS src", "id AS dst")
         nearest = SparseJoin(sources, self._vectors, selves, self._limits).top(k).drop("shared")
@@ -139,7 +140,7 @@ def merge_seed_lists(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
 
     Seeds go by their rank, then by ``event_id``.
     """
-    lists = neighbours.selectExpr("doc_id AS seed_doc_id", "neighbour_id AS doc_id", "rank", "cosine")
+    lists = neighbours.withColumnsRenamed({"doc_id": "seed_doc_id", "neighbour_id": "doc_id"})
     return (
         seeds.groupBy("user_id", F.expr("doc_id AS seed_doc_id"))
         .agg(F.expr("min(struct(rank, event_id)) AS turn"))

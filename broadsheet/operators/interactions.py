@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.joins import skew_safe_join, translate, union_all
 from broadsheet.operators.ordering import number_rows
-from broadsheet.operators.splits import TEST_DAYS, split_last_days
+from broadsheet.operators.splits import TEST_DAYS, holdout_start, split_at
 from broadsheet.workspace import materialize
 
 PAIR = ["user_id", "doc_id"]
@@ -23,7 +23,9 @@ def interactions(events: DataFrame, *groups: str) -> DataFrame:
     return (
         events.where("doc_id IS NOT NULL")
         .groupBy(*groups, *PAIR)
-        .agg(*exprs("1D AS rating", "min(event_time) AS first_time", "max(event_time) AS last_time"))
+        .agg(
+            *exprs("1D AS rating", "min(event_time) AS first_time", "max(event_time) AS last_time")
+        )
     )
 
 
@@ -69,16 +71,28 @@ def users_in_both_splits(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """A log whose last days are held out: its events, and the stored reads of each split."""
+    """A click log, the second in which its held-out days start, and each split's stored reads."""
 
     events: DataFrame
+    test_start: int
     reads: DataFrame
 
     @classmethod
     def of(cls, events: DataFrame, days: int = TEST_DAYS) -> "Holdout":
         """Split a click log and reduce it, once, to its distinct reads."""
-        events = split_last_days(events, days)
-        return cls(events, materialize(distinct_reads(events, "split")))
+        start = holdout_start(events, days) or 0
+        labelled = events.withColumn("split", split_at("event_time", start - 1))
+        return cls(events, start, materialize(distinct_reads(labelled, "split")))
+
+    @property
+    def train_events(self) -> DataFrame:
+        """Events before the held-out days, by a filter that reaches the scan."""
+        return self.events.where(f"event_time < {self.test_start}")
+
+    @property
+    def test_events(self) -> DataFrame:
+        """Events of the held-out days, by a filter that reaches the scan."""
+        return self.events.where(f"event_time >= {self.test_start}")
 
     @property
     def train(self) -> DataFrame:

@@ -16,14 +16,11 @@ SERVED_LIST = ["user_id", "recommender"]
 
 def list_entries(served: DataFrame) -> DataFrame:
     """Each article of a served list once, as it stood in its lowest slot."""
-    return (
-        served.groupBy(*SERVED_LIST, "doc_id")
-        .agg(
-            *exprs(
-                "min(slot) AS slot",
-                "min_by(score, slot) AS score",
-                "min_by(served_time, slot) AS served_time",
-            )
+    return served.groupBy(*SERVED_LIST, "doc_id").agg(
+        *exprs(
+            "min(slot) AS slot",
+            "min_by(score, slot) AS score",
+            "min_by(served_time, slot) AS served_time",
         )
     )
 
@@ -109,7 +106,7 @@ def reciprocal_hit_rank(flagged: DataFrame) -> DataFrame:
 def compare_recommenders(
     lists: Mapping[str, DataFrame], truth: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """Judge each method's ranked lists on the same ``users`` and their distinct ``truth`` reads.
+    """Rate each method's ranked lists on the same ``users`` and their distinct ``truth`` reads.
 
     A reader for whom a method has no list counts against it.
     """

@@ -43,7 +43,7 @@ class Neighbourhood:
         self._cells = materialize(self._encode(cells.select(*PAIR, "rating")).drop(*PAIR))
 
     def similar_pairs(self, kind: Kind, min_cosine: float = 0.0) -> DataFrame:
-        """Every pair ``id < neighbour_id`` with a ``cosine`` above 0 and of ``min_cosine`` or more."""
+        """Each pair once, lower id first, whose ``cosine`` is positive and reaches the minimum."""
         vectors = self._vectors(kind)
         pairs = SparseJoin(vectors, vectors, limits=self._limits).pairs(min_cosine, "src < dst")
         return self._decode_pairs(pairs, kind)
@@ -126,14 +126,18 @@ class Neighbourhood:
         user_codes = self._codes("user", users)
         shares = materialize(
             self._nearest(kind, k, user_codes if kind == "user" else None).selectExpr(
-                "src AS id", "dst AS feature", "score / sum(score) OVER (PARTITION BY src) AS weight"
+                "src AS id",
+                "dst AS feature",
+                "score / sum(score) OVER (PARTITION BY src) AS weight",
             )
         )
         histories = _restrict(
             self._cells.selectExpr("user_code AS id", "item_code AS feature", "rating AS weight"),
             user_codes,
         )
-        readers = self._cells.selectExpr("item_code AS id", "user_code AS feature", "rating AS weight")
+        readers = self._cells.selectExpr(
+            "item_code AS id", "user_code AS feature", "rating AS weight"
+        )
         sources, targets = (shares, readers) if kind == "user" else (histories, shares)
         already_read = histories.selectExpr("id AS src", "feature AS dst")
         return (

@@ -204,5 +204,7 @@ def reading_breadth(events: DataFrame) -> DataFrame:
     return (
         events.withColumn("day", local_date("event_time"))
         .groupBy("user_id")
-        .agg(*exprs("count(DISTINCT doc_id) AS articles", "int(count(DISTINCT day)) AS active_days"))
+        .agg(
+            *exprs("count(DISTINCT doc_id) AS articles", "int(count(DISTINCT day)) AS active_days")
+        )
     )

@@ -54,7 +54,8 @@ class _Entries:
     """One side's entries by kind of feature.
 
     Every entry carries the ``norm`` of its vector's common part, and whether that part is
-    ``wide``. A common entry also has the ``tail``: the norm of it and all still more common ones.
+    ``wide``. A common entry also has its ``tail``, the norm of it and all still more common ones,
+    and as its ``company`` the next of those.
     """
 
     rare: DataFrame
@@ -122,18 +123,23 @@ class SparseJoin:
     def approximate_top(self, k: int, breadth: int = 2) -> DataFrame:
         """Nearly the ``k`` best matches, at a cost that is linear in the number of entries.
 
-        A common feature only offers its ``breadth * k`` heaviest targets, and as many candidates
-        per source are scored in full. Scores are exact; only the choice of matches may err.
+        A common feature only offers its ``breadth * k`` heaviest targets, and as many again of
+        those that keep the same company as the source. That many candidates per source are then
+        scored in full. Scores are exact; only the choice of matches may err.
         """
         probes = self._rare_probes(_with_floor(self._sources.rare, 0.0))
         if self._sources.common is None:
             return _best(self._sum_products(probes), k)
+        sources, targets = (
+            side.common.withColumn("company", F.expr("explode(array(0L, company))"))
+            for side in (self._sources, self._targets)
+        )
         leaders = (
-            first_per_group(self._targets.common, "feature", "weight DESC, id", breadth * k)
-            .groupBy("feature")
+            first_per_group(targets, "feature, company", "weight DESC, id", breadth * k)
+            .groupBy("feature", "company")
             .agg(F.expr(_PARTNERS))
         )
-        led = skew_safe_join(_with_floor(self._sources.common, 0.0), leaders, "feature")
+        led = skew_safe_join(_with_floor(sources, 0.0), leaders, ["feature", "company"])
         sums = self._sum_products(probes, _as_probes(led, is_rare=False))
         shortlist = first_per_group(sums, "src", best_first("score", "dst"), breadth * k)
         return _best(self._complete(shortlist), k)
@@ -170,8 +176,12 @@ class SparseJoin:
         entries = materialize(
             skew_safe_join(tagged, profiles, "id", "left").fillna({"norm": 0.0, "wide": False})
         )
-        tail = "sqrt(sum(weight * weight) OVER (PARTITION BY id ORDER BY count DESC, feature))"
-        common = entries.where("count IS NOT NULL").withColumn("tail", F.expr(tail))
+        commonest_first = "PARTITION BY id ORDER BY count DESC, feature"
+        common = entries.where("count IS NOT NULL").selectExpr(
+            "*",
+            f"sqrt(sum(weight * weight) OVER ({commonest_first})) AS tail",
+            f"xxhash64(lag(feature) OVER ({commonest_first})) AS company",
+        )
         return _Entries(entries.where("count IS NULL").drop("count"), common.drop("count"))
 
     def _set_aside_lookalikes(self, k: int, floors: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,8 +44,7 @@ def split_last_days(
 ) -> DataFrame:
     """Add ``split``: 'test' for the last ``days`` calendar days of the log, else 'train'.
 
-    The boundary is a constant in epoch seconds, so no row needs a time zone conversion and a
-    filter on the split can reach the scan.
+    The boundary is a constant in epoch seconds, so no row needs a time zone conversion.
     """
     start = holdout_start(rows, days, time, zone) or 0
     return rows.withColumn("split", split_at(time, start - 1))

@@ -54,7 +54,8 @@ def three_step_sums(cells: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     # One request and one cell. A wedge that returns to its apex counts in one direction only.
-    is_asking = "IF(first_rating IS NULL, second_rating IS NOT NULL, second_rating IS NULL AND foot != apex)"
+    is_asking = """(first_rating IS NULL AND second_rating IS NOT NULL)
+        OR (first_rating IS NOT NULL AND second_rating IS NULL AND foot != apex)"""
     asking_wedges = wedges.where(is_asking).selectExpr(
         "apex",
         "foot",

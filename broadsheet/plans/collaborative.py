@@ -32,7 +32,7 @@ def load_holdout(spark: SparkSession, events: str, test_days: int = TEST_DAYS) -
 def build_matrices(
     spark: SparkSession, events: str, output: str, test_days: int = TEST_DAYS
 ) -> DataFrame:
-    """Write the train and test ``matrices`` of ones, and the ``users`` and ``articles`` numbering."""
+    """Write the train and test ``matrices``, and the numbers of ``users`` and ``articles``."""
     matrices = index_matrices(split_last_days(open_event_log(spark, events).events, test_days))
     Table(spark, f"{output}/users").write(matrices.users)
     Table(spark, f"{output}/articles").write(matrices.articles)
@@ -122,7 +122,7 @@ def compare_methods(
     n: int = LIST_LENGTH,
     test_days: int = TEST_DAYS,
 ) -> DataFrame:
-    """Judge the factor, neighbourhood and hybrid lists by what returning readers read next."""
+    """Compare the factor, neighbourhood and hybrid lists with what returning readers read next."""
     holdout = load_holdout(spark, events, test_days)
     users = materialize(holdout.returning_users)
     neighbourhood = Neighbourhood(holdout.train)
@@ -138,11 +138,11 @@ def compare_methods(
 
 def _write_described_lists(model: FactorModel, holdout: Holdout, n: int, output: str) -> DataFrame:
     lists = scoring.recommend(model, holdout.train, n, holdout.returning_users)
-    described = describe_recommendations(lists, holdout.events.where("split = 'test'"))
+    described = describe_recommendations(lists, holdout.test_events)
     return Table(lists.sparkSession, f"{output}/recommendations").write(described)
 
 
 def _content_candidates(holdout: Holdout, metadata: str, stop_words: str | None) -> DataFrame:
     spark = holdout.events.sparkSession
     corpus = word_texts(read_metadata(spark, metadata), read_stop_words(spark, stop_words))
-    return hybrid.content_candidates(holdout.events.where("split = 'train'"), holdout.train, corpus)
+    return hybrid.content_candidates(holdout.train_events, holdout.train, corpus)

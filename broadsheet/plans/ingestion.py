@@ -33,7 +33,8 @@ def export_metadata(
     else:
         parsed = materialize(parsed)
         Table(spark, f"{output}/rejected_files").write(article_files.rejected_files(parsed))
-        write_metadata_csv(article_files.article_metadata(parsed, keep), f"{output}/metadata", quoted)
+        records = article_files.article_metadata(parsed, keep)
+        write_metadata_csv(records, f"{output}/metadata", quote_all=quoted)
         metadata = read_metadata(spark, f"{output}/metadata")
     return metadata.fillna("") if quoted else metadata
 
@@ -60,7 +61,7 @@ def load_events(
 ) -> DataFrame:
     """Load a folder of click files into a typed event table with local time.
 
-    Writes ``events``, ``rejected_lines`` and ``file_counts``. ``extra`` declares further attributes.
+    Writes ``events``, ``rejected_lines`` and ``file_counts``. ``extra`` declares more attributes.
     """
     parsed = _parse_delivery(spark, events, output, extra)
     loaded = event_files.valid_events(parsed).withColumn("local_time", local_time("event_time"))

@@ -154,7 +154,8 @@ def masked_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's yes-or-no predictions against each reader's held-out reading."""
-    return scoring.threshold_metrics(_stored_model(spark, data_dir), read_holdout(spark, data_dir).test)
+    truth = read_holdout(spark, data_dir).test
+    return scoring.threshold_metrics(_stored_model(spark, data_dir), truth)
 
 
 def _stored_model(spark: SparkSession, data_dir: str) -> FactorModel:

@@ -4,7 +4,7 @@ from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.joins import skew_safe_join
@@ -19,9 +19,8 @@ METADATA_FIELDS = {
     "title": "title",
     "createtime": "createtime",
 }
-ARTICLE_SCHEMA = StructType().add(
-    "fields", ArrayType(StructType().add("field", StringType()).add("value", StringType()))
-)
+FIELD_LIST = ArrayType(StructType().add("field", StringType()).add("value", StringType()))
+ARTICLE_SCHEMA = StructType().add("fields", FIELD_LIST)
 
 Keep = Literal["first", "last"]
 
@@ -49,17 +48,26 @@ def parse_article_files(files: DataFrame) -> DataFrame:
 
     Other fields, such as the body, are dropped here, before anything is stored or shuffled.
     """
-    parsed = with_json_object(files, "raw_json", ARTICLE_SCHEMA, "article")
     # Only a file that does not fit the schema is parsed again, to see if it is an object at all.
-    parsed = with_json_object(parsed, "IF(article IS NULL, raw_json, '{}')", StructType(), "object")
-    return parsed.selectExpr(
-        "file_name",
-        """CASE
-            WHEN object IS NULL THEN 'not_an_object'
-            WHEN forall(article.f0, entry -> entry IS NOT NULL) THEN 'ok'
-            ELSE 'no_fields'
-        END AS status""",
-        f"filter(article.f0, entry -> entry.field IN {tuple(METADATA_FIELDS)}) AS fields",
+    misfit = "IF(article IS NULL, raw_json, '{}')"
+    any_shape = StructType().add("fields", VariantType())
+    return (
+        files.transform(with_json_object, "raw_json", ARTICLE_SCHEMA, "article")
+        .transform(with_json_object, misfit, any_shape, "object")
+        .selectExpr(
+            "file_name",
+            "object IS NOT NULL AS is_object",
+            f"coalesce(article.f0, try_cast(object.f0 AS {FIELD_LIST.simpleString()})) AS entries",
+        )
+        .selectExpr(
+            "file_name",
+            """CASE
+                WHEN NOT is_object THEN 'not_an_object'
+                WHEN forall(entries, entry -> entry IS NOT NULL) THEN 'ok'
+                ELSE 'no_fields'
+            END AS status""",
+            f"filter(entries, entry -> entry.field IN {tuple(METADATA_FIELDS)}) AS fields",
+        )
     )
 
 
@@ -79,7 +87,7 @@ def rejected_files(parsed: DataFrame, require_id: bool = False) -> DataFrame:
 
 
 def audit_article_files(parsed: DataFrame) -> DataFrame:
-    """Per file, the metadata fields that are missing or repeated and how many files share its id."""
+    """Per file, the fields that are missing or repeated, and how many files share its id."""
 
     def fields_where(conditions: dict[str, str]) -> str:
         names = ", ".join(f"IF({test}, '{field}', NULL)" for field, test in conditions.items())

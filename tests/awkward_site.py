@@ -30,6 +30,13 @@ ODD_TITLES = [
     "brann i Trondheim",
     "brann i Trondheim",
 ]
+FURTHER_FIELDS = [
+    ("body", ["x"]),
+    ("Title", "no"),
+    ("title", None),
+    ("title", 7),
+    ("createtime", "2016"),
+]
 # Lines and files below are broken on purpose.
 BROKEN_LINES = [
     "",
@@ -77,14 +84,16 @@ def _page_views(chance: random.Random) -> list[tuple]:
     rows = []
     for event_id in chance.sample(range(-50, 5000), 700):
         user = CRAWLER if chance.random() < 1 / 3 else chance.choice(USERS)
-        article = LIVE_PAGE if chance.random() < 1 / 3 else chance.choice([*ARTICLES, None, None, ""])
+        is_live = chance.random() < 1 / 3
+        article = LIVE_PAGE if is_live else chance.choice([*ARTICLES, None, None, ""])
         # Few distinct times, on both sides of midnight, so that many events tie.
         time = START + chance.randrange(0, 59, 2) * DAY + chance.choice([-3601, -3600, -1, 0])
         arrival = datetime.fromtimestamp(time + chance.choice([0, 3600, 3600, 5 * DAY]), UTC)
         active = chance.choice([None, 0.0, 5.0, 5.0, 9e4, math.nan, math.inf])
         title = chance.choice([None, _headline(chance)])
         url = f"https://news.example/{event_id}"
-        rows.append((event_id, user, article, time, title, url, active, None, "", f"{arrival:%Y%m%d}"))
+        log_file = f"{arrival:%Y%m%d}"
+        rows.append((event_id, user, article, time, title, url, active, None, "", log_file))
     last = START + 58 * DAY
     rows.append((6000, "rd:new", "fresh", last, None, None, None, None, None, "20170331"))
     rows.append((6001, "rd:idle", None, START, None, None, None, None, None, "20170201"))
@@ -128,10 +137,7 @@ def _article_files(chance: random.Random, metadata: list[tuple]) -> list[tuple]:
     files = [*BROKEN_FILES, '{"fields": []}']
     for record in metadata[4:] + new:
         pairs = list(zip(["id", "keywords", "title", "createtime"], record))
-        pairs += chance.sample(
-            [("body", ["x"]), ("Title", "no"), ("title", None), ("title", 7), ("createtime", "2016")],
-            chance.randint(0, 2),
-        )
+        pairs += chance.sample(FURTHER_FIELDS, chance.randint(0, 2))
         fields = [{"field": field, "value": value} for field, value in pairs]
         files.append(json.dumps({"fields": fields}, indent=chance.choice([None, 2])))
     return [(f"{n}.json", text) for n, text in enumerate(files)]

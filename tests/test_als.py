@@ -36,7 +36,8 @@ def test_errors_after_two_iterations(spark):
     cells = [(*cell, "train") for cell in CLICKS] + [(*pair, 1.0, "test") for pair in later]
     trainer = AlsTrainer(frame(spark, CLICKS, CELLS), [AlsSetting(2, 0.1, 0.1)])
     errors = trainer.train(trainer.start(), 2).errors(frame(spark, cells, f"{CELLS}, split STRING"))
-    assert rows_of(errors, "train_mse", "test_mse") == [pytest.approx((0.196655, 0.547326), abs=1e-6)]
+    (row,) = rows_of(errors, "train_mse", "test_mse")
+    assert row == pytest.approx((0.196655, 0.547326), abs=1e-6)
 
 
 def test_settings_trained_together_on_many_blocks_equal_separate_fits(spark, monkeypatch):

@@ -68,13 +68,14 @@ def test_status_tells_broken_json_from_a_wrong_shape(spark):
         '[{"fields": []}]': "not_an_object",
     }
     files = frame(spark, [(text, text) for text in statuses], SCHEMAS["article_files"])
-    assert dict(rows_of(article_files.parse_article_files(files), "file_name", "status")) == statuses
+    parsed = article_files.parse_article_files(files)
+    assert dict(rows_of(parsed, "file_name", "status")) == statuses
 
 
 @pytest.mark.parametrize("quote_all", [False, True])
 def test_any_text_survives_the_csv(spark, tmp_path, quote_all):
-    values = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "\\", 'a\\"b', "#x", "\0", "\ufeff", ",", "😀"]
-    values += ["null", "id", "x" * 100_000, None]
+    values = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "\\", 'a\\"b', "#x", "\0", "﻿"]
+    values += [",", "😀", "null", "id", "x" * 100_000, None]
     records = frame(spark, [(a, b, a, b) for a in values for b in values], SCHEMAS["article_meta"])
     write_metadata_csv(records, str(tmp_path), quote_all)
     assert rows_of(read_metadata(spark, str(tmp_path))) == rows_of(records)

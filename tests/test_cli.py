@@ -13,7 +13,8 @@ def parse(line: str) -> dict:
 def test_options_take_the_types_and_defaults_of_the_job():
     options = parse("search-als clicks out --penalties 0.5 1 --test-days 7")
     assert options["job"] is tuning.search_als and options["factor_counts"] == tuning.FACTOR_COUNTS
-    assert (options["events"], options["penalties"], options["test_days"]) == ("clicks", [0.5, 1], 7)
+    assert options["events"] == "clicks"
+    assert options["penalties"] == [0.5, 1] and options["test_days"] == 7
     assert parse("prepare-events clicks meta --no-export-json")["export_json"] is False
     assert parse("load-events a b --extra depth:d:INT")["extra"] == [Attribute("depth", "d", "INT")]
 

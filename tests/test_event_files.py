@@ -47,7 +47,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_text_columns_hold_other_values_as_compact_json(spark):
-    line = f'{{{GOOD}, "title": {{"z": [1, 2.5], "a": "\\u00e6"}}, "url": true, "category": " \\n"}}'
+    title = '{"z": [1, 2.5], "a": "\\u00e6"}'
+    line = f'{{{GOOD}, "title": {title}, "url": true, "category": " \\n"}}'
     values = rows_of(parse(spark, [line]), "title", "url", "category", "doc_id")
     assert values == [('{"z":[1,2.5],"a":"æ"}', "true", " \n", None)]
 
@@ -68,9 +69,10 @@ def test_loading_a_folder_writes_events_rejects_and_counts(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
     # The last second of winter time, the first of summer time, and the latest time allowed.
+    visits = [(1490489999, 70), (1490490000, "deep"), (9999999999, None)]
     events = [
         {"eventId": n, "userId": "u", "time": time, "scrollDepth": depth}
-        for n, (time, depth) in enumerate([(1490489999, 70), (1490490000, "deep"), (9999999999, None)])
+        for n, (time, depth) in enumerate(visits)
     ]
     (folder / "1").write_text("\n".join(map(json.dumps, events[:2])) + "\n")
     (folder / "2").write_text("oops\r\n" + json.dumps(events[2]))

@@ -13,9 +13,8 @@ EVENTS = "event_time BIGINT, event_id BIGINT"
 
 
 def test_numbers_have_no_gaps_and_a_hot_key_stays_spread_out(spark, configure):
-    configure(
-        {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    configure({"spark.sql.shuffle.partitions": "9"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     keys = spark.range(0, 3000, 1, 12).selectExpr("IF(id % 2 = 0, 500, (id * 7) % 1000) AS key")
     rows, count = number_rows(keys, ["key"], "number")
 
@@ -40,7 +39,8 @@ def test_the_fraction_is_exact(spark, monkeypatch, fraction, rows_in_one_task):
     rows = [(chance.choice([0, 3599, 3600, 3601, 7199]), chance.randrange(3)) for _ in range(100)]
     train = round(100 * fraction)
     expected = [(*row, "train" if n < train else "test") for n, row in enumerate(sorted(rows))]
-    assert rows_of(splits.split_by_fraction(frame(spark, rows, EVENTS), fraction)) == sorted(expected)
+    result = splits.split_by_fraction(frame(spark, rows, EVENTS), fraction)
+    assert rows_of(result) == sorted(expected)
 
 
 def test_held_out_days_follow_the_site_clock_over_a_short_day(spark):

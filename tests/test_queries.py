@@ -35,7 +35,8 @@ def results(request, spark, sites):
         query, _ = QUERIES[name]
         return query(spark, sites[site]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["site"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

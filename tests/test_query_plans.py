@@ -1,11 +1,12 @@
 """Properties of the physical plans that only matter, and would only show, at scale."""
 
+from broadsheet.operators.interactions import Holdout
 from broadsheet.operators.joins import skew_safe_join
 from broadsheet.operators.ordering import first_per_group
-from broadsheet.operators.splits import split_last_days
 from broadsheet.queries import holdout
 from broadsheet.sources import event_files
-from broadsheet.sources.tables import read_table
+from broadsheet.sources.event_log import open_event_log
+from broadsheet.sources.tables import read_table, table_path
 
 
 def plan_of(result, capsys) -> str:
@@ -22,7 +23,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, confi
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    clicks = spark.range(0, 60_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS x")
+    clicks = spark.range(0, 60_000, 1, 6).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS x"
+    )
     totals = clicks.groupBy("key").count()
 
     def is_split(joined) -> bool:
@@ -41,9 +44,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
 
 def test_a_filter_on_the_split_reaches_the_scan(spark, awkward_site, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    events = split_last_days(read_table(spark, awkward_site, "page_views"))
-    for split, pushed in (("train", "LessThanOrEqual"), ("test", "GreaterThan")):
-        assert f"{pushed}(event_time," in plan_of(events.where(f"split = '{split}'"), capsys)
+    log = Holdout.of(open_event_log(spark, table_path(awkward_site, "page_views")).events)
+    assert "LessThan(event_time," in plan_of(log.train_events, capsys)
+    assert "GreaterThanOrEqual(event_time," in plan_of(log.test_events, capsys)
 
 
 def test_matrix_statistics_read_three_columns(spark, awkward_site, capsys):

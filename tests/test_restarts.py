@@ -27,7 +27,9 @@ def versions(spark, path):
         ),
     ],
 )
-def test_a_delivery_can_be_applied_again(spark, awkward_site, tmp_path, job, inputs, table, statement):
+def test_a_delivery_can_be_applied_again(
+    spark, awkward_site, tmp_path, job, inputs, table, statement
+):
     arguments = [spark, *(table_path(awkward_site, name) for name in inputs), str(tmp_path)]
     expected = run_sql(awkward_site, getattr(ingestion_sql, statement))
     with stop_before_completing(table, after=1):
@@ -49,7 +51,8 @@ def test_a_run_from_real_files_keeps_its_finished_stages(spark, awkward_site, tm
         folder.mkdir()
         for name, text in zip(*run_sql(awkward_site, statement).to_pydict().values()):
             (folder / name).write_text(text)
-    arguments = [spark, *map(str, (articles, events, output)), table_path(awkward_site, "stop_words")]
+    stop_words = table_path(awkward_site, "stop_words")
+    arguments = [spark, str(articles), str(events), str(output), stop_words]
 
     with stop_before_completing("histories"):
         content.recommend_from_raw_files(*arguments)

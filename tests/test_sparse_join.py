@@ -75,7 +75,8 @@ def test_estimates_have_true_scores_and_nearly_the_best(spark):
     vectors = entries(spark, matrix)
     found = SparseJoin(vectors, vectors, limits=TIGHT).approximate_top(5).toPandas()
     np.testing.assert_allclose(found.score, (matrix @ matrix.T)[found.src, found.dst])
-    assert found.score.sum() >= 0.9 * first(all_matches(matrix, matrix), 5)["score"].to_numpy().sum()
+    best = first(all_matches(matrix, matrix), 5)["score"].to_numpy()
+    assert found.score.sum() >= 0.9 * best.sum()
 
 
 def test_a_feature_of_every_vector_is_not_paired_up(spark):

@@ -43,7 +43,7 @@ def deliver(site: str, inbox: Path, start: float, end: float) -> None:
 
 
 @pytest.mark.parametrize("name", LAST_TABLE)
-def test_batches_and_stops_do_not_change_the_result(spark, awkward_site, tmp_path, monkeypatch, name):
+def test_batches_and_stops_change_nothing(spark, awkward_site, tmp_path, monkeypatch, name):
     query, check = all_queries()[name]
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     monkeypatch.setattr(streams, "new_folder", lambda *_: str(output))
