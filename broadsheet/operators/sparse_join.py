@@ -103,7 +103,7 @@ class SparseJoin:
 
     def top(self, k: int) -> DataFrame:
         """Each source's ``k`` best matches, with their ``rank``; lower ids win ties."""
-        estimate = self.approximate_top(k)
+        estimate = self.approximate_top(k, breadth=1)
         if self._sources.common is None:
             return estimate
         # The estimate's k-th score is one that every true match must reach. Sources that have no
@@ -123,25 +123,18 @@ class SparseJoin:
     def approximate_top(self, k: int, breadth: int = 2) -> DataFrame:
         """Nearly the ``k`` best matches, at a cost that is linear in the number of entries.
 
-        A common feature only offers its ``breadth * k`` heaviest targets, and as many again of
-        those that keep the same company as the source. That many candidates per source are then
-        scored in full. Scores are exact; only the choice of matches may err.
+        A common feature only offers its heaviest targets: overall, and among those that keep the
+        same company as the source. A greater ``breadth`` offers more, and scores more candidates
+        in full. Scores are exact; only the choice of matches may err.
         """
         probes = self._rare_probes(_with_floor(self._sources.rare, 0.0))
         if self._sources.common is None:
             return _best(self._sum_products(probes), k)
-        sources, targets = (
-            side.common.withColumn("company", F.expr("explode(array(0L, company))"))
-            for side in (self._sources, self._targets)
-        )
-        leaders = (
-            first_per_group(targets, "feature, company", "weight DESC, id", breadth * k)
-            .groupBy("feature", "company")
-            .agg(F.expr(_PARTNERS))
-        )
-        led = skew_safe_join(_with_floor(sources, 0.0), leaders, ["feature", "company"])
-        sums = self._sum_products(probes, _as_probes(led, is_rare=False))
-        shortlist = first_per_group(sums, "src", best_first("score", "dst"), breadth * k)
+        sums = self._sum_products(probes, self._leader_probes((breadth + 1) * k))
+        # Most pairs lack their common products so far. Those that consist of just one would
+        # crowd them out, so they compete only with each other.
+        contest = "src, shared = 1 AND rare_shared = 0"
+        shortlist = first_per_group(sums, contest, best_first("score", "dst"), breadth * k)
         return _best(self._complete(shortlist), k)
 
     def pairs(self, min_score: float = 0.0, where: str = "true") -> DataFrame:
@@ -226,6 +219,22 @@ class SparseJoin:
         lists = self._targets.rare.groupBy("feature").agg(F.expr(_PARTNERS))
         return _as_probes(skew_safe_join(entries, lists, "feature"), is_rare=True)
 
+    def _leader_probes(self, n: int) -> DataFrame:
+        """Give each common source entry the ``n`` heaviest targets of its feature and company."""
+        circle, heaviest = ["feature", "company"], "weight DESC, id"
+        local = first_per_group(self._targets.common, ", ".join(circle), heaviest, n)
+        overall = first_per_group(local, "feature", heaviest, n).withColumn("company", F.lit(0))
+        leaders = (
+            local.join(overall, ["feature", "id"], "left_anti")
+            .unionByName(overall)
+            .groupBy(*circle)
+            .agg(F.expr(_PARTNERS))
+        )
+        entries = _with_floor(self._sources.common, 0.0).withColumn(
+            "company", F.expr("explode(array(0L, company))")
+        )
+        return _as_probes(skew_safe_join(entries, leaders, circle), is_rare=False)
+
     def _common_probes(self, entries: DataFrame, listed: DataFrame) -> DataFrame:
         """Give each source entry the chunks of its feature's list that could reach its floor.
 
