@@ -38,7 +38,7 @@ class ContentIndex:
         self._limits = limits
         articles, self._size = number_rows(corpus, ["doc_id"], "id")
         self._ids = articles.select("id", "doc_id")
-        counts = tfidf.count_terms(tfidf.with_terms(articles.select("id", "text")))
+        counts = tfidf.corpus_terms(articles, "id")
         self._vocabulary = tfidf.term_vocabulary(counts, self._size)
         self._vectors = self._weigh(counts)
 
@@ -89,7 +89,7 @@ class ContentIndex:
     def neighbours_of_new(self, articles: DataFrame, k: int = SIMILAR_ARTICLES) -> DataFrame:
         """The ``k`` closest indexed articles for texts that take no part in the fit."""
         numbered = with_sort_code(articles, ["doc_id"], "id")
-        vectors = self._weigh(tfidf.count_terms(tfidf.with_terms(numbered.select("id", "text"))))
+        vectors = self._weigh(tfidf.corpus_terms(numbered, "id"))
         nearest = SparseJoin(vectors, self._vectors, limits=self._limits).top(k)
         return self._decode(nearest.drop("shared"), numbered.select("id", "doc_id"))
 
@@ -106,8 +106,13 @@ class ContentIndex:
 
 
 def corpus_of_history(history: DataFrame) -> DataFrame:
-    """The articles that occur in enriched events, with the ``text`` of their words."""
-    return history.select("doc_id", words_text("words").alias("text")).distinct()
+    """The articles of prepared events, with the ``text`` of the words they had most recently."""
+    return (
+        history.groupBy("doc_id", words_text("words").alias("text"))
+        .agg(F.expr("max(seq) AS last_seen"))
+        .groupBy("doc_id")
+        .agg(F.expr("max_by(text, last_seen) AS text"))
+    )
 
 
 def seed_events(

@@ -43,7 +43,7 @@ def with_outcome(
         WHEN {row} <=> stored THEN 'unchanged'
         ELSE 'updated'
     END"""
-    # The semi-join lets a small delivery filter the stored table where it lies, with no shuffle.
+    # Unlike the outer join, a semi-join can be served by broadcasting a small delivery's keys.
     matches = stored.join(delivered, key, "left_semi").selectExpr(key, f"{row} AS stored")
     return (
         delivered.join(matches, key, "left").withColumn("outcome", F.expr(outcome)).drop("stored")

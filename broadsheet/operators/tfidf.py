@@ -43,6 +43,11 @@ def count_terms(documents: DataFrame) -> DataFrame:
     )
 
 
+def corpus_terms(corpus: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The term counts of a corpus of ``key`` and ``text``. Texts are shuffled, not their terms."""
+    return count_terms(with_terms(spread(corpus.select(key, "text"), key)))
+
+
 def term_vocabulary(counts: DataFrame, documents: int) -> DataFrame:
     """Every term of a corpus of so many ``documents``, with its frequencies and its ``idf``."""
     return (
@@ -51,8 +56,7 @@ def term_vocabulary(counts: DataFrame, documents: int) -> DataFrame:
             *exprs(
                 "IF(contains(term, ' '), 2, 1) AS n_tokens",
                 "sum(term_count) AS occurrences",
-                # Reading the count lets this share its shuffle with the weights.
-                "count_if(term_count > 0) AS doc_freq",
+                "count(*) AS doc_freq",
             )
         )
         .selectExpr("*", f"{smoothed_idf(documents)} AS idf")
@@ -67,7 +71,7 @@ def weigh_terms(counts: DataFrame, vocabulary: DataFrame, key: str = "doc_id") -
 
 def tfidf(corpus: DataFrame) -> DataFrame:
     """Weights of a corpus of ``doc_id`` and ``text``."""
-    counts = count_terms(with_terms(corpus))
+    counts = corpus_terms(corpus)
     return weigh_terms(counts, term_vocabulary(counts, corpus.count()))
 
 

@@ -128,6 +128,11 @@ def mf_predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predicted_audience(_stored_model(spark, data_dir))
 
 
+def predicted_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair that the stored model predicts as a read, with its score."""
+    return scoring.predict_all(_stored_model(spark, data_dir), scoring.READ_THRESHOLD)
+
+
 def top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best articles that each stored reader has not opened."""
     return collaborative.recommend_by_stored_factors(

@@ -34,12 +34,16 @@ SELECT user_id, row_number() OVER (ORDER BY seq) AS user_seq, event_id, doc_id,
 FROM history
 WHERE user_id = (SELECT user_id FROM history GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
-USER_HISTORIES = f"""
+_LISTED_EVENTS = f"""
 WITH {_PREPARED}
 SELECT split, user_id, count(*) AS events, min(event_time) AS first_time,
     max(event_time) AS last_time, list(event_id ORDER BY seq) AS event_ids,
     list(doc_id ORDER BY seq) AS doc_ids
-FROM prepared GROUP BY ALL"""
+FROM prepared"""
+
+USER_HISTORIES = f"{_LISTED_EVENTS} GROUP BY split, user_id"
+
+USER_HISTORY_SEGMENTS = f"{_LISTED_EVENTS} GROUP BY split, user_id, event_time // 86400"
 
 USER_FILE_MANIFEST = f"""
 WITH {_PREPARED}

@@ -24,7 +24,7 @@ def article_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and word pair with its counts and inverse document frequency."""
     corpus = read_corpus(spark, data_dir)
-    counts = weighting.count_terms(weighting.with_terms(corpus))
+    counts = weighting.corpus_terms(corpus)
     return weighting.term_vocabulary(counts, corpus.count())
 
 

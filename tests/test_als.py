@@ -1,7 +1,6 @@
 """Blocked alternating least squares against the dense iteration."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -72,10 +71,10 @@ def test_training_survives_the_loss_of_tasks(spark, monkeypatch):
     def build_failing_kernel(*arguments):
         kernel = build_kernel(*arguments)
 
-        def fail_once(layout: pa.Table, inbox: pa.Table) -> pa.Table:
+        def fail_once(batches):
             if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
                 raise ConnectionError("lost for the test")
-            return kernel(layout, inbox)
+            return kernel(batches)
 
         return fail_once
 
