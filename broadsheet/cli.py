@@ -22,6 +22,7 @@ JOBS: tuple[Callable, ...] = (
     preparation.prepare_events,
     preparation.update_prepared_events,
     preparation.fetch_history,
+    preparation.export_user_files,
     content.recommend_by_content,
     content.evaluate_content,
     content.recommend_from_raw_files,

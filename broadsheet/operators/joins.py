@@ -16,8 +16,10 @@ def skew_safe_join(
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and the next step does not rely on the join's partitioning. Joining to an aggregate by
     the same key, or grouping by it afterwards, silently switches that off. Adding a hash of the
-    key to the join gives it shuffles of its own, so the split always applies. A side that proves
-    small is still broadcast.
+    key to the join gives it shuffles of its own, so the split always applies.
+
+    A small side is still broadcast. Where every row has a match, 'left' is the better ``how``:
+    it keeps Spark from broadcasting a large ``left`` whose size it underestimates.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
@@ -29,11 +31,8 @@ def skew_safe_join(
 
 
 def translate(rows: DataFrame, column: str, dictionary: DataFrame, output: str) -> DataFrame:
-    """Replace ``column`` by ``output`` through a dictionary of two columns, key and value.
-
-    Rows whose key is not in the dictionary drop out.
-    """
-    joined = skew_safe_join(rows, dictionary.toDF(column, "_value"), column)
+    """Replace ``column`` by ``output`` through a dictionary of two columns, key and value."""
+    joined = skew_safe_join(rows, dictionary.toDF(column, "_value"), column, "left")
     return joined.drop(column).withColumnRenamed("_value", output)
 
 
@@ -43,8 +42,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Left to itself, adaptive execution would pack such rows into a few tasks by their small size.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Spark drops a shuffle that equals an earlier one, so the count must differ from the default.
+    return rows.repartition(default + spark.sparkContext.defaultParallelism, *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -40,7 +40,7 @@ class Neighbourhood:
         )
         self._limits = limits
         self._nodes = with_sort_code(nodes, ["side", "id"], "code")
-        self._cells = materialize(self._encode(cells.select(*PAIR, "rating")).drop(*PAIR))
+        self._cells = materialize(self._encode(cells.select(*PAIR, "rating"), "left").drop(*PAIR))
 
     def similar_pairs(self, kind: Kind, min_cosine: float = 0.0) -> DataFrame:
         """Each pair once, lower id first, whose ``cosine`` is positive and reaches the minimum."""
@@ -153,11 +153,11 @@ class Neighbourhood:
             raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
         return self._nodes.where(f"side = '{kind}'")
 
-    def _encode(self, pairs: DataFrame) -> DataFrame:
+    def _encode(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         for kind, column in ID_COLUMN.items():
             facts = (f"{fact} AS {kind}_{fact}" for fact in ("code", "degree", "norm"))
             nodes = self._side(kind).selectExpr(f"id AS {column}", *facts)
-            pairs = skew_safe_join(pairs, nodes, column)
+            pairs = skew_safe_join(pairs, nodes, column, how)
         return pairs
 
     def _codes(self, kind: Kind, rows: DataFrame | None) -> DataFrame | None:
@@ -192,7 +192,7 @@ class Neighbourhood:
         vectors = self._vectors(kind)
         centre = vectors.groupBy("feature").agg(F.expr("sum(weight) AS centre"))
         return (
-            skew_safe_join(vectors, centre, "feature")
+            skew_safe_join(vectors, centre, "feature", "left")
             .groupBy(F.expr(f"id AS {kind}_code"))
             .agg(F.expr(f"sum(weight * centre) AS {kind}_total"))
         )

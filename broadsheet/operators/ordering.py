@@ -86,4 +86,5 @@ def highest_with_ties(rows: DataFrame, group: Sequence[str], value: str, n: int)
         .groupBy(*group, value)
         .agg(F.expr("min(rank) AS rank"))
     )
-    return skew_safe_join(rows, ranks, [*group, value])
+    highest = skew_safe_join(rows, ranks, [*group, value], "left_semi")
+    return skew_safe_join(highest, ranks, [*group, value], "left")

@@ -81,9 +81,10 @@ def user_tfidf(events: DataFrame, corpus: DataFrame) -> DataFrame:
     An ordinary reader's articles are shuffled once, before they are split into terms, and all
     else happens in their task. A very active reader is weighed by joins across many tasks.
     """
-    reads = materialize(skew_safe_join(distinct_reads(events), with_terms(corpus), "doc_id"))
+    documents = materialize(with_terms(corpus))
+    reads = materialize(skew_safe_join(distinct_reads(events), documents, "doc_id", "left_semi"))
     sizes = reads.groupBy("user_id").agg(F.expr("count(*) AS articles"))
-    reads = skew_safe_join(reads, sizes, "user_id")
+    reads = skew_safe_join(skew_safe_join(reads, sizes, "user_id"), documents, "doc_id")
 
     ordinary = count_terms(
         spread(reads.where(f"articles <= {MAX_ARTICLES_IN_ONE_TASK}"), "user_id")

@@ -93,5 +93,5 @@ def _arcs(cells: DataFrame, requests: DataFrame) -> DataFrame:
     )
     ranks = arcs.groupBy("tail").count().selectExpr("tail", "struct(count, tail) AS rank")
     for end in ("tail", "head"):
-        arcs = skew_safe_join(arcs, ranks.toDF(end, f"{end}_rank"), end)
+        arcs = skew_safe_join(arcs, ranks.toDF(end, f"{end}_rank"), end, "left")
     return materialize(arcs)

@@ -145,7 +145,7 @@ def top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the 20 best unopened articles per stored reader, from a few clusters each."""
+    """Nearly the 20 best unopened articles per stored reader, from shared shortlists."""
     model = _stored_model(spark, data_dir)
     lists = scoring.recommend_approximately(model, materialize(_all_reads(spark, data_dir)))
     return lists.select("user_id", "doc_id", "rank", "score")

@@ -45,7 +45,7 @@ MAX_ATTRIBUTES = 2_000
 # Columns that loading and preparation add, whose names an unknown attribute must not take.
 _ADDED_COLUMNS = (
     "file_name line_no raw_line reason log_file local_time document words seq split "
-    "earlier_seq earlier_split bucket"
+    "earlier_seq earlier_split bucket file_key rank"
 ).split()
 
 
