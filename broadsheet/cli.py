@@ -56,6 +56,13 @@ JOBS: tuple[Callable, ...] = (
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser("broadsheet", description="News recommendation on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; overrides the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
@@ -75,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    result = job(build_session(f"broadsheet {job.__name__}"), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(f"broadsheet {job.__name__}", settings), **options)
     (result.result() if isinstance(result, Running) else result).show(truncate=60)
 
 
