@@ -37,7 +37,7 @@ class Limits:
     rare_targets: int = 500
     # Common features are not worth pruning while together they make no more products than this.
     cheap_products: int = 12_000_000
-    # A source with more entries than this has its products summed by many tasks.
+    # A source with more entries and exclusions than this has its products summed by many tasks.
     source_entries: int = 5_000
     # A common feature's list is handed out in chunks of this many targets.
     chunk_targets: int = 64
@@ -81,7 +81,10 @@ class SparseJoin:
         self._limits = limits
         self._exclude = exclude
         common = targets.groupBy("feature").count().where(f"count > {limits.rare_targets}")
-        busy = sources.groupBy("id").count().where(f"count > {limits.source_entries}")
+        work = sources.select("id")
+        if exclude is not None:
+            work = work.union(exclude.select("src"))
+        busy = work.groupBy("id").count().where(f"count > {limits.source_entries}")
         products, any_busy = (
             _products(common, None if sources is targets else sources)
             .selectExpr("products", "false AS is_busy")

@@ -53,10 +53,13 @@ def open_event_log(
 def daily_files(spark: SparkSession, path: str) -> list[str]:
     """The names of the files that a log came in, in order."""
     events = _event_table(spark, path)
-    if events is None and not is_parquet(path):
+    if events is not None:
+        names = events.select("log_file")
+    elif is_parquet(path):
+        names = event_files.read_event_lines(spark, path).select("file_name")
+    else:
         return Folder(spark, path).names()
-    rows = spark.read.parquet(path).select("file_name") if events is None else events[["log_file"]]
-    return sorted(name for (name,) in rows.distinct().collect())
+    return sorted(name for (name,) in names.distinct().collect())
 
 
 def _event_table(spark: SparkSession, path: str) -> DataFrame | None:

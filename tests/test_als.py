@@ -66,19 +66,19 @@ def test_a_singular_system_is_reported(spark):
 
 
 def test_training_survives_the_loss_of_tasks(spark, monkeypatch):
-    build_kernel = block_matrix._product_kernel
+    build_step = block_matrix._product_step
 
-    def build_failing_kernel(*arguments):
-        kernel = build_kernel(*arguments)
+    def build_failing_step(*arguments):
+        step = build_step(*arguments)
 
-        def fail_once(batches):
+        def fail_once(inbox):
             if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
                 raise ConnectionError("lost for the test")
-            return kernel(batches)
+            return step(inbox)
 
         return fail_once
 
-    monkeypatch.setattr(block_matrix, "_product_kernel", build_failing_kernel)
+    monkeypatch.setattr(block_matrix, "_product_step", build_failing_step)
     cells, setting = skewed_cells(1.0), AlsSetting(4)
     trainer = AlsTrainer(frame(spark, cells, CELLS), [setting])
     assert_equals_dense(trainer.train(trainer.start(), 1), setting, cells)
