@@ -1,0 +1,4 @@
+import os
+
+# The tests' matrices are tiny, and idle BLAS threads would spin on the cores that Spark needs.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
