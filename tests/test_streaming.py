@@ -11,6 +11,8 @@ from broadsheet.queries import ingestion_sql, streams, streams_sql
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import SCHEMAS, table_path
 from broadsheet.streaming import ingestion
+from broadsheet.streaming.inputs import stream_table
+from broadsheet.streaming.runner import first_arrivals, start_batches
 from tests.expectations import all_queries
 from tests.helpers import assert_same_rows, run_sql, stop_before_completing
 
@@ -81,3 +83,15 @@ def test_following_real_files_as_they_arrive(spark, awkward_site, tmp_path):
     assert_same_rows(job.read(), run_sql(awkward_site, streams_sql.STREAM_EVENT_FILES))
     rejects = Table(spark, f"{tmp_path}/out/rejected_lines").read()
     assert_same_rows(rejects, run_sql(awkward_site, ingestion_sql.EVENT_LINE_REJECTS))
+
+
+def test_batches_of_a_stateful_stream_are_planned_adaptively(spark, awkward_site, tmp_path, capsys):
+    clicks = stream_table(spark, table_path(awkward_site, "page_views"), "page_views")
+    table = Table(spark, str(tmp_path))
+
+    def apply(batch, _):
+        batch.groupBy("user_id").count().explain()
+        table.write(batch)
+
+    start_batches(first_arrivals(clicks.select("user_id")), apply, table, None).result()
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
