@@ -32,7 +32,9 @@ class Neighbourhood:
     """
 
     def __init__(self, cells: DataFrame, limits: Limits = Limits()):
-        cells = with_rating(cells)
+        # A zero is the same as no cell, while a negative weight would void the pruning bounds.
+        is_cell = "IF(rating < 0, raise_error('Ratings must not be negative'), rating > 0)"
+        cells = with_rating(cells).where(is_cell)
         nodes = (
             both_sides(cells, "rating")
             .groupBy("side", "id")

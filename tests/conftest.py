@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Far from the site's zone, so that any dependence on the session's shows.
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    # A join that loses its condition fails instead of pairing everything.
+    "spark.sql.crossJoin.enabled": "false",
     # The rest suits the JVM to thousands of tiny jobs.
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "4g",
