@@ -41,10 +41,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself, adaptive execution would pack such rows into a few tasks by their small size.
     """
-    spark = rows.sparkSession
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Spark drops a shuffle that equals an earlier one, so the count must differ from the default.
-    return rows.repartition(default + spark.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", str(cores)))
+    # Spark drops a shuffle that equals an earlier one, so the count must differ from the usual.
+    return rows.repartition(configured + cores, *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

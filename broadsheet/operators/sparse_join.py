@@ -45,8 +45,12 @@ class Limits:
     stand_ins: int = 100
 
     def for_estimates(self, rare_targets: int) -> "Limits":
-        """Limits under which no list longer than ``rare_targets`` is followed in full."""
-        return replace(self, rare_targets=min(self.rare_targets, rare_targets), cheap_products=0)
+        """Tighter limits for an approximate search, whose pruning costs far less."""
+        return replace(
+            self,
+            rare_targets=min(self.rare_targets, rare_targets),
+            cheap_products=self.cheap_products // 10,
+        )
 
 
 @dataclass(frozen=True)

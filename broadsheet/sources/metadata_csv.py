@@ -35,5 +35,7 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     version = Output(spark, path).latest()
     if version and not version.matches(format="csv"):
         return read_as(spark, path, "article_meta")
-    records = spark.read.csv(version.path if version else path, _SCHEMA, multiLine=True, **_DIALECT)
+    # A file from elsewhere may end its lines in another way, which Spark then detects.
+    files, dialect = (version.path, _DIALECT) if version else (path, {**_DIALECT, "lineSep": None})
+    records = spark.read.csv(files, _SCHEMA, multiLine=True, **dialect)
     return records.toDF(*METADATA_FIELDS.values())

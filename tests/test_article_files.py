@@ -81,7 +81,8 @@ def test_any_text_survives_the_csv(spark, tmp_path, quote_all):
     assert rows_of(read_metadata(spark, str(tmp_path))) == rows_of(records)
 
 
-def test_a_plain_csv_file_can_be_read(spark, tmp_path):
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_plain_csv_file_can_be_read(spark, tmp_path, end):
     path = tmp_path / "meta.csv"
-    path.write_text('id,keywords,title,createtime\na,"x,y","two\nlines",\n')
+    path.write_text(f'id,keywords,title,createtime{end}a,"x,y","two\nlines",{end}')
     assert rows_of(read_metadata(spark, str(path))) == [("a", "x,y", "two\nlines", None)]
