@@ -74,7 +74,7 @@ def test_status_tells_broken_json_from_a_wrong_shape(spark):
 
 @pytest.mark.parametrize("quote_all", [False, True])
 def test_any_text_survives_the_csv(spark, tmp_path, quote_all):
-    values = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "\\", 'a\\"b', "#x", "\0", "﻿"]
+    values = ["a\rb", "a\r\nb", "\n", " a ", '"', '""', "\\", 'a\\"b', "#x", "\0", "\ufeff"]
     values += [",", "😀", "null", "id", "x" * 100_000, None]
     records = frame(spark, [(a, b, a, b) for a in values for b in values], SCHEMAS["article_meta"])
     write_metadata_csv(records, str(tmp_path), quote_all)
