@@ -68,7 +68,7 @@ def learn_dictionaries(
 
 
 def identify_language(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02
+    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.03
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``best_lang``, ``margin`` and the verdict ``lang``.
 
@@ -98,14 +98,15 @@ def identify_language(
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # The fast strategy with a target length stores unmatched bytes as they are. Entropy coding
+    # would make them so cheap in a short text that a dictionary without matches could win.
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
         window_log=max(17, len(content).bit_length()),
-        hash_log=15,
-        chain_log=15,
-        search_log=1,
-        min_match=4,
+        hash_log=16,
+        min_match=5,
         write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -114,13 +115,16 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """Bytes per text and compressor, in lower case and with one space for ASCII non-letters."""
+    """Bytes per text and compressor for the text's words in lower case.
+
+    A word's repeats would match its first occurrence under any dictionary, so they are left out.
+    """
     data, bounds = arrays.flat_bytes(pc.utf8_lower(texts))
     letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
     spaced = np.where(letter, data, np.uint8(ord(" "))).tobytes()
     frames, text_of = [], []
     for row in range(len(texts)):
-        text = b" %b " % b" ".join(spaced[bounds[row] : bounds[row + 1]].split())
+        text = b" %b " % b" ".join(dict.fromkeys(spaced[bounds[row] : bounds[row + 1]].split()))
         for start in range(0, len(text), FRAME_BYTES):
             frames.append(text[start : start + FRAME_BYTES])
             text_of.append(row)
