@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import quoted
 from broadsheet.workspace import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,7 +56,7 @@ def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
 
     Of rows alike in both, that with the lowest other columns, compared as text, stays.
     """
-    others = [docs[i].cast("string") for i, name in enumerate(docs.columns) if name != "text"]
+    others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != "text"]
     rows = docs.select(
         F.struct(F.col("doc_id").cast("long").alias("id"), digest.alias("digest")).alias("key"),
         F.struct(*others, F.xxhash64("text")).alias("order"),
