@@ -7,6 +7,7 @@ words or as stems (written ``stem*``), and may move the cutoff. No text is shuff
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm import arrays
@@ -32,11 +33,18 @@ MARKS = {
     **dict.fromkeys(",:", grammar.PAUSE),
     **dict.fromkeys(".!?;\n", CLAUSE_END),
 }
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCS = 3
 # A cue must be so many times more common in toxic documents than in clean ones.
-MIN_LIFT = 50
+MIN_LIFT = 25
+# A cue is an outright insult if so many toxic documents have it and no clean one, else a slight.
+MIN_INSULT_DOCS = 10
 MAX_CANDIDATES = 20_000
+# A long text holds some cues by chance. So many times what clean texts hold goes uncounted.
+CHANCE_MULTIPLE = 3
+DEFAULT_CUTOFF = 0.75
+# One outright insult, or three slights, explain why a document is labelled toxic.
+EXPLAINED_WEIGHT = 1.0
 
 
 def _seed_lexicon() -> dict[str, int]:
@@ -45,10 +53,19 @@ def _seed_lexicon() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word classes, and the total weight of clauses from which a document counts as toxic."""
+    """Word classes, the weight allowed per token, and the excess weight that makes a text toxic."""
 
     lexicon: Mapping[str, int] = field(default_factory=_seed_lexicon)
-    cutoff: float = 0.75
+    allowance: float = 0.0
+    cutoff: float = DEFAULT_CUTOFF
+
+    def excess(self) -> Column:
+        """The weight beyond the allowance, from the columns of `weigh_clauses`."""
+        return F.greatest(F.col("weight") - self.allowance * F.col("n_tokens"), F.lit(0.0))
+
+    def score(self) -> Column:
+        """From 0 to 1, and 0.5 at the cutoff."""
+        return self.excess() / (self.excess() + self.cutoff)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -> DataFrame:
@@ -59,12 +76,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000)
     """
     model = learn_lexicon(docs, labels, sample_docs)
     weighed = settle(weigh_clauses(docs, model))
-    cutoff = calibrate(model, weighed, labels).cutoff
-    return weighed.withColumn("score", F.col("weight") / (F.col("weight") + cutoff))
+    return weighed.withColumn("score", calibrate(model, weighed, labels).score())
 
 
 def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per input row: ``doc_id``, the ``n_clauses`` that match and their total ``weight``."""
+    """Per input row: ``doc_id``, ``n_tokens``, the ``n_clauses`` that match and their ``weight``."""
     transducer = grammar.build_grammar()
     lexicon = {**model.lexicon, **MARKS}
 
@@ -81,12 +97,14 @@ def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": slab["doc_id"],
+                    "n_tokens": np.bincount(tokens.docs, minlength=len(slab)),
                     "n_clauses": np.bincount(owners[weights > 0], minlength=len(slab)),
                     "weight": np.bincount(owners, weights, len(slab)).astype(float),
                 }
             )
 
-    return id_and_text(docs).mapInArrow(weigh, "doc_id LONG, n_clauses LONG, weight DOUBLE")
+    schema = "doc_id LONG, n_tokens LONG, n_clauses LONG, weight DOUBLE"
+    return id_and_text(docs).mapInArrow(weigh, schema)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -> ToxicityModel:
@@ -109,37 +127,45 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
     if len(sizes) < 2:
         return ToxicityModel(seeds)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
+    lifted = F.col("toxic") / sizes[1] >= MIN_LIFT * F.col("clean") / sizes[0]
     candidates = (
-        sample.mapInArrow(_count_cues, "cue STRING, toxic LONG, clean LONG")
+        sample.mapInArrow(_count_cues, "cue STRING, docs LONG, toxic LONG, clean LONG")
         .groupBy("cue")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= MIN_TOXIC_DOCS) & (toxic / sizes[1] >= MIN_LIFT * clean / sizes[0]))
-        .orderBy(toxic.desc(), "cue")
+        .agg(*(F.sum(count).alias(count) for count in ("docs", "toxic", "clean")))
+        .where((F.col("docs") >= MIN_TOXIC_DOCS) & lifted)
+        .orderBy(F.desc("docs"), "cue")
         .take(MAX_CANDIDATES)
     )
-    known = [word for word, kind in seeds.items() if kind == grammar.INSULT]
-    purity = {row.cue: row.toxic / (row.toxic + MIN_TOXIC_DOCS * row.clean) for row in candidates}
+    classes = {
+        row.cue: grammar.INSULT if row.docs >= MIN_INSULT_DOCS and not row.clean else grammar.SLIGHT
+        for row in candidates
+    }
     # Words with a role in the grammar keep it, except that a slight may prove to be an insult.
-    cues = [cue for cue in purity if seeds.get(cue.rstrip("*"), grammar.SLIGHT) == grammar.SLIGHT]
+    seeds |= {word: classes[word] for word in classes if seeds.get(word) == grammar.SLIGHT}
+    known = {word: kind for word, kind in seeds.items() if kind in grammar.INSULT_WEIGHTS}
+    new = {row.cue: row.toxic / (row.toxic + row.clean) for row in candidates if row.cue not in seeds}
     found = sample.where("label = 1").mapInArrow(
-        partial(_find_cues, cues + known), "cue STRING, doc LONG, surprise DOUBLE"
+        partial(_find_cues, [*known, *new]), "cue STRING, doc LONG, words LONG, surprise DOUBLE"
     )
-    learned = _cover(found.toArrow(), known, purity)
-    return ToxicityModel({**seeds, **dict.fromkeys(learned, grammar.INSULT)})
+    learned = _cover(found.toArrow(), classes | known, new)
+    return ToxicityModel(seeds | {cue: classes[cue] for cue in learned})
 
 
 def calibrate(model: ToxicityModel, weighed: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Move the cutoff if all labelled documents show another to be better beyond chance."""
-    scores = weighed.select("doc_id", (F.col("weight") - model.cutoff).alias("score"))
-    shifts, _, errors = Cutoffs.of(scores, labels := known_labels(labels, "toxic"))
-    wrong = (F.col("score") >= 0) != (F.col("label") == 1)
-    current = skew_safe_join(scores, labels, "doc_id").where(wrong).count()
+    """Set the allowance from all labelled documents, and move the cutoff if they clearly ask to."""
+    labels = known_labels(labels, "toxic")
+    labelled, label = skew_safe_join(weighed, labels, "doc_id"), F.col("label")
+    (chance,) = labelled.where(label == 0).agg(F.try_divide(F.sum("weight"), F.sum("n_tokens"))).first()
+    options = model, replace(model, allowance=CHANCE_MULTIPLE * (chance or 0.0))
+    mistakes = labelled.agg(*(F.count_if((each.score() >= 0.5) != (label == 1)) for each in options))
+    current, model = min(zip(mistakes.first(), options), key=lambda pair: pair[0])
+
+    cutoffs, _, errors = Cutoffs.of(weighed.select("doc_id", model.excess().alias("score")), labels)
     # A document without any matching clause is never toxic.
-    errors = np.where(model.cutoff + shifts > 0, errors, np.inf)
+    errors = np.where(cutoffs > 0, errors, np.inf)
     if errors.min() >= current - 3 * math.sqrt(current):
         return model
-    return replace(model, cutoff=model.cutoff + float(shifts[errors.argmin()]))
+    return replace(model, cutoff=float(cutoffs[errors.argmin()]))
 
 
 class _Tokens(NamedTuple):
@@ -171,7 +197,7 @@ def _forms(words: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The cues that words can match, the most specific last, each with the words it is made of."""
     lengths = pc.utf8_length(words).to_numpy()
     for length in STEM_LENGTHS:
-        rows = np.flatnonzero(lengths >= length)
+        rows = np.flatnonzero(lengths > length)
         stems = pc.utf8_slice_codeunits(words.take(rows), 0, length)
         yield rows, pc.binary_join_element_wise(stems, "*", "")
     yield np.arange(len(words)), words
@@ -187,55 +213,77 @@ def _classify(words: pa.Array, lexicon: Mapping[str, int]) -> np.ndarray:
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each form of cue: the cues, then each document and cue that meet, and how often."""
+    """For each form of cue: the cues, each document and cue that meet, and in how many words."""
     tokens = _Tokens.of(texts)
+    pairs = np.sort(tokens.kinds.astype(np.int64) * len(texts) + tokens.docs)
+    kinds, docs = np.divmod(pairs[arrays.runs(pairs)[0]], len(texts))
     for rows, forms in _forms(tokens.distinct):
         forms = forms.dictionary_encode()
         cue_of = np.full(len(tokens.distinct), -1)
         cue_of[rows] = forms.indices.to_numpy()
-        cue = cue_of[tokens.kinds]
-        pairs, times = np.unique((cue * len(texts) + tokens.docs)[cue >= 0], return_counts=True)
-        yield forms.dictionary, pairs % len(texts), pairs // len(texts), times
+        cue = cue_of[kinds]
+        pairs, words = np.unique((cue * len(texts) + docs)[cue >= 0], return_counts=True)
+        yield forms.dictionary, pairs % len(texts), pairs // len(texts), words
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per cue, its toxic ``docs`` and its words in ``toxic`` and in ``clean`` documents."""
     for slab in arrays.slabs(batches, limit=4 * arrays.SLAB_BYTES):
-        toxic = slab["label"].to_numpy() == 1
-        for cues, doc, cue, _ in _occurrences(slab["text"]):
-            counts = (np.bincount(cue[side[doc]], minlength=len(cues)) for side in (toxic, ~toxic))
-            yield pa.record_batch([cues, *counts], ["cue", "toxic", "clean"])
+        for cues, doc, cue, words in _occurrences(slab["text"]):
+            toxic = slab["label"].to_numpy()[doc] == 1
+            parts = {"docs": toxic, "toxic": words * toxic, "clean": words * ~toxic}
+            sums = {name: np.bincount(cue, part, len(cues)).astype(int) for name, part in parts.items()}
+            yield pa.record_batch({"cue": cues, **sums})
 
 
 def _find_cues(wanted: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the cues occur. The denser one is in a document, the less likely it is there by chance."""
+    """Where the cues occur. The denser one is in a text, the less likely it is there by chance."""
     for slab in arrays.slabs(batches):
         kilobytes = arrays.byte_lengths(slab["text"]) / 1000
-        for cues, doc, cue, times in _occurrences(slab["text"]):
+        for cues, doc, cue, words in _occurrences(slab["text"]):
             hit = np.asarray(pc.is_in(cues, pa.array(wanted)))[cue]
-            surprise = np.log1p(10 * times[hit] / kilobytes[doc[hit]])
             yield pa.record_batch(
-                {"cue": cues.take(cue[hit]), "doc": slab["doc"].take(doc[hit]), "surprise": surprise}
+                {
+                    "cue": cues.take(cue[hit]),
+                    "doc": slab["doc"].take(doc[hit]),
+                    "words": words[hit],
+                    "surprise": np.log1p(10 * words[hit] / kilobytes[doc[hit]]),
+                }
             )
 
 
-def _cover(found: pa.Table, known: list[str], purity: Mapping[str, float]) -> list[str]:
-    """Greedy set cover of the toxic documents that the ``known`` insults leave unexplained."""
-    holders: dict[str, dict[int, float]] = {}
-    for cue, doc, surprise in zip(*found.to_pydict().values()):
-        holders.setdefault(cue, {})[doc] = surprise
-    explained = {doc for cue in known for doc in holders.pop(cue, ())}
+def _cover(found: pa.Table, classes: Mapping[str, int], purity: Mapping[str, float]) -> list[str]:
+    """Take cues of ``purity`` greedily, while they help to explain toxic documents.
+
+    The other cues in ``found`` are already in the lexicon.
+    """
+    holders: dict[str, dict[int, tuple[int, float]]] = defaultdict(dict)
+    for cue, doc, words, surprise in zip(*found.to_pydict().values()):
+        holders[cue][doc] = words, surprise
+    weights: dict[int, float] = defaultdict(float)
+
+    def credit(cue: str) -> None:
+        for doc, (words, _) in holders[cue].items():
+            weights[doc] += words * grammar.INSULT_WEIGHTS[classes[cue]]
+
+    taken = sorted(holders.keys() - purity.keys())
+    for cue in taken:
+        credit(cue)
     # Gains only fall, so a cue whose fresh gain still leads the queue is the best.
-    queue = sorted((-math.inf, -len(cue.rstrip("*")), cue) for cue in holders)
-    learned = []
+    queue = sorted((-math.inf, -len(cue.rstrip("*")), cue) for cue in purity)
     while queue:
         _, specificity, cue = heapq.heappop(queue)
-        fresh = holders[cue].keys() - explained
-        if len(fresh) < MIN_TOXIC_DOCS:
+        gains = [gain for doc, (_, gain) in holders[cue].items() if weights[doc] < EXPLAINED_WEIGHT]
+        if len(gains) < MIN_TOXIC_DOCS:
             continue
-        entry = (-purity[cue] * math.fsum(holders[cue][doc] for doc in fresh), specificity, cue)
+        entry = (-purity[cue] * math.fsum(gains), specificity, cue)
         if queue and entry > queue[0]:
             heapq.heappush(queue, entry)
-        else:
-            learned.append(cue)
-            explained |= fresh
-    return learned
+        elif not any(_includes(cue, other) or _includes(other, cue) for other in taken):
+            taken.append(cue)
+            credit(cue)
+    return [cue for cue in taken if cue in purity]
+
+
+def _includes(cue: str, other: str) -> bool:
+    return cue.endswith("*") and other.startswith(cue[:-1])
