@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import exprs
 from broadsheet.llm import arrays
 from broadsheet.llm.components import connect, contract, relabel
 from broadsheet.llm.frames import keep_rows, settle
@@ -127,7 +128,7 @@ class _Product:
         Two independent deals into diagonal tiles connect nearly all of a dense group. The rest of
         the product then leaves out the pairs inside each crowd's largest component.
         """
-        deals = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        deals = F.expr("IF(blocks > 1, array(0, 1), array(0))")
         dealt = self._crowds.withColumn("left", F.explode(deals))
         seats = dealt.withColumn("right", F.pmod(F.xxhash64("row", "left"), F.col("blocks")))
         early = connect(settle(self._multiply(seats, forest=True)))
@@ -152,7 +153,7 @@ class _Product:
         entries = self._rows.select("row", "size", F.posexplode("prefix").alias("place", "shingle"))
         columns = (
             entries.groupBy("shingle")
-            .agg(F.count("*").alias("rows"), F.min("row").alias("crowd"), F.min("size").alias("least"))
+            .agg(*exprs("count(*) AS rows", "min(row) AS crowd", "min(size) AS least"))
             .where("rows > 1")
         )
         shared = settle(skew_safe_join(entries, columns, "shingle"))

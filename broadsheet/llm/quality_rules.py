@@ -193,7 +193,7 @@ def _characters_in(pattern: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words, so that equal ones are neighbours, and count what they cover."""
+    """Sort the runs of three words, so that equal ones meet, and count what those cover."""
 
     def window(place: Column) -> Column:
         phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])

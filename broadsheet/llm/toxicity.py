@@ -26,7 +26,12 @@ from broadsheet.llm.frames import id_and_text, known_labels, settle
 from broadsheet.operators.joins import skew_safe_join, spread, union_all
 
 # Typographic marks and spaces, and the plain ones that they are read as.
-PLAIN_MARKS = {"[«»“”„]": '"', "[…。！？]": ".", "[–—]": ",", "[‘’¡¿  - 　]": " "}
+PLAIN_MARKS = {
+    "[«»“”„]": '"',
+    "[…。！？]": ".",
+    "[–—]": ",",
+    "[‘’¡¿\u00a0\u2000-\u200a\u202f\u3000]": " ",
+}
 CLAUSE_END = -1
 MARKS = {
     '"': grammar.QUOTE,
@@ -80,7 +85,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000)
 
 
 def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_tokens``, the ``n_clauses`` that match and their ``weight``."""
+    """Per input row: ``doc_id``, ``n_tokens``, the matching ``n_clauses`` and their ``weight``."""
     transducer = grammar.build_grammar()
     lexicon = {**model.lexicon, **MARKS}
 
@@ -143,7 +148,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
     # Words with a role in the grammar keep it, except that a slight may prove to be an insult.
     seeds |= {word: classes[word] for word in classes if seeds.get(word) == grammar.SLIGHT}
     known = {word: kind for word, kind in seeds.items() if kind in grammar.INSULT_WEIGHTS}
-    new = {row.cue: row.toxic / (row.toxic + row.clean) for row in candidates if row.cue not in seeds}
+    new = {cue: toxic / (toxic + clean) for cue, _, toxic, clean in candidates if cue not in seeds}
     found = sample.where("label = 1").mapInArrow(
         partial(_find_cues, [*known, *new]), "cue STRING, doc LONG, words LONG, surprise DOUBLE"
     )
@@ -155,9 +160,11 @@ def calibrate(model: ToxicityModel, weighed: DataFrame, labels: DataFrame) -> To
     """Set the allowance from all labelled documents, and move the cutoff if they clearly ask to."""
     labels = known_labels(labels, "toxic")
     labelled, label = skew_safe_join(weighed, labels, "doc_id"), F.col("label")
-    (chance,) = labelled.where(label == 0).agg(F.try_divide(F.sum("weight"), F.sum("n_tokens"))).first()
+    density = F.try_divide(F.sum("weight"), F.sum("n_tokens"))
+    (chance,) = labelled.where(label == 0).agg(density).first()
     options = model, replace(model, allowance=CHANCE_MULTIPLE * (chance or 0.0))
-    mistakes = labelled.agg(*(F.count_if((each.score() >= 0.5) != (label == 1)) for each in options))
+    is_toxic = label == 1
+    mistakes = labelled.agg(*(F.count_if((each.score() >= 0.5) != is_toxic) for each in options))
     current, model = min(zip(mistakes.first(), options), key=lambda pair: pair[0])
 
     cutoffs, _, errors = Cutoffs.of(weighed.select("doc_id", model.excess().alias("score")), labels)
@@ -232,7 +239,7 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cues, doc, cue, words in _occurrences(slab["text"]):
             toxic = slab["label"].to_numpy()[doc] == 1
             parts = {"docs": toxic, "toxic": words * toxic, "clean": words * ~toxic}
-            sums = {name: np.bincount(cue, part, len(cues)).astype(int) for name, part in parts.items()}
+            sums = {name: np.bincount(cue, part).astype(int) for name, part in parts.items()}
             yield pa.record_batch({"cue": cues, **sums})
 
 

@@ -121,7 +121,7 @@ def _reported_speech() -> Transducer:
 
 
 def _reach(left: int, symbol: int, opener: int) -> int:
-    """Words still in reach of an ``opener`` after ``symbol``; a comma or the like ends the reach."""
+    """Words still in reach of an ``opener`` after ``symbol``; a pause ends the reach."""
     if symbol == opener:
         return REACH
     return 0 if symbol == PAUSE else max(left - 1, 0)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import exprs
 from broadsheet.llm import arc
 from broadsheet.llm.frames import settle
 from broadsheet.operators.joins import skew_safe_join
@@ -32,7 +33,9 @@ FIELDS = {
     "block_digest": "WARC-Block-Digest",
     "content_type": "Content-Type",
 }
-RECORD = pa.schema({**dict.fromkeys(FIELDS, pa.string()), "head": pa.binary(), "payload": pa.binary()})
+RECORD = pa.schema(
+    {**dict.fromkeys(FIELDS, pa.string()), "head": pa.binary(), "payload": pa.binary()}
+)
 END_OF_RECORD = b"\r\n\r\n"
 
 
@@ -60,7 +63,7 @@ def convert(
     originals = settle(
         described.where("revisitable")
         .groupBy("payload_digest")
-        .agg(F.min(F.struct("precedence", "record_id")).alias("first"), F.count("*").alias("copies"))
+        .agg(*exprs("min(struct(precedence, record_id)) AS first", "count(*) AS copies"))
         .where("copies > 1")
         .select("payload_digest", F.col("first.record_id").alias("original"))
     )

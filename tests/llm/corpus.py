@@ -25,7 +25,7 @@ ODD_ROWS = [
     (904, "one id, and its other text"),
     (905, "a repeated row " * 20),
     (905, "a repeated row " * 20),
-    (-906, "Ærlig İstanbul ΟΔΟΣ 漢字 🙂 é a b c\u0085d\x1ce\0f"),
+    (-906, "Ærlig İstanbul ΟΔΟΣ 漢字 🙂 e\u0301 a\u00a0b\u2003c\u0085d\x1ce\0f"),
 ]
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -15,7 +15,7 @@ from broadsheet.llm.words import encode_by_word
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　'aé1٣漢!", "  ", "'s", "'ll", "the", "ing", "🙂"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'aé1٣漢!", "  ", "'s", "'ll", "the", "ing", "🙂"]
 
 
 def encoder(ranks):

@@ -45,7 +45,8 @@ def compare_all(rows, width, threshold):
     links = {}
     for i, j in combinations(range(len(rows)), 2):
         shared = len(sets[i] & sets[j])
-        if shared and (score := Fraction(shared, len(sets[i]) + len(sets[j]) - shared)) >= threshold:
+        score = Fraction(shared, len(sets[i]) + len(sets[j]) - shared or 1)
+        if score >= threshold:
             links[i, j] = float(score)
     groups = [{i} for i in range(len(rows))]
     for i, j in links:

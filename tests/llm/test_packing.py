@@ -23,7 +23,7 @@ def optimum(lengths, capacity):
     for subset in range(1, 1 << len(lengths)):
         before = ((best[subset ^ 1 << i], n) for i, n in enumerate(lengths) if subset >> i & 1)
         best.append(
-            min((bins, load + n) if load + n <= capacity else (bins + 1, n) for (bins, load), n in before)
+            min((k, load + n) if load + n <= capacity else (k + 1, n) for (k, load), n in before)
         )
     return best[-1][0]
 

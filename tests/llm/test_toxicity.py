@@ -1,4 +1,4 @@
-"""The toxicity grammar and what labels add to it. All insults and threats are made up for the test."""
+"""The toxicity grammar and what labels add. All insults and threats are made up for the test."""
 
 import pytest
 
