@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm import quality_ranking
 from broadsheet.llm.exact_dedup import drop_exact_duplicates
+from broadsheet.llm.frames import whole_text
 from broadsheet.llm.jaccard_join import drop_near_duplicates
 from broadsheet.llm.queries import packing_plan, read_corpus_table
 from broadsheet.llm.repeated_spans import remove_repeats
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     All rows stay. A null text stays null and has 0 characters.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.nvl(F.length("text"), F.lit(0)).cast("long"))
+    return remove_repeats(docs).withColumn("n_chars", F.length(whole_text()).cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
