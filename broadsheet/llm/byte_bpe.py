@@ -141,7 +141,9 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = regex.compile(SPLIT_PATTERN).findall
-        matches = pa.array(map(split, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        parts = arrays.portions(arrays.byte_lengths(texts), arrays.SLAB_BYTES)
+        split_parts = (map(split, texts[part].to_numpy(zero_copy_only=False)) for part in parts)
+        matches = pa.chunked_array(split_parts, pa.list_(pa.string())).combine_chunks()
         words = matches.values.cast(pa.binary()).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return join_lists(ids, matches.offsets.to_numpy())

@@ -71,12 +71,7 @@ def encode_by_word(
     space. This suits any tokenizer that never joins what lies on both sides of such a cut.
     """
     words, firsts = _cut_before_spaces(texts)
-    ids = pa.concat_arrays(
-        [
-            encode(words.dictionary[start : start + WORDS_PER_PART].cast(pa.string()))
-            for start in range(0, max(len(words.dictionary), 1), WORDS_PER_PART)
-        ]
-    )
+    ids = encode(words.dictionary.cast(pa.string()))
     for part in arrays.portions(np.diff(firsts), WORDS_PER_PART):
         bounds = firsts[part.start : part.stop + 1]
         taken = ids.take(words.indices[bounds[0] : bounds[-1]])
