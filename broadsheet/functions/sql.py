@@ -25,3 +25,11 @@ def is_one_of(column: str, values: Iterable[str]) -> str:
 def quoted(name: str) -> str:
     """Write any column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, plus underscores while it equals one of ``taken`` in any case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import unused_name
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,11 +24,12 @@ def skew_safe_join(
     it keeps Spark from broadcasting a large ``left`` whose size it underestimates.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    hashed = unused_name("_key_hash", left.columns + right.columns)
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     return (
-        left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
+        left.withColumn(hashed, key_hash)
+        .join(right.withColumn(hashed, key_hash), [hashed, *keys], how)
+        .drop(hashed)
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import best_first
+from broadsheet.functions.sql import unused_name
 from broadsheet.operators.joins import skew_safe_join
 from broadsheet.workspace import materialize
 
@@ -28,12 +29,13 @@ def with_sort_code(rows: DataFrame, order: Sequence[str | Column], output: str)
 
     The codes are fixed by a checkpoint, so losing an executor cannot change them.
     """
+    # The origin keeps a mass of rows with equal keys as spread out as it came in.
+    origin = unused_name("_origin", rows.columns)
     return materialize(
-        # The origin keeps a mass of rows with equal keys as spread out as it came in.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        rows.withColumn(origin, F.spark_partition_id())
+        .repartitionByRange(*order, origin)
         .sortWithinPartitions(*order)
-        .drop("_origin")
+        .drop(origin)
         .withColumn(output, F.monotonically_increasing_id())
     )
 
@@ -52,6 +54,20 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str) ->
     return Numbered(ranges.withColumn(output, number), sum(sizes.values()))
 
 
+def number_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], output: str
+) -> DataFrame:
+    """Number the rows of each group from 1. Unlike a window, this splits a large group."""
+    numbered = number_rows(rows, [*group, *order], output).rows
+    first = unused_name("_first", numbered.columns)
+    firsts = numbered.groupBy(*group).agg(F.min(output).alias(first))
+    return (
+        skew_safe_join(numbered, firsts, group, "left")
+        .withColumn(output, F.col(output) - F.col(first) + 1)
+        .drop(first)
+    )
+
+
 def with_rank(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Add ``rank`` from 1 within groups that are small by nature, such as one reader's list."""
     return rows.withColumn(

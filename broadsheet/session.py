@@ -6,7 +6,9 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Adaptive execution measures join sides before broadcasting them and splits hot keys.
+    # A join side is broadcast only once it has been measured, never on an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Training checkpoints repeatedly; Spark drops the checkpoints that nothing refers to.
