@@ -18,14 +18,12 @@ from broadsheet.operators.ordering import (
     with_rank,
     with_sort_code,
 )
-from broadsheet.operators.sparse_join import Limits, SparseJoin
+from broadsheet.operators.sparse_join import APPROXIMATE_SHARE, Limits, SparseJoin
 from broadsheet.workspace import materialize
 
 SEEDS = 3
 SIMILAR_ARTICLES = 5
 SEED_CRITERIA = ("event_time", "active_time")
-# The approximate search follows a term in full only if this few articles have it.
-APPROXIMATE_RARE_TARGETS = 64
 
 
 class ContentIndex:
@@ -79,12 +77,13 @@ class ContentIndex:
             )
         return self._decode(nearest, ids)
 
-    def approximate_neighbours(self, k: int = SIMILAR_ARTICLES) -> DataFrame:
-        """Nearly the ``k`` closest other articles, in linear time and with their true cosines."""
+    def approximate_neighbours(
+        self, k: int = SIMILAR_ARTICLES, share: float = APPROXIMATE_SHARE
+    ) -> DataFrame:
+        """``k`` others whose true cosines are, at each rank, at least ``share`` of the best."""
         selves = self._ids.selectExpr("id AS src", "id AS dst")
-        limits = self._limits.for_estimates(APPROXIMATE_RARE_TARGETS)
-        join = SparseJoin(self._vectors, self._vectors, selves, limits)
-        return self._decode(join.approximate_top(k, breadth=4).drop("shared"), self._ids)
+        join = SparseJoin(self._vectors, self._vectors, selves, self._limits.for_estimates())
+        return self._decode(join.top(k, share).drop("shared"), self._ids)
 
     def neighbours_of_new(self, articles: DataFrame, k: int = SIMILAR_ARTICLES) -> DataFrame:
         """The ``k`` closest indexed articles for texts that take no part in the fit."""
@@ -107,12 +106,8 @@ class ContentIndex:
 
 def corpus_of_history(history: DataFrame) -> DataFrame:
     """The articles of prepared events, with the ``text`` of the words they had most recently."""
-    return (
-        history.groupBy("doc_id", words_text("words").alias("text"))
-        .agg(F.expr("max(seq) AS last_seen"))
-        .groupBy("doc_id")
-        .agg(F.expr("max_by(text, last_seen) AS text"))
-    )
+    latest = history.groupBy("doc_id").agg(F.expr("max_by(words, seq) AS words"))
+    return latest.select("doc_id", words_text("words").alias("text"))
 
 
 def seed_events(
@@ -122,9 +117,9 @@ def seed_events(
 
     Re-reads use up places unless ``distinct`` is set, which counts an article's highest visit only.
     """
-    visits = events.where("doc_id IS NOT NULL").select(*PAIR, "event_id", by)
+    visits = events.where("doc_id IS NOT NULL").select(*PAIR, *_tie_breakers(events), by)
     if distinct:
-        highest_first = f"nanvl({by}, NULL) DESC, event_id"
+        highest_first = f"nanvl({by}, NULL) DESC, {', '.join(_tie_breakers(events))}"
         visits = first_per_group(visits, "user_id, doc_id", highest_first, 1).drop("rank")
     return highest_with_ties(visits, ["user_id"], by, n)
 
@@ -143,12 +138,12 @@ def seeds_by_criterion(
 def merge_seed_lists(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Lay the neighbour lists of each reader's seeds end to end, keeping an article's first place.
 
-    Seeds go by their rank, then by ``event_id``.
+    Seeds go by their rank, then by ``event_id``, then by their place in the prepared log.
     """
     lists = neighbours.withColumnsRenamed({"doc_id": "seed_doc_id", "neighbour_id": "doc_id"})
     return (
         seeds.groupBy("user_id", F.expr("doc_id AS seed_doc_id"))
-        .agg(F.expr("min(struct(rank, event_id)) AS turn"))
+        .agg(F.min(F.struct("rank", *_tie_breakers(seeds))).alias("turn"))
         .transform(skew_safe_join, lists, "seed_doc_id")
         .groupBy(*PAIR)
         .agg(F.expr("min(struct(turn, rank, seed_doc_id, cosine)) AS place"))
@@ -206,3 +201,8 @@ def sweep_content_settings(
     return with_all_groups(report, dict(zip(setting, columns)), ["users"]).withColumn(
         "f1", harmonic_mean("mean_ctr", "mean_recall")
     )
+
+
+def _tie_breakers(events: DataFrame) -> list[str]:
+    """An event that was sent twice may name two articles; only ``seq`` tells which came first."""
+    return ["event_id", "seq"] if "seq" in events.columns else ["event_id"]

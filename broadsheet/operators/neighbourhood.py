@@ -1,6 +1,7 @@
 """Collaborative filtering by cosine neighbourhoods of readers or of articles."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from broadsheet.functions.sql import exprs
 from broadsheet.operators.interactions import PAIR, both_sides, with_rating
 from broadsheet.operators.joins import skew_safe_join, translate
 from broadsheet.operators.ordering import with_sort_code
-from broadsheet.operators.sparse_join import Limits, SparseJoin
+from broadsheet.operators.sparse_join import APPROXIMATE_SHARE, Limits, SparseJoin
 from broadsheet.operators.walks import three_step_sums
 from broadsheet.workspace import materialize
 
@@ -51,14 +52,21 @@ class Neighbourhood:
         return self._decode_pairs(pairs, kind)
 
     def estimate_similar_pairs(
-        self, kind: Kind, min_cosine: float, sample_size: int = 800, seed: int = 42
+        self,
+        kind: Kind,
+        min_cosine: float,
+        max_error: float = 0.1,
+        confidence: float = 0.995,
+        seed: int = 42,
     ) -> DataFrame:
-        """Like ``similar_pairs``, but from about ``sample_size`` entries of each longer vector.
+        """Like ``similar_pairs``, with each ``cosine`` of clicks right to within ``max_error``.
 
-        Sampled entries weigh more, so the ``cosine`` is unbiased, with a standard error of at most
-        the root of cosine / sample_size for clicks (Zadeh and Carlsson 2013).
+        A vector of n entries keeps about the root of s * n of them, and all if n <= s. They weigh
+        more, so estimates are unbiased, with a variance of at most cosine / s (Zadeh and Carlsson
+        2013). s is the least for which the error is kept with the given ``confidence``.
         """
-        rate = f"least(1, sqrt({sample_size} / {kind}_degree))"
+        oversampling = (NormalDist().inv_cdf((1 + confidence) / 2) / max_error) ** 2
+        rate = f"least(1, sqrt({oversampling}D / {kind}_degree))"
         draw = f"pmod(xxhash64({seed}, user_code, item_code), {2**32}) / {2**32}"
         vectors = self._vectors(kind, self._cells.where(f"{draw} < {rate}"), f"rating / {rate}")
         pairs = SparseJoin(vectors, vectors, limits=self._limits).pairs(min_cosine, "src < dst")
@@ -68,12 +76,13 @@ class Neighbourhood:
         """The ``k`` nearest of each reader or article, or of those in ``of``, itself included."""
         return self._decode_pairs(self._nearest(kind, k, self._codes(kind, of)), kind)
 
-    def approximate_neighbours(self, kind: Kind, k: int = NEIGHBOURS) -> DataFrame:
-        """Nearly the ``k`` nearest others, in linear time and with their true cosines."""
+    def approximate_neighbours(
+        self, kind: Kind, k: int = NEIGHBOURS, share: float = APPROXIMATE_SHARE
+    ) -> DataFrame:
+        """``k`` others whose true cosines are, at each rank, at least ``share`` of the best."""
         vectors = self._vectors(kind)
         selves = self._side(kind).selectExpr("code AS src", "code AS dst")
-        limits = self._limits.for_estimates(rare_targets=4 * k)
-        nearest = SparseJoin(vectors, vectors, selves, limits).approximate_top(k)
+        nearest = SparseJoin(vectors, vectors, selves, self._limits.for_estimates()).top(k, share)
         return self._decode_pairs(nearest, kind)
 
     def predict_top_k(
@@ -100,24 +109,24 @@ class Neighbourhood:
             .selectExpr(*PAIR, "inline(scores)")
         )
 
-    def predict_full(self, pairs: DataFrame) -> DataFrame:
+    def predict_full(self, pairs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
         """Score pairs by the similarity-weighted mean rating over all readers and all articles.
 
-        Gives ``user_score`` and ``item_score``; pairs unknown to the model drop out. No similarity
-        matrix is built. A numerator is a sum over walks from the reader to the article, and a
-        divisor is a vector's product with the sum of all vectors.
+        Gives ``user_score`` and ``item_score``, as ``kinds`` asks; pairs unknown to the model
+        drop out. No similarity matrix is built. A numerator is a sum over walks from the reader to
+        the article, and a divisor is a vector's product with the sum of all vectors.
         """
         asked = materialize(self._encode(pairs.select(*PAIR)))
         codes = ["user_code", "item_code"]
         scored = asked.join(three_step_sums(self._cells, asked), codes, "left")
-        for kind in KINDS:
+        for kind in kinds:
             scored = skew_safe_join(scored, self._cosine_totals(kind), f"{kind}_code")
         # A mean cannot exceed the highest rating, but a quotient of two rounded sums could.
         scored = scored.withColumn("ceiling", self._cells.agg(F.max("rating")).scalar())
         scores = (
             f"least(coalesce(over_{kind}s, 0) / {kind}_norm / {kind}_total, ceiling) "
             f"AS {kind}_score"
-            for kind in KINDS
+            for kind in kinds
         )
         return scored.selectExpr(*PAIR, *scores)
 

@@ -26,6 +26,10 @@ from broadsheet.operators.joins import skew_safe_join, spread, union_all
 from broadsheet.operators.ordering import first_per_group, number_rows
 from broadsheet.workspace import materialize
 
+# The share of the best scores that an approximate search is sure to reach.
+APPROXIMATE_SHARE = 0.9
+
+_LIST = ["feature", "is_spare"]
 _PARTNERS = "collect_list(struct(id AS dst, weight AS dst_weight, norm AS dst_norm)) AS partners"
 
 
@@ -44,13 +48,9 @@ class Limits:
     # Interchangeable targets kept beyond those asked for, to stand in for excluded ones.
     stand_ins: int = 100
 
-    def for_estimates(self, rare_targets: int) -> "Limits":
-        """Tighter limits for an approximate search, whose pruning costs far less."""
-        return replace(
-            self,
-            rare_targets=min(self.rare_targets, rare_targets),
-            cheap_products=self.cheap_products // 10,
-        )
+    def for_estimates(self) -> "Limits":
+        """Limits under which an approximate search prunes alike at every size."""
+        return replace(self, cheap_products=0)
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,8 @@ class _Entries:
     """One side's entries by kind of feature.
 
     Every entry carries the ``norm`` of its vector's common part, and whether that part is
-    ``wide``. A common entry also has its ``tail``, the norm of it and all still more common ones,
-    and as its ``company`` the next of those.
+    ``wide``. A common entry also has its ``tail``, the norm of all entries at least as common,
+    and as its ``company`` the next more common one.
     """
 
     rare: DataFrame
@@ -108,15 +108,22 @@ class SparseJoin:
                 for side in (sources, targets)
             )
 
-    def top(self, k: int) -> DataFrame:
-        """Each source's ``k`` best matches, with their ``rank``; lower ids win ties."""
-        estimate = self.approximate_top(k, breadth=1)
+    def top(self, k: int, share: float = 1.0) -> DataFrame:
+        """Each source's ``k`` best matches, with their ``rank``; lower ids win ties.
+
+        With a ``share`` below 1 the search may miss a match, but only one that beats the source's
+        ``k``-th by less than that factor. Scores stay exact, so at every rank of every source the
+        score is at least ``share`` times the true one, whatever the data.
+        """
+        if not 0 < share <= 1:
+            raise ValueError(f"share must be above 0 and at most 1, not {share}")
+        rare_probes = self._rare_probes(_with_floor(self._sources.rare, 0.0))
         if self._sources.common is None:
-            return estimate
+            return _best(self._sum_products(rare_probes), k)
         # The estimate's k-th score is one that every true match must reach. Sources that have no
         # common feature are already done.
-        estimate = materialize(estimate)
-        kth = estimate.where(f"rank = {k}").selectExpr("src AS id", "score")
+        estimate = materialize(self._estimate(rare_probes, k))
+        kth = estimate.where(f"rank = {k}").selectExpr("src AS id", f"score / {share}D AS score")
         unsettled = self._sources.common.select("id").distinct().join(kth, "id", "left")
         floors = unsettled.selectExpr("id", f"coalesce(score - {TIE_MARGIN}D, 0D) AS floor")
         listed, floors = self._set_aside_lookalikes(k, floors)
@@ -124,25 +131,8 @@ class SparseJoin:
             skew_safe_join(self._sources.rare, floors, "id"),
             skew_safe_join(self._sources.common, floors, "id"),
         )
-        settled = estimate.join(floors.selectExpr("id AS src"), "src", "left_anti")
-        return settled.unionByName(_best(self._reaching_floor(sources, listed), k))
-
-    def approximate_top(self, k: int, breadth: int = 2) -> DataFrame:
-        """Nearly the ``k`` best matches, at a cost that is linear in the number of entries.
-
-        A common feature only offers its heaviest targets: overall, and among those that keep the
-        same company as the source. A greater ``breadth`` offers more, and scores more candidates
-        in full. Scores are exact; only the choice of matches may err.
-        """
-        probes = self._rare_probes(_with_floor(self._sources.rare, 0.0))
-        if self._sources.common is None:
-            return _best(self._sum_products(probes), k)
-        sums = self._sum_products(probes, self._leader_probes((breadth + 1) * k))
-        # Most pairs lack their common products so far. Those that consist of just one would
-        # crowd them out, so they compete only with each other.
-        contest = "src, shared = 1 AND rare_shared = 0"
-        shortlist = first_per_group(sums, contest, best_first("score", "dst"), breadth * k)
-        return _best(self._complete(shortlist), k)
+        found = estimate.unionByName(_best(self._reaching_floor(sources, listed), k))
+        return _best(found.repartition("src").dropDuplicates(["src", "dst"]), k)
 
     def pairs(self, min_score: float = 0.0, where: str = "true") -> DataFrame:
         """All matches with at least ``min_score``. ``where`` is a condition on ``src, dst``."""
@@ -157,10 +147,24 @@ class SparseJoin:
                 found = self._reaching_floor(sources, listed, where)
             else:
                 # Every product is part of the result, so the sums are complete as they are.
-                probes = self._rare_probes(rare), self._common_probes(sources.common, listed)
+                common = sources.common.withColumn("in_full", F.lit(True))
+                probes = self._rare_probes(rare), _common_probes(common, *self._chunks(listed))
                 found = self._sum_products(*probes, where=where)
         return found.where(reaches("score", min_score)).select("src", "dst", "shared", "score")
 
+    def _estimate(self, rare_probes: DataFrame, k: int) -> DataFrame:
+        """``k`` good matches with exact scores, at a cost that is linear in the entries.
+
+        A common feature only offers its heaviest targets: overall, and among those that keep the
+        same company as the source.
+        """
+        sums = self._sum_products(rare_probes, self._leader_probes(2 * k))
+        # Most pairs lack their common products so far. Those that consist of just one would
+        # crowd them out, so they compete only with each other.
+        contest = "src, shared = 1 AND rare_shared = 0"
+        shortlist = first_per_group(sums, contest, best_first("score", "dst"), k)
+        return _best(self._complete(shortlist), k)
+
     def _divide(self, vectors: DataFrame, common_features: DataFrame) -> _Entries:
         tagged = skew_safe_join(vectors, common_features, "feature", "left")
         profiles = (
@@ -176,13 +180,22 @@ class SparseJoin:
         entries = materialize(
             skew_safe_join(tagged, profiles, "id", "left").fillna({"norm": 0.0, "wide": False})
         )
-        commonest_first = "PARTITION BY id ORDER BY count DESC, feature"
-        common = entries.where("count IS NOT NULL").selectExpr(
-            "*",
-            f"sqrt(sum(weight * weight) OVER ({commonest_first})) AS tail",
-            f"xxhash64(lag(feature) OVER ({commonest_first})) AS company",
+        # Equally common features are summed first, so the window of even the widest vector has
+        # only as many rows as there are different counts.
+        common = entries.where("count IS NOT NULL")
+        commonest_first = "PARTITION BY id ORDER BY count DESC"
+        tails = (
+            common.groupBy("id", "count")
+            .agg(*exprs("sum(weight * weight) AS squares", "min(xxhash64(feature)) AS mark"))
+            .selectExpr(
+                "id",
+                "count",
+                f"sqrt(sum(squares) OVER ({commonest_first})) AS tail",
+                f"xxhash64(lag(mark) OVER ({commonest_first})) AS company",
+            )
         )
-        return _Entries(entries.where("count IS NULL").drop("count"), common.drop("count"))
+        common = materialize(skew_safe_join(common, tails, ["id", "count"], "left").drop("count"))
+        return _Entries(entries.where("count IS NULL").drop("count"), common)
 
     def _set_aside_lookalikes(self, k: int, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Shorten the common lists by targets that can only tie with ``k`` lower ids.
@@ -217,10 +230,22 @@ class SparseJoin:
     def _reaching_floor(
         self, sources: _Entries, listed: DataFrame, where: str = "true"
     ) -> DataFrame:
-        """Exact scores for a set of pairs that includes all that reach their source's floor."""
-        probes = self._rare_probes(sources.rare), self._common_probes(sources.common, listed)
+        """Exact scores for a set of pairs that includes all that reach their source's floor.
+
+        Completing a pair costs a lookup for each common feature. A source for which that outweighs
+        what pruning saves follows its lists ``in_full``, and its sums then show which pairs matter.
+        """
+        chunks, directory = self._chunks(listed)
+        pruned = "sum(IF(tail * span_reach >= floor, high - low + 1, 0))"
+        plans = materialize(
+            _spans(sources.common, directory)
+            .groupBy("id")
+            .agg(F.expr(f"sum(high - low + 1) <= {pruned} * count_if(is_head) AS in_full"))
+        )
+        common = skew_safe_join(sources.common, plans, "id")
+        probes = self._rare_probes(sources.rare), _common_probes(common, chunks, directory)
         sums = self._sum_products(*probes, where=where)
-        return self._complete(sums.where("rare_score + headroom >= 0"))
+        return self._complete(sums.where("nvl(score >= full_floor, rare_score + headroom >= 0)"))
 
     def _rare_probes(self, entries: DataFrame) -> DataFrame:
         lists = self._targets.rare.groupBy("feature").agg(F.expr(_PARTNERS))
@@ -242,31 +267,25 @@ class SparseJoin:
         )
         return _as_probes(skew_safe_join(entries, leaders, circle), is_rare=False)
 
-    def _common_probes(self, entries: DataFrame, listed: DataFrame) -> DataFrame:
-        """Give each source entry the chunks of its feature's list that could reach its floor.
+    def _chunks(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The common lists in chunks, longest tails first, and a directory of the chunks.
 
-        A pair without a rare feature scores at most the product of its tails at the least common
-        feature it shares. A directory of spans that double in length lets an entry find its
-        chunks without looking at the others.
+        The directory's spans double in length, so an entry finds its chunks among few rows.
         """
-        key = ["feature", "is_spare"]
-        places = number_rows(listed, [*key, F.desc("tail"), "id"], "place").rows
-        chunks = places.groupBy(
-            *key, F.expr(f"place DIV {self._limits.chunk_targets} AS chunk")
-        ).agg(*exprs(_PARTNERS, "max(tail) AS reach"))
+        places = number_rows(listed, [*_LIST, F.desc("tail"), "id"], "place").rows
+        chunks = materialize(
+            places.groupBy(*_LIST, F.expr(f"place DIV {self._limits.chunk_targets} AS chunk")).agg(
+                *exprs(_PARTNERS, "max(tail) AS reach")
+            )
+        )
+        heads = chunks.groupBy(*_LIST).agg(F.expr("min(chunk) AS head"))
         directory = (
-            skew_safe_join(chunks, chunks.groupBy(*key).agg(F.expr("min(chunk) AS head")), key)
-            .groupBy(*key, F.expr("floor(log2(chunk - head + 1))"))
+            skew_safe_join(chunks, heads, _LIST)
+            .groupBy(*_LIST, F.expr("floor(log2(chunk - head + 1)) AS span"))
             .agg(*exprs("min(chunk) AS low", "max(chunk) AS high", "max(reach) AS span_reach"))
+            .selectExpr("* EXCEPT (span)", "span = 0 AS is_head")
         )
-        reachable = (
-            skew_safe_join(entries, directory, "feature")
-            .where("tail * span_reach >= floor AND (needs_spares OR NOT is_spare)")
-            .withColumn("chunk", F.expr("explode(sequence(low, high))"))
-            .transform(skew_safe_join, chunks, [*key, "chunk"])
-            .where("tail * reach >= floor")
-        )
-        return _as_probes(reachable, is_rare=False)
+        return chunks, materialize(directory)
 
     def _sum_products(self, *probes: DataFrame, where: str = "true") -> DataFrame:
         """Sum the probes' products per pair.
@@ -288,6 +307,7 @@ class SparseJoin:
                         "sum(IF(is_rare, weight * dst_weight, 0D)) AS rare_score",
                         "count_if(is_rare) AS rare_shared",
                         "max(norm * dst_norm - floor) AS headroom",
+                        "max(full_floor) AS full_floor",
                         "max(wide) AS wide",
                     )
                 )
@@ -345,11 +365,30 @@ def _with_floor(entries: DataFrame, floor: float) -> DataFrame:
     return entries.selectExpr("*", f"{floor}D AS floor", "false AS needs_spares")
 
 
-def _as_probes(entries: DataFrame, is_rare: bool) -> DataFrame:
-    """Source entries, each with a list of targets that have its feature."""
-    return entries.selectExpr(
-        "id AS src", "weight", "norm", "wide", "floor", f"{is_rare} AS is_rare", "partners"
+def _spans(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    return skew_safe_join(entries, directory, "feature").where("needs_spares OR NOT is_spare")
+
+
+def _common_probes(entries: DataFrame, chunks: DataFrame, directory: DataFrame) -> DataFrame:
+    """Give each source entry the chunks of its feature's list that could reach its floor.
+
+    A pair without a rare feature scores at most the product of its tails at the least common
+    feature it shares.
+    """
+    reachable = (
+        _spans(entries, directory)
+        .where("in_full OR tail * span_reach >= floor")
+        .withColumn("chunk", F.expr("explode(sequence(low, high))"))
+        .transform(skew_safe_join, chunks, [*_LIST, "chunk"])
+        .where("in_full OR tail * reach >= floor")
     )
+    return _as_probes(reachable, is_rare=False, in_full="in_full")
+
+
+def _as_probes(entries: DataFrame, is_rare: bool, in_full: str = "false") -> DataFrame:
+    """Source entries, each with a list of targets that have its feature."""
+    kind = f"{is_rare} AS is_rare", f"IF({in_full}, floor, NULL) AS full_floor"
+    return entries.selectExpr("id AS src", "weight", "norm", "wide", "floor", *kind, "partners")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

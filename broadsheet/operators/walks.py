@@ -10,7 +10,7 @@ degree of their two ends (Chiba and Nishizeki 1985).
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.joins import skew_safe_join, spread, union_all
+from broadsheet.operators.joins import skew_safe_join, union_all
 from broadsheet.workspace import materialize
 
 
@@ -38,13 +38,18 @@ def three_step_sums(cells: DataFrame, requests: DataFrame) -> DataFrame:
         "head_norm AS foot_norm",
         "rating AS second_rating",
     )
-    wedges = (
-        spread(descents, "apex", "middle")
-        .transform(skew_safe_join, onward, "middle")
-        .where("foot_rank <= apex_rank")
-    )
+
+    def wedges(firsts: DataFrame, asks_second: str) -> DataFrame:
+        """The kind of the second arc is a join key, so no wedge is built only to be dropped."""
+        seconds = onward.selectExpr("*", "second_rating IS NULL AS asks_second")
+        return (
+            firsts.selectExpr("*", f"{asks_second} AS asks_second")
+            .transform(skew_safe_join, seconds, ["middle", "asks_second"])
+            .where("foot_rank <= apex_rank")
+        )
+
     read_wedges = (
-        wedges.where("first_rating IS NOT NULL AND second_rating IS NOT NULL")
+        wedges(descents.where("first_rating IS NOT NULL"), asks_second="false")
         .groupBy("apex", "foot")
         .agg(
             *exprs(
@@ -54,9 +59,8 @@ def three_step_sums(cells: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     # One request and one cell. A wedge that returns to its apex counts in one direction only.
-    is_asking = """(first_rating IS NULL AND second_rating IS NOT NULL)
-        OR (first_rating IS NOT NULL AND second_rating IS NULL AND foot != apex)"""
-    asking_wedges = wedges.where(is_asking).selectExpr(
+    asking_wedges = wedges(descents, asks_second="first_rating IS NOT NULL")
+    asking_wedges = asking_wedges.where("foot != apex OR NOT asks_second").selectExpr(
         "apex",
         "foot",
         "middle",

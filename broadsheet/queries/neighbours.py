@@ -117,7 +117,7 @@ def _model(spark: SparkSession, data_dir: str) -> Neighbourhood:
 
 def _predict_full(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
     holdout = read_holdout(spark, data_dir)
-    scores = Neighbourhood(holdout.train).predict_full(holdout.test)
+    scores = Neighbourhood(holdout.train).predict_full(holdout.test, [kind])
     return scores.selectExpr("user_id", "doc_id", f"{kind}_score AS score")
 
 

@@ -1,11 +1,15 @@
-"""Approximate neighbours on the site tables, with limits so low that much is pruned."""
+"""Approximate neighbours where most features are common, by low limits or by the data."""
+
+import numpy as np
 
 from broadsheet.operators.content import ContentIndex
 from broadsheet.operators.neighbourhood import Neighbourhood
 from broadsheet.operators.sparse_join import Limits
+from broadsheet.queries import neighbours, wording
 from broadsheet.queries.holdout import read_holdout
 from broadsheet.queries.wording import read_corpus
 from tests import expectations
+from tests.helpers import write_table
 
 TIGHT = Limits(rare_targets=16, cheap_products=0)
 
@@ -20,3 +24,34 @@ def test_reader_neighbours_keep_their_error_bound(spark, test_data):
     site = str(test_data / "sf0.1")
     nearest = Neighbourhood(read_holdout(spark, site).train, TIGHT).approximate_neighbours("user")
     expectations.approx_user_neighbours(nearest.toArrow(), site)
+
+
+def assert_reaches_bound(found, vectors, k):
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    cosines.partition(-k, axis=1)
+    count, total = found.selectExpr("count(*)", "sum(cosine)").first()
+    assert count == k * len(vectors)
+    assert 0.9 <= total / cosines[:, -k:].sum(dtype=float) <= 1 + 1e-6
+
+
+def test_equally_active_readers_of_a_small_catalog(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "96"})
+    chance, appeal = np.random.default_rng(1), np.arange(1, 601) ** -0.3
+    vectors = np.zeros((12_000, 600), np.float32)
+    for row in vectors:
+        row[chance.choice(600, 20, replace=False, p=appeal / appeal.sum())] = 20**-0.5
+    clicks = [(n, f"u{u}", f"d{d}", 0) for n, (u, d) in enumerate(zip(*vectors.nonzero()))]
+    write_table(tmp_path, "page_views", [*clicks, (-1, "late", None, 10**8)])
+    assert_reaches_bound(neighbours.approx_user_neighbours(spark, str(tmp_path)), vectors, 50)
+
+
+def test_titles_from_a_tiny_vocabulary(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    titles = (" ".join(f"w{w}" for w in chance.choice(25, 10, replace=False)) for _ in range(6000))
+    write_table(tmp_path, "article_meta", [(f"d{n}", None, text) for n, text in enumerate(titles)])
+    write_table(tmp_path, "stop_words", [])
+    weights = wording.tfidf(spark, str(tmp_path)).toPandas()
+    vectors = weights.pivot(index="doc_id", columns="term", values="weight").fillna(0)
+    found = wording.approx_similar_articles(spark, str(tmp_path))
+    assert_reaches_bound(found, vectors.to_numpy(np.float32), 5)

@@ -70,13 +70,14 @@ def test_no_pair_at_or_above_the_threshold_is_missed(spark, graded, threshold):
     assert_same_rows(found, pa.Table.from_pandas(expected, preserve_index=False))
 
 
-def test_estimates_have_true_scores_and_nearly_the_best(spark):
+@pytest.mark.parametrize("share", [0.9, 0.5])
+def test_estimates_have_true_scores_that_reach_the_share_at_every_rank(spark, share):
     matrix = skewed_vectors(4, True)
     vectors = entries(spark, matrix)
-    found = SparseJoin(vectors, vectors, limits=TIGHT).approximate_top(5).toPandas()
+    found = SparseJoin(vectors, vectors, limits=TIGHT).top(5, share).toPandas()
     np.testing.assert_allclose(found.score, (matrix @ matrix.T)[found.src, found.dst])
-    best = first(all_matches(matrix, matrix), 5)["score"].to_numpy()
-    assert found.score.sum() >= 0.9 * best.sum()
+    both = first(all_matches(matrix, matrix), 5).to_pandas().merge(found, "left", ["src", "rank"])
+    assert (both.score_y >= share * both.score_x).all()
 
 
 def test_a_feature_of_every_vector_is_not_paired_up(spark):
