@@ -1,16 +1,20 @@
 """Article metadata: one version per article, its words, and attaching both to clicks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions import text
 from broadsheet.functions.sql import exprs, quoted
 from broadsheet.operators.joins import skew_safe_join
+from broadsheet.workspace import materialize
 
 # In this order, the values also decide which of an article's versions is the latest.
 METADATA_VALUES = ("createtime", "title", "keywords")
 # Stop lists up to this length become a constant of the plan; longer ones are joined.
 MAX_INLINE_STOP_WORDS = 10_000
+MAX_BROADCAST_CATALOG_BYTES = 64 << 20
 
 
 def latest_metadata(records: DataFrame) -> DataFrame:
@@ -66,10 +70,28 @@ def title_texts(records: DataFrame) -> DataFrame:
 
 def enrich_events(events: DataFrame, documents: DataFrame) -> DataFrame:
     """Attach each click's article. Clicks on no article, or on an unknown one, drop out."""
+    events = events.drop("document", "words")
     enriched = skew_safe_join(events, documents, "doc_id")
     return enriched.selectExpr(*map(quoted, events.columns), "document", "words")
 
 
+def enrich_late(
+    events: DataFrame, documents: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``enrich_events`` in two steps, for clicks that are shuffled in between.
+
+    Returns the clicks that stay, and a function that completes them without moving them. If the
+    catalog is measured to fit a broadcast, the clicks travel bare. A larger one is joined at once,
+    as a later join would undo their order.
+    """
+    documents = materialize(documents)
+    (size,) = documents.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    if (size or 0) > MAX_BROADCAST_CATALOG_BYTES:
+        return enrich_events(events, documents), lambda rows: rows
+    known = events.join(F.broadcast(documents.select("doc_id")), "doc_id", "left_semi")
+    return known, lambda rows: enrich_events(rows, F.broadcast(documents))
+
+
 def events_with_metadata(events: DataFrame, records: DataFrame) -> DataFrame:
     """The clicks that enrichment keeps, for work that needs none of the metadata itself."""
     return skew_safe_join(events, _known_ids(records), "doc_id", "left_semi")

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.sql import exprs, quoted, text_literal
+from broadsheet.functions.sql import exprs, quoted
 
 
 def newest_event_versions(events: DataFrame) -> DataFrame:
     """Each event as its last delivered line has it, and the number of its ``deliveries``.
 
-    This is a plain aggregate, so on a stream it is the state that follows re-sent events.
+    This is a plain aggregate, so on a stream it is the state that follows re-sent events. Rows
+    that already have ``deliveries`` count so many times.
     """
-    values = ", ".join(quoted(column) for column in events.columns if column != "event_id")
+    values = ", ".join(map(quoted, events.drop("event_id", "deliveries").columns))
+    total = "sum(deliveries)" if "deliveries" in events.columns else "count(*)"
     newest = f"max_by(struct({values}), struct(file_name, line_no)) AS newest"
     return (
         events.groupBy("event_id")
-        .agg(*exprs(newest, "count(*) AS deliveries"))
+        .agg(*exprs(newest, f"{total} AS deliveries"))
         .select("event_id", "newest.*", "deliveries")
     )
 
@@ -50,15 +52,15 @@ def with_outcome(
     )
 
 
-def attribute_coverage(events: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Per file and attribute, how many lines fill it. ``columns`` maps attributes to columns."""
-    counts = ", ".join(
-        f"{text_literal(attribute)}, count({quoted(column)})"
-        for attribute, column in columns.items()
-    )
+def attribute_coverage(lines: DataFrame) -> DataFrame:
+    """Per file and attribute that it names, how many of its ``valid_lines`` have it ``filled``.
+
+    ``lines`` has the ``file_name`` and a map of ``members`` for each valid line.
+    """
     return (
-        events.groupBy("file_name")
-        .agg(*exprs("count(*) AS valid_lines", f"CAST(map({counts}) AS MAP<STRING, BIGINT>) AS n"))
-        .selectExpr("file_name", "valid_lines", "explode(n) AS (attribute, filled)")
-        .select("file_name", "attribute", "valid_lines", "filled")
+        lines.selectExpr("file_name", "explode(members) AS (attribute, value)")
+        .groupBy("file_name", "attribute")
+        .agg(*exprs("count(*) AS named", "count(value) AS filled"))
+        # Every valid line names the event, so the commonest attribute counts the lines.
+        .selectExpr("* EXCEPT (named)", "max(named) OVER (PARTITION BY file_name) AS valid_lines")
     )

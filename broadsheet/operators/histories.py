@@ -3,26 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.clock import local_date
 from broadsheet.functions.sql import exprs
 from broadsheet.functions.text import user_file_key
+from broadsheet.operators.ordering import number_within
 
-SEGMENT_SECONDS = 86_400
+SEGMENT_EVENTS = 1_000
+# Whole histories are sorted in stretches of this length, each by any task.
+SORT_SECONDS = 86_400
 
+_VISIT = ["event_time", "event_id", "doc_id"]
 
-def history_segments(events: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Each reader's history per split, cut into time-ordered pieces of at most ``seconds``.
 
-    This is the form to use when a history may be too long for one row. Copies of an event are
-    counted before the shuffle and only repeated in the finished lists.
+def history_segments(events: DataFrame, max_events: int = SEGMENT_EVENTS) -> DataFrame:
+    """Each reader's history per split and ``local_date``, in pieces of at most ``max_events``.
+
+    This is the form to use when a history may be too long for one row. Laid end to end by date and
+    ``piece_no``, which counts from 1, the pieces are the lists of ``user_histories``.
     """
+    day = ["split", "user_id", "local_date"]
+    visits = events.select(
+        "split", "user_id", local_date("event_time").alias("local_date"), *_VISIT
+    )
+    return (
+        number_within(visits, day, _VISIT, "place")
+        .withColumn("piece_no", F.expr(f"int((place - 1) DIV {max_events} + 1)"))
+        .transform(_listed_visits, "local_date", "piece_no")
+    )
+
+
+def _listed_visits(events: DataFrame, *piece: str) -> DataFrame:
+    """Copies of an event are counted before the shuffle and only repeated in the finished lists."""
 
     def listed(column: str) -> str:
         return f"flatten(transform(visits, v -> array_repeat(v.{column}, int(v.copies))))"
 
     return (
-        events.groupBy("split", "user_id", "event_time", "event_id", "doc_id")
+        events.groupBy("split", "user_id", *piece, *_VISIT)
         .agg(F.expr("count(*) AS copies"))
-        .groupBy("split", "user_id", F.expr(f"event_time DIV {seconds}"))
+        .groupBy("split", "user_id", *piece)
         .agg(
             *exprs(
                 "sum(copies) AS events",
@@ -34,6 +53,7 @@ def history_segments(events: DataFrame, seconds: int = SEGMENT_SECONDS) -> DataF
         .selectExpr(
             "split",
             "user_id",
+            *piece,
             "events",
             "first_time",
             "last_time",
@@ -49,7 +69,8 @@ def user_histories(events: DataFrame) -> DataFrame:
     Pieces are sorted by many tasks, and the task that emits a row only lays them end to end.
     """
     return (
-        history_segments(events)
+        events.withColumn("stretch", F.expr(f"event_time DIV {SORT_SECONDS}"))
+        .transform(_listed_visits, "stretch")
         .groupBy("split", "user_id")
         .agg(
             *exprs(

@@ -9,9 +9,10 @@ from broadsheet.functions.clock import local_time
 from broadsheet.operators import deliveries, profiling
 from broadsheet.operators.articles import METADATA_VALUES, latest_metadata
 from broadsheet.sources import article_files, event_files
-from broadsheet.sources.event_files import EVENT_ATTRIBUTES, EVENT_COLUMNS, Attribute
+from broadsheet.sources.event_files import EVENT_COLUMNS, Attribute
 from broadsheet.sources.event_log import open_event_log
 from broadsheet.sources.metadata_csv import read_metadata, write_metadata_csv
+from broadsheet.sources.raw_text import json_members
 from broadsheet.sources.storage import Table
 from broadsheet.workspace import materialize
 
@@ -82,12 +83,22 @@ def combine_batches(spark: SparkSession, events: str, output: str) -> DataFrame:
     Returns how many lines of each file fill each attribute.
     """
     lines = event_files.read_event_lines(spark, events)
-    names = event_files.attribute_names(lines)
+    parsed = event_files.parse_event_lines(lines, keep_others=True)
+    members = json_members(F.col("raw_line")).alias("members")
+    coverage = materialize(
+        deliveries.attribute_coverage(parsed.where("reason IS NULL").select("file_name", members))
+    )
+    names = sorted(name for (name,) in coverage.select("attribute").distinct().collect())
     extra = event_files.undeclared_attributes(names)
-    combined = event_files.valid_events(event_files.parse_event_lines(lines, extra))
-    combined = Table(spark, f"{output}/events").write(combined)
-    columns = {name: column for name, column, _ in (*EVENT_ATTRIBUTES, *extra) if name in names}
-    return deliveries.attribute_coverage(combined, columns)
+    combined = event_files.with_attribute_columns(event_files.valid_events(parsed), extra)
+    Table(spark, f"{output}/events").write(combined)
+    return (
+        coverage.select("file_name", "valid_lines")
+        .distinct()
+        .withColumn("attribute", F.explode(F.lit(names).cast("array<string>")))
+        .join(coverage, ["file_name", "attribute", "valid_lines"], "left")
+        .fillna(0, ["filled"])
+    )
 
 
 def merge_events(spark: SparkSession, stored: str, events: str, output: str) -> DataFrame:

@@ -34,16 +34,20 @@ SELECT user_id, row_number() OVER (ORDER BY seq) AS user_seq, event_id, doc_id,
 FROM history
 WHERE user_id = (SELECT user_id FROM history GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
-_LISTED_EVENTS = f"""
-WITH {_PREPARED}
-SELECT split, user_id, count(*) AS events, min(event_time) AS first_time,
-    max(event_time) AS last_time, list(event_id ORDER BY seq) AS event_ids,
-    list(doc_id ORDER BY seq) AS doc_ids
-FROM prepared"""
+_LISTS = """count(*) AS events, min(event_time) AS first_time, max(event_time) AS last_time,
+    list(event_id ORDER BY seq) AS event_ids, list(doc_id ORDER BY seq) AS doc_ids"""
 
-USER_HISTORIES = f"{_LISTED_EVENTS} GROUP BY split, user_id"
+USER_HISTORIES = f"WITH {_PREPARED} SELECT split, user_id, {_LISTS} FROM prepared GROUP BY ALL"
 
-USER_HISTORY_SEGMENTS = f"{_LISTED_EVENTS} GROUP BY split, user_id, event_time // 86400"
+USER_HISTORY_SEGMENTS = f"""
+WITH {_PREPARED},
+pieces AS (
+    SELECT *, timezone('Europe/Oslo', to_timestamp(event_time))::DATE AS local_date,
+        ceil(row_number() OVER (PARTITION BY split, user_id, local_date ORDER BY seq) / 1000)::INT
+            AS piece_no
+    FROM prepared
+)
+SELECT split, user_id, local_date, piece_no, {_LISTS} FROM pieces GROUP BY ALL"""
 
 USER_FILE_MANIFEST = f"""
 WITH {_PREPARED}

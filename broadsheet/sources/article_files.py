@@ -2,7 +2,6 @@
 
 from typing import Literal
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
@@ -29,17 +28,18 @@ def read_article_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as ``file_name, raw_json``.
 
     The path is a folder of JSON files, or a ``.parquet`` table that already has these columns,
-    which is the better form for millions of small files.
+    which is the better form for millions of small files. Spark cannot open a file whose name
+    begins with ``_`` or ``.``; its ``raw_json`` is null.
     """
     if is_parquet(path):
         return read_as(spark, path, "article_files")
-    contents = spark.read.text(path, wholetext=True).selectExpr(FILE_NAME, "value")
-    # Spark skips empty files, but they have to be reported like any other unreadable file.
-    names = pa.array(Folder(spark, path).names(), pa.string())
+    # Spark also skips empty files. Both kinds are found by name, so that no content is shuffled.
+    readable = spark.read.format("binaryFile").load(path).where("length > 0").selectExpr(FILE_NAME)
+    skipped = Folder(spark, path).files().join(readable, "file_name", "left_anti")
     return (
-        spark.createDataFrame(pa.table({"file_name": names}))
-        .join(contents, "file_name", "full")
-        .selectExpr("file_name", "coalesce(value, '') AS raw_json")
+        spark.read.text(path, wholetext=True)
+        .selectExpr(FILE_NAME, "value AS raw_json")
+        .union(skipped.selectExpr("file_name", "IF(is_hidden, NULL, '')"))
     )
 
 
@@ -53,15 +53,18 @@ def parse_article_files(files: DataFrame) -> DataFrame:
     any_shape = StructType().add("fields", VariantType())
     return (
         files.transform(with_json_object, "raw_json", ARTICLE_SCHEMA, "article")
-        .transform(with_json_object, misfit, any_shape, "object")
+        .transform(with_json_object, misfit, any_shape, "loose")
+        .transform(with_json_object, misfit, StructType(), "object")
         .selectExpr(
             "file_name",
+            "raw_json IS NULL AS is_hidden",
             "object IS NOT NULL AS is_object",
-            f"coalesce(article.f0, try_cast(object.f0 AS {FIELD_LIST.simpleString()})) AS entries",
+            f"coalesce(article.f0, try_cast(loose.f0 AS {FIELD_LIST.simpleString()})) AS entries",
         )
         .selectExpr(
             "file_name",
             """CASE
+                WHEN is_hidden THEN 'hidden_name'
                 WHEN NOT is_object THEN 'not_an_object'
                 WHEN forall(entries, entry -> entry IS NOT NULL) THEN 'ok'
                 ELSE 'no_fields'

@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from broadsheet.functions.sql import exprs, is_one_of, quoted
 from broadsheet.operators.joins import skew_safe_join
-from broadsheet.sources.raw_text import FILE_NAME, with_json_object
+from broadsheet.sources.filesystem import Folder
+from broadsheet.sources.raw_text import FILE_NAME, json_members, json_object, with_json_object
 from broadsheet.sources.tables import is_parquet, read_as
 
 
@@ -41,11 +42,13 @@ EVENT_COLUMNS = [attribute.column for attribute in EVENT_ATTRIBUTES]
 LINE_POSITION = ["file_name", "line_no"]
 # Ten digits of epoch seconds; anything greater was sent in milliseconds.
 LATEST_EVENT_TIME = 9_999_999_999
-MAX_ATTRIBUTES = 2_000
-# Columns that loading and preparation add, whose names an unknown attribute must not take.
+# The column that carries a line's undeclared attributes, by name, each as its JSON text.
+OTHER_ATTRIBUTES = "other_attributes"
+# Columns that say where an event stands in a log, and are no attributes of the event itself.
+_PLACE_COLUMNS = (*LINE_POSITION, "log_file", "local_time", "seq", "split")
+# Further columns that jobs add, whose names an undeclared attribute must not take.
 _ADDED_COLUMNS = (
-    "file_name line_no raw_line reason log_file local_time document words seq split "
-    "earlier_seq earlier_split bucket file_key rank"
+    f"{OTHER_ATTRIBUTES} raw_line document words earlier_seq earlier_split bucket file_key rank"
 ).split()
 
 
@@ -55,17 +58,29 @@ def read_event_lines(
     """Read a delivery, or only the named ``files`` of it, as ``file_name, line_no, raw_line``.
 
     The path is a folder of text files, or a ``.parquet`` table that already has these columns.
-    Large files are read in blocks by many tasks. A first pass counts the lines of each block,
-    which turns a line's place in its block into its number in the file.
+    Spark cannot open a file whose name begins with ``_`` or ``.``. Such a file gives one line 0
+    without text, so that it is quarantined rather than overlooked.
     """
     is_wanted = "true" if files is None else is_one_of("file_name", files)
     if is_parquet(path):
         return read_as(spark, path, "event_lines").where(is_wanted)
+    hidden = Folder(spark, path).files().where("is_hidden").where(is_wanted)
+    return read_numbered_lines(spark, [path], is_wanted).union(
+        hidden.selectExpr("file_name", "0L", "string(NULL)")
+    )
+
+
+def read_numbered_lines(spark: SparkSession, paths: list[str], where: str = "true") -> DataFrame:
+    """The lines of text files with their numbers; ``where`` is a condition on ``file_name``.
+
+    Large files are read in blocks by many tasks. A first pass counts the lines of each block,
+    which turns a line's place in its block into its number in the file.
+    """
     block = ["file_name", "block_start"]
     lines = (
-        spark.read.text(path)
+        spark.read.text(paths)
         .selectExpr(FILE_NAME, "_metadata.file_block_start AS block_start", "value AS raw_line")
-        .where(is_wanted)
+        .where(where)
         .withColumn("place", F.monotonically_increasing_id())
     )
     lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start)"
@@ -79,11 +94,14 @@ def read_event_lines(
     )
 
 
-def parse_event_lines(lines: DataFrame, extra: Sequence[Attribute] = ()) -> DataFrame:
+def parse_event_lines(
+    lines: DataFrame, extra: Sequence[Attribute] = (), keep_others: bool = False
+) -> DataFrame:
     """Add the typed event columns to each line, and the ``reason`` if it cannot be loaded.
 
     ``extra`` extends the declared schema. Its attributes never make a line invalid; a value of
-    the wrong kind becomes null. Works on streams too.
+    the wrong kind becomes null. ``keep_others`` adds all remaining attributes, however many and
+    however named, as the one column ``other_attributes``. Works on streams too.
     """
     attributes = [*EVENT_ATTRIBUTES, *extra]
     # Variants keep the JSON type, which tells 17 from "17" and from 17.0.
@@ -99,6 +117,7 @@ def parse_event_lines(lines: DataFrame, extra: Sequence[Attribute] = ()) -> Data
         return f"coalesce(substring_index(schema_of_variant({value[name]}), '(', 1), 'VOID')"
 
     reason = f"""CASE
+        WHEN raw_line IS NULL THEN 'hidden_name'
         WHEN btrim(raw_line, ' \t') = '' THEN 'blank'
         WHEN _event IS NULL THEN 'not_an_object'
         WHEN {kind("eventId")} != 'BIGINT' THEN 'bad_event_id'
@@ -113,9 +132,31 @@ def parse_event_lines(lines: DataFrame, extra: Sequence[Attribute] = ()) -> Data
         f"try_cast({value[name]} AS {sql_type}) AS {quoted(column)}"
         for name, column, sql_type in attributes
     ]
-    return with_json_object(lines, "raw_line", schema, "_event").selectExpr(
+    parsed = with_json_object(lines, "raw_line", schema, "_event").selectExpr(
         *LINE_POSITION, reason, "raw_line", *columns
     )
+    if not keep_others:
+        return parsed
+    members = json_members(F.expr("IF(reason IS NULL, raw_line, NULL)"))
+    return parsed.withColumn(
+        OTHER_ATTRIBUTES, F.map_filter(members, lambda name, _: ~name.isin(list(value)))
+    )
+
+
+def event_line(events: DataFrame) -> Column:
+    """Each event as a line of a click file, which ``parse_event_lines`` reads back.
+
+    Declared attributes are always written, missing ones as null. Further columns keep their names,
+    and replace undeclared attributes so named.
+    """
+    names = {column: name for name, column, _ in EVENT_ATTRIBUTES}
+    left_out = (*_PLACE_COLUMNS, OTHER_ATTRIBUTES, *names, *names.values())
+    names |= {column: column for column in events.columns if column not in left_out}
+    known = F.struct(*(F.col(quoted(column)).alias(name) for column, name in names.items()))
+    if OTHER_ATTRIBUTES not in events.columns:
+        return F.to_json(known, {"ignoreNullFields": "false"})
+    others = F.map_filter(OTHER_ATTRIBUTES, lambda name, _: ~name.isin(list(names.values())))
+    return json_object(others, known)
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
@@ -128,18 +169,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*LINE_POSITION, "reason", "raw_line")
 
 
-def attribute_names(lines: DataFrame) -> list[str]:
-    """All top-level attribute names in the valid lines, in order."""
-    names = (
-        parse_event_lines(lines)
-        .where("reason IS NULL")
-        .select(F.explode(F.json_object_keys("raw_line")))
-        .distinct()
-        .take(MAX_ATTRIBUTES + 1)
+def with_attribute_columns(events: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Replace ``other_attributes`` by a text column for each of ``attributes``."""
+
+    def as_text(_: Column, value: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "ARRAY<STRING>")[0]
+
+    columns = (F.col(OTHER_ATTRIBUTES)[F.lit(name)].alias(column) for name, column, _ in attributes)
+    return (
+        events.withColumn(OTHER_ATTRIBUTES, F.transform_values(OTHER_ATTRIBUTES, as_text))
+        .select("*", *columns)
+        .drop(OTHER_ATTRIBUTES)
     )
-    if len(names) > MAX_ATTRIBUTES:
-        raise ValueError(f"Events have over {MAX_ATTRIBUTES} attributes, too many for one table")
-    return sorted(name for (name,) in names)
 
 
 def undeclared_attributes(names: Iterable[str]) -> list[Attribute]:
@@ -148,7 +189,7 @@ def undeclared_attributes(names: Iterable[str]) -> list[Attribute]:
     A column is named like its attribute, plus underscores while the name is taken in any case.
     """
     declared = {attribute.name for attribute in EVENT_ATTRIBUTES}
-    taken = {"", *(name.lower() for name in (*declared, *EVENT_COLUMNS, *_ADDED_COLUMNS))}
+    taken = {"", *map(str.lower, (*declared, *EVENT_COLUMNS, *_PLACE_COLUMNS, *_ADDED_COLUMNS))}
     attributes = []
     for name in names:
         if name not in declared:

@@ -36,15 +36,14 @@ def open_event_log(
     """Open a ``.parquet`` table of events or raw lines, a job's event table, or raw files.
 
     Events have the columns of ``page_views``; those from raw lines also have ``line_no``. Further
-    columns of a table always come along. Finding further attributes in raw lines takes a pass
-    over them, which ``keep_unknown`` asks for. ``files`` limits the log to some daily files.
+    columns of a table always come along, and with ``keep_unknown`` so do the ``other_attributes``
+    of raw lines. ``files`` limits the log to some daily files.
     """
     events = _event_table(spark, path)
     if events is not None:
         return EventLog(events if files is None else events.where(is_one_of("log_file", files)))
     lines = event_files.read_event_lines(spark, path, files)
-    names = event_files.attribute_names(lines) if keep_unknown else []
-    parsed = event_files.parse_event_lines(lines, event_files.undeclared_attributes(names))
+    parsed = event_files.parse_event_lines(lines, keep_others=keep_unknown)
     return EventLog(
         _with_declared_columns(event_files.valid_events(parsed)), event_files.rejected_lines(parsed)
     )

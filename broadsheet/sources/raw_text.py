@@ -1,6 +1,6 @@
 """What the readers of raw JSON deliveries have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -13,6 +13,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "failure",
 }
 _SEAL = "__seal__"
+# What stands between the quotes of a JSON string.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 
 
 def with_json_object(rows: DataFrame, text: str, schema: StructType, output: str) -> DataFrame:
@@ -40,3 +42,51 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, output: str
         .withColumn(output, F.expr(f"IF({is_whole}, _parsed.__entries__[0], NULL)").cast(renamed))
         .drop("_parsed")
     )
+
+
+def json_members(text: Column) -> Column:
+    """The members of a valid JSON object, as a map from each name to its value's JSON text.
+
+    Of a repeated name the last counts, and a null stays null. Spark's parsers would turn ``"7"``
+    and ``7`` into the same text, or round long numbers. So every string and literal is first
+    wrapped as ``"literal|string"``, with one half empty, and unwrapped after parsing.
+    """
+    wrapped = F.regexp_replace(text, rf'"({_CHARACTERS})"|([-\dtf][-+.\w]*+)', '"$2|$1"')
+    entries = F.map_entries(F.from_json(wrapped, "MAP<STRING, STRING>"))
+
+    def unwrap(entry: Column) -> Column:
+        value = entry["value"]
+        as_json = F.when(~value.rlike(r"^[\[{]"), json_string(value)).otherwise(value)
+        plain = F.regexp_replace(as_json, rf'"([^"|]++)\|"|(")\|({_CHARACTERS}")', "$1$2$3")
+        return F.struct(F.substr(entry["key"], F.lit(2)), plain)
+
+    def last_of_each(entries: Column) -> Column:
+        def is_last(entry: Column, i: Column) -> Column:
+            return ~F.array_contains(F.slice(entries["key"], i + 2, F.size(entries)), entry["key"])
+
+        is_unique = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+        return F.when(is_unique, entries).otherwise(F.filter(entries, is_last))
+
+    return F.map_from_entries(F.transform(F.transform(F.array(entries), last_of_each)[0], unwrap))
+
+
+def json_object(members: Column, known: Column | None = None) -> Column:
+    """The JSON object of a map from ``json_members``, after the fields of the struct ``known``."""
+
+    def member(entry: Column) -> Column:
+        value = F.coalesce(entry["value"], F.lit("null"))
+        return F.concat_ws(":", json_string(entry["key"]), value)
+
+    parts = [F.transform(F.map_entries(members), member)]
+    if known is not None:
+        parts.insert(0, _inside(F.to_json(known, {"ignoreNullFields": "false"})))
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
+def json_string(text: Column) -> Column:
+    """A string in quotes, escaped for JSON."""
+    return _inside(F.to_json(F.array(text)))
+
+
+def _inside(bracketed: Column) -> Column:
+    return F.transform(F.array(bracketed), lambda text: F.substring(text, 2, F.length(text) - 2))[0]

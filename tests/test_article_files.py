@@ -22,6 +22,7 @@ def delivery(tmp_path):
     (folder / "good one.json").write_text(json.dumps({"fields": fields}, indent=2))
     (folder / "cut, æ.json").write_text('{"fields": [')
     (folder / "empty.json").touch()
+    (folder / "_b.json").write_text('{"fields": []}')
     return str(folder)
 
 
@@ -37,7 +38,11 @@ def test_export_writes_csv_and_quarantines_unreadable_files(spark, delivery, tmp
     text = csv_text(spark, f"{tmp_path}/out/metadata")
     assert text == 'id,keywords,title,createtime\nx,,"Sa ""nei"", gikk",\n'
     rejects = Table(spark, f"{tmp_path}/out/rejected_files").read()
-    assert rows_of(rejects) == [("cut, æ.json", "not_an_object"), ("empty.json", "not_an_object")]
+    assert rows_of(rejects) == [
+        ("_b.json", "hidden_name"),
+        ("cut, æ.json", "not_an_object"),
+        ("empty.json", "not_an_object"),
+    ]
 
 
 def test_a_quoted_export_replaces_the_earlier_one(spark, delivery, tmp_path):
@@ -62,6 +67,7 @@ def test_status_tells_broken_json_from_a_wrong_shape(spark):
         '{"fields": 5, "fields": []}': "ok",
         '{"fields": "[]"}': "no_fields",
         '{"fields": {"field": "id", "value": "x"}}': "no_fields",
+        '{"fields": {"a": 1, "a": 2}}': "no_fields",
         '{"fields": [null]}': "no_fields",
         '{"Fields": []}': "no_fields",
         '{"fields": []} {}': "not_an_object",

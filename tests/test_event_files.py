@@ -96,3 +96,24 @@ def test_unknown_attributes_never_take_the_name_of_another_column():
     names = ["Title", "device", "Device", "seq", "time", "user_id"]
     columns = [attribute.column for attribute in event_files.undeclared_attributes(names)]
     assert columns == ["Title_", "device", "Device_", "seq_", "user_id_"]
+
+
+def test_batches_are_combined_however_many_attributes_they_have(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    many = "".join(f', "k{n}": {n}' for n in range(2001))
+    (tmp_path / "in" / "1").write_text(f'{{{GOOD}{many}}}\n{{{GOOD}, "k0": null, "K0": "x"}}')
+    (tmp_path / "in" / "2").write_text(f"{{{GOOD}}}")
+    coverage = rows_of(ingestion.combine_batches(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+
+    assert len(coverage) == 2 * 2005
+    assert {("1", "k0", 2, 1), ("1", "time", 2, 2), ("2", "k2000", 1, 0)} <= set(coverage)
+    combined = Table(spark, f"{tmp_path}/out/events").read()
+    assert rows_of(combined, "k2000", "K0") == [("2000", None), (None, "x"), (None, None)]
+
+
+def test_a_file_that_spark_hides_is_quarantined(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("day", "_day", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text(f"{{{GOOD}}}")
+    rejects = ingestion.quarantine_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(rejects) == [("_day", 0, "hidden_name", None)]
