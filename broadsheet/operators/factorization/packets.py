@@ -1,11 +1,12 @@
 """Shuffling packed blocks of numbers between tasks, for training loops.
 
 A row per vector and step would spend most of the time on sorting and converting ids. Training
-therefore resolves ids once. From then on a few large records go from step to step, each addressed
-to a task: what the task needs to know, and packets of vectors in an order both ends agreed on.
+therefore resolves ids once. From then on the cells stay in place, and only packets of vectors go
+from step to step, in an order that both ends agreed on.
 """
 
 import pickle
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.functions.vectors import from_matrix
+from broadsheet.workspace import materialize
 
 _RECORD = pa.schema(
     [
@@ -39,15 +41,31 @@ def task_of(columns: str, tasks: int) -> str:
     return f"int(pmod(xxhash64({columns}), {tasks}))"
 
 
-def deliver(records: DataFrame, tasks: int, step: Step) -> DataFrame:
-    """Shuffle records to their tasks, where ``step`` turns each task's records into the next."""
+class Tasks:
+    """The tasks of a training loop, each with the records of ``keep`` that it needs in every step.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inbox = pa.Table.from_batches((batch.cast(_RECORD) for batch in batches), _RECORD)
-        outbox = pa.concat_tables([_RECORD.empty_table(), *step(inbox)])
-        yield from outbox.combine_chunks().to_batches()
+    Those are shuffled once and cached where they are used, until this object is dropped. A lost
+    executor's share is read again from their checkpoint.
+    """
 
-    return records.repartitionById(tasks, "task").mapInArrow(run, RECORD_SCHEMA)
+    def __init__(self, resident: DataFrame, count: int):
+        self._count = count
+        rows = materialize(resident.selectExpr("task AS owner", "kind AS sort", "data AS content"))
+        self._resident = rows.repartitionById(count, "owner").persist()
+        weakref.finalize(self, self._resident.unpersist).atexit = False
+        # Only a filled cache tells later plans how it is partitioned.
+        self._resident.count()
+
+    def deliver(self, moving: DataFrame, step: Step) -> DataFrame:
+        """Shuffle records to their tasks, where ``step`` turns all a task has into the next."""
+
+        def run(arrived: pa.Table, own: pa.Table) -> pa.Table:
+            tables = [_RECORD.empty_table(), arrived, own.rename_columns(["task", "kind", "data"])]
+            inbox = pa.concat_tables(tables, promote_options="permissive").cast(_RECORD)
+            return pa.concat_tables([_RECORD.empty_table(), *step(inbox)]).combine_chunks()
+
+        arriving = moving.repartitionById(self._count, "task").groupBy("task")
+        return arriving.cogroup(self._resident.groupBy("owner")).applyInArrow(run, RECORD_SCHEMA)
 
 
 def of_kind(inbox: pa.Table, *kinds: str) -> pa.Table:
@@ -63,7 +81,7 @@ def records(kind: str, **columns: Sequence) -> pa.Table:
 
 
 def keep(kind: str, task: int, values: tuple) -> pa.Table:
-    """A record that carries a task's own arrays to a later step."""
+    """A record that holds a task's own arrays."""
     return records(kind, task=[task], data=[pickle.dumps(tuple(values))])
 
 
