@@ -5,7 +5,15 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
 
-from broadsheet.plans import collaborative, content, ingestion, preparation, training, tuning
+from broadsheet.plans import (
+    collaborative,
+    content,
+    ingestion,
+    preparation,
+    requests,
+    training,
+    tuning,
+)
 from broadsheet.session import build_session
 from broadsheet.streaming import ingestion as continuous
 from broadsheet.streaming import monitoring, recommenders
@@ -21,6 +29,7 @@ JOBS: tuple[Callable, ...] = (
     ingestion.extract_cohort,
     preparation.prepare_events,
     preparation.update_prepared_events,
+    preparation.reload_prepared_events,
     preparation.fetch_history,
     preparation.export_user_files,
     content.recommend_by_content,
@@ -30,10 +39,14 @@ JOBS: tuple[Callable, ...] = (
     collaborative.recommend_by_neighbours,
     collaborative.recommend_by_factors,
     collaborative.recommend_by_stored_factors,
+    collaborative.recommend_by_saved_model,
     collaborative.recommend_hybrid,
     collaborative.run_collaborative_filtering,
     collaborative.compare_methods,
+    collaborative.backtest,
+    requests.answer_requests,
     training.fit_als,
+    training.refresh_als,
     training.resume_als,
     training.fit_sgd,
     training.resume_sgd,
@@ -41,6 +54,7 @@ JOBS: tuple[Callable, ...] = (
     training.recommend_by_sgd,
     tuning.trace_als,
     tuning.search_als,
+    tuning.search_sgd,
     tuning.recommend_by_tuned_factors,
     continuous.follow_event_files,
     continuous.follow_enriched_events,

@@ -1,22 +1,28 @@
 """Jobs that recommend from what readers have in common. They learn from all but the last days."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.clock import date_at, start_of
 from broadsheet.operators import hybrid
 from broadsheet.operators.articles import describe_recommendations, word_texts
 from broadsheet.operators.errors import compare_predictors
 from broadsheet.operators.factorization import scoring
 from broadsheet.operators.factorization.als import fit_als
 from broadsheet.operators.factorization.model import FactorModel
-from broadsheet.operators.interactions import Holdout, distinct_reads, index_matrices
+from broadsheet.operators.interactions import PAIR, Holdout, distinct_reads, index_matrices
+from broadsheet.operators.joins import union_all
 from broadsheet.operators.lists import compare_recommenders
 from broadsheet.operators.neighbourhood import LIST_LENGTH, NEIGHBOURS, Kind, Neighbourhood
+from broadsheet.operators.popularity import most_read
 from broadsheet.operators.profiling import matrix_stats
-from broadsheet.operators.splits import TEST_DAYS, split_last_days
-from broadsheet.sources.event_log import open_event_log
+from broadsheet.operators.splits import TEST_DAYS, holdout_start, split_last_days
+from broadsheet.sources.event_log import EventLog, open_event_log
 from broadsheet.sources.metadata_csv import read_metadata
-from broadsheet.sources.models import read_factor_tables
+from broadsheet.sources.models import read_factor_tables, read_model
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import read_stop_words
 from broadsheet.workspace import materialize
@@ -29,6 +35,24 @@ def load_holdout(spark: SparkSession, events: str, test_days: int = TEST_DAYS) -
     return Holdout.of(open_event_log(spark, events).events, test_days)
 
 
+def load_reads(
+    spark: SparkSession, logs: Sequence[str], quarantine: str | None = None
+) -> DataFrame:
+    """The distinct reads of several click logs, with the place of the ``first_log`` that has each.
+
+    Lines that cannot be loaded go to the output folder ``quarantine``, if one is given.
+    """
+    opened = [open_event_log(spark, path) for path in logs]
+    events = union_all(
+        log.events.select(*PAIR, F.lit(place).alias("log")) for place, log in enumerate(opened)
+    )
+    rejects = [log.rejects for log in opened if log.rejects is not None]
+    if quarantine and rejects:
+        EventLog(events, union_all(rejects)).quarantine(quarantine)
+    reads = events.where("doc_id IS NOT NULL").groupBy(*PAIR).agg(F.expr("min(log) AS first_log"))
+    return materialize(reads)
+
+
 def build_matrices(
     spark: SparkSession, events: str, output: str, test_days: int = TEST_DAYS
 ) -> DataFrame:
@@ -75,6 +99,27 @@ def recommend_by_stored_factors(
     return Table(spark, f"{output}/recommendations").write(lists)
 
 
+def recommend_by_saved_model(
+    spark: SparkSession,
+    events: str,
+    model: str,
+    output: str,
+    deliveries: Sequence[str] = (),
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Write ``n`` unread articles for every reader of a model that a training job saved.
+
+    Articles opened in ``events`` or in later ``deliveries`` are left out, and ``is_new_user`` marks
+    the readers without reads in ``events``. A model with biases is scored with them.
+    """
+    saved, reads = read_model(spark, model), load_reads(spark, [events, *deliveries])
+    is_biased = saved.settings["method"] == "sgd"
+    lists = (scoring.recommend_with_biases if is_biased else scoring.recommend)(saved, reads, n)
+    known = reads.where("first_log = 0").selectExpr("user_id", "false AS is_new_user").distinct()
+    marked = lists.join(known, "user_id", "left").fillna({"is_new_user": True})
+    return Table(spark, f"{output}/recommendations").write(marked)
+
+
 def recommend_hybrid(
     spark: SparkSession,
     events: str,
@@ -94,18 +139,24 @@ def recommend_hybrid(
 
 
 def run_collaborative_filtering(
-    spark: SparkSession, events: str, output: str, n: int = LIST_LENGTH, test_days: int = TEST_DAYS
+    spark: SparkSession,
+    events: str,
+    output: str,
+    n: int = LIST_LENGTH,
+    test_days: int = TEST_DAYS,
+    threshold: float = scoring.READ_THRESHOLD,
 ) -> DataFrame:
     """Recommend with the factor model, and report on it and on the four neighbourhood predictors.
 
-    Writes ``matrix_stats``, ``recommendations`` and the ``report``, which it returns.
+    Writes ``matrix_stats``, ``recommendations`` and the ``report``, which it returns. A score from
+    ``threshold`` up counts as a predicted read.
     """
     holdout = load_holdout(spark, events, test_days)
     Table(spark, f"{output}/matrix_stats").write(matrix_stats(holdout.reads))
     model = fit_als(holdout.train)
     _write_described_lists(model, holdout, n, output)
     factor_rows = (
-        scoring.training_report(model, holdout.train, holdout.returning_users, n)
+        scoring.training_report(model, holdout.train, holdout.returning_users, n, threshold)
         .withColumn("method", F.lit("mf"))
         .unpivot("method", FACTOR_METRICS, "metric", "value")
     )
@@ -136,6 +187,32 @@ def compare_methods(
     return compare_recommenders(lists, holdout.test, users)
 
 
+def backtest(spark: SparkSession, events: str, weeks: int = 4, n: int = LIST_LENGTH) -> DataFrame:
+    """Replay the last weeks to see if lists by shared readers beat the most-read list in each.
+
+    Each week's lists are made from earlier events only, and judged on the readers who read both
+    before and during it. An empty log has no weeks.
+    """
+    log = open_event_log(spark, events).events
+    start = holdout_start(log, 7 * weeks)
+    days = [date_at(start or 0) + timedelta(weeks=week) for week in range(weeks)]
+    # Week 0 is all that came before the first one replayed.
+    week_of = sum((F.col("event_time") >= start_of(day)).cast("int") for day in days)
+    reads = materialize(distinct_reads(log.withColumn("week", week_of), "week"))
+    reports = []
+    for week, day in enumerate(days, start=1):
+        train = materialize(distinct_reads(reads.where(f"week < {week}")))
+        test = reads.where(f"week = {week}").drop("week")
+        users = materialize(test.select("user_id").intersect(train.select("user_id").distinct()))
+        lists = {
+            "item_cf": Neighbourhood(train).recommend("item", n, users=users),
+            "most_read": most_read(train, n, users),
+        }
+        report = compare_recommenders(lists, test, users)
+        reports.append(materialize(report.select(F.lit(day).alias("week_start"), "*")))
+    return union_all(reports).where(F.lit(start is not None))
+
+
 def _write_described_lists(model: FactorModel, holdout: Holdout, n: int, output: str) -> DataFrame:
     lists = scoring.recommend(model, holdout.train, n, holdout.returning_users)
     described = describe_recommendations(lists, holdout.test_events)

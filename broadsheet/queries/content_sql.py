@@ -1,15 +1,18 @@
 """The results of the content-based queries, stated in SQL."""
 
+from broadsheet.queries.factors_sql import TOP_N_UNSEEN
 from broadsheet.queries.steps_sql import (
     ARTICLE_FILES,
     CORPUS,
     EVENT_LINES,
+    METADATA,
     content_lists,
     latest,
     prepared,
     similar,
     words,
 )
+from broadsheet.queries.wording_sql import SIMILAR_ARTICLES
 
 _PREPARED = f"{CORPUS}, {prepared('page_views')}"
 
@@ -87,3 +90,17 @@ WITH {ARTICLE_FILES}, {EVENT_LINES}, {latest("metadata", "exported")},
 {words("corpus", "metadata")}, {prepared("loaded", "event_time, event_id, file_name, line_no")},
 {_LISTS}
 SELECT * FROM content_lists"""
+
+REQUESTED_LISTS = f"""
+WITH {EVENT_LINES}, {METADATA},
+requests AS (
+    SELECT unnest(['content', 'factors']) AS method, user_id AS request_id FROM loaded
+    UNION SELECT 'similar', doc_id FROM loaded WHERE doc_id IS NOT NULL
+),
+entries(method, request_id, rank, doc_id, score) AS (
+    SELECT 'content', user_id, rank, doc_id, cosine FROM ({CONTENT_RECOMMEND})
+    UNION ALL SELECT 'factors', user_id, rank, doc_id, score FROM ({TOP_N_UNSEEN})
+    UNION ALL SELECT 'similar', doc_id, rank, neighbour_id, cosine FROM ({SIMILAR_ARTICLES})
+)
+SELECT method, request_id, coalesce(rank, 0) AS rank, doc_id, score, title
+FROM requests LEFT JOIN entries USING (method, request_id) LEFT JOIN metadata USING (doc_id)"""

@@ -53,6 +53,16 @@ def als_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.resume_als(spark, events, stored, new_folder(spark, "als")).drop("bias")
 
 
+def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists from a model fitted on the log, saved, and refreshed with the next delivery."""
+    events, delivered = table_path(data_dir, "page_views"), [table_path(data_dir, "event_lines")]
+    output = new_folder(spark, "als")
+    model = f"{output}/model"
+    training.fit_als(spark, events, output, n_factors=40, user_reg=0.01, item_reg=0.1, test_days=0)
+    training.refresh_als(spark, events, model, output, delivered)
+    return collaborative.recommend_by_saved_model(spark, events, model, output, delivered)
+
+
 def als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test error of a 40-factor model from 1 to 100 iterations."""
     return tuning.trace_als(spark, table_path(data_dir, "page_views"))
@@ -85,6 +95,12 @@ def sgd_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.trace_sgd(spark, table_path(data_dir, "article_ratings"))
 
 
+def sgd_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of 7 widths, 4 penalties, 3 learning rates and 5 pass counts, the best marked."""
+    ratings = table_path(data_dir, "article_ratings")
+    return tuning.search_sgd(spark, ratings, new_folder(spark, "search"))
+
+
 def sgd_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 unread articles per returning reader, by the biased model trained on clicks."""
     events = table_path(data_dir, "page_views")
@@ -129,8 +145,9 @@ def mf_predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair that the stored model predicts as a read, with its score."""
-    return scoring.predict_all(_stored_model(spark, data_dir), scoring.READ_THRESHOLD)
+    """The served articles that the stored model predicts their reader to read, with the score."""
+    served = read_table(spark, data_dir, "served_lists")
+    return scoring.predicted_reads(_stored_model(spark, data_dir), served)
 
 
 def top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

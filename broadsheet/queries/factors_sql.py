@@ -42,7 +42,9 @@ SELECT doc_id, count(*) FILTER (round(score, 9) >= 0.1) AS predicted_readers,
     avg(score) AS mean_score, max(score) AS max_score
 FROM article_factors LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
 
-PREDICTED_READS = f"WITH {_SCORES} SELECT * FROM scores WHERE round(score, 9) >= 0.1"
+PREDICTED_READS = f"""
+WITH {_SCORES}
+SELECT * FROM scores SEMI JOIN served_lists USING (user_id, doc_id) WHERE round(score, 9) >= 0.1"""
 
 TOP_N_UNSEEN = f"""
 WITH {_SCORES} SELECT * FROM {best_twenty("scores ANTI JOIN page_views USING (user_id, doc_id)")}"""

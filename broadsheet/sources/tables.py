@@ -42,6 +42,12 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return Table(spark, path).read().select(*column_names(name))
 
 
+def read_ids(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The distinct ids in one column of any ``.parquet`` path or job's output table."""
+    rows = spark.read.parquet(path) if is_parquet(path) else Table(spark, path).read()
+    return rows.select(rows[column].cast("string")).dropna().distinct()
+
+
 def column_names(name: str) -> list[str]:
     """Columns of a site table."""
     return [column.split()[0] for column in SCHEMAS[name].split(", ")]

@@ -4,8 +4,10 @@ A check is named like its query and takes the result and the data folder.
 """
 
 import importlib
+import json
 import pkgutil
 from collections.abc import Callable
+from datetime import timedelta
 from functools import cache
 
 import numpy as np
@@ -15,6 +17,7 @@ import pyarrow as pa
 from broadsheet import queries
 from broadsheet.plans import tuning
 from broadsheet.queries import factors_sql, neighbours_sql, steps_sql
+from broadsheet.sources.event_files import EVENT_ATTRIBUTES
 from tests.dense import Matrix, hashed_factors, stored_vectors
 from tests.helpers import assert_same_rows, run_sql
 
@@ -107,6 +110,25 @@ def als_resume(result, data_dir):
     assert_same_rows(result, matrix.factor_rows(*matrix.als(start, 10)), FACTOR_TOLERANCE)
 
 
+@check
+def refresh_saved_model(result, data_dir):
+    reads = "SELECT DISTINCT user_id, doc_id, 1 FROM {} WHERE doc_id IS NOT NULL"
+    logged, delivered = (
+        [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+        for statement in (
+            reads.format("page_views"),
+            f"WITH {steps_sql.EVENT_LINES} {reads.format('loaded')}",
+        )
+    )
+    first, second = Matrix(logged), Matrix(logged + delivered, logged + delivered)
+    start = hashed_factors("item", second.items, 40)
+    start[pd.Index(second.items).get_indexer(first.items)] = first.als(40, 2, 0.01, 0.1)[1]
+    x, y = second.als(start, 2, 0.01, 0.1)
+    lists, known = second.best_unread(x @ y.T), set(first.users)
+    is_new = pa.array([user not in known for user in lists["user_id"].to_pylist()])
+    assert_same_rows(result, lists.append_column("is_new_user", is_new), FACTOR_TOLERANCE)
+
+
 @check
 def als_learning_curve(result, data_dir):
     curve = site_matrix(data_dir).grid([40], [0.001], tuning.ITERATION_COUNTS)
@@ -166,7 +188,37 @@ def recommender_comparison(result, data_dir):
         "item_cf": run_sql(data_dir, neighbours_sql.ITEM_CF_RECOMMEND),
         "hybrid": run_sql(data_dir, neighbours_sql.HYBRID_RECOMMEND),
     }
-    later = _frame(data_dir, f"WITH {steps_sql.HOLDOUT} FROM test SEMI JOIN train USING (user_id)")
+    expected = _judge_lists(lists, steps_sql.HOLDOUT, data_dir)
+    assert_same_rows(result, pa.Table.from_pylist(expected))
+
+
+@check
+def weekly_backtest(result, data_dir):
+    days = run_sql(data_dir, f"WITH {steps_sql.LOG} SELECT local_date FROM log")[0]
+    last = max(days.to_pylist(), default=None)
+    if last is None:
+        assert result.num_rows == 0
+        return
+    chart = """(
+        SELECT * FROM (SELECT DISTINCT user_id FROM train),
+            (SELECT doc_id, count(*) AS score FROM train GROUP BY ALL)
+    )"""
+    expected = []
+    for day in (last - timedelta(days) for days in (27, 20, 13, 6)):
+        reads = "SELECT DISTINCT user_id, doc_id FROM log WHERE doc_id IS NOT NULL AND local_date"
+        splits = f"""{steps_sql.LOG}, train AS ({reads} < DATE '{day}'),
+            test AS ({reads} - DATE '{day}' BETWEEN 0 AND 6), {steps_sql.neighbourhood("item")}"""
+        lists = {}
+        methods = {"item_cf": steps_sql.neighbour_scores("item", 50), "most_read": chart}
+        for method, scores in methods.items():
+            unread = steps_sql.best_twenty(f"{scores} ANTI JOIN train USING (user_id, doc_id)")
+            lists[method] = run_sql(data_dir, f"WITH {splits} FROM {unread}")
+        expected += [{"week_start": day, **row} for row in _judge_lists(lists, splits, data_dir)]
+    assert_same_rows(result, pa.Table.from_pylist(expected))
+
+
+def _judge_lists(lists: dict[str, pa.Table], splits: str, data_dir: str) -> list[dict]:
+    later = _frame(data_dir, f"WITH {splits} FROM test SEMI JOIN train USING (user_id)")
     truth = {user: set(reads.doc_id) for user, reads in later.groupby("user_id")}
 
     def ratio(total: float, count: int) -> float | None:
@@ -188,7 +240,30 @@ def recommender_comparison(result, data_dir):
                 "arhr": ratio(sum(1 / hit["rank"] for hit in hits), len(truth)),
             }
         )
-    assert_same_rows(result, pa.Table.from_pylist(expected))
+    return expected
+
+
+@check
+def reload_prepared_events(result, data_dir):
+    prepared = steps_sql.prepared("loaded", "event_time, event_id, file_name, line_no")
+    expected = run_sql(
+        data_dir,
+        f"""WITH {steps_sql.EVENT_LINES}, {steps_sql.CORPUS}, {prepared}
+        SELECT split, user_id,
+            row_number() OVER (PARTITION BY split, user_id ORDER BY seq) AS user_seq,
+            event_id, doc_id, event_time,
+            timezone('Europe/Oslo', to_timestamp(event_time)) AS local_time,
+            p.title, url, active_time, category, publish_time,
+            struct_pack(c.keywords, c.title, c.createtime) AS document, words, raw_line
+        FROM prepared p JOIN corpus c USING (doc_id) JOIN event_lines USING (file_name, line_no)
+        ORDER BY 1, 2, 3""",
+    )
+    result = result.sort_by([(column, "ascending") for column in result.column_names[:3]])
+    assert_same_rows(result.drop(["extra_names", "extra_json"]), expected.drop(["raw_line"]))
+    declared = {"document", "words", *(attribute.name for attribute in EVENT_ATTRIBUTES)}
+    for row, line in zip(result.to_pylist(), expected["raw_line"].to_pylist()):
+        extra = {k: v for k, v in json.loads(line).items() if k not in declared and v is not None}
+        assert (row["extra_names"], json.loads(row["extra_json"])) == (sorted(extra), extra)
 
 
 def _biased_mse(model: pd.DataFrame, cells: pd.DataFrame, with_factors: bool = True) -> float:
@@ -271,6 +346,20 @@ def sgd_learning_curve(result, data_dir):
         assert last["test_mse"] <= 0.85 * last["baseline_mse"]
 
 
+@check
+def sgd_grid_search(result, data_dir):
+    setting = ["n_factors", "reg", "learning_rate", "n_iter"]
+    grid = result.to_pandas().set_index(setting, verify_integrity=True).sort_index()
+    best = grid.loc[grid.test_mse.round(9).fillna(np.inf).idxmin()]
+    assert len(grid) == 420 and grid.is_best.sum() == 1 and best.is_best
+    if best.test_cells >= 100:
+        assert best.test_mse <= 0.7 * best.baseline_mse
+        for width in tuning.FACTOR_COUNTS:
+            errors = grid.train_mse[width]
+            rivals = errors[1, 0.01, 10], errors[0.001, 0.001, 10], errors[0.001, 0.01, 1]
+            assert errors[0.001, 0.01, 10] < min(rivals)
+
+
 def _assert_ranked(rows: pd.DataFrame, group: str, score: str, tie_breaker: str) -> None:
     ordered = rows.assign(key=-rows[score].round(9)).sort_values([group, "key", tie_breaker])
     assert list(ordered["rank"]) == list(ordered.groupby(group).cumcount() + 1)

@@ -1,8 +1,12 @@
 """Properties of the physical plans that only matter, and would only show, at scale."""
 
+from broadsheet.operators import articles
+from broadsheet.operators.factorization.packets import Tasks
 from broadsheet.operators.interactions import Holdout
 from broadsheet.operators.joins import skew_safe_join
+from broadsheet.operators.neighbourhood import Neighbourhood
 from broadsheet.operators.ordering import first_per_group
+from broadsheet.operators.sparse_join import Limits, SparseJoin
 from broadsheet.queries import holdout
 from broadsheet.sources import event_files
 from broadsheet.sources.event_log import open_event_log
@@ -17,7 +21,7 @@ def plan_of(result, capsys) -> str:
 def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, configure, capsys):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "20",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
@@ -58,3 +62,43 @@ def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_site,
     parsed = event_files.parse_event_lines(read_table(spark, awkward_site, "event_lines"))
     plan = plan_of(event_files.valid_events(parsed).where("doc_id IS NOT NULL"), capsys)
     assert plan.count("from_json") == 1 and "Python" not in plan and "Exchange" not in plan
+
+
+def test_no_side_is_broadcast_before_it_is_measured(spark, capsys):
+    joined = spark.range(10).join(spark.range(5).selectExpr("id + 1 AS id"), "id")
+    assert "Broadcast" not in plan_of(joined, capsys)
+    joined.collect()
+    assert "BroadcastHashJoin" in plan_of(joined, capsys)
+
+
+def test_a_training_step_shuffles_only_what_moves(spark, capsys):
+    rows = spark.range(4).selectExpr("'links' AS kind", "int(id) AS task", "X'00' AS data")
+    tasks = Tasks(rows, 4)
+    stepped = tasks.deliver(tasks.deliver(rows, lambda inbox: [inbox]), lambda inbox: [inbox])
+    assert len(stepped.collect()) == 12
+    final = plan_of(stepped, capsys)
+    assert "ENSURE_REQUIREMENTS" not in final and "TableCacheQueryStage" in final
+
+
+def test_clicks_travel_bare_when_the_catalog_is_small(spark, awkward_site, capsys):
+    clicks, records, stop_words = (
+        read_table(spark, awkward_site, name)
+        for name in ("page_views", "article_meta", "stop_words")
+    )
+    kept, complete = articles.enrich_late(clicks, articles.article_documents(records, stop_words))
+    assert set(kept.columns) == set(clicks.columns)
+    assert "hashpartitioning" not in plan_of(complete(kept), capsys)
+
+
+def test_full_predictions_build_only_the_wedges_and_totals_they_use(spark, awkward_site, capsys):
+    log = holdout.read_holdout(spark, awkward_site)
+    plan = plan_of(Neighbourhood(log.train).predict_full(log.test, ["user"]), capsys)
+    joins = [line for line in plan.splitlines() if "Join" in line and "foot_rank" in line]
+    assert "item_total" not in plan
+    assert len(joins) == 2 and any("asks_second" in line.partition("Inner")[0] for line in joins)
+
+
+def test_the_tails_of_common_features_are_computed_once(spark, capsys):
+    vectors = spark.range(50).selectExpr("id", "id % 2 AS feature", "1D AS weight")
+    join = SparseJoin(vectors, vectors, limits=Limits(rare_targets=5, cheap_products=0))
+    assert "Window" not in plan_of(join.pairs(0.5), capsys)
