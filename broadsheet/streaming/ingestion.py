@@ -7,11 +7,20 @@ from broadsheet.operators.interactions import PAIR, interactions
 from broadsheet.sources import event_files
 from broadsheet.sources.metadata_csv import read_metadata
 from broadsheet.sources.storage import Table
-from broadsheet.sources.tables import read_stop_words
-from broadsheet.streaming.inputs import stream_event_lines, stream_table
-from broadsheet.streaming.runner import Running, start_batches, start_upserting, upsert_once
+from broadsheet.sources.tables import is_parquet, read_stop_words
+from broadsheet.streaming.inputs import stream_file_paths, stream_table
+from broadsheet.streaming.runner import (
+    Running,
+    first_arrivals,
+    start_batches,
+    start_upserting,
+    stored_rows,
+    upsert_once,
+)
 from broadsheet.workspace import materialize
 
+_EVENT_TABLE = [*event_files.EVENT_COLUMNS, *event_files.LINE_POSITION, "deliveries"]
+
 
 def follow_event_files(
     spark: SparkSession, events: str, output: str, every: str | None = None
@@ -20,17 +29,34 @@ def follow_event_files(
 
     Lines that cannot be loaded are appended to ``rejected_lines``.
     """
-    parsed = event_files.parse_event_lines(stream_event_lines(spark, events))
-    newest = deliveries.newest_event_versions(event_files.valid_events(parsed)).select(
-        *event_files.EVENT_COLUMNS, *event_files.LINE_POSITION, "deliveries"
-    )
-    loading = start_upserting(newest, ["event_id"], f"{output}/events", every)
+    if not is_parquet(events):
+        return _follow_raw_files(spark, events, output, every)
+    parsed = event_files.parse_event_lines(stream_table(spark, events, "event_lines"))
+    newest = deliveries.newest_event_versions(event_files.valid_events(parsed))
+    loading = start_upserting(newest.select(_EVENT_TABLE), ["event_id"], f"{output}/events", every)
     rejecting = start_upserting(
         event_files.rejected_lines(parsed), [], f"{output}/rejected_lines", every
     )
     return Running([*loading.queries, *rejecting.queries], loading.read)
 
 
+def _follow_raw_files(spark: SparkSession, folder: str, output: str, every: str | None) -> Running:
+    """A stream cannot number lines, so it only names the files, which are then read in blocks."""
+    table, rejects = Table(spark, f"{output}/events"), Table(spark, f"{output}/rejected_lines")
+
+    def apply(files: DataFrame, batch_id: int) -> None:
+        lines = event_files.read_numbered_lines(spark, [path for (path,) in files.collect()])
+        parsed = materialize(event_files.parse_event_lines(lines))
+        upsert_once(rejects, event_files.rejected_lines(parsed), [], batch_id)
+        arrived = event_files.valid_events(parsed).selectExpr("*", "1L AS deliveries")
+        ids = arrived.select("event_id").distinct()
+        before = stored_rows(table, arrived).join(ids, "event_id", "left_semi")
+        newest = deliveries.newest_event_versions(arrived.unionByName(before))
+        upsert_once(table, newest.select(_EVENT_TABLE), ["event_id"], batch_id)
+
+    return start_batches(stream_file_paths(spark, folder), apply, table, every)
+
+
 def follow_enriched_events(
     spark: SparkSession,
     events: str,
@@ -48,7 +74,7 @@ def follow_enriched_events(
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_once(table, articles.enrich_events(batch, documents), [], batch_id)
 
-    return start_batches(clicks.dropDuplicates(["event_id"]), apply, table, every)
+    return start_batches(first_arrivals(clicks, ["event_id"]), apply, table, every)
 
 
 def follow_interactions(
