@@ -3,13 +3,14 @@
 `cut_pieces` tokenizes, `pack` gives each piece its place and `assemble` builds the sequences.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,13 +18,15 @@ from tokenizers import Tokenizer
 from broadsheet.llm import arrays
 from broadsheet.llm.bin_completion import complete_bins
 from broadsheet.llm.frames import id_and_text, settle
-from broadsheet.llm.words import encode_by_word
+from broadsheet.llm.words import encode_by_word, join_lists
 from broadsheet.operators.joins import spread
 
 SEQUENCE_TOKENS = 2048
 SLAB_BYTES = 40 << 20
 WORDS_PER_CALL = 128
 SEPARATOR = " ^ "
+# Characters that no Unicode normalization composes with a neighbour; the marks all precede "a".
+PLAIN_LETTERS, PLAIN_MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", " \n.,;:!?#*$%&"
 PIECE_SCHEMA = "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
 
 
@@ -40,7 +43,7 @@ def cut_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encode_words, Tokenizer.from_str(shared.value))
+        encode = _word_encoder(Tokenizer.from_str(shared.value))
         for slab in arrays.slabs(batches, limit=SLAB_BYTES):
             for part, ids in encode_by_word(slab["text"], encode):
                 yield _pieces(slab["doc_id"][part], ids, capacity, end_id)
@@ -101,6 +104,28 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """Encoding by runs if that changes nothing for this tokenizer, and else by whole words."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([*added, *(f" The{mark}Ünd{mark * 3}é" for mark in PLAIN_MARKS)])
+    is_safe = _encode_runs(tokenizer, probe).equals(_encode_words(tokenizer, probe))
+    return partial(_encode_runs if is_safe else _encode_words, tokenizer)
+
+
+def _encode_runs(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Cut plain words into lower-case runs of letters and of marks, of which far fewer differ."""
+    plain = pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}{PLAIN_MARKS}]*$")
+    data, bounds = arrays.flat_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
+    letter = data >= ord("a")
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (letter[1:] != letter[:-1]) & np.repeat(plain, np.diff(bounds))[1:]
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    runs = arrays.split_bytes(data, cuts).dictionary_encode()
+    ids = _encode_words(tokenizer, runs.dictionary.cast(pa.string())).take(runs.indices)
+    return join_lists(ids, np.searchsorted(cuts, bounds))
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each word. A call costs more than a word, so many words share one if they can."""
 
