@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import settle
@@ -53,5 +53,5 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
-def _pair(node: str, other: str):
+def _pair(node: str, other: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import string
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from broadsheet.workspace import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_CHANGING_SETTING = threading.Lock()
+
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` as a long and ``text`` with nulls made empty, without the other columns."""
@@ -42,13 +45,15 @@ def settle(rows: DataFrame) -> DataFrame:
     with several passes would need the disk space of all of them at once.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # The setting is read when a DataFrame is made, hence the new one.
-        return materialize(rows.select("*"))
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+    # A DataFrame takes the setting when it is made, so the session needs it only for a moment.
+    with _CHANGING_SETTING:
+        before = conf.get(SHUFFLE_CLEANUP)
+        conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            conf.set(SHUFFLE_CLEANUP, before)
+    return materialize(rows)
 
 
 def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ A crowded bucket is salted into parts of bounded size. Each part hands one windo
 a further pass, in which the anchor is the whole window, until no bucket is crowded.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -178,7 +178,9 @@ def _find_anchors(
         )
 
 
-def _over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _over_windows(
+    values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling; the two halves may overlap."""
     covered = 1
     while covered < width:

@@ -44,7 +44,8 @@ MIN_TOXIC_DOCS = 3
 MIN_LIFT = 25
 # A cue is an outright insult if so many toxic documents have it and no clean one, else a slight.
 MIN_INSULT_DOCS = 10
-MAX_CANDIDATES = 20_000
+# These bound the candidate cues that are collected.
+MAX_CANDIDATES, MAX_CUE_LENGTH = 20_000, 64
 # A long text holds some cues by chance. So many times what clean texts hold goes uncounted.
 CHANCE_MULTIPLE = 3
 DEFAULT_CUTOFF = 0.75
@@ -135,6 +136,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
     lifted = F.col("toxic") / sizes[1] >= MIN_LIFT * F.col("clean") / sizes[0]
     candidates = (
         sample.mapInArrow(_count_cues, "cue STRING, docs LONG, toxic LONG, clean LONG")
+        .where(F.length("cue") <= MAX_CUE_LENGTH)
         .groupBy("cue")
         .agg(*(F.sum(count).alias(count) for count in ("docs", "toxic", "clean")))
         .where((F.col("docs") >= MIN_TOXIC_DOCS) & lifted)
