@@ -35,19 +35,19 @@ def blend(
     The kinds have different scales, so each is first divided by the reader's highest. An article
     that one recommender did not propose scores 0 there.
     """
-    candidates = (
+    candidates = materialize(
         collaborative.selectExpr(*PAIR, "score AS cf", "0D AS content")
         .union(content.selectExpr(*PAIR, "0D", "score"))
-        .repartition("user_id")
         .groupBy(*PAIR)
         .agg(*exprs("max(cf) AS cf", "max(content) AS content"))
     )
-    scaled = (
-        f"coalesce(try_divide({kind}, max({kind}) OVER (PARTITION BY user_id)), 0) AS {kind}_score"
-        for kind in ("cf", "content")
-    )
+    # Tied seeds can give a reader any number of candidates, so no window brings them together.
+    kinds = ("cf", "content")
+    highest = candidates.groupBy("user_id").agg(*(F.max(k).alias(f"top_{k}") for k in kinds))
+    scaled = (f"coalesce(try_divide({kind}, top_{kind}), 0) AS {kind}_score" for kind in kinds)
     return (
-        candidates.selectExpr(*PAIR, *scaled)
+        skew_safe_join(candidates, highest, "user_id", "left")
+        .selectExpr(*PAIR, *scaled)
         .selectExpr("*", f"{cf_weight}D * cf_score + {1 - cf_weight}D * content_score AS score")
         .transform(best_per_user, n)
         .select("user_id", "rank", "doc_id", "score", "cf_score", "content_score")

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.clock import SITE_ZONE, date_at, start_of
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.ordering import Numbered, number_rows, with_rank
+from broadsheet.operators.ordering import Numbered, number_rows
 
 TEST_DAYS = 30
 TRAIN_FRACTION = 0.8
 SLICE_SECONDS = 3600
-# A slice of the log up to this size is numbered by one task, a larger one by a distributed sort.
-MAX_ROWS_IN_ONE_TASK = 500_000
 
 
 def event_order(events: DataFrame) -> list[str]:
@@ -74,18 +72,14 @@ def split_by_fraction(events: DataFrame, fraction: float = TRAIN_FRACTION) -> Da
     slice_start = f"event_time - pmod(event_time, {SLICE_SECONDS})"
     sizes = sorted(events.groupBy(F.expr(slice_start)).count().collect())
     remaining = train_size(sum(size for _, size in sizes), fraction)
-    start = size = 0
+    start = 0
     for start, size in sizes:
         if remaining <= size:
             break
         remaining -= size
 
     in_slice = f"event_time >= {start} AND event_time < {start + SLICE_SECONDS}"
-    order = event_order(events)
-    if size <= MAX_ROWS_IN_ONE_TASK:
-        ranked = with_rank(events.where(in_slice), slice_start, ", ".join(order))
-    else:
-        ranked = number_rows(events.where(in_slice), order, "rank").rows
+    ranked = number_rows(events.where(in_slice), event_order(events), "rank").rows
     outside = events.where(f"NOT ({in_slice})").withColumn("split", split_at("event_time", start))
     return outside.unionByName(ranked.withColumn("split", split_at("rank", remaining)).drop("rank"))
 

@@ -30,11 +30,8 @@ def test_ties_with_the_last_place_are_kept(spark):
     assert kept == [(1, 9.0), (2, 7.0), (2, 7.0), (2, 7.0)]
 
 
-@pytest.mark.parametrize(
-    ("fraction", "rows_in_one_task"), [(0.8, 1000), (0.8, 5), (0.29, 1000), (0, 1000), (1, 1000)]
-)
-def test_the_fraction_is_exact(spark, monkeypatch, fraction, rows_in_one_task):
-    monkeypatch.setattr(splits, "MAX_ROWS_IN_ONE_TASK", rows_in_one_task)
+@pytest.mark.parametrize("fraction", [0.8, 0.29, 0, 1])
+def test_the_fraction_is_exact(spark, fraction):
     chance = random.Random(1)
     rows = [(chance.choice([0, 3599, 3600, 3601, 7199]), chance.randrange(3)) for _ in range(100)]
     train = round(100 * fraction)
