@@ -72,6 +72,16 @@ def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
     return single.join(wanted, "key", "left_semi").select("row.*")
 
 
+def draw_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose distinct ``key`` hashes lowest.
+
+    A bare limit would gather ``size`` rows from every partition, so a filter first thins them out.
+    """
+    share = min(1.0, (size + 6 * size**0.5 + 6) / max(rows.count(), 1))
+    draw = F.xxhash64(key)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

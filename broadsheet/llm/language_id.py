@@ -86,9 +86,9 @@ def identify_language(
         for slab in arrays.slabs(batches):
             sizes = _compressed_sizes(slab["text"], compressors)
             lettered = np.asarray(pc.match_substring_regex(slab["text"], r"\p{L}")) & (known > 0)
-            best = np.where(lettered, sizes[:, : max(known, 1)].argmin(axis=1), known)
-            least, second = np.sort(sizes, axis=1)[:, :2].T
-            margin = lettered * (second - least) / np.maximum(second, 1)
+            by_language, second = sizes[:, : max(known, 1)], np.sort(sizes, axis=1)[:, 1]
+            best = np.where(lettered, by_language.argmin(axis=1), known)
+            margin = lettered * (second - by_language.min(axis=1)) / second
             yield pa.record_batch(
                 {"doc_id": slab["doc_id"], "best_lang": names[best], "margin": margin}
             )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from broadsheet.llm import arrays
 from broadsheet.llm import toxicity_grammar as grammar
 from broadsheet.llm.cutoffs import Cutoffs
-from broadsheet.llm.frames import id_and_text, known_labels, settle
+from broadsheet.llm.frames import draw_sample, id_and_text, known_labels, settle
 from broadsheet.operators.joins import skew_safe_join, spread, union_all
 
 # Typographic marks and spaces, and the plain ones that they are read as.
@@ -120,10 +120,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
     greedily by the toxic documents that they newly explain, so a word that merely stands beside an
     insult in many near copies is not taken for one.
     """
-    labels = known_labels(labels, "toxic")
+    labels = settle(known_labels(labels, "toxic"))
     chosen = union_all(
-        labels.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-        for label in (0, 1)
+        draw_sample(labels.where(f"label = {label}"), "doc_id", sample_docs) for label in (0, 1)
     )
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")
