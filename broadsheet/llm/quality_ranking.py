@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm import arrays
 from broadsheet.llm.cutoffs import Cutoffs
-from broadsheet.llm.frames import id_and_text, known_labels, settle, whole_text
+from broadsheet.llm.frames import draw_sample, id_and_text, known_labels, settle, whole_text
 from broadsheet.llm.words import hash_shingles, hash_words
 from broadsheet.operators.joins import skew_safe_join
 
@@ -78,7 +78,7 @@ def fit(
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must lie between 0 and 1")
     labels = known_labels(labels, "quality")
-    labelled = skew_safe_join(described, labels, "doc_id").select("label", "features").distinct()
+    labelled = settle(skew_safe_join(described, labels, "doc_id").drop("doc_id").distinct())
     good, bad = (_sample(labelled.where(f"label = {label}"), sample_docs) for label in (1, 0))
     if not (len(good) and len(bad)):
         return QualityModel()
@@ -125,7 +125,7 @@ def text_features() -> Column:
 
 
 def _sample(labelled: DataFrame, size: int) -> np.ndarray:
-    rows = labelled.orderBy(F.xxhash64("features")).limit(size).collect()
+    rows = draw_sample(labelled, "features", size).collect()
     return np.array([row.features for row in rows])
 
 
