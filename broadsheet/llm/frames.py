@@ -73,13 +73,17 @@ def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
 
 
 def draw_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, those whose distinct ``key`` hashes lowest.
+    """At most ``size`` rows, those whose distinct ``key`` hashes lowest."""
+    draw = F.xxhash64(key)
+    return rows.where(may_be_drawn(draw, size, rows.count())).orderBy(draw).limit(size)
+
 
-    A bare limit would gather ``size`` rows from every partition, so a filter first thins them out.
+def may_be_drawn(draw: Column, size: int, total: Column | int) -> Column:
+    """Whether a hash can be among the ``size`` lowest of ``total``, with six deviations to spare.
+
+    Without this filter, a limit would gather ``size`` rows from every partition.
     """
-    share = min(1.0, (size + 6 * size**0.5 + 6) / max(rows.count(), 1))
-    draw = F.xxhash64(key)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+    return (draw / 2.0**64 + 0.5) * total <= size + 6 * size**0.5 + 6
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm import arrays
-from broadsheet.llm.frames import id_and_text, whole_text
+from broadsheet.llm.frames import id_and_text, may_be_drawn, settle, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -27,24 +27,24 @@ SCHEMA = "doc_id LONG, best_lang STRING, margin DOUBLE"
 def learn_dictionaries(
     docs: DataFrame, sample_texts: int = 1000, dictionary_bytes: int = 64 << 10
 ) -> dict[str, bytes]:
-    """Build a dictionary for each value of ``lang``, the language with most documents first.
+    """Build a dictionary for each value of ``lang``, the language with most distinct texts first.
 
     Each is made from at most ``sample_texts`` distinct whole texts, drawn by their hash. Rows
     without a language teach nothing, and a language without any letters gets no dictionary. More
     than `MAX_LANGUAGES` languages are refused, which bounds what is broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
+    drawn = labelled.where(F.col("lang").isNotNull()).withColumn("draw", F.xxhash64("text"))
+    distinct = settle(drawn.select("lang", "draw").distinct())
+    by_size = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = dict(by_size.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
 
     language = Window.partitionBy("lang")
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
     chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
+        distinct.join(F.broadcast(by_size), "lang")
+        .where(may_be_drawn(F.col("draw"), sample_texts, F.col("count")))
         .withColumn("place", F.row_number().over(language.orderBy("draw")))
         .where(F.col("place") <= sample_texts)
     )
