@@ -126,7 +126,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
     )
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")
-    sample = settle(spread(texts, "text").distinct().withColumn("doc", F.xxhash64("text")))
+    sample = settle(spread(texts.distinct(), "text").withColumn("doc", F.xxhash64("text")))
     sizes = dict(sample.groupBy("label").count().collect())
     seeds = _seed_lexicon()
     if len(sizes) < 2:
