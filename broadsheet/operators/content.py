@@ -15,7 +15,7 @@ from broadsheet.operators.ordering import (
     first_per_group,
     highest_with_ties,
     number_rows,
-    with_rank,
+    number_within,
     with_sort_code,
 )
 from broadsheet.operators.sparse_join import APPROXIMATE_SHARE, Limits, SparseJoin
@@ -138,7 +138,8 @@ def seeds_by_criterion(
 def merge_seed_lists(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Lay the neighbour lists of each reader's seeds end to end, keeping an article's first place.
 
-    Seeds go by their rank, then by ``event_id``, then by their place in the prepared log.
+    Seeds go by their rank, then by ``event_id``, then by their place in the prepared log. Any
+    number of seeds can tie, so a reader's list is numbered by a sort that may span many tasks.
     """
     lists = neighbours.withColumnsRenamed({"doc_id": "seed_doc_id", "neighbour_id": "doc_id"})
     return (
@@ -147,8 +148,8 @@ def merge_seed_lists(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
         .transform(skew_safe_join, lists, "seed_doc_id")
         .groupBy(*PAIR)
         .agg(F.expr("min(struct(turn, rank, seed_doc_id, cosine)) AS place"))
-        .transform(with_rank, "user_id", "place")
-        .select("user_id", "rank", "doc_id", "place.seed_doc_id", "place.cosine")
+        .transform(number_within, ["user_id"], ["place"], "rank")
+        .selectExpr("user_id", "int(rank) AS rank", "doc_id", "place.seed_doc_id", "place.cosine")
     )
 
 
