@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions import text
 from broadsheet.functions.sql import exprs, quoted
-from broadsheet.operators.joins import skew_safe_join
+from broadsheet.operators.joins import measured_bytes, skew_safe_join
 from broadsheet.workspace import materialize
 
 # In this order, the values also decide which of an article's versions is the latest.
@@ -85,8 +85,7 @@ def enrich_late(
     as a later join would undo their order.
     """
     documents = materialize(documents)
-    (size,) = documents.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-    if (size or 0) > MAX_BROADCAST_CATALOG_BYTES:
+    if measured_bytes(documents) > MAX_BROADCAST_CATALOG_BYTES:
         return enrich_events(events, documents), lambda rows: rows
     known = events.join(F.broadcast(documents.select("doc_id")), "doc_id", "left_semi")
     return known, lambda rows: enrich_events(rows, F.broadcast(documents))

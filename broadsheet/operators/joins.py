@@ -33,6 +33,12 @@ def skew_safe_join(
     )
 
 
+def measured_bytes(stored: DataFrame) -> int:
+    """The size of stored rows as JSON text, by which to decide on a broadcast."""
+    (size,) = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return size or 0
+
+
 def translate(rows: DataFrame, column: str, dictionary: DataFrame, output: str) -> DataFrame:
     """Replace ``column`` by ``output`` through a dictionary of two columns, key and value."""
     joined = skew_safe_join(rows, dictionary.toDF(column, "_value"), column, "left")

@@ -114,9 +114,12 @@ class Table(Output):
             kept = _parts_worth_keeping([part["bytes"] for part in parts])
             self._add_part(self._read_version(version, skip=kept), parts[:kept], notes)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows as of a version, by default the newest."""
-        return self._read_version(version or self.current())
+    def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of a version, by default the newest.
+
+        With ``keys``, values of the key of the upserts, only their rows are taken from each part.
+        """
+        return self._read_version(version or self.current(), keys=keys)
 
     def _add_part(
         self,
@@ -131,13 +134,18 @@ class Table(Output):
             version.notes["parts"] = [*earlier_parts, part]
         return version
 
-    def _read_version(self, version: Version, skip: int = 0) -> DataFrame:
+    def _read_version(
+        self, version: Version, skip: int = 0, keys: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         reader = self.spark.read.schema(schema)
-        rows, *older_parts = (
+        parts = (
             reader.parquet(f"{self.path}/{part['name']}").to(schema.toNullable())
             for part in reversed(version.notes["parts"][skip:])
         )
+        if keys is not None:
+            parts = (part.join(keys, keys.columns, "left_semi").to(part.schema) for part in parts)
+        rows, *older_parts = parts
         newer, key = rows, version.notes.get("key")
         for part in older_parts:
             rows = rows.unionByName(part.join(newer, key, "left_anti") if key else part)

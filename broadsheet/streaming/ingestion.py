@@ -49,8 +49,7 @@ def _follow_raw_files(spark: SparkSession, folder: str, output: str, every: str
         parsed = materialize(event_files.parse_event_lines(lines))
         upsert_once(rejects, event_files.rejected_lines(parsed), [], batch_id)
         arrived = event_files.valid_events(parsed).selectExpr("*", "1L AS deliveries")
-        ids = arrived.select("event_id").distinct()
-        before = stored_rows(table, arrived).join(ids, "event_id", "left_semi")
+        before = stored_rows(table, arrived, ["event_id"])
         newest = deliveries.newest_event_versions(arrived.unionByName(before))
         upsert_once(table, newest.select(_EVENT_TABLE), ["event_id"], batch_id)
 

@@ -71,7 +71,7 @@ def follow_list_ctr(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = stored_rows(impressions, batch).join(batch, impression, "left_semi")
+        before = stored_rows(impressions, batch, impression)
         increments = (
             batch.selectExpr("*", "1L AS impressions")
             .unionByName(before.selectExpr("*", "-1L AS impressions"))

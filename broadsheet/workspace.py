@@ -37,6 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, planned from here on with the settings of a sibling session."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="broadsheet-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
