@@ -8,6 +8,7 @@ from step to step, in an order that both ends agreed on.
 import pickle
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.functions.vectors import from_matrix
-from broadsheet.workspace import materialize
+from broadsheet.session import sibling_session
+from broadsheet.workspace import in_session, materialize
 
 _RECORD = pa.schema(
     [
@@ -46,19 +48,27 @@ class Tasks:
 
     Those are shuffled once and cached where they are used, until this object is dropped. A lost
     executor's share is read again from their checkpoint.
+
+    Every shuffle of the loop is fixed, so it runs without adaptive execution, which would plan the
+    whole chain again after each step and change nothing.
     """
 
     def __init__(self, resident: DataFrame, count: int):
         self._count = count
         rows = materialize(resident.selectExpr("task AS owner", "kind AS sort", "data AS content"))
-        self._resident = rows.repartitionById(count, "owner").persist()
+        self._session = sibling_session(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+        self._resident = in_session(rows, self._session).repartitionById(count, "owner").persist()
         weakref.finalize(self, self._resident.unpersist).atexit = False
-        # Only a filled cache tells later plans how it is partitioned.
-        self._resident.count()
 
-    def deliver(self, moving: DataFrame, step: Step) -> DataFrame:
-        """Shuffle records to their tasks, where ``step`` turns all a task has into the next."""
+    def run(self, stored: DataFrame, steps: Iterable[Step]) -> DataFrame:
+        """Take stored records through ``steps``, and store the outcome."""
+        return in_session(materialize(self.chain(stored, steps)), stored.sparkSession)
+
+    def chain(self, stored: DataFrame, steps: Iterable[Step]) -> DataFrame:
+        """Before each step, shuffle the records to their tasks; the step makes the next ones."""
+        return reduce(self._deliver, steps, in_session(stored, self._session))
 
+    def _deliver(self, moving: DataFrame, step: Step) -> DataFrame:
         def run(arrived: pa.Table, own: pa.Table) -> pa.Table:
             tables = [_RECORD.empty_table(), arrived, own.rename_columns(["task", "kind", "data"])]
             inbox = pa.concat_tables(tables, promote_options="permissive").cast(_RECORD)

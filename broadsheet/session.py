@@ -5,7 +5,12 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Streams and training loops run in sessions of their own. This lets them share Python workers and
+# generated code, where each would otherwise start afresh.
+SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 RECOMMENDED_SETTINGS = {
+    **SHARED_WORKERS,
     # A join side is broadcast only once it has been measured, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
@@ -30,3 +35,12 @@ def build_session(
     """Return a session with the recommended settings, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster and caches that differs from ``spark`` by ``settings``."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **SHARED_WORKERS, **settings}.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling

@@ -73,7 +73,9 @@ class Folder:
             return None
         stream = self._fs.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            # Text crosses over from the JVM much faster than bytes do.
+            io_utils = getattr(self._jvm, "org.apache.commons.io.IOUtils")
+            return json.loads(io_utils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 

@@ -1,6 +1,9 @@
 """Properties of the physical plans that only matter, and would only show, at scale."""
 
+import pytest
+
 from broadsheet.operators import articles
+from broadsheet.operators.content import merge_seed_lists
 from broadsheet.operators.factorization.packets import Tasks
 from broadsheet.operators.interactions import Holdout
 from broadsheet.operators.joins import skew_safe_join
@@ -10,7 +13,10 @@ from broadsheet.operators.sparse_join import Limits, SparseJoin
 from broadsheet.queries import holdout
 from broadsheet.sources import event_files
 from broadsheet.sources.event_log import open_event_log
+from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import read_table, table_path
+from broadsheet.streaming import runner
+from tests.helpers import frame, rows_of
 
 
 def plan_of(result, capsys) -> str:
@@ -74,10 +80,17 @@ def test_no_side_is_broadcast_before_it_is_measured(spark, capsys):
 def test_a_training_step_shuffles_only_what_moves(spark, capsys):
     rows = spark.range(4).selectExpr("'links' AS kind", "int(id) AS task", "X'00' AS data")
     tasks = Tasks(rows, 4)
-    stepped = tasks.deliver(tasks.deliver(rows, lambda inbox: [inbox]), lambda inbox: [inbox])
+    stepped = tasks.chain(rows, [lambda inbox: [inbox]] * 2)
     assert len(stepped.collect()) == 12
     final = plan_of(stepped, capsys)
-    assert "ENSURE_REQUIREMENTS" not in final and "TableCacheQueryStage" in final
+    assert "ENSURE_REQUIREMENTS" not in final and final.count("InMemoryTableScan") == 2
+
+
+def test_only_the_training_loop_goes_without_adaptive_execution(spark, capsys):
+    rows = spark.range(4).selectExpr("'links' AS kind", "int(id) AS task", "X'00' AS data")
+    tasks, steps = Tasks(rows, 4), [lambda inbox: [inbox]]
+    assert "AdaptiveSparkPlan" not in plan_of(tasks.chain(rows, steps), capsys)
+    assert "AdaptiveSparkPlan" in plan_of(tasks.run(rows, steps).distinct(), capsys)
 
 
 def test_clicks_travel_bare_when_the_catalog_is_small(spark, awkward_site, capsys):
@@ -102,3 +115,29 @@ def test_the_tails_of_common_features_are_computed_once(spark, capsys):
     vectors = spark.range(50).selectExpr("id", "id % 2 AS feature", "1D AS weight")
     join = SparseJoin(vectors, vectors, limits=Limits(rare_targets=5, cheap_products=0))
     assert "Window" not in plan_of(join.pairs(0.5), capsys)
+
+
+def test_a_reader_with_many_tied_seeds_is_ranked_without_a_window(spark, capsys):
+    seeds = spark.range(3000).selectExpr(
+        "'crawler' AS user_id", "string(id) AS doc_id", "1 AS rank", "id AS event_id"
+    )
+    neighbours = spark.range(3000).selectExpr(
+        "string(id) AS doc_id",
+        "stack(2, 1, string(id), 1D, 2, string(id + 1), 0.5D) AS (rank, neighbour_id, cosine)",
+    )
+    merged = merge_seed_lists(seeds, neighbours)
+    assert rows_of(merged, "rank", "doc_id") == [(n + 1, str(n)) for n in range(3001)]
+    assert "Window" not in plan_of(merged, capsys)
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_few_keys_filter_stream_state_at_the_scan(spark, tmp_path, monkeypatch, capsys, keys_fit):
+    monkeypatch.setattr(runner, "MAX_BROADCAST_KEY_BYTES", 1000 if keys_fit else 0)
+    table, schema = Table(spark, str(tmp_path)), "value STRING, key BIGINT"
+    table.upsert(frame(spark, [("old", key) for key in range(1000)], schema), ["key"])
+    table.upsert(frame(spark, [("new", 1), ("new", 3)], schema), ["key"])
+    batch = frame(spark, [(None, key) for key in (1, 2, 2, -1)], schema)
+
+    found = runner.stored_rows(table, batch, ["key"])
+    assert plan_of(found, capsys).count("LeftSemi, BuildRight") == (3 if keys_fit else 0)
+    assert rows_of(found) == [("new", 1), ("old", 2)]
