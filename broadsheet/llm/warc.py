@@ -49,12 +49,14 @@ def convert(
     with equal payloads of at least ``min_revisit_bytes``, that of lowest ``precedence`` (by default
     the date; nulls last, ties by id) keeps its payload. The others become 'revisit' records that
     refer to it. Payloads cross the network once, and a very common one is split over many tasks.
+    A null head or payload is empty, and further columns may serve ``precedence`` but are dropped.
     """
+    captures = _without_null_blocks(captures)
     precedence = F.col("date") if precedence is None else precedence
     is_info = F.col("url").startswith(arc.VERSION_BLOCK.decode())
     is_http = F.length("head") > 0
     described = captures.where(F.col("problem").isNull()).select(
-        "*",
+        *arc.CAPTURE.names,
         _record_id(F.col("arc_offset")).alias("record_id"),
         _digest(F.col("payload")).alias("payload_digest"),
         F.struct(precedence.isNull(), precedence).alias("precedence"),
@@ -92,10 +94,12 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
     """Write records to a new folder of ``.warc.gz`` files, each record a gzip member of its own.
 
     Spark's text writer does the writing, so it works on every file system that Spark can reach
-    and a lost task leaves no partial file.
+    and a lost task leaves no partial file. A null head or payload is empty, a null field is left
+    out, and line breaks in a field are percent-encoded.
     """
+    records = _without_null_blocks(records)
     block = F.concat("head", "payload")
-    lines = [F.concat(F.lit(f"{name}: "), F.col(column)) for column, name in FIELDS.items()]
+    lines = [F.concat(F.lit(f"{name}: "), _on_one_line(column)) for column, name in FIELDS.items()]
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length, F.lit("\r\n"))
     record = F.concat(header.cast("binary"), block, F.lit(END_OF_RECORD))
@@ -109,6 +113,14 @@ def parse_records(files: DataFrame) -> DataFrame:
     return arc.parse_files(files, _records, RECORD)
 
 
+def _without_null_blocks(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({part: F.coalesce(part, F.lit(b"")) for part in ("head", "payload")})
+
+
+def _on_one_line(column: str) -> Column:
+    return F.replace(F.replace(column, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def _record_id(offset: Column) -> Column:
     name = F.concat_ws("#", "arc_file", offset.cast("string")).cast("binary")
     digits = F.sha1(F.concat(F.lit(URL_NAMESPACE), name))
