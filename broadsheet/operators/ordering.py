@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import best_first
@@ -68,6 +68,31 @@ def number_within(
     )
 
 
+def sum_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, output: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, whose keys must not be null.
+
+    Unlike a window over the group, this splits a large one: each sorted range sums its own rows,
+    and only the ranges' totals are added up across it.
+    """
+    code, part, carried = (unused_name(name, rows.columns) for name in ("_code", "_part", "_sum"))
+
+    def earlier(column: str, keys: Sequence[str], by: str) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    ranges = with_sort_code(rows, [*group, *order], code)
+    ranges = ranges.withColumn(part, F.shiftright(code, _ROW_BITS))
+    totals = ranges.groupBy(*group, part).agg(F.sum(value).alias(carried))
+    totals = totals.withColumn(carried, earlier(carried, group, part))
+    return (
+        ranges.join(totals, [*group, part])
+        .withColumn(output, earlier(value, [*group, part], code) + F.col(carried))
+        .drop(code, part, carried)
+    )
+
+
 def with_rank(rows: DataFrame, group: str, order: str) -> DataFrame:
     """Add ``rank`` from 1 within groups that are small by nature, such as one reader's list."""
     return rows.withColumn(
