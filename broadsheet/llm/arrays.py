@@ -55,6 +55,18 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2**31, in order, and their counts."""
+    keys = np.sort(major.astype(np.int64) << 32 | minor)
+    starts, counts = runs(keys)
+    return keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, counts
+
+
+def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column whose only row is the list of all ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of at most ``limit`` in weight; a heavier element is a slice by itself."""
     bounds, start = bounds_of(weights), 0
@@ -78,6 +90,24 @@ def slabs(
             yield batch[part]
 
 
+def gather(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches that come close to either limit; a longer ``text`` goes alone."""
+    held, size, rows = [], 0, 0
+    for slab in slabs(batches, limit=min(max_bytes, SLAB_BYTES)):
+        for start in range(0, len(slab), max_rows):
+            piece = slab.slice(start, max_rows)
+            weight = int(byte_lengths(piece["text"]).sum())
+            if held and (size + weight > max_bytes or rows + len(piece) > max_rows):
+                yield pa.concat_batches(held)
+                held, size, rows = [], 0, 0
+            held.append(piece)
+            size, rows = size + weight, rows + len(piece)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by ``key`` so that no key spans two of them."""
     held: list[pa.RecordBatch] = []

@@ -5,21 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm import byte_bpe, language_id, packing, quality_ranking
+from broadsheet.llm import byte_bpe, language_id, lexical_search, mixing, packing, quality_ranking
 from broadsheet.llm.exact_dedup import find_exact_duplicates
-from broadsheet.llm.frames import in_fold
+from broadsheet.llm.frames import in_fold, settle
 from broadsheet.llm.jaccard_join import near_duplicate_groups
 from broadsheet.llm.quality_rules import apply_quality_rules
 from broadsheet.llm.repeated_spans import find_repeats
+from broadsheet.llm.source_divergence import audit_sources
 from broadsheet.llm.toxicity import score_toxicity
 from broadsheet.sources.tables import table_path
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``pages`` from a data folder."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -111,6 +113,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_toxicity(read_corpus_table(spark, data_dir), labels), held_out)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document when the sources, in order, weigh 1, 2, 3, 1 and so on."""
+    docs = read_corpus_table(spark, data_dir)
+    plan = mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its 50 most overused terms."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    index = settle(lexical_search.build_index(read_corpus_table(spark, data_dir)))
+    return lexical_search.search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

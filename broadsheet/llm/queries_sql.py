@@ -77,3 +77,73 @@ SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans,
        sha256(kept) AS kept_sha256
 FROM rests
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), vocabulary AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, in_lang, count(doc) AS in_source
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, in_source,
+           1 + 1000000000::HUGEINT * (in_source + 5) // sum(in_source + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (in_lang + 5) // sum(in_lang + 5) OVER own AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE in_source > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+_SEARCH_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BENCHMARK_MATCHES = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_SEARCH_TERMS} AS terms FROM documents
+), totals AS (
+    SELECT count(*) AS n_docs, sum(len(terms)) AS n_terms FROM docs WHERE len(terms) > 0
+), postings AS MATERIALIZED (
+    SELECT doc, doc_id, n, term, count(*) AS tf
+    FROM (SELECT doc, doc_id, len(terms) AS n, unnest(terms) AS term FROM docs)
+    GROUP BY ALL
+), weights AS (
+    SELECT term, n_docs, n_terms,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals
+    GROUP BY term, n_docs, n_terms
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms))))::BIGINT
+               AS score
+    FROM (SELECT DISTINCT item_id, unnest({_SEARCH_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term)
+    GROUP BY item_id, doc, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

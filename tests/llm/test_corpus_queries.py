@@ -12,11 +12,12 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 SCHEMAS = {
     "documents": "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG",
     "labels": "doc_id LONG, quality INT, toxic INT",
+    "benchmark": "item_id LONG, text STRING",
 }
 
 
-def write_corpus(folder, docs, labels):
-    for name, rows in (("documents", docs), ("labels", labels)):
+def write_corpus(folder, docs, labels, benchmark=()):
+    for name, rows in zip(SCHEMAS, (docs, labels, benchmark)):
         pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
@@ -36,8 +37,10 @@ def run_sql(folder, statement, **tables):
         (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
         (queries.jaccard_groups, queries_sql.JACCARD_GROUPS),
         (queries.repeated_spans, queries_sql.REPEATED_SPANS),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE),
+        (queries.benchmark_matches, queries_sql.BENCHMARK_MATCHES),
     ],
-    ids=["exact", "jaccard", "spans"],
+    ids=["exact", "jaccard", "spans", "divergence", "search"],
 )
 def test_queries_match_their_sql(spark, test_data, query, statement):
     folder = str(test_data / "sf0.01")
@@ -76,6 +79,9 @@ def test_every_class_is_recognized_in_held_out_documents(spark, test_data, query
         queries.packed_pieces,
         queries.quality_scores,
         queries.toxicity_scores,
+        queries.source_mix,
+        queries.source_divergence,
+        queries.benchmark_matches,
         corpus_pipeline.run,
     ],
 )
