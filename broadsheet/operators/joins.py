@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import unused_name
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -39,6 +41,11 @@ def measured_bytes(stored: DataFrame) -> int:
     return size or 0
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Stored rows, marked for a broadcast if they are measured to fit one."""
+    return F.broadcast(stored) if measured_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+
+
 def translate(rows: DataFrame, column: str, dictionary: DataFrame, output: str) -> DataFrame:
     """Replace ``column`` by ``output`` through a dictionary of two columns, key and value."""
     joined = skew_safe_join(rows, dictionary.toDF(column, "_value"), column, "left")

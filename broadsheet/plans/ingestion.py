@@ -132,7 +132,7 @@ def _parse_delivery(
 ) -> DataFrame:
     lines = event_files.read_event_lines(spark, events)
     parsed = event_files.parse_event_lines(lines, extra)
-    parsed = materialize(parsed.withColumn("raw_line", F.expr("nvl2(reason, raw_line, NULL)")))
+    parsed = materialize(event_files.without_valid_text(parsed))
     Table(spark, f"{output}/rejected_lines").write(event_files.rejected_lines(parsed))
     return parsed
 

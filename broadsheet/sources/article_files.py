@@ -7,8 +7,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.joins import skew_safe_join
-from broadsheet.sources.filesystem import Folder
-from broadsheet.sources.raw_text import FILE_NAME, with_json_object
+from broadsheet.sources.folders import DeliveryFolder
+from broadsheet.sources.raw_text import with_json_object
 from broadsheet.sources.tables import is_parquet, read_as
 
 # The fields that make up an article's metadata, and their columns.
@@ -27,20 +27,13 @@ Keep = Literal["first", "last"]
 def read_article_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as ``file_name, raw_json``.
 
-    The path is a folder of JSON files, or a ``.parquet`` table that already has these columns,
-    which is the better form for millions of small files. Spark cannot open a file whose name
-    begins with ``_`` or ``.``; its ``raw_json`` is null.
+    The path is a folder of JSON files, hidden and empty ones included, or a ``.parquet`` table that
+    already has these columns.
     """
     if is_parquet(path):
         return read_as(spark, path, "article_files")
-    # Spark also skips empty files. Both kinds are found by name, so that no content is shuffled.
-    readable = spark.read.format("binaryFile").load(path).where("length > 0").selectExpr(FILE_NAME)
-    skipped = Folder(spark, path).files().join(readable, "file_name", "left_anti")
-    return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(FILE_NAME, "value AS raw_json")
-        .union(skipped.selectExpr("file_name", "IF(is_hidden, NULL, '')"))
-    )
+    folder = DeliveryFolder(spark, path)
+    return folder.read_whole(folder.files()).toDF("file_name", "raw_json")
 
 
 def parse_article_files(files: DataFrame) -> DataFrame:
@@ -57,14 +50,12 @@ def parse_article_files(files: DataFrame) -> DataFrame:
         .transform(with_json_object, misfit, StructType(), "object")
         .selectExpr(
             "file_name",
-            "raw_json IS NULL AS is_hidden",
             "object IS NOT NULL AS is_object",
             f"coalesce(article.f0, try_cast(loose.f0 AS {FIELD_LIST.simpleString()})) AS entries",
         )
         .selectExpr(
             "file_name",
             """CASE
-                WHEN is_hidden THEN 'hidden_name'
                 WHEN NOT is_object THEN 'not_an_object'
                 WHEN forall(entries, entry -> entry IS NOT NULL) THEN 'ok'
                 ELSE 'no_fields'
@@ -74,11 +65,13 @@ def parse_article_files(files: DataFrame) -> DataFrame:
     )
 
 
-def article_metadata(parsed: DataFrame, keep: Keep = "last") -> DataFrame:
+def article_metadata(
+    parsed: DataFrame, keep: Keep = "last", with_file_name: bool = False
+) -> DataFrame:
     """One metadata row per readable file. ``keep`` picks among the entries of a repeated field."""
-    return parsed.where("status = 'ok'").selectExpr(
-        *(f"{_value(field, keep)} AS {column}" for field, column in METADATA_FIELDS.items())
-    )
+    columns = [f"{_value(field, keep)} AS {column}" for field, column in METADATA_FIELDS.items()]
+    records = parsed.where("status = 'ok'").selectExpr(*columns, "file_name")
+    return records if with_file_name else records.drop("file_name")
 
 
 def rejected_files(parsed: DataFrame, require_id: bool = False) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from broadsheet.functions.sql import exprs, is_one_of, quoted
-from broadsheet.operators.joins import skew_safe_join
-from broadsheet.sources.filesystem import Folder
-from broadsheet.sources.raw_text import FILE_NAME, json_members, json_object, with_json_object
+from broadsheet.functions.sql import quoted
+from broadsheet.operators.joins import broadcast_if_small, skew_safe_join
+from broadsheet.sources.folders import DeliveryFolder
+from broadsheet.sources.raw_text import json_members, json_object, with_json_object
 from broadsheet.sources.tables import is_parquet, read_as
 
 
@@ -52,46 +52,29 @@ _ADDED_COLUMNS = (
 ).split()
 
 
-def read_event_lines(
-    spark: SparkSession, path: str, files: Iterable[str] | None = None
-) -> DataFrame:
-    """Read a delivery, or only the named ``files`` of it, as ``file_name, line_no, raw_line``.
+def read_event_lines(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
+    """Read a delivery, or only some listed ``files`` of it, as ``file_name, line_no, raw_line``.
 
-    The path is a folder of text files, or a ``.parquet`` table that already has these columns.
-    Spark cannot open a file whose name begins with ``_`` or ``.``. Such a file gives one line 0
-    without text, so that it is quarantined rather than overlooked.
+    The path is a folder of text files, hidden ones included, or a ``.parquet`` table that already
+    has these columns.
     """
-    is_wanted = "true" if files is None else is_one_of("file_name", files)
     if is_parquet(path):
-        return read_as(spark, path, "event_lines").where(is_wanted)
-    hidden = Folder(spark, path).files().where("is_hidden").where(is_wanted)
-    return read_numbered_lines(spark, [path], is_wanted).union(
-        hidden.selectExpr("file_name", "0L", "string(NULL)")
-    )
+        return of_files(read_as(spark, path, "event_lines"), "file_name", files)
+    folder = DeliveryFolder(spark, path)
+    return folder.read_lines(folder.files() if files is None else files)
 
 
-def read_numbered_lines(spark: SparkSession, paths: list[str], where: str = "true") -> DataFrame:
-    """The lines of text files with their numbers; ``where`` is a condition on ``file_name``.
+def of_files(rows: DataFrame, column: str, files: DataFrame | None) -> DataFrame:
+    """The rows whose ``column`` is a ``file_name`` of the stored ``files``; all rows for None.
 
-    Large files are read in blocks by many tasks. A first pass counts the lines of each block,
-    which turns a line's place in its block into its number in the file.
+    Daily files sort by day, so the range of the names already spares the scan most of a long log.
     """
-    block = ["file_name", "block_start"]
-    lines = (
-        spark.read.text(paths)
-        .selectExpr(FILE_NAME, "_metadata.file_block_start AS block_start", "value AS raw_line")
-        .where(where)
-        .withColumn("place", F.monotonically_increasing_id())
-    )
-    lines_so_far = "sum(lines) OVER (PARTITION BY file_name ORDER BY block_start)"
-    shifts = (
-        lines.groupBy(*block)
-        .agg(*exprs("count(*) AS lines", "max(place) AS last_place"))
-        .selectExpr(*block, f"{lines_so_far} - last_place AS shift")
-    )
-    return skew_safe_join(lines, shifts, block).selectExpr(
-        "file_name", "place + shift AS line_no", "raw_line"
-    )
+    if files is None:
+        return rows
+    names = files.select(F.col("file_name").alias(column))
+    in_range = F.col(column).between(*names.agg(F.min(column), F.max(column)).first())
+    chosen = skew_safe_join(rows.where(in_range), broadcast_if_small(names), column, "left_semi")
+    return chosen.select(*map(quoted, rows.columns))
 
 
 def parse_event_lines(
@@ -117,8 +100,7 @@ def parse_event_lines(
         return f"coalesce(substring_index(schema_of_variant({value[name]}), '(', 1), 'VOID')"
 
     reason = f"""CASE
-        WHEN raw_line IS NULL THEN 'hidden_name'
-        WHEN btrim(raw_line, ' \t') = '' THEN 'blank'
+        WHEN btrim(coalesce(raw_line, ''), ' \t') = '' THEN 'blank'
         WHEN _event IS NULL THEN 'not_an_object'
         WHEN {kind("eventId")} != 'BIGINT' THEN 'bad_event_id'
         WHEN {value["userId"]} IS NULL THEN 'no_user'
@@ -159,6 +141,11 @@ def event_line(events: DataFrame) -> Column:
     return json_object(others, known)
 
 
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, ready to be stored: only the rejected ones keep their ``raw_line``."""
+    return parsed.withColumn("raw_line", F.expr("nvl2(reason, raw_line, NULL)"))
+
+
 def valid_events(parsed: DataFrame) -> DataFrame:
     """The events of the lines that can be loaded, with their file and line number."""
     return parsed.where("reason IS NULL").drop("reason", "raw_line")

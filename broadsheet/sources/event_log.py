@@ -1,14 +1,12 @@
 """Opening a click log in whichever form it is kept."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.sql import is_one_of
 from broadsheet.sources import event_files
-from broadsheet.sources.filesystem import Folder
+from broadsheet.sources.folders import DeliveryFolder
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import SCHEMAS, is_parquet
 
@@ -31,17 +29,17 @@ class EventLog(NamedTuple):
 
 
 def open_event_log(
-    spark: SparkSession, path: str, keep_unknown: bool = False, files: Iterable[str] | None = None
+    spark: SparkSession, path: str, keep_unknown: bool = False, files: DataFrame | None = None
 ) -> EventLog:
     """Open a ``.parquet`` table of events or raw lines, a job's event table, or raw files.
 
     Events have the columns of ``page_views``; those from raw lines also have ``line_no``. Further
     columns of a table always come along, and with ``keep_unknown`` so do the ``other_attributes``
-    of raw lines. ``files`` limits the log to some daily files.
+    of raw lines. ``files`` limits the log to some stored rows of ``daily_files``.
     """
     events = _event_table(spark, path)
     if events is not None:
-        return EventLog(events if files is None else events.where(is_one_of("log_file", files)))
+        return EventLog(event_files.of_files(events, "log_file", files))
     lines = event_files.read_event_lines(spark, path, files)
     parsed = event_files.parse_event_lines(lines, keep_others=keep_unknown)
     return EventLog(
@@ -49,16 +47,14 @@ def open_event_log(
     )
 
 
-def daily_files(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files that a log came in, in order."""
+def daily_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row with the ``file_name`` of each file that a log came in."""
     events = _event_table(spark, path)
     if events is not None:
-        names = events.select("log_file")
-    elif is_parquet(path):
-        names = event_files.read_event_lines(spark, path).select("file_name")
-    else:
-        return Folder(spark, path).names()
-    return sorted(name for (name,) in names.distinct().collect())
+        return events.selectExpr("log_file AS file_name").distinct()
+    if is_parquet(path):
+        return event_files.read_event_lines(spark, path).select("file_name").distinct()
+    return DeliveryFolder(spark, path).files()
 
 
 def _event_table(spark: SparkSession, path: str) -> DataFrame | None:

@@ -1,9 +1,9 @@
-"""Listing folders and keeping small notes on any file system that Spark can reach."""
+"""The library's own output folders and their notes, on any file system that Spark can reach."""
 
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -11,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark, self._jvm = spark, spark._jvm
+        self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,25 +27,15 @@ class Folder:
         names = f",{listing[1:-1]}".split(f",{self._fs.makeQualified(self._root).toString()}/")
         return sorted(name for name in names if name and name[0] not in "_.")
 
-    def files(self) -> DataFrame:
-        """Each ``file_name`` in the folder, and whether it ``is_hidden`` from Spark's readers.
+    def uri(self) -> str:
+        """The full URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
-        The names never leave the JVM. Checksums and the marks of finished jobs are left out.
-        """
-        if not self._fs.isDirectory(self._root):
-            return self._spark.createDataFrame([], "file_name STRING, is_hidden BOOLEAN")
-        jvm, as_sequence = self._jvm, self._jvm.scala.runtime.ScalaRunTime.genericWrapArray
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._root))
-        # Printing and splitting turns all paths into strings without a call for each.
-        printed = as_sequence(paths).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
-        texts = as_sequence(jvm.java.util.regex.Pattern.compile("\0").split(printed))
-        strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        return (
-            DataFrame(self._spark._jsparkSession.createDataset(texts, strings).toDF(), self._spark)
-            .selectExpr("substring_index(value, '/', -1) AS file_name")
-            .where("file_name NOT IN ('', '_SUCCESS') AND file_name NOT LIKE '.%.crc'")
-            .selectExpr("file_name", "left(file_name, 1) IN ('_', '.') AS is_hidden")
-        )
+    def is_file(self) -> bool:
+        """Whether the path names a file and not a folder. It must exist."""
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"No file or folder at {self.path}")
+        return self._fs.isFile(self._root)
 
     def size(self) -> int:
         """Bytes in all files below the path."""

@@ -4,9 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# File sources report names in URI encoding, where a plus sign stands for itself.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -101,12 +101,14 @@ class Table(Output):
         """Replace the table's content and return it as stored."""
         return self._read_version(self._add_part(rows, [], notes, partition_by))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], onto: Version | None = None, **notes: Any
+    ) -> None:
         """Replace all stored rows of every key in ``rows``; with an empty key, just append.
 
-        Key columns must not be null.
+        Key columns must not be null. The change goes ``onto`` a version, by default the newest.
         """
-        previous = self.latest()
+        previous = onto or self.latest()
         notes = {**notes, "key": list(key)}
         version = self._add_part(rows, previous.notes["parts"] if previous else [], notes)
         parts = version.notes["parts"]
@@ -114,12 +116,17 @@ class Table(Output):
             kept = _parts_worth_keeping([part["bytes"] for part in parts])
             self._add_part(self._read_version(version, skip=kept), parts[:kept], notes)
 
-    def read(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows as of a version, by default the newest.
+    def upsert_once(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Upsert unless the newest version has these notes, as when a stopped step is repeated.
 
-        With ``keys``, values of the key of the upserts, only their rows are taken from each part.
+        A table whose earlier state goes into another must be updated last, for a repeat to see it.
         """
-        return self._read_version(version or self.current(), keys=keys)
+        if not self.is_current(**notes):
+            self.upsert(rows, key, **notes)
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table's rows as of a version, by default the newest."""
+        return self._read_version(version or self.current())
 
     def _add_part(
         self,
@@ -134,18 +141,18 @@ class Table(Output):
             version.notes["parts"] = [*earlier_parts, part]
         return version
 
-    def _read_version(
-        self, version: Version, skip: int = 0, keys: DataFrame | None = None
-    ) -> DataFrame:
+    def _read_version(self, version: Version, skip: int = 0) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         reader = self.spark.read.schema(schema)
-        parts = (
+        parts = [
             reader.parquet(f"{self.path}/{part['name']}").to(schema.toNullable())
-            for part in reversed(version.notes["parts"][skip:])
-        )
-        if keys is not None:
-            parts = (part.join(keys, keys.columns, "left_semi").to(part.schema) for part in parts)
-        rows, *older_parts = parts
+            for part in version.notes["parts"][skip:]
+        ]
+        return self._overlay(version, parts)
+
+    @staticmethod
+    def _overlay(version: Version, parts: list[DataFrame]) -> DataFrame:
+        rows, *older_parts = reversed(parts)
         newer, key = rows, version.notes.get("key")
         for part in older_parts:
             rows = rows.unionByName(part.join(newer, key, "left_anti") if key else part)

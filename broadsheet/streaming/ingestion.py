@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.operators import articles, deliveries
 from broadsheet.operators.interactions import PAIR, interactions
 from broadsheet.sources import event_files
+from broadsheet.sources.folders import DeliveryFolder
+from broadsheet.sources.keyed import KeyedTable
+from broadsheet.sources.manifest import Manifest
 from broadsheet.sources.metadata_csv import read_metadata
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import is_parquet, read_stop_words
-from broadsheet.streaming.inputs import stream_file_paths, stream_table
+from broadsheet.streaming.inputs import stream_table, stream_ticks
 from broadsheet.streaming.runner import (
     Running,
     first_arrivals,
     start_batches,
     start_upserting,
     stored_rows,
-    upsert_once,
 )
 from broadsheet.workspace import materialize
 
@@ -27,33 +29,39 @@ def follow_event_files(
 ) -> Running:
     """Keep ``events`` holding each delivered event once, in its newest version.
 
-    Lines that cannot be loaded are appended to ``rejected_lines``.
+    Lines that cannot be loaded are appended to ``rejected_lines``. A folder of raw files also gets
+    a ``manifest``.
     """
+    table = KeyedTable(spark, f"{output}/events", "event_id")
+    rejects = Table(spark, f"{output}/rejected_lines")
     if not is_parquet(events):
-        return _follow_raw_files(spark, events, output, every)
+        manifest = Manifest(spark, f"{output}/manifest")
+        return _follow_raw_files(DeliveryFolder(spark, events), manifest, table, rejects, every)
     parsed = event_files.parse_event_lines(stream_table(spark, events, "event_lines"))
     newest = deliveries.newest_event_versions(event_files.valid_events(parsed))
-    loading = start_upserting(newest.select(_EVENT_TABLE), ["event_id"], f"{output}/events", every)
-    rejecting = start_upserting(
-        event_files.rejected_lines(parsed), [], f"{output}/rejected_lines", every
-    )
+    loading = start_upserting(newest.select(_EVENT_TABLE), ["event_id"], table, every)
+    rejecting = start_upserting(event_files.rejected_lines(parsed), [], rejects, every)
     return Running([*loading.queries, *rejecting.queries], loading.read)
 
 
-def _follow_raw_files(spark: SparkSession, folder: str, output: str, every: str | None) -> Running:
-    """A stream cannot number lines, so it only names the files, which are then read in blocks."""
-    table, rejects = Table(spark, f"{output}/events"), Table(spark, f"{output}/rejected_lines")
+def _follow_raw_files(
+    folder: DeliveryFolder, manifest: Manifest, table: KeyedTable, rejects: Table, every: str | None
+) -> Running:
+    """Spark's file stream would skip hidden names, so at each trigger the folder is listed anew."""
 
-    def apply(files: DataFrame, batch_id: int) -> None:
-        lines = event_files.read_numbered_lines(spark, [path for (path,) in files.collect()])
-        parsed = materialize(event_files.parse_event_lines(lines))
-        upsert_once(rejects, event_files.rejected_lines(parsed), [], batch_id)
+    def load(files: DataFrame, run_no: int) -> DataFrame:
+        parsed = event_files.parse_event_lines(folder.read_lines(files))
+        parsed = materialize(event_files.without_valid_text(parsed))
+        rejects.upsert_once(event_files.rejected_lines(parsed), [], run_no=run_no)
         arrived = event_files.valid_events(parsed).selectExpr("*", "1L AS deliveries")
-        before = stored_rows(table, arrived, ["event_id"])
-        newest = deliveries.newest_event_versions(arrived.unionByName(before))
-        upsert_once(table, newest.select(_EVENT_TABLE), ["event_id"], batch_id)
+        newest = deliveries.newest_event_versions(arrived.unionByName(stored_rows(table, arrived)))
+        table.upsert_once(newest.select(_EVENT_TABLE), ["event_id"], run_no=run_no)
+        return files
+
+    def apply(tick: DataFrame, batch_id: int) -> None:
+        manifest.load_new(folder.files(), load)
 
-    return start_batches(stream_file_paths(spark, folder), apply, table, every)
+    return start_batches(stream_ticks(table.spark), apply, table, every)
 
 
 def follow_enriched_events(
@@ -71,7 +79,7 @@ def follow_enriched_events(
     clicks = stream_table(spark, events, "page_views").where("doc_id IS NOT NULL")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_once(table, articles.enrich_events(batch, documents), [], batch_id)
+        table.upsert_once(articles.enrich_events(batch, documents), [], batch_id=batch_id)
 
     return start_batches(first_arrivals(clicks, ["event_id"]), apply, table, every)
 
@@ -79,6 +87,10 @@ def follow_enriched_events(
 def follow_interactions(
     spark: SparkSession, events: str, output: str, every: str | None = None
 ) -> Running:
-    """Keep the reader-by-article matrix ``interactions`` up to date."""
+    """Keep the reader-by-article matrix ``interactions`` up to date.
+
+    A batch touches only its own cells, and the table's buckets let one reader's be fetched alone.
+    """
+    table = KeyedTable(spark, f"{output}/interactions", "user_id")
     cells = interactions(stream_table(spark, events, "page_views"))
-    return start_upserting(cells, PAIR, f"{output}/interactions", every)
+    return start_upserting(cells, PAIR, table, every)

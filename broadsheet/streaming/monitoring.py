@@ -6,7 +6,7 @@ from broadsheet.functions.clock import local_date
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.interactions import PAIR
 from broadsheet.operators.joins import union_all
-from broadsheet.sources.storage import Table
+from broadsheet.sources.keyed import KeyedTable
 from broadsheet.streaming.inputs import stream_table
 from broadsheet.streaming.runner import (
     Running,
@@ -14,7 +14,6 @@ from broadsheet.streaming.runner import (
     first_arrivals,
     start_batches,
     stored_rows,
-    upsert_once,
 )
 
 CLICK_WINDOW_SECONDS = 86_400
@@ -24,7 +23,7 @@ def follow_daily_stats(
     spark: SparkSession, events: str, output: str, every: str | None = None
 ) -> Running:
     """Keep exact ``daily_stats`` of events, readers and articles; late rows correct past days."""
-    table = Table(spark, f"{output}/daily_stats")
+    table = KeyedTable(spark, f"{output}/daily_stats", "local_date")
     sightings = """stack(3,
         nvl2(doc_id, 'article_event', 'other_event'), string(event_id),
         'user', user_id,
@@ -45,7 +44,7 @@ def follow_daily_stats(
             "bigint(kind = 'user') AS users",
             "bigint(kind = 'article') AS articles",
         )
-        upsert_once(table, added_to(table, increments, ["local_date"]), ["local_date"], batch_id)
+        table.upsert_once(added_to(table, increments), table.by, batch_id=batch_id)
 
     return start_batches(new, apply, table, every)
 
@@ -62,8 +61,9 @@ def follow_list_ctr(
 
     An impression is clicked if the reader opened the article within ``window_seconds`` of it.
     """
-    rates, impressions = Table(spark, f"{output}/list_ctr"), Table(spark, f"{output}/impressions")
     impression, day = [*PAIR, "recommender", "served_time"], ["recommender", "local_date"]
+    rates = KeyedTable(spark, f"{output}/list_ctr", *day)
+    impressions = KeyedTable(spark, f"{output}/impressions", *impression)
     outcomes = _impression_outcomes(
         stream_table(spark, served_lists, "served_lists"),
         stream_table(spark, events, "page_views"),
@@ -71,16 +71,16 @@ def follow_list_ctr(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = stored_rows(impressions, batch, impression)
+        before = stored_rows(impressions, batch)
         increments = (
             batch.selectExpr("*", "1L AS impressions")
             .unionByName(before.selectExpr("*", "-1L AS impressions"))
             .withColumn("local_date", local_date("served_time"))
             .selectExpr(*day, "impressions", "IF(is_clicked, impressions, 0) AS clicked")
         )
-        totals = added_to(rates, increments, day).selectExpr("*", "clicked / impressions AS ctr")
-        upsert_once(rates, totals, day, batch_id)
-        upsert_once(impressions, batch, impression, batch_id)
+        totals = added_to(rates, increments).selectExpr("*", "clicked / impressions AS ctr")
+        rates.upsert_once(totals, day, batch_id=batch_id)
+        impressions.upsert_once(batch, impression, batch_id=batch_id)
 
     return start_batches(outcomes, apply, rates, every)
 

@@ -19,10 +19,10 @@ def delivery(tmp_path):
     folder.mkdir()
     pairs = [("id", "x"), ("title", "Utkast"), ("body", ["…"]), ("title", 'Sa "nei", gikk')]
     fields = [{"field": field, "value": value} for field, value in pairs]
-    (folder / "good one.json").write_text(json.dumps({"fields": fields}, indent=2))
+    (folder / "_good one.json").write_text(json.dumps({"fields": fields}, indent=2))
     (folder / "cut, æ.json").write_text('{"fields": [')
     (folder / "empty.json").touch()
-    (folder / "_b.json").write_text('{"fields": []}')
+    (folder / ".b.json").write_text("{}")
     return str(folder)
 
 
@@ -39,7 +39,7 @@ def test_export_writes_csv_and_quarantines_unreadable_files(spark, delivery, tmp
     assert text == 'id,keywords,title,createtime\nx,,"Sa ""nei"", gikk",\n'
     rejects = Table(spark, f"{tmp_path}/out/rejected_files").read()
     assert rows_of(rejects) == [
-        ("_b.json", "hidden_name"),
+        (".b.json", "no_fields"),
         ("cut, æ.json", "not_an_object"),
         ("empty.json", "not_an_object"),
     ]

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from broadsheet.plans import ingestion
-from broadsheet.sources import event_files
+from broadsheet.sources import event_files, folders
 from broadsheet.sources.event_files import Attribute
 from broadsheet.sources.event_log import daily_files, open_event_log
 from broadsheet.sources.storage import Table
@@ -53,16 +53,18 @@ def test_text_columns_hold_other_values_as_compact_json(spark):
     assert values == [('{"z":[1,2.5],"a":"æ"}', "true", " \n", None)]
 
 
-def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BLOCK_BYTES", 700)
     files = {"a day+1.jsonl": ["x" * (n % 40) for n in range(300)], "b": ["", "last"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], start=1)]
 
     assert rows_of(event_files.read_event_lines(spark, str(tmp_path))) == expected
-    assert rows_of(event_files.read_event_lines(spark, str(tmp_path), ["b"])) == expected[-2:]
-    assert daily_files(spark, str(tmp_path)) == list(files)
+    listed = daily_files(spark, str(tmp_path))
+    assert rows_of(listed, "file_name") == [(name,) for name in files]
+    last = listed.where("file_name = 'b'")
+    assert rows_of(event_files.read_event_lines(spark, str(tmp_path), last)) == expected[-2:]
 
 
 def test_loading_a_folder_writes_events_rejects_and_counts(spark, tmp_path):
@@ -111,9 +113,9 @@ def test_batches_are_combined_however_many_attributes_they_have(spark, tmp_path)
     assert rows_of(combined, "k2000", "K0") == [("2000", None), (None, "x"), (None, None)]
 
 
-def test_a_file_that_spark_hides_is_quarantined(spark, tmp_path):
+def test_a_file_that_spark_would_hide_is_loaded(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for name in ("day", "_day", "_SUCCESS"):
+    for name in ("day", "_20170401", ".20170402", "_SUCCESS"):
         (tmp_path / "in" / name).write_text(f"{{{GOOD}}}")
-    rejects = ingestion.quarantine_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(rejects) == [("_day", 0, "hidden_name", None)]
+    loaded = ingestion.load_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(loaded, "file_name") == [(".20170402",), ("_20170401",), ("day",)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from broadsheet.operators import articles
+from broadsheet.operators import articles, joins
 from broadsheet.operators.content import merge_seed_lists
 from broadsheet.operators.factorization.packets import Tasks
 from broadsheet.operators.interactions import Holdout
@@ -13,7 +13,7 @@ from broadsheet.operators.sparse_join import Limits, SparseJoin
 from broadsheet.queries import holdout
 from broadsheet.sources import event_files
 from broadsheet.sources.event_log import open_event_log
-from broadsheet.sources.storage import Table
+from broadsheet.sources.keyed import KeyedTable
 from broadsheet.sources.tables import read_table, table_path
 from broadsheet.streaming import runner
 from tests.helpers import frame, rows_of
@@ -132,12 +132,12 @@ def test_a_reader_with_many_tied_seeds_is_ranked_without_a_window(spark, capsys)
 
 @pytest.mark.parametrize("keys_fit", [True, False])
 def test_few_keys_filter_stream_state_at_the_scan(spark, tmp_path, monkeypatch, capsys, keys_fit):
-    monkeypatch.setattr(runner, "MAX_BROADCAST_KEY_BYTES", 1000 if keys_fit else 0)
-    table, schema = Table(spark, str(tmp_path)), "value STRING, key BIGINT"
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000 if keys_fit else 0)
+    table, schema = KeyedTable(spark, str(tmp_path), "key"), "value STRING, key BIGINT"
     table.upsert(frame(spark, [("old", key) for key in range(1000)], schema), ["key"])
     table.upsert(frame(spark, [("new", 1), ("new", 3)], schema), ["key"])
     batch = frame(spark, [(None, key) for key in (1, 2, 2, -1)], schema)
 
-    found = runner.stored_rows(table, batch, ["key"])
+    found = runner.stored_rows(table, batch)
     assert plan_of(found, capsys).count("LeftSemi, BuildRight") == (3 if keys_fit else 0)
     assert rows_of(found) == [("new", 1), ("old", 2)]

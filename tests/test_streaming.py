@@ -1,6 +1,7 @@
 """Streaming jobs on rows that arrive out of order, in several batches, with a stop in between."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,12 +72,14 @@ def test_following_real_files_as_they_arrive(spark, awkward_site, tmp_path):
         FROM event_lines GROUP BY 1 ORDER BY 1 DESC""",
     )
     job = ingestion.follow_event_files(spark, str(inbox), f"{tmp_path}/out", every="1 second")
+    manifest = Table(spark, f"{tmp_path}/out/manifest")
     try:
         for name, text in zip(*files.to_pydict().values()):
-            (inbox / f"_{name}").write_text(text)
-            (inbox / f"_{name}").rename(inbox / name)
-            for query in job.queries:
-                query.processAllAvailable()
+            (inbox / f"{name}._COPYING_").write_text(text)
+            (inbox / f"{name}._COPYING_").rename(inbox / name)
+            deadline = time.monotonic() + 120
+            while not (manifest.latest() and (name,) in rows_of(manifest.read(), "file_name")):
+                assert time.monotonic() < deadline and not job.queries[0].awaitTermination(1)
     finally:
         job.stop()
 
