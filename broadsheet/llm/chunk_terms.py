@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import exprs
 from broadsheet.llm import arrays
 from broadsheet.llm.frames import settle, whole_text
-from broadsheet.operators.joins import skew_safe_join, spread
+from broadsheet.operators.joins import spread
 
 # Runs of ASCII letters and of anything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -29,13 +29,10 @@ BLOCK_BYTES = 12 << 20
 # A block numbers its documents in 16 bits.
 BLOCK_DOCUMENTS = 1 << 16
 
-# For each of ``chunks``: how often it occurs, and in how many documents. ``holders`` has the
-# numbers of those documents, chunk after chunk.
-_BLOCK = (
-    "lang STRING, source STRING, chunks ARRAY<STRING>, occurrences ARRAY<INT>, "
-    "documents ARRAY<INT>, holders BINARY"
+_BLOCK = "lang STRING, source STRING, counts BINARY"
+_PRODUCT = (
+    "lang STRING, source STRING, term ARRAY<STRING>, documents ARRAY<INT>, occurrences ARRAY<INT>"
 )
-_FREQUENCIES = "lang STRING, source STRING, term STRING, documents LONG, occurrences LONG"
 
 
 def grouped_texts(docs: DataFrame) -> DataFrame:
@@ -55,19 +52,21 @@ def term_frequencies(
     empty table gives no rows.
     """
     blocks = settle(_count_chunks(grouped_texts(docs), block_bytes))
-    uses = blocks.selectExpr("block", "posexplode(chunks) AS (place, chunk)")
-    tokenized = settle(
-        uses.select("chunk")
-        .distinct()
-        .withColumn("terms", F.array_join(F.regexp_extract_all("chunk", F.lit(pattern), 0), " "))
+    uses = blocks.mapInArrow(_list_chunks, "block LONG, place INT, chunk STRING")
+    # Behind a generator the pattern stays above the distinct, whatever filters its result.
+    terms = F.explode(F.array(F.array_join(F.regexp_extract_all("chunk", F.lit(pattern), 0), " ")))
+    tokenized = uses.select("chunk").distinct().withColumn("terms", terms)
+    # A chunk that turns out to be its own only term needs no answer.
+    answers = uses.join(tokenized.where("terms != chunk").hint("merge"), "chunk").drop("chunk")
+    products = settle(
+        spread(blocks.withColumnRenamed("block", "owner"), "owner")
+        .groupBy("owner")
+        .cogroup(spread(answers, "block").groupBy("block"))
+        .applyInArrow(_multiply, _PRODUCT)
     )
-    terms = skew_safe_join(uses, tokenized.where("terms != ''"), "chunk").drop("chunk")
-    counts = blocks.drop("chunks").withColumnRenamed("block", "owner")
     return (
-        spread(counts, "owner")
-        .groupBy("owner")
-        .cogroup(spread(terms, "block").groupBy("block"))
-        .applyInArrow(_multiply, _FREQUENCIES)
+        products.selectExpr(*GROUP, "inline(arrays_zip(term, documents, occurrences))")
+        .repartition("lang", "term")
         .groupBy(*GROUP, "term")
         .agg(*exprs("sum(documents) AS documents", "sum(occurrences) AS occurrences"))
     )
@@ -93,36 +92,53 @@ def _count_chunks(texts: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A row whose ``counts`` pack each chunk's occurrences and the documents that hold it."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"]))
     chunks = split.flatten().dictionary_encode()
     codes = chunks.indices.to_numpy()
     cell_chunks, holders, _ = arrays.count_pairs(codes, pc.list_parent_indices(split).to_numpy())
-    columns = {
-        "chunks": arrays.one_list(chunks.dictionary),
-        "occurrences": arrays.one_list(np.bincount(codes).astype(np.int32)),
-        "documents": arrays.one_list(np.bincount(cell_chunks).astype(np.int32)),
-        "holders": [holders.astype("<u2").tobytes()],
-    }
-    return pa.record_batch({name: docs[name][:1] for name in GROUP} | columns)
+    # The steps between successive numbers, modulo 2**16, compress far better than the numbers.
+    steps = pa.LargeListArray.from_arrays(
+        arrays.bounds_of(np.bincount(cell_chunks)), np.diff(holders, prepend=0).astype(np.uint16)
+    )
+    counts = pa.record_batch(
+        {"chunk": chunks.dictionary, "occurrences": np.bincount(codes), "steps": steps}
+    )
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, counts.schema, options=options) as writer:
+        writer.write_batch(counts)
+    return docs.select(GROUP)[:1].append_column("counts", pa.array([sink.getvalue().to_pybytes()]))
+
+
+def _unpack(counts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(counts.as_py()).read_next_batch()
+
+
+def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, counts in zip(batch["block"], batch["counts"]):
+            chunks = _unpack(counts)["chunk"]
+            blocks, places = pa.repeat(block, len(chunks)), np.arange(len(chunks), dtype=np.int32)
+            yield pa.record_batch({"block": blocks, "place": places, "chunk": chunks})
 
 
-def _multiply(block: pa.Table, tokenized: pa.Table) -> pa.Table:
+def _multiply(block: pa.Table, answers: pa.Table) -> pa.Table:
     """One block's frequencies. A document counts once, however many of its chunks hold a term."""
-    if tokenized.num_rows == 0:
-        return pa.table({})
-    lists = pc.split_pattern(tokenized["terms"].combine_chunks(), " ")
-    terms = lists.flatten().dictionary_encode()
-    codes, count = terms.indices.to_numpy(), len(terms.dictionary)
-    chunks = tokenized["place"].to_numpy()[pc.list_parent_indices(lists).to_numpy()]
-
-    occurrences = block["occurrences"][0].values.to_numpy()
-    documents = block["documents"][0].values.to_numpy()
-    holders = np.frombuffer(block["holders"][0].as_buffer(), "<u2")
-    cells = arrays.ranges(arrays.bounds_of(documents)[chunks], documents[chunks])
-    cell_terms, _, _ = arrays.count_pairs(np.repeat(codes, documents[chunks]), holders[cells])
+    counts = _unpack(block["counts"][0])
+    rows = np.arange(len(counts))
+    rows[answers["place"].to_numpy()] = len(counts) + np.arange(len(answers))
+    spaced = pa.concat_arrays([counts["chunk"], *answers["terms"].chunks]).take(rows)
+    lists = pc.split_pattern(pc.if_else(pc.equal(spaced, ""), None, spaced), " ")
+    terms, chunks = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
+
+    holders = np.cumsum(counts["steps"].values.to_numpy(), dtype=np.uint16)
+    bounds, codes = counts["steps"].offsets.to_numpy(), terms.indices.to_numpy()
+    sizes = np.diff(bounds)[chunks]
+    cells = np.repeat(codes, sizes), holders[arrays.ranges(bounds[chunks], sizes)]
     columns = {
         "term": terms.dictionary,
-        "documents": np.bincount(cell_terms),
-        "occurrences": np.bincount(codes, occurrences[chunks]).astype(np.int64),
+        "documents": np.bincount(arrays.count_pairs(*cells)[0]).astype(np.int32),
+        "occurrences": np.bincount(codes, counts["occurrences"].take(chunks)).astype(np.int32),
     }
-    return pa.table({name: pa.repeat(block[name][0], count) for name in GROUP} | columns)
+    lists = {name: arrays.one_list(values) for name, values in columns.items()}
+    return pa.table({name: block[name] for name in GROUP} | lists)
