@@ -7,10 +7,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.scores import best_first
 from broadsheet.functions.sql import exprs
+from broadsheet.operators.graph_refinement import RECALL, Refined, refine_neighbours
 from broadsheet.operators.interactions import PAIR, both_sides, with_rating
 from broadsheet.operators.joins import skew_safe_join, translate
-from broadsheet.operators.ordering import with_sort_code
+from broadsheet.operators.ordering import first_per_group, with_sort_code
 from broadsheet.operators.sparse_join import APPROXIMATE_SHARE, Limits, SparseJoin
 from broadsheet.operators.walks import three_step_sums
 from broadsheet.workspace import materialize
@@ -30,9 +32,11 @@ class Neighbourhood:
     ``cells`` has one row per ``user_id`` and ``doc_id``, and optionally a positive ``rating``.
     ``kind`` says whether readers or articles are compared. Internally ids are integers in the
     same order, which keeps the large tables of pairs narrow and breaks ties like the ids would.
+
+    With a ``recall`` below 1, lists and predictions from the ``k`` nearest use graph refinement.
     """
 
-    def __init__(self, cells: DataFrame, limits: Limits = Limits()):
+    def __init__(self, cells: DataFrame, limits: Limits = Limits(), recall: float = 1.0):
         # A zero is the same as no cell, while a negative weight would void the pruning bounds.
         is_cell = "IF(rating < 0, raise_error('Ratings must not be negative'), rating > 0)"
         cells = with_rating(cells).where(is_cell)
@@ -41,7 +45,7 @@ class Neighbourhood:
             .groupBy("side", "id")
             .agg(*exprs("count(*) AS degree", "sqrt(sum(rating * rating)) AS norm"))
         )
-        self._limits = limits
+        self._limits, self._recall = limits, recall
         self._nodes = with_sort_code(nodes, ["side", "id"], "code")
         self._cells = materialize(self._encode(cells.select(*PAIR, "rating"), "left").drop(*PAIR))
 
@@ -85,6 +89,13 @@ class Neighbourhood:
         nearest = SparseJoin(vectors, vectors, selves, self._limits.for_estimates()).top(k, share)
         return self._decode_pairs(nearest, kind)
 
+    def refined_neighbours(
+        self, kind: Kind, k: int = NEIGHBOURS, recall: float = RECALL
+    ) -> Refined:
+        """``k`` others with true cosines and a measured ``recall``, even if no feature is rare."""
+        refined = refine_neighbours(self._vectors(kind), k, recall)
+        return refined._replace(nearest=self._decode_pairs(refined.nearest, kind))
+
     def predict_top_k(
         self, kind: Kind, pairs: DataFrame, ks: Sequence[int] = (NEIGHBOURS,)
     ) -> DataFrame:
@@ -197,7 +208,12 @@ class Neighbourhood:
 
     def _nearest(self, kind: Kind, k: int, codes: DataFrame | None) -> DataFrame:
         vectors = self._vectors(kind)
-        return SparseJoin(_restrict(vectors, codes), vectors, limits=self._limits).top(k)
+        if self._recall >= 1:
+            return SparseJoin(_restrict(vectors, codes), vectors, limits=self._limits).top(k)
+        others = refine_neighbours(vectors, k, self._recall).nearest.select("src", "dst", "score")
+        selves = self._side(kind).selectExpr("code AS id", "code AS dst", "1D AS score")
+        found = _restrict(selves.union(others), codes).withColumnRenamed("id", "src")
+        return first_per_group(found, "src", best_first("score", "dst"), k)
 
     def _cosine_totals(self, kind: Kind) -> DataFrame:
         vectors = self._vectors(kind)
