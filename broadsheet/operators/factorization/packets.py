@@ -8,12 +8,13 @@ from step to step, in an order that both ends agreed on.
 import pickle
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.functions.vectors import from_matrix
@@ -60,22 +61,31 @@ class Tasks:
         self._resident = in_session(rows, self._session).repartitionById(count, "owner").persist()
         weakref.finalize(self, self._resident.unpersist).atexit = False
 
-    def run(self, stored: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    def run(self, stored: DataFrame, steps: Iterable[Step], needs: Sequence[str] = ()) -> DataFrame:
         """Take stored records through ``steps``, and store the outcome."""
-        return in_session(materialize(self.chain(stored, steps)), stored.sparkSession)
-
-    def chain(self, stored: DataFrame, steps: Iterable[Step]) -> DataFrame:
-        """Before each step, shuffle the records to their tasks; the step makes the next ones."""
-        return reduce(self._deliver, steps, in_session(stored, self._session))
-
-    def _deliver(self, moving: DataFrame, step: Step) -> DataFrame:
+        return in_session(materialize(self.chain(stored, steps, needs)), stored.sparkSession)
+
+    def chain(
+        self, stored: DataFrame, steps: Iterable[Step], needs: Sequence[str] = ()
+    ) -> DataFrame:
+        """Before each step, shuffle the records to their tasks; the step makes the next ones.
+
+        ``needs`` names, over and over, the one kind of a task's own records that each step gets.
+        """
+        own = [self._resident.where(F.col("sort") == kind) for kind in needs] or [self._resident]
+        moving = in_session(stored, self._session)
+        for step, resident in zip(steps, cycle(own)):
+            moving = self._deliver(moving, step, resident)
+        return moving
+
+    def _deliver(self, moving: DataFrame, step: Step, resident: DataFrame) -> DataFrame:
         def run(arrived: pa.Table, own: pa.Table) -> pa.Table:
             tables = [_RECORD.empty_table(), arrived, own.rename_columns(["task", "kind", "data"])]
             inbox = pa.concat_tables(tables, promote_options="permissive").cast(_RECORD)
             return pa.concat_tables([_RECORD.empty_table(), *step(inbox)]).combine_chunks()
 
         arriving = moving.repartitionById(self._count, "task").groupBy("task")
-        return arriving.cogroup(self._resident.groupBy("owner")).applyInArrow(run, RECORD_SCHEMA)
+        return arriving.cogroup(resident.groupBy("owner")).applyInArrow(run, RECORD_SCHEMA)
 
 
 def of_kind(inbox: pa.Table, *kinds: str) -> pa.Table:

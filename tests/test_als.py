@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from broadsheet.operators.factorization import als, block_matrix
+from broadsheet.operators.factorization import als, block_grid, block_matrix
 from broadsheet.operators.factorization.als import AlsSetting, AlsTrainer
 from tests.dense import Matrix
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -48,6 +48,34 @@ def test_settings_trained_together_on_many_blocks_equal_separate_fits(spark, mon
         assert_equals_dense(state, setting, cells)
 
 
+@pytest.mark.parametrize(("cells", "blocks"), [(skewed_cells(2.0), 7), (CLICKS, 16)])
+def test_a_grid_of_blocks_gives_the_dense_result(spark, monkeypatch, cells, blocks):
+    monkeypatch.setattr(block_matrix, "MAX_PARTNERS", 4)
+    setting = AlsSetting(4, 0.5, 0.01)
+    trainer = AlsTrainer(frame(spark, cells, CELLS), [setting], blocks)
+    assert_equals_dense(trainer.train(trainer.start(), 4), setting, cells)
+
+
+def grid_links(spark, article: str):
+    cells = spark.range(60_000).selectExpr(
+        "string(id % 20011) AS user_id", f"string({article}) AS doc_id", "1D AS rating"
+    )
+    return block_grid.lay_out(cells, 8)[1].toPandas()
+
+
+def test_a_block_of_64_has_8_partners_in_each_direction(spark):
+    links = grid_links(spark, "id % 997")
+    assert set(links.groupby(["side", "block"]).partner.nunique()) == {8}
+    assert set(links.groupby(["side", "partner"]).block.nunique()) == {8}
+
+
+def test_an_article_with_a_third_of_the_cells_loads_no_block_of_the_grid(spark):
+    links = grid_links(spark, "IF(id % 3 = 0, -1, id % 997)")
+    loads = links.partner.value_counts()
+    assert len(loads) == 64 and loads.max() < 1.5 * loads.median()
+    assert links.groupby(["side", "partner"]).block.nunique().max() == 9
+
+
 def test_a_model_wider_than_the_matrix_stays_stable(spark):
     setting = AlsSetting(12)
     trainer = AlsTrainer(frame(spark, CLICKS, CELLS), [setting], blocks=5)
