@@ -8,9 +8,12 @@ from typing import get_args, get_origin
 from broadsheet.plans import (
     collaborative,
     content,
+    deliveries,
     ingestion,
     preparation,
+    promotion,
     requests,
+    serving,
     training,
     tuning,
 )
@@ -27,6 +30,8 @@ JOBS: tuple[Callable, ...] = (
     ingestion.combine_batches,
     ingestion.merge_events,
     ingestion.extract_cohort,
+    deliveries.sync_deliveries,
+    deliveries.reconcile_deliveries,
     preparation.prepare_events,
     preparation.update_prepared_events,
     preparation.reload_prepared_events,
@@ -34,9 +39,14 @@ JOBS: tuple[Callable, ...] = (
     preparation.export_user_files,
     content.recommend_by_content,
     content.evaluate_content,
+    content.replay_next_reads,
     content.recommend_from_raw_files,
+    serving.build_content_index,
+    serving.add_to_content_index,
+    serving.serve_content_lists,
     collaborative.build_matrices,
     collaborative.recommend_by_neighbours,
+    collaborative.refine_neighbours,
     collaborative.recommend_by_factors,
     collaborative.recommend_by_stored_factors,
     collaborative.recommend_by_saved_model,
@@ -44,6 +54,7 @@ JOBS: tuple[Callable, ...] = (
     collaborative.run_collaborative_filtering,
     collaborative.compare_methods,
     collaborative.backtest,
+    requests.prepare_requests,
     requests.answer_requests,
     training.fit_als,
     training.refresh_als,
@@ -56,6 +67,7 @@ JOBS: tuple[Callable, ...] = (
     tuning.search_als,
     tuning.search_sgd,
     tuning.recommend_by_tuned_factors,
+    promotion.promote_factor_model,
     continuous.follow_event_files,
     continuous.follow_enriched_events,
     continuous.follow_interactions,

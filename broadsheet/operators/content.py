@@ -64,19 +64,54 @@ class ContentIndex:
         selves = None if include_self else ids.selectExpr("id AS src", "id AS dst")
         nearest = SparseJoin(sources, self._vectors, selves, self._limits).top(k).drop("shared")
         if pad:
-            fillers = ids.selectExpr(
-                "id AS src", f"explode(sequence(1L, {k + 1}L)) AS dst", "0D AS score"
-            ).where(f"dst <= {self._size} AND ({include_self} OR dst != src)")
-            nearest = (
-                nearest.drop("rank")
-                .unionByName(fillers)
-                .repartition("src")
-                .groupBy("src", "dst")
-                .agg(F.expr("max(score) AS score"))
-                .transform(first_per_group, "src", best_first("score", "dst"), k)
-            )
+            fillers = ids.selectExpr("id AS src", f"explode(sequence(1L, {k + 1}L)) AS dst")
+            fillers = fillers.where(f"dst <= {self._size} AND ({include_self} OR dst != src)")
+            nearest = fill_lists(nearest, fillers, k)
         return self._decode(nearest, ids)
 
+    def neighbours_as_of(
+        self, asked: DataFrame, arrivals: DataFrame, k: int = SIMILAR_ARTICLES
+    ) -> DataFrame:
+        """Padded ``neighbours`` of each ``doc_id`` in ``asked``, among the articles then ``known``.
+
+        Those are the ``arrivals`` whose ``place`` is lower. Places count from 0, or are -1 for the
+        articles that were always there. The places below any number fall into one aligned stretch
+        per binary digit. Each article is therefore indexed once per length of stretch, and a single
+        search serves all points in time.
+        """
+        asked = asked.select("doc_id", "known").distinct()
+        asked = materialize(skew_safe_join(asked, self._ids, "doc_id"))
+        (most,) = asked.agg(F.max("known")).first()
+        # The articles that were always there make one more level, of a single stretch.
+        top = (most or 0).bit_length()
+        levels = f"explode(sequence(0, {top})) AS level"
+        members = materialize(
+            arrivals.join(self._ids, "doc_id")
+            .selectExpr("*", levels)
+            .where(f"IF(level = {top}, place < 0, place >= 0 AND (place >> level) % 2 = 0)")
+            .selectExpr("id", "64 * id + level AS dst", "64 * (place >> level) + level AS stretch")
+        )
+        needs = (
+            asked.selectExpr("*", levels)
+            .where(f"level = {top} OR (known >> level) % 2 = 1")
+            .selectExpr("id", "known", "64 * ((known >> level) - 1) + level AS stretch")
+        )
+        probes = with_sort_code(needs.select("id", "stretch").distinct(), ["id"], "src")
+
+        def vectors(rows: DataFrame, key: str) -> DataFrame:
+            entries = skew_safe_join(rows, self._vectors, "id")
+            feature = "stretch || ' ' || feature AS feature"
+            return materialize(entries.selectExpr(f"{key} AS id", feature, "weight"))
+
+        join = SparseJoin(vectors(probes, "src"), vectors(members, "dst"), limits=self._limits)
+        lowest = first_per_group(members.drop("id"), "stretch", "dst", k)
+        found = fill_lists(join.top(k), skew_safe_join(probes, lowest, "stretch"), k)
+        merged = skew_safe_join(needs, found.join(probes, "src"), ["id", "stretch"]).selectExpr(
+            "id AS src", "known", "dst DIV 64 AS dst", "score"
+        )
+        nearest = first_per_group(merged, "src, known", best_first("score", "dst"), k)
+        return self._decode(nearest, self._ids)
+
     def approximate_neighbours(
         self, k: int = SIMILAR_ARTICLES, share: float = APPROXIMATE_SHARE
     ) -> DataFrame:
@@ -104,6 +139,18 @@ class ContentIndex:
         )
 
 
+def fill_lists(nearest: DataFrame, fillers: DataFrame, k: int) -> DataFrame:
+    """Rank each ``src``'s ``k`` best anew, together with pairs of ``fillers`` at score 0."""
+    return (
+        nearest.select("src", "dst", "score")
+        .union(fillers.selectExpr("src", "dst", "0D"))
+        .repartition("src")
+        .groupBy("src", "dst")
+        .agg(F.expr("max(score) AS score"))
+        .transform(first_per_group, "src", best_first("score", "dst"), k)
+    )
+
+
 def corpus_of_history(history: DataFrame) -> DataFrame:
     """The articles of prepared events, with the ``text`` of the words they had most recently."""
     latest = history.groupBy("doc_id").agg(F.expr("max_by(words, seq) AS words"))

@@ -1,15 +1,17 @@
 """The reader-by-article matrix, as a table of its non-zero cells."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.clock import date_at
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.joins import skew_safe_join, translate, union_all
 from broadsheet.operators.ordering import number_rows
-from broadsheet.operators.splits import TEST_DAYS, holdout_start, split_at
+from broadsheet.operators.splits import TEST_DAYS, held_out_period, split_at
 from broadsheet.workspace import materialize
 
 PAIR = ["user_id", "doc_id"]
@@ -71,18 +73,22 @@ def users_in_both_splits(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """A click log, the second in which its held-out days start, and each split's stored reads."""
+    """A click log, the first second and last day held out, and each split's stored reads."""
 
     events: DataFrame
     test_start: int
+    last_day: date
     reads: DataFrame
 
     @classmethod
-    def of(cls, events: DataFrame, days: int = TEST_DAYS) -> "Holdout":
-        """Split a click log and reduce it, once, to its distinct reads."""
-        start = holdout_start(events, days) or 0
+    def of(
+        cls, events: DataFrame, days: int = TEST_DAYS, last_day: date | str | None = None
+    ) -> "Holdout":
+        """Split a click log, up to any ``last_day``, and reduce it once to its distinct reads."""
+        events, start = held_out_period(events, days, last_day=last_day)
+        last_day = date_at(start) + timedelta(days=days - 1)
         labelled = events.withColumn("split", split_at("event_time", start - 1))
-        return cls(events, start, materialize(distinct_reads(labelled, "split")))
+        return cls(events, start, last_day, materialize(distinct_reads(labelled, "split")))
 
     @property
     def train_events(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dividing a log into train and test by time."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +37,36 @@ def holdout_start(
     return start_of(date_at(latest, zone) - timedelta(days=days - 1), zone)
 
 
+def held_out_period(
+    rows: DataFrame,
+    days: int = TEST_DAYS,
+    time: str = "event_time",
+    zone: str = SITE_ZONE,
+    last_day: date | str | None = None,
+) -> tuple[DataFrame, int]:
+    """The rows up to the end of ``last_day``, and the first second of the last ``days``.
+
+    Without a last day the latest row's is taken, which one wrong timestamp is enough to move.
+    """
+    if last_day is None:
+        return rows, holdout_start(rows, days, time, zone) or 0
+    end = date.fromisoformat(str(last_day)) + timedelta(days=1)
+    return rows.where(F.col(time) < start_of(end, zone)), start_of(end - timedelta(days=days), zone)
+
+
 def split_last_days(
-    rows: DataFrame, days: int = TEST_DAYS, time: str = "event_time", zone: str = SITE_ZONE
+    rows: DataFrame,
+    days: int = TEST_DAYS,
+    time: str = "event_time",
+    zone: str = SITE_ZONE,
+    last_day: date | str | None = None,
 ) -> DataFrame:
     """Add ``split``: 'test' for the last ``days`` calendar days of the log, else 'train'.
 
-    The boundary is a constant in epoch seconds, so no row needs a time zone conversion.
+    With a ``last_day``, the log ends there. The boundaries are constants in epoch seconds, so no
+    row needs a time zone conversion.
     """
-    start = holdout_start(rows, days, time, zone) or 0
+    rows, start = held_out_period(rows, days, time, zone, last_day)
     return rows.withColumn("split", split_at(time, start - 1))
 
 

@@ -10,13 +10,19 @@ from broadsheet.functions.clock import date_at, start_of
 from broadsheet.operators import hybrid
 from broadsheet.operators.articles import describe_recommendations, word_texts
 from broadsheet.operators.errors import compare_predictors
-from broadsheet.operators.factorization import scoring
-from broadsheet.operators.factorization.als import fit_als
+from broadsheet.operators.factorization import als, scoring
 from broadsheet.operators.factorization.model import FactorModel
+from broadsheet.operators.graph_refinement import RECALL
 from broadsheet.operators.interactions import PAIR, Holdout, distinct_reads, index_matrices
 from broadsheet.operators.joins import union_all
 from broadsheet.operators.lists import compare_recommenders
-from broadsheet.operators.neighbourhood import LIST_LENGTH, NEIGHBOURS, Kind, Neighbourhood
+from broadsheet.operators.neighbourhood import (
+    ID_COLUMN,
+    LIST_LENGTH,
+    NEIGHBOURS,
+    Kind,
+    Neighbourhood,
+)
 from broadsheet.operators.popularity import most_read
 from broadsheet.operators.profiling import matrix_stats
 from broadsheet.operators.splits import TEST_DAYS, holdout_start, split_last_days
@@ -30,9 +36,11 @@ from broadsheet.workspace import materialize
 FACTOR_METRICS = ["recommendations", "mean_recall", "mean_error", "mean_f1"]
 
 
-def load_holdout(spark: SparkSession, events: str, test_days: int = TEST_DAYS) -> Holdout:
-    """Open a click log and hold out its last days."""
-    return Holdout.of(open_event_log(spark, events).events, test_days)
+def load_holdout(
+    spark: SparkSession, events: str, test_days: int = TEST_DAYS, last_day: str | None = None
+) -> Holdout:
+    """Open a click log and hold out its last days, or those up to an ISO date ``last_day``."""
+    return Holdout.of(open_event_log(spark, events).events, test_days, last_day)
 
 
 def load_reads(
@@ -54,10 +62,15 @@ def load_reads(
 
 
 def build_matrices(
-    spark: SparkSession, events: str, output: str, test_days: int = TEST_DAYS
+    spark: SparkSession,
+    events: str,
+    output: str,
+    test_days: int = TEST_DAYS,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Write the train and test ``matrices``, and the numbers of ``users`` and ``articles``."""
-    matrices = index_matrices(split_last_days(open_event_log(spark, events).events, test_days))
+    log = open_event_log(spark, events).events
+    matrices = index_matrices(split_last_days(log, test_days, last_day=last_day))
     Table(spark, f"{output}/users").write(matrices.users)
     Table(spark, f"{output}/articles").write(matrices.articles)
     return Table(spark, f"{output}/matrices").write(matrices.cells, partition_by=["split"])
@@ -71,18 +84,53 @@ def recommend_by_neighbours(
     n: int = LIST_LENGTH,
     k: int = NEIGHBOURS,
     test_days: int = TEST_DAYS,
+    recall: float = 1.0,
+    last_day: str | None = None,
 ) -> DataFrame:
-    """Write ``n`` unread articles per reader, from the ``k`` nearest readers or articles."""
-    model = Neighbourhood(load_holdout(spark, events, test_days).train)
+    """Write ``n`` unread articles per reader, from the ``k`` nearest readers or articles.
+
+    With a ``recall`` below 1, the nearest are found by graph refinement.
+    """
+    model = Neighbourhood(load_holdout(spark, events, test_days, last_day).train, recall=recall)
     return Table(spark, f"{output}/recommendations").write(model.recommend(kind, n, k))
 
 
+def refine_neighbours(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    kind: Kind = "user",
+    k: int = NEIGHBOURS,
+    recall: float = RECALL,
+    test_days: int = TEST_DAYS,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Write nearly the ``k`` nearest other readers or articles, where all have much in common.
+
+    The version of ``neighbours`` notes the ``recalls`` that were measured round by round.
+    """
+    model = Neighbourhood(load_holdout(spark, events, test_days, last_day).train)
+    nearest, recalls, is_exact = model.refined_neighbours(kind, k, recall)
+    nearest = nearest.select(ID_COLUMN[kind], "neighbour_id", "rank", "cosine")
+    return Table(spark, f"{output}/neighbours").write(nearest, recalls=recalls, is_exact=is_exact)
+
+
 def recommend_by_factors(
-    spark: SparkSession, events: str, output: str, n: int = LIST_LENGTH, test_days: int = TEST_DAYS
+    spark: SparkSession,
+    events: str,
+    output: str,
+    n: int = LIST_LENGTH,
+    test_days: int = TEST_DAYS,
+    last_day: str | None = None,
+    n_factors: int = als.DEFAULT_SETTING.n_factors,
+    user_reg: float = als.PENALTY,
+    item_reg: float = als.PENALTY,
+    n_iter: int = als.DEFAULT_ITERATIONS,
 ) -> DataFrame:
-    """Train the default factor model and write ``n`` unread articles per returning reader."""
-    holdout = load_holdout(spark, events, test_days)
-    return _write_described_lists(fit_als(holdout.train), holdout, n, output)
+    """Train a least-squares factor model and write ``n`` unread articles per returning reader."""
+    holdout = load_holdout(spark, events, test_days, last_day)
+    model = als.fit_als(holdout.train, als.AlsSetting(n_factors, user_reg, item_reg), n_iter)
+    return _write_described_lists(model, holdout, n, output)
 
 
 def recommend_by_stored_factors(
@@ -129,9 +177,10 @@ def recommend_hybrid(
     n: int = LIST_LENGTH,
     cf_weight: float = 0.5,
     test_days: int = TEST_DAYS,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Write ``n`` unread articles per reader, blending shared readers with similar wording."""
-    holdout = load_holdout(spark, events, test_days)
+    holdout = load_holdout(spark, events, test_days, last_day)
     collaborative = Neighbourhood(holdout.train).recommend("item", n)
     content = _content_candidates(holdout, metadata, stop_words)
     lists = hybrid.blend(collaborative, content, n, cf_weight)
@@ -145,15 +194,16 @@ def run_collaborative_filtering(
     n: int = LIST_LENGTH,
     test_days: int = TEST_DAYS,
     threshold: float = scoring.READ_THRESHOLD,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Recommend with the factor model, and report on it and on the four neighbourhood predictors.
 
     Writes ``matrix_stats``, ``recommendations`` and the ``report``, which it returns. A score from
     ``threshold`` up counts as a predicted read.
     """
-    holdout = load_holdout(spark, events, test_days)
+    holdout = load_holdout(spark, events, test_days, last_day)
     Table(spark, f"{output}/matrix_stats").write(matrix_stats(holdout.reads))
-    model = fit_als(holdout.train)
+    model = als.fit_als(holdout.train)
     _write_described_lists(model, holdout, n, output)
     factor_rows = (
         scoring.training_report(model, holdout.train, holdout.returning_users, n, threshold)
@@ -172,14 +222,15 @@ def compare_methods(
     stop_words: str | None = None,
     n: int = LIST_LENGTH,
     test_days: int = TEST_DAYS,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Compare the factor, neighbourhood and hybrid lists with what returning readers read next."""
-    holdout = load_holdout(spark, events, test_days)
+    holdout = load_holdout(spark, events, test_days, last_day)
     users = materialize(holdout.returning_users)
     neighbourhood = Neighbourhood(holdout.train)
     by_items = materialize(neighbourhood.recommend("item", n, users=users))
     lists = {
-        "mf": materialize(scoring.recommend(fit_als(holdout.train), holdout.train, n, users)),
+        "mf": materialize(scoring.recommend(als.fit_als(holdout.train), holdout.train, n, users)),
         "user_cf": materialize(neighbourhood.recommend("user", n, users=users)),
         "item_cf": by_items,
         "hybrid": hybrid.blend(by_items, _content_candidates(holdout, metadata, stop_words), n),

@@ -49,11 +49,7 @@ def upsert_metadata(spark: SparkSession, stored: str, articles: str, output: str
     table = Table(spark, f"{output}/metadata")
     if table.latest() is None:
         table.write(latest_metadata(read_metadata(spark, stored)).drop("records"))
-    files = article_files.read_article_files(spark, articles)
-    parsed = materialize(article_files.parse_article_files(files))
-    rejects = article_files.rejected_files(parsed, require_id=True)
-    Table(spark, f"{output}/rejected_files").write(rejects)
-    delivered = latest_metadata(article_files.article_metadata(parsed)).drop("records")
+    delivered = accept_articles(spark, articles, output)
     return _apply_delivery(table, delivered, "doc_id", METADATA_VALUES, version="createtime")
 
 
@@ -64,7 +60,7 @@ def load_events(
 
     Writes ``events``, ``rejected_lines`` and ``file_counts``. ``extra`` declares more attributes.
     """
-    parsed = _parse_delivery(spark, events, output, extra)
+    parsed = accept_lines(spark, events, output, extra)
     loaded = event_files.valid_events(parsed).withColumn("local_time", local_time("event_time"))
     loaded = Table(spark, f"{output}/events").write(loaded)
     Table(spark, f"{output}/file_counts").write(profiling.events_per_file(loaded))
@@ -109,7 +105,7 @@ def merge_events(spark: SparkSession, stored: str, events: str, output: str) ->
     table = Table(spark, f"{output}/events")
     if table.latest() is None:
         table.write(open_event_log(spark, stored).events.select(EVENT_COLUMNS).distinct())
-    lines = event_files.valid_events(_parse_delivery(spark, events, output))
+    lines = event_files.valid_events(accept_lines(spark, events, output))
     delivered = deliveries.newest_event_versions(lines).select(EVENT_COLUMNS)
     return _apply_delivery(table, delivered, "event_id", EVENT_COLUMNS[1:])
 
@@ -127,9 +123,19 @@ def extract_cohort(
     )
 
 
-def _parse_delivery(
+def accept_articles(spark: SparkSession, articles: str, output: str) -> DataFrame:
+    """Each delivered article's latest metadata. Files that give none go to ``rejected_files``."""
+    files = article_files.read_article_files(spark, articles)
+    parsed = materialize(article_files.parse_article_files(files))
+    rejects = article_files.rejected_files(parsed, require_id=True)
+    Table(spark, f"{output}/rejected_files").write(rejects)
+    return latest_metadata(article_files.article_metadata(parsed)).drop("records")
+
+
+def accept_lines(
     spark: SparkSession, events: str, output: str, extra: Sequence[Attribute] = ()
 ) -> DataFrame:
+    """A delivery's lines, parsed and stored. The invalid ones also go to ``rejected_lines``."""
     lines = event_files.read_event_lines(spark, events)
     parsed = event_files.parse_event_lines(lines, extra)
     parsed = materialize(event_files.without_valid_text(parsed))

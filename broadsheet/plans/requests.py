@@ -1,55 +1,79 @@
-"""Lists for chosen readers and articles."""
+"""Lists for chosen readers and articles, from what one earlier job has saved for all of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import articles, content
-from broadsheet.operators.content import ContentIndex
 from broadsheet.operators.factorization import scoring
 from broadsheet.operators.interactions import PAIR, distinct_reads
 from broadsheet.operators.joins import skew_safe_join, union_all
 from broadsheet.operators.splits import event_order, split_by_fraction
 from broadsheet.sources.event_log import open_event_log
+from broadsheet.sources.keyed import KeyedTables
 from broadsheet.sources.metadata_csv import read_metadata
 from broadsheet.sources.models import read_factor_tables
+from broadsheet.sources.saved_index import SavedIndex
 from broadsheet.sources.storage import Table
 from broadsheet.sources.tables import read_ids, read_stop_words
 from broadsheet.workspace import materialize
 
 
+def prepare_requests(
+    spark: SparkSession, events: str, metadata: str, store: str, stop_words: str | None = None
+) -> DataFrame:
+    """Save in the folder ``store`` all that answering a request needs of the log and the metadata.
+
+    That is an index of the whole ``catalog``, another of the articles in the ``train`` events, and
+    each reader's ``reads`` and ``seeds``. Returns the seeds.
+    """
+    tables, stop_list = KeyedTables(spark, store), read_stop_words(spark, stop_words)
+    catalog = materialize(articles.latest_metadata(read_metadata(spark, metadata)))
+    log = open_event_log(spark, events).events
+    visits = articles.events_with_metadata(log, catalog).select(*PAIR, *event_order(log))
+    train = split_by_fraction(materialize(visits)).where("split = 'train'")
+    train = train.withColumn("seq", F.struct(*event_order(log)))
+
+    SavedIndex(tables, "catalog").fit(catalog, stop_list)
+    read = catalog.join(train.select("doc_id").distinct(), "doc_id")
+    SavedIndex(tables, "train").fit(read, stop_list)
+    tables.write("reads", distinct_reads(log), "user_id")
+    seeds = tables.write("seeds", content.seed_events(train), "user_id")
+    tables.commit()
+    return seeds
+
+
 def answer_requests(
     spark: SparkSession,
-    events: str,
-    metadata: str,
+    store: str,
     user_factors: str,
     article_factors: str,
     output: str,
     requested_readers: str | None = None,
     requested_articles: str | None = None,
-    stop_words: str | None = None,
 ) -> DataFrame:
     """Write ``recommendations`` for chosen readers and ``similar_articles`` for chosen articles.
 
     A reader gets a list by ``method`` 'content' and one by 'factors', an article one by 'similar'.
-    Lists are those that a run for everybody would give, with each entry's ``title``. A request
-    that gets none has a single row of rank 0. Returns all rows written.
+    Lists are those that a run for everybody would give, with each entry's ``title``, but nothing is
+    fitted: they come from the ``store`` of ``prepare_requests``. A request that gets none has a
+    single row of rank 0. Returns all rows written.
     """
     if not (requested_readers or requested_articles):
         raise ValueError("Name a table of requested readers, of requested articles, or both")
-    records = read_metadata(spark, metadata)
-    titles = articles.latest_metadata(records).select("doc_id", "title")
-    corpus = materialize(articles.word_texts(records, read_stop_words(spark, stop_words)))
+    tables = KeyedTables(spark, store)
+    catalog = SavedIndex(tables, "catalog")
 
     def publish(name: str, ids: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
         entries = union_all(
             rows.toDF("request_id", "rank", "doc_id", "score").withColumn("method", F.lit(method))
             for method, rows in lists.items()
         )
+        entries = materialize(entries)
         answers = (
             ids.toDF("request_id")
             .withColumn("method", F.explode(F.lit(list(lists))))
             .join(entries, ["method", "request_id"], "left")
-            .transform(skew_safe_join, titles, "doc_id", "left")
+            .transform(skew_safe_join, catalog.articles(entries), "doc_id", "left")
             .selectExpr("method", "request_id", "nvl(rank, 0) AS rank", "doc_id", "score", "title")
         )
         return Table(spark, f"{output}/{name}").write(answers)
@@ -57,28 +81,15 @@ def answer_requests(
     written = []
     if requested_readers:
         readers = materialize(read_ids(spark, requested_readers, "user_id"))
-        log = open_event_log(spark, events).events
         model = read_factor_tables(spark, user_factors, article_factors)
-        reads = distinct_reads(skew_safe_join(log, readers, "user_id", "left_semi"))
+        seeds = materialize(tables.lookup("seeds", readers))
+        by_content = content.merge_seed_lists(seeds, SavedIndex(tables, "train").neighbours(seeds))
         lists = {
-            "content": _content_lists(articles.events_with_metadata(log, records), corpus, readers),
-            "factors": scoring.recommend(model, reads, users=readers),
+            "content": by_content.drop("seed_doc_id"),
+            "factors": scoring.recommend(model, tables.lookup("reads", readers), users=readers),
         }
         written.append(publish("recommendations", readers, lists))
     if requested_articles:
         wanted = materialize(read_ids(spark, requested_articles, "doc_id"))
-        similar = ContentIndex(corpus).neighbours(of=wanted)
-        lists = {"similar": similar.select("doc_id", "rank", "neighbour_id", "cosine")}
-        written.append(publish("similar_articles", wanted, lists))
+        written.append(publish("similar_articles", wanted, {"similar": catalog.neighbours(wanted)}))
     return union_all(written)
-
-
-def _content_lists(events: DataFrame, corpus: DataFrame, readers: DataFrame) -> DataFrame:
-    """Everybody's train events decide the candidates and weights; only the readers' give seeds."""
-    visits = materialize(events.select(*PAIR, *event_order(events)))
-    train = split_by_fraction(visits).where("split = 'train'")
-    train = train.withColumn("seq", F.struct(*event_order(events)))
-    index = ContentIndex(corpus.join(train.select("doc_id").distinct(), "doc_id"))
-    history = skew_safe_join(train, readers, "user_id", "left_semi")
-    lists = content.recommend_by_content(history, index)
-    return lists.select("user_id", "rank", "doc_id", "cosine")

@@ -1,15 +1,19 @@
 """The results of the content-based queries, stated in SQL."""
 
 from broadsheet.queries.factors_sql import TOP_N_UNSEEN
+from broadsheet.queries.ingestion_sql import MERGE_EVENT_DELIVERY, UPSERT_ARTICLE_METADATA
 from broadsheet.queries.steps_sql import (
     ARTICLE_FILES,
     CORPUS,
     EVENT_LINES,
     METADATA,
+    closest,
     content_lists,
     latest,
     prepared,
     similar,
+    term_counts,
+    vocabulary,
     words,
 )
 from broadsheet.queries.wording_sql import SIMILAR_ARTICLES
@@ -104,3 +108,45 @@ entries(method, request_id, rank, doc_id, score) AS (
 )
 SELECT method, request_id, coalesce(rank, 0) AS rank, doc_id, score, title
 FROM requests LEFT JOIN entries USING (method, request_id) LEFT JOIN metadata USING (doc_id)"""
+
+SERVE_CONTENT_INDEX = f"""
+WITH {CORPUS}, {EVENT_LINES}, {vocabulary("corpus")},
+upserted AS ({UPSERT_ARTICLE_METADATA}), {words("indexed", "upserted")},
+{term_counts("indexed_counts", "indexed")}, {closest("indexed", "indexed_counts")},
+visits AS (
+    SELECT * FROM ({MERGE_EVENT_DELIVERY})
+    SEMI JOIN indexed USING (doc_id) SEMI JOIN loaded USING (user_id)
+),
+{content_lists("visits")}
+SELECT content_lists.*, title, outcome = 'inserted' AS is_new
+FROM content_lists JOIN upserted USING (doc_id)"""
+
+NEXT_READ_REPLAY = f"""
+WITH {_PREPARED}, {similar("corpus")},
+trials AS (
+    FROM prepared
+    QUALIFY row_number() OVER (PARTITION BY user_id, doc_id ORDER BY seq) = 1 AND split = 'test'
+),
+debuts AS (SELECT doc_id, min(event_time) AS debut FROM prepared GROUP BY doc_id),
+seeds AS (
+    SELECT t.seq AS trial, t.event_time AS moment, p.doc_id, p.event_time, p.seq
+    FROM trials t JOIN prepared p ON p.user_id = t.user_id AND p.event_time < t.event_time
+    QUALIFY rank() OVER (PARTITION BY trial ORDER BY p.event_time DESC) <= 3
+),
+offers AS (
+    SELECT trial, d.doc_id, s.event_time, s.seq, row_number() OVER (
+            PARTITION BY trial, s.seq ORDER BY round(coalesce(cosine, 0), 9) DESC, d.doc_id
+        ) AS place
+    FROM seeds s JOIN debuts d ON debut < moment
+    LEFT JOIN cosines c ON c.doc_id = s.doc_id AND c.neighbour_id = d.doc_id
+    QUALIFY place <= 5
+),
+lists AS (
+    SELECT trial, doc_id,
+        row_number() OVER (PARTITION BY trial ORDER BY min((-event_time, seq, place))) AS rank
+    FROM offers GROUP BY trial, doc_id
+)
+SELECT event_id, user_id, t.doc_id, event_time, debut < event_time AS was_known,
+    count(rank)::INT AS listed, (min(rank) FILTER (l.doc_id = t.doc_id))::INT AS hit_rank
+FROM trials t JOIN debuts USING (doc_id) LEFT JOIN lists l ON trial = seq
+GROUP BY ALL"""

@@ -10,7 +10,7 @@ from broadsheet.operators.factorization import algebra, als, scoring
 from broadsheet.operators.factorization.model import FactorModel, factor_count, initial_model
 from broadsheet.operators.interactions import distinct_reads, mean_ratings
 from broadsheet.operators.joins import union_all
-from broadsheet.plans import collaborative, training, tuning
+from broadsheet.plans import collaborative, promotion, training, tuning
 from broadsheet.queries.holdout import read_holdout
 from broadsheet.sources.tables import read_table, table_path
 from broadsheet.workspace import materialize, new_folder
@@ -79,6 +79,12 @@ def sgd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit_sgd(spark, ratings, new_folder(spark, "sgd")).select(*BIASED_MODEL_COLUMNS)
 
 
+def sgd_fit_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biased model of the ratings as plain step-by-step descent gives it, trained in strata."""
+    ratings, output = table_path(data_dir, "article_ratings"), new_folder(spark, "sgd")
+    return training.fit_sgd(spark, ratings, output, sequential=True).select(*BIASED_MODEL_COLUMNS)
+
+
 def sgd_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model after ten passes over the graded ratings."""
     return training.resume_sgd(
@@ -119,6 +125,18 @@ def mf_tuned_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.recommend_by_tuned_factors(spark, events, new_folder(spark, "search"))
 
 
+def promote_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new 40-factor model against the stored one on the 30 days to 26 March, and who won."""
+    return promotion.promote_factor_model(
+        spark,
+        events=table_path(data_dir, "page_views"),
+        user_factors=table_path(data_dir, "user_factors"),
+        article_factors=table_path(data_dir, "article_factors"),
+        output=new_folder(spark, "promotion"),
+        last_day="2017-03-26",
+    )
+
+
 def mf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recall, error and F1 of the default model over returning readers."""
     holdout = read_holdout(spark, data_dir)

@@ -55,6 +55,12 @@ def approx_user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.select("user_id", "neighbour_id", "rank", "cosine")
 
 
+def refined_user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At least 90% of each reader's 50 nearest other readers, found by graph refinement."""
+    events = table_path(data_dir, "page_views")
+    return collaborative.refine_neighbours(spark, events, new_folder(spark, "neighbours"))
+
+
 def predict_user_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reads, scored by the similarity-weighted reading of all readers."""
     return _predict_full(spark, data_dir, "user")

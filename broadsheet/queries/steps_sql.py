@@ -115,17 +115,27 @@ def term_counts(name: str, corpus: str) -> str:
 
 def similar(corpus: str) -> str:
     """``vocabulary``, ``weights``, ``cosines`` and the ranking ``closest`` of a corpus."""
+    return f"{vocabulary(corpus)}, {closest(corpus, 'counts')}"
+
+
+def vocabulary(corpus: str) -> str:
+    """The term ``counts`` and the ``vocabulary`` of a corpus."""
     return f"""{term_counts("counts", corpus)},
 vocabulary AS (
     SELECT term, len(string_split(term, ' '))::INT AS n_tokens,
         sum(term_count)::BIGINT AS occurrences, count(*) AS doc_freq,
         ln((1 + (SELECT count(*) FROM {corpus})) / (1 + count(*))) + 1 AS idf
     FROM counts GROUP BY term
-),
+)"""
+
+
+def closest(corpus: str, counts: str) -> str:
+    """``weights``, ``cosines`` and ``closest`` of a corpus's term counts, by ``vocabulary``."""
+    return f"""
 weights AS (
     SELECT doc_id, term, term_count,
         term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY doc_id)) AS weight
-    FROM counts JOIN vocabulary USING (term)
+    FROM {counts} JOIN vocabulary USING (term)
 ),
 cosines AS (
     SELECT a.doc_id, b.doc_id AS neighbour_id, count(*)::INT AS shared_terms,

@@ -6,6 +6,7 @@ A check is named like its query and takes the result and the data folder.
 import importlib
 import json
 import pkgutil
+from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
 from functools import cache
@@ -192,6 +193,27 @@ def recommender_comparison(result, data_dir):
     assert_same_rows(result, pa.Table.from_pylist(expected))
 
 
+@check
+def promote_factor_model(result, data_dir):
+    reads = "SELECT DISTINCT user_id, doc_id FROM log WHERE doc_id IS NOT NULL AND local_date"
+    splits = f"""{steps_sql.LOG}, train AS ({reads} < '2017-02-25'),
+        test AS ({reads} BETWEEN '2017-02-25' AND '2017-03-26')"""
+    train = [(*pair, 1) for pair in _frame(data_dir, f"WITH {splits} FROM train").values]
+    matrix = Matrix(train, train)
+    x, y = matrix.als(40, 10, 0.1, 0.1)
+    stored = steps_sql.best_twenty("""(
+        SELECT user_id, doc_id, list_dot_product(u.factors, a.factors) AS score
+        FROM user_factors u, article_factors a
+    ) ANTI JOIN train USING (user_id, doc_id)""")
+    lists = {
+        "candidate": matrix.best_unread(x @ y.T),
+        "stored": run_sql(data_dir, f"WITH {splits} FROM {stored}"),
+    }
+    new, old = _judge_lists(lists, splits, data_dir)
+    new["is_published"], old["is_published"] = new["hits"] > old["hits"], new["hits"] <= old["hits"]
+    assert_same_rows(result, pa.Table.from_pylist([new, old]).rename_columns({"method": "model"}))
+
+
 @check
 def weekly_backtest(result, data_dir):
     days = run_sql(data_dir, f"WITH {steps_sql.LOG} SELECT local_date FROM log")[0]
@@ -294,6 +316,11 @@ def sgd_fit(result, data_dir):
         assert _biased_mse(model, cells) < _biased_mse(model, cells, with_factors=False)
 
 
+@check
+def sgd_fit_sequential(result, data_dir):
+    sgd_fit(result, data_dir)
+
+
 @check
 def sgd_resume(result, data_dir):
     stored = _frame(
@@ -403,6 +430,22 @@ def approx_user_neighbours(result, data_dir):
     _assert_nearly_nearest(result, _frame(data_dir, statement), "user_id", 50)
 
 
+@check
+def refined_user_neighbours(result, data_dir):
+    approx_user_neighbours(result, data_dir)
+    true = _frame(
+        data_dir,
+        f"""WITH {steps_sql.HOLDOUT}, {steps_sql.neighbourhood("user")}
+        FROM user_cosines WHERE user_id != neighbour_id
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rank) <= 50""",
+    )
+    # Of readers with equal cosines, one is as right as another.
+    found, wanted = (
+        Counter(zip(rows.user_id, rows.cosine.round(9))) for rows in (result.to_pandas(), true)
+    )
+    assert (found & wanted).total() >= 0.9 * wanted.total()
+
+
 @check
 def approx_item_similarity(result, data_dir):
     pairs = result.to_pandas().merge(_frame(data_dir, neighbours_sql.ITEM_SIMILARITY), "outer")
