@@ -10,12 +10,14 @@ row, and the product is taken in two steps:
    a time, which gives exact overlaps.
 
 To find groups, a tile reports only a spanning forest, and rows already connected are not
-multiplied again. A huge group of near copies therefore costs about as much as its rows.
+multiplied again. A huge group of near copies therefore costs about as much as its rows. A large
+crowd that is not connected, as with pages from one template, is first divided by ``signatures``.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,16 @@ from broadsheet.llm import arrays
 from broadsheet.llm.components import connect, contract, relabel
 from broadsheet.llm.frames import keep_rows, settle
 from broadsheet.llm.shingle_matrix import full_rows, prefix_rows, text_digest
+from broadsheet.llm.signatures import signatures
 from broadsheet.llm.sparse_product import lowest_reachable, similar_in_tile
-from broadsheet.operators.joins import skew_safe_join, spread
+from broadsheet.operators.joins import skew_safe_join, spread, union_all
 
 SHORT_COLUMN_ROWS = 24
 BLOCK_ROWS = 512
 # In a block, a long document counts as one row for each so many shingles.
 ROW_SHINGLES = 1024
+# A crowd whose tiles would take more copies of a row than this is worth dividing.
+MAX_COPIES = 3
 TILE = ["crowd", "left", "right"]
 
 
@@ -46,7 +51,8 @@ def near_duplicate_groups(
     distinct runs of ``width`` words, or all its words as one if it has fewer. Returns, per input
     row, ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id in its group. A text without
     words, null included, is linked to nothing. Rows that share an id are judged each by its own
-    text, and ``component_id`` is null only if all ids in the group are.
+    text, and ``component_id`` is null only if all ids in the group are. Long texts are compared
+    whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     members = _members(docs, width, threshold, block_rows)
     lowest = members.groupBy("component").agg(F.min("doc_id").alias("lowest"))
@@ -138,16 +144,68 @@ class _Product:
         if large.isEmpty():
             return
         large = relabel(large.withColumn("component", F.col("row")), "component", early)
-        sizes = large.groupBy("crowd", "component").count()
-        cores = sizes.groupBy("crowd").agg(F.max(F.struct("count", "component")).alias("core"))
-        sided = skew_safe_join(large, cores, "crowd", "left").select(
-            "crowd", "row", "weight", F.expr("component != core.component AS outsider")
-        )
-        late = self._multiply(self._pair_blocks(settle(sided)), forest=True)
+        late = self._multiply(self._pair_blocks(self._divided(large)), forest=True)
         late = settle(contract(late, early))
         if not late.isEmpty():
             yield connect(late)
 
+    def _divided(self, members: DataFrame) -> DataFrame:
+        """Replace costly crowds by those of their rows' signatures, while that halves the cost.
+
+        Either way, two similar rows that are not connected yet still share a crowd.
+        """
+        members, finished = self._with_costs(members.withColumn("is_own", F.lit(True))), []
+        for depth in count():
+            finished.append(members.where(f"copies <= {MAX_COPIES}"))
+            costly = members.where(f"copies > {MAX_COPIES}").withColumn("family", F.col("crowd"))
+            if costly.isEmpty():
+                return union_all(finished).select("crowd", "row", "weight", "outsider")
+            if depth == 0:
+                # The first crowds largely hold the same rows, so those that overlap go together.
+                firsts = costly.groupBy("row").agg(F.min("crowd").alias("a"))
+                overlaps = costly.join(firsts, "row").selectExpr("a", "crowd AS b").distinct()
+                costly = settle(relabel(costly, "family", connect(settle(overlaps))))
+
+            rows = costly.select("family", "row", "weight", "component").distinct()
+            marks = signatures(self._sets.join(rows, "row", "left_semi"), self._threshold, depth)
+            parts = rows.join(marks, "row").withColumn("crowd", F.xxhash64("family", "signature"))
+            parts = self._with_costs(settle(parts.drop("signature")))
+            paying = settle(
+                costly.select("family", "copies")
+                .union(parts.selectExpr("family", "-2 * copies"))
+                .groupBy("family")
+                .agg(F.sum("copies").alias("saved"))
+                .where("saved > 0")
+            )
+            finished.append(skew_safe_join(costly, paying, "family", "left_anti"))
+            members = settle(skew_safe_join(parts, paying, "family", "left_semi"))
+
+    def _with_costs(self, members: DataFrame) -> DataFrame:
+        """The members of the crowds that may hold a new link, and their mean ``copies`` in tiles.
+
+        An ``outsider`` is a row that is not in its crowd's largest component.
+        """
+        crowds = (
+            members.groupBy("crowd", "component")
+            .agg(*exprs("sum(weight) AS load", "bool_or(is_own) AS has_own"))
+            .groupBy("crowd")
+            .agg(
+                F.max(F.struct("load", "component")).alias("core"),
+                F.sum("load").alias("total"),
+                F.expr("count(*) > 1 AND bool_or(has_own) AS is_open"),
+            )
+            .where("is_open")
+        )
+        outside = F.col("total") - F.col("core.load")
+        outer, inner = (F.ceil(load / self._block_rows) for load in (outside, F.col("core.load")))
+        fits_a_tile = F.col("total") <= self._block_rows
+        columns = {
+            "outsider": fits_a_tile | (F.col("component") != F.col("core.component")),
+            "copies": F.when(fits_a_tile, 1.0).otherwise(outer + inner * outside / F.col("total")),
+        }
+        costed = skew_safe_join(members, crowds, "crowd").withColumns(columns)
+        return settle(costed.drop("core", "total", "is_open", "is_own"))
+
     def _find_crowds(self) -> DataFrame:
         """The ``row`` and ``size`` of the members of each ``crowd``, which one of them names."""
         entries = self._rows.select("row", "size", F.posexplode("prefix").alias("place", "shingle"))

@@ -1,14 +1,19 @@
 """The Jaccard join against comparing all pairs."""
 
+import random
 import re
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from broadsheet.llm import jaccard_join
 from broadsheet.llm.components import connect
 from broadsheet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from broadsheet.llm.signatures import sign_set
 from broadsheet.llm.sparse_product import overlap_counts
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import LOWER_ASCII, ODD_ROWS, documents, edited, ordered, prose
@@ -95,3 +100,35 @@ def test_a_long_path_and_a_star_are_two_components(spark):
     components = dict(rows_of(connect(frame(spark, links, "a LONG, b LONG")), "node", "component"))
     assert len(components) == 162 and len(set(components.values())) == 2
     assert all(components[a] == components[b] for a, b in links)
+
+
+@given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(0, 9))
+def test_sets_exactly_at_the_threshold_share_a_signature(shared, only_a, only_b, seed):
+    threshold = Fraction(shared, shared + only_a + only_b)
+    a, a_own = sign_set(np.arange(-only_a, shared), threshold, seed)
+    b, b_own = sign_set(np.arange(shared + only_b), threshold, seed)
+    assert set(a[a_own]) & set(b) or set(a) & set(b[b_own])
+
+
+def from_template(number: int, changed_word: int | None = None) -> str:
+    """120 words of which every fourth is one of four, so that no shingle is rare."""
+    chance = random.Random(number)
+    choices = ((chance.randrange(4) + (at == changed_word)) % 4 for at in range(120))
+    return " ".join(f"w{at}" + (f"-{c}" if at % 4 == 0 else "") for at, c in enumerate(choices))
+
+
+def test_texts_from_one_template_cost_about_as_much_as_their_rows(spark, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    copies, pair_blocks = [], jaccard_join._Product._pair_blocks
+
+    def counted(product, members):
+        copies.append(pair_blocks(product, members).count())
+        return pair_blocks(product, members)
+
+    monkeypatch.setattr(jaccard_join._Product, "_pair_blocks", counted)
+    for size in (4_000, 16_000):
+        rows = [(i, from_template(i)) for i in range(size)]
+        rows += [(size + i, from_template(i, changed_word=4 * (i % 30))) for i in range(200)]
+        found = near_duplicate_groups(documents(spark, rows), 3, 0.9)
+        assert rows_of(found, "doc_id", "component_id") == [(i, i % size) for i, _ in rows]
+    assert copies[1] <= 6 * copies[0]
