@@ -3,12 +3,18 @@
 Words become rows of one token per position. A recursive query joins neighbouring tokens to the
 merge table and contracts each word's leftmost pair of lowest rank, until no pair is left to merge.
 Decoding joins ids to their bytes and aggregates them in order. Nothing is shuffled.
+
+The query takes a step per merge, so its work is quadratic in the length of a word. A long word is
+therefore given to it in overlapping windows, whose tokens are spliced at one that both windows
+have. That is exact: the first merge across a border between two tokens of the result would also
+happen in a window that holds both, and every two neighbours come from one window.
 """
 
 import base64
-import heapq
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -27,11 +33,10 @@ from broadsheet.llm.words import encode_by_word, join_lists
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLAB_BYTES = 20 << 20
 ROWS_PER_QUERY = 1 << 18
-# The query takes a step per merge, so its work is quadratic in the length of a word.
-MAX_QUERY_WORD_BYTES = 256
+WINDOW_BYTES, WINDOW_STRIDE = 128, 96
 
 # Each row carries the token after it, so that a step needs no self-join to form the pairs.
-CONTRACT_PAIRS = f"""
+CONTRACT_PAIRS = """
 WITH RECURSIVE parts(word, place, token, follower, settled) AS (
     SELECT word, place, token, follower, false FROM word_bytes
     UNION ALL
@@ -43,8 +48,8 @@ WITH RECURSIVE parts(word, place, token, follower, settled) AS (
     FROM parts
     LEFT JOIN (
         SELECT word,
-               min(merged * {MAX_QUERY_WORD_BYTES} + place) // {MAX_QUERY_WORD_BYTES} AS merged,
-               min(merged * {MAX_QUERY_WORD_BYTES} + place) % {MAX_QUERY_WORD_BYTES} AS spot
+               (min((merged::BIGINT << 32) + place) >> 32)::INT AS merged,
+               (min((merged::BIGINT << 32) + place) & 4294967295)::INT AS spot
         FROM parts JOIN merges USING (token, follower)
         WHERE NOT settled
         GROUP BY word
@@ -72,7 +77,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False
     """Per input row: ``doc_id`` and the ``ids`` of its text, none for a null or empty one.
 
     There are no special tokens. With ``round_trip``, the same task also decodes the ids into
-    ``decoded``, which saves sending them to a second Python worker.
+    ``decoded``, which saves sending them to a second Python worker. Texts and words may have any
+    length, a repeated row is encoded again, other columns are ignored and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_checked(ranks))
 
@@ -117,6 +123,8 @@ class Codec:
         self._ranks = ranks
         self._tokens = pa.array(list(ranks), pa.binary())
         self._ids = np.array(list(ranks.values()), np.int32)
+        self._sizes = np.zeros(self._ids.max() + 1, np.int64)
+        self._sizes[self._ids] = arrays.byte_lengths(self._tokens)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.register("ranks", pa.table({"bytes": self._tokens, "token": self._ids}))
@@ -168,12 +176,12 @@ class Codec:
         # A word that is itself a token is taken as it is, whether or not merges lead to it.
         whole = np.flatnonzero(entry >= 0)
         found = [(whole, np.zeros_like(whole), self._ids[entry[whole]])]
-        usual = np.flatnonzero((entry < 0) & (lengths <= MAX_QUERY_WORD_BYTES))
+        usual = np.flatnonzero((entry < 0) & (lengths <= WINDOW_BYTES))
         for part in arrays.portions(lengths[usual], ROWS_PER_QUERY):
             word, place, token = self._contract(words.take(usual[part]))
             found.append((usual[part][word], place, token))
-        for word in np.flatnonzero((entry < 0) & (lengths > MAX_QUERY_WORD_BYTES)):
-            token = contract_long_word(words[word].as_py(), self._ranks)
+        long = np.flatnonzero((entry < 0) & (lengths > WINDOW_BYTES))
+        for word, token in zip(long, self._encode_long(words.take(long))):
             found.append((np.full(len(token), word), np.arange(len(token)), token))
         word, place, token = map(np.concatenate, zip(*found))
         bounds = arrays.bounds_of(np.bincount(word, minlength=len(words)))
@@ -181,6 +189,47 @@ class Codec:
         ids[bounds[word] + place] = token
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
+    def _encode_long(self, words: pa.Array) -> Iterator[list[int]]:
+        for part in arrays.portions(arrays.byte_lengths(words), ROWS_PER_QUERY):
+            texts = words[part].to_pylist()
+            windows = {text[at : at + WINDOW_BYTES] for text in texts for at in _starts(text)}
+            known = self._cuts(windows)
+            for text in texts:
+                yield [self._ranks[text[a:b]] for a, b in pairwise(self._splice(text, known))]
+
+    def _splice(self, word: bytes, known: dict[bytes, list[int]]) -> list[int]:
+        """Where the tokens of a long word begin and end, from those ``known`` for its windows.
+
+        In a periodic stretch two windows can be out of step. The later one is then contracted
+        again from a border of the earlier, further back each time until they share a token.
+        """
+        cuts: list[int] = []
+        for start in _starts(word):
+            end, back = start + WINDOW_BYTES, 1
+            while True:
+                if word[start:end] not in known:
+                    known |= self._cuts({word[start:end]})
+                own = [start + cut for cut in known[word[start:end]]]
+                shared = set(pairwise(own)) & set(pairwise(cuts[bisect_left(cuts, start) :]))
+                if shared or start == 0:
+                    break
+                back *= 2
+                start = cuts[max(len(cuts) - 1 - back, 0)]
+            joint = min(shared)[0] if shared else 0
+            cuts[bisect_left(cuts, joint) :] = own[own.index(joint) :]
+        return cuts
+
+    def _cuts(self, windows: set[bytes]) -> dict[bytes, list[int]]:
+        """The borders of the tokens that the query makes of each window."""
+        windows, cuts = pa.array(list(windows), pa.binary()), {}
+        for part in arrays.portions(arrays.byte_lengths(windows), ROWS_PER_QUERY):
+            word, place, token = self._contract(windows[part])
+            sizes = self._sizes[token[np.lexsort((place, word))]]
+            pieces = np.split(sizes, np.cumsum(np.bincount(word))[:-1])
+            borders = (arrays.bounds_of(piece).tolist() for piece in pieces)
+            cuts.update(zip(windows[part].to_pylist(), borders))
+        return cuts
+
     def _contract(self, words: pa.Array) -> tuple[np.ndarray, ...]:
         data, bounds = arrays.flat_bytes(words)
         lengths, tokens = np.diff(bounds), self._byte_ids[data]
@@ -196,25 +245,6 @@ class Codec:
         return tuple(self._db.execute(CONTRACT_PAIRS).fetchnumpy().values())
 
 
-def contract_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Make the query's merges in the same order, with a heap that keeps the work near linear."""
-    size = len(word)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and end_of[start] < size:
-            end = end_of[end_of[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(pairs, (rank, start, end))
-
-    for start in range(size):
-        offer(start)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = end_of[start]
-        if 0 < middle < size and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start])
-            offer(start)
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
+def _starts(word: bytes) -> range:
+    """Where the windows of a long word begin, so that each reaches further than the one before."""
+    return range(0, len(word) - WINDOW_BYTES + WINDOW_STRIDE, WINDOW_STRIDE)

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import closing
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,8 @@ def test_ids_match_and_decode_to_the_text(spark, ranks, both):
         "a" * 255,
         "a" * 20_001,
         " " * 3000 + "x",
+        " " + "=" * 5000,
+        "漢字を読む" * 2000,
         prose("unspaced", 3000).translate(dict.fromkeys(b" .\n")),
         prose("long", 100_000),
     ]
@@ -65,6 +68,19 @@ def test_the_lowest_rank_goes_first_and_whole_words_need_no_merges():
     assert ids == [[97, 256], [258, 97], [259], [120, 121, 122, 122]]
 
 
+@settings(deadline=None, database=None, max_examples=60)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25),
+    st.text("ab", min_size=9, max_size=60),
+)
+def test_windows_are_spliced_exactly_under_any_ranks(tokens, word):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {token.encode(): rank for rank, token in enumerate(tokens, start=256)}
+    with patch.multiple(byte_bpe, WINDOW_BYTES=8, WINDOW_STRIDE=5):
+        with closing(byte_bpe.Codec(ranks)) as codec:
+            assert codec.encode(pa.array([word])).to_pylist() == [encoder(ranks)(word)]
+
+
 def test_decoding_odd_lists(spark, ranks):
     rows = [(1, None), (2, []), (3, [ranks[b"\xff"]]), (4, [10**6]), (5, [0, None])]
     decoded = byte_bpe.decode(frame(spark, rows, "doc_id LONG, ids ARRAY<INT>"), ranks)
