@@ -4,46 +4,46 @@ Each language has a Zstandard raw-content dictionary of its commonest words. A t
 with every dictionary, and belongs to the language whose dictionary makes it smallest.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm import arrays
 from broadsheet.llm.frames import id_and_text, may_be_drawn, settle, whole_text
+from broadsheet.operators.joins import broadcast_if_small, skew_safe_join
+from broadsheet.operators.ordering import number_rows
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+# So many dictionaries are broadcast at a time. Each further group takes another pass.
+GROUP_LANGUAGES = 256
 DICTIONARY_WORD = r"[\p{L}\p{M}]{1,32}"
 # A long text is compressed in frames, or it would soon match itself rather than the dictionary.
 FRAME_BYTES = 4096
-SCHEMA = "doc_id LONG, best_lang STRING, margin DOUBLE"
+_CONTEST = "doc_id LONG, digest BINARY, best_lang STRING, smallest DOUBLE, second DOUBLE"
 
 
 def learn_dictionaries(
     docs: DataFrame, sample_texts: int = 1000, dictionary_bytes: int = 64 << 10
-) -> dict[str, bytes]:
-    """Build a dictionary for each value of ``lang``, the language with most distinct texts first.
+) -> DataFrame:
+    """A dictionary's ``content`` for each ``lang``, by ``rank`` from the most distinct texts down.
 
     Each is made from at most ``sample_texts`` distinct whole texts, drawn by their hash. Rows
-    without a language teach nothing, and a language without any letters gets no dictionary. More
-    than `MAX_LANGUAGES` languages are refused, which bounds what is broadcast.
+    without a language teach nothing, and a language without any letters gets no dictionary. There
+    may be any number of languages.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     drawn = labelled.where(F.col("lang").isNotNull()).withColumn("draw", F.xxhash64("text"))
     distinct = settle(drawn.select("lang", "draw").distinct())
-    by_size = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = dict(by_size.take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
+    by_size = distinct.groupBy("lang").count()
 
     language = Window.partitionBy("lang")
-    chosen = (
-        distinct.join(F.broadcast(by_size), "lang")
+    chosen = settle(
+        skew_safe_join(distinct, by_size, "lang")
         .where(may_be_drawn(F.col("draw"), sample_texts, F.col("count")))
         .withColumn("place", F.row_number().over(language.orderBy("draw")))
         .where(F.col("place") <= sample_texts)
@@ -52,8 +52,8 @@ def learn_dictionaries(
     used = F.sum(F.octet_length("word") + 1).over(language.orderBy(F.desc("count"), "word"))
     # The commonest words go last, where a match has the shortest distance.
     content = F.sort_array(F.collect_list(F.struct("used", "word")), asc=False)["word"]
-    contents = dict(
-        drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+    contents = (
+        skew_safe_join(drawn, broadcast_if_small(chosen), ["lang", "draw"], "left_semi")
         .distinct()
         .select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
@@ -61,40 +61,76 @@ def learn_dictionaries(
         .withColumn("used", used)
         .where(F.col("used") < dictionary_bytes)
         .groupBy("lang")
-        .agg(F.array_join(content, " "))
-        .collect()
+        .agg(F.concat_ws(" ", F.lit(""), content, F.lit("")).cast("binary").alias("content"))
     )
-    return {lang: f" {contents[lang]} ".encode() for lang in languages if lang in contents}
+    learned = settle(contents.join(by_size, "lang"))
+    return number_rows(learned, [F.desc("count"), "lang"], "rank").rows.drop("count")
 
 
 def identify_language(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.03
+    docs: DataFrame,
+    dictionaries: DataFrame,
+    min_margin: float = 0.03,
+    group_languages: int = GROUP_LANGUAGES,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``best_lang``, ``margin`` and the verdict ``lang``.
 
     ``margin`` is the share of bytes that the best dictionary saves over the next best, or over
     none if there is only one. Below ``min_margin`` the guess is rejected and ``lang`` is 'und'.
-    Ties go to the earlier dictionary. Both names are 'und', with a margin of 0, for a text that is
-    null or has no letter, and when there are no dictionaries.
+    Ties go to the lower ``rank``. Both names are 'und', with a margin of 0, for a text that is null
+    or has no letter, and when there are no dictionaries. Long texts are compressed whole, repeated
+    rows each get their result, other columns are ignored and an empty table gives no rows.
     """
-    names = np.array([*dictionaries, UNDETERMINED], object)
-    shared = docs.sparkSession.sparkContext.broadcast(list(dictionaries.values()))
+    texts = id_and_text(docs, F.unhex(F.md5(whole_text())).alias("digest"))
+    best, last_rank = None, 0
+    while True:
+        group = dictionaries.where(f"rank > {last_rank}").sort("rank").take(group_languages)
+        if best is None:
+            best = _contest(texts, group, is_alone=dictionaries.limit(2).count() < 2)
+        elif group:
+            best = settle(_better_of(best, _contest(texts, group, is_alone=False)))
+        if len(group) < group_languages:
+            break
+        last_rank = group[-1].rank
+
+    margin = F.expr("nvl2(best_lang, (second - smallest) / second, 0D)")
+    best_lang = F.coalesce("best_lang", F.lit(UNDETERMINED))
+    verdict = F.when(margin >= min_margin, best_lang).otherwise(UNDETERMINED)
+    columns = {"best_lang": best_lang, "margin": margin, "lang": verdict}
+    return best.withColumns(columns).select("doc_id", *columns)
+
+
+def _contest(texts: DataFrame, group: list[Row], is_alone: bool) -> DataFrame:
+    """Each text's best language of a group, null without a letter, and its two smallest sizes."""
+    names = pa.array([row.lang for row in group] or [None], pa.string())
+    contents = [bytes(row.content) for row in group] + [b""] * (2 - len(group)) * is_alone
+    shared = texts.sparkSession.sparkContext.broadcast(contents)
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = len(shared.value)
-        compressors = [_compressor(content) for content in shared.value + [b""] * (2 - known)]
+        compressors = [_compressor(content) for content in shared.value]
         for slab in arrays.slabs(batches):
             sizes = _compressed_sizes(slab["text"], compressors)
-            lettered = np.asarray(pc.match_substring_regex(slab["text"], r"\p{L}")) & (known > 0)
-            by_language, second = sizes[:, : max(known, 1)], np.sort(sizes, axis=1)[:, 1]
-            best = np.where(lettered, by_language.argmin(axis=1), known)
-            margin = lettered * (second - by_language.min(axis=1)) / second
-            yield pa.record_batch(
-                {"doc_id": slab["doc_id"], "best_lang": names[best], "margin": margin}
-            )
-
-    verdict = F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED)
-    return id_and_text(docs).mapInArrow(classify, SCHEMA).withColumn("lang", verdict)
+            lettered = pc.match_substring_regex(slab["text"], r"\p{L}")
+            by_language = sizes[:, : len(names)]
+            columns = {
+                "best_lang": pc.if_else(lettered, names.take(by_language.argmin(axis=1)), None),
+                "smallest": by_language.min(axis=1),
+                "second": np.sort(np.c_[sizes, np.full(len(slab), np.inf)], axis=1)[:, 1],
+            }
+            yield pa.record_batch({"doc_id": slab["doc_id"], "digest": slab["digest"], **columns})
+
+    return texts.mapInArrow(classify, _CONTEST)
+
+
+def _better_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    rival = F.first(F.struct("best_lang", "smallest", "second")).alias("rival")
+    return skew_safe_join(earlier, later.groupBy("digest").agg(rival), "digest", "left").selectExpr(
+        "doc_id",
+        "digest",
+        "IF(rival.smallest < smallest, rival.best_lang, best_lang) AS best_lang",
+        "least(smallest, rival.smallest) AS smallest",
+        "least(greatest(smallest, rival.smallest), second, rival.second) AS second",
+    )
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -1,9 +1,11 @@
 """Language identification on made-up languages that share an alphabet."""
 
 import random
+import re
 
 import pytest
 
+from broadsheet.llm import language_id
 from broadsheet.llm.language_id import identify_language, learn_dictionaries
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -24,7 +26,7 @@ def dictionaries(spark):
 
 
 def test_only_languages_with_letters_are_learned_the_commonest_first(dictionaries):
-    assert list(dictionaries) == list(LANGUAGES)
+    assert rows_of(dictionaries, "rank", "lang") == list(enumerate(LANGUAGES, start=1))
 
 
 def test_unseen_texts_are_recognized_in_any_case_and_by_their_whole_length(spark, dictionaries):
@@ -45,5 +47,27 @@ def test_narrow_margins_are_rejected_and_texts_without_letters_have_no_guess(spa
 @pytest.mark.parametrize(("known", "verdict"), [((), "und"), (("bb",), "bb")])
 def test_fewer_than_two_languages(spark, dictionaries, known, verdict):
     docs = documents(spark, [(1, speak("bb", 5000, 40))])
-    found = identify_language(docs, {lang: dictionaries[lang] for lang in known})
+    found = identify_language(docs, dictionaries.where(dictionaries.lang.isin(*known)))
     assert rows_of(found, "lang") == [(verdict,)]
+
+
+@pytest.mark.parametrize("group_languages", [1, 2, 256])
+def test_results_equal_compressing_text_by_text(spark, dictionaries, group_languages):
+    texts = [f"{speak('aa', i, i % 7)} {speak('cc', i, i % 5)} Zz, zz!" for i in range(35)] * 2
+    expected, contents = [], rows_of(dictionaries, "rank", "lang", "content")
+    for number, text in enumerate(texts):
+        words = f" {' '.join(dict.fromkeys(re.findall('[a-z]+', text.lower())))} ".encode()
+        (least, _, lang), (second, *_), _ = sorted(
+            (len(language_id._compressor(bytes(content)).compress(words)), rank, lang)
+            for rank, lang, content in contents
+        )
+        expected.append((number, lang, (second - least) / second))
+    found = identify_language(documents(spark, enumerate(texts)), dictionaries, 0, group_languages)
+    assert rows_of(found, "doc_id", "lang", "margin") == expected
+
+
+def test_six_hundred_languages(spark):
+    rows = [(i, prose(i, 30), f"lang {i}") for i in range(600)]
+    docs = documents(spark, rows, DOCS)
+    found = identify_language(docs, learn_dictionaries(docs))
+    assert rows_of(found, "doc_id", "lang") == [(i, lang) for i, _, lang in rows]
