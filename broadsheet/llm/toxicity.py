@@ -10,20 +10,20 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import exprs, is_one_of
 from broadsheet.llm import arrays
 from broadsheet.llm import toxicity_grammar as grammar
 from broadsheet.llm.cutoffs import Cutoffs
 from broadsheet.llm.frames import draw_sample, id_and_text, known_labels, settle
-from broadsheet.operators.joins import skew_safe_join, spread, union_all
+from broadsheet.operators.joins import broadcast_if_small, skew_safe_join, spread, union_all
 
 # Typographic marks and spaces, and the plain ones that they are read as.
 PLAIN_MARKS = {
@@ -44,8 +44,8 @@ MIN_TOXIC_DOCS = 3
 MIN_LIFT = 25
 # A cue is an outright insult if so many toxic documents have it and no clean one, else a slight.
 MIN_INSULT_DOCS = 10
-# These bound the candidate cues that are collected.
-MAX_CANDIDATES, MAX_CUE_LENGTH = 20_000, 64
+# The leading candidates are fetched so many at a time. The cues chosen do not depend on this.
+CUES_PER_FETCH = 256
 # A long text holds some cues by chance. So many times what clean texts hold goes uncounted.
 CHANCE_MULTIPLE = 3
 DEFAULT_CUTOFF = 0.75
@@ -78,7 +78,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000)
     """Learn from ``labels.toxic``, then give every row a ``score``; 0.5 or more means toxic.
 
     Also returns the columns of `weigh_clauses`. A null or empty text scores 0. Without usable
-    labels the seed lexicon and the default cutoff apply.
+    labels the seed lexicon and the default cutoff apply. Long texts are read whole, and equal ones
+    tie. Repeated rows each get their score, other columns are ignored and no rows give no rows.
     """
     model = learn_lexicon(docs, labels, sample_docs)
     weighed = settle(weigh_clauses(docs, model))
@@ -97,7 +98,11 @@ def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             starts, lengths = arrays.runs(tokens.docs, symbols == CLAUSE_END)
             cues = np.flatnonzero(np.isin(symbols, [*grammar.INSULT_WEIGHTS, grammar.HARM]))
             chosen = np.unique(np.searchsorted(starts, cues, "right") - 1)
-            clauses = (symbols[starts[i] : starts[i] + lengths[i]].tolist() for i in chosen)
+            quoted = _in_quotation(tokens, symbols)[starts].tolist()
+            clauses = (
+                [grammar.QUOTE] * quoted[i] + symbols[starts[i] : starts[i] + lengths[i]].tolist()
+                for i in chosen
+            )
             weights = np.fromiter(map(transducer.weigh, clauses), float)
             owners = tokens.docs[starts[chosen]]
             yield pa.record_batch(
@@ -133,28 +138,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 5000) -
         return ToxicityModel(seeds)
 
     lifted = F.col("toxic") / sizes[1] >= MIN_LIFT * F.col("clean") / sizes[0]
-    candidates = (
+    is_insult = (F.col("docs") >= MIN_INSULT_DOCS) & (F.col("clean") == 0)
+    candidates = settle(
         sample.mapInArrow(_count_cues, "cue STRING, docs LONG, toxic LONG, clean LONG")
-        .where(F.length("cue") <= MAX_CUE_LENGTH)
         .groupBy("cue")
         .agg(*(F.sum(count).alias(count) for count in ("docs", "toxic", "clean")))
-        .where((F.col("docs") >= MIN_TOXIC_DOCS) & lifted)
-        .orderBy(F.desc("docs"), "cue")
-        .take(MAX_CANDIDATES)
+        .where(((F.col("docs") >= MIN_TOXIC_DOCS) & lifted) | F.col("cue").isin(*seeds))
+        .select(
+            "cue",
+            F.when(is_insult, grammar.INSULT).otherwise(grammar.SLIGHT).alias("kind"),
+            F.expr("toxic / (toxic + clean) AS purity"),
+        )
     )
-    classes = {
-        row.cue: grammar.INSULT if row.docs >= MIN_INSULT_DOCS and not row.clean else grammar.SLIGHT
-        for row in candidates
-    }
-    # Words with a role in the grammar keep it, except that a slight may prove to be an insult.
-    seeds |= {word: classes[word] for word in classes if seeds.get(word) == grammar.SLIGHT}
-    known = {word: kind for word, kind in seeds.items() if kind in grammar.INSULT_WEIGHTS}
-    new = {cue: toxic / (toxic + clean) for cue, _, toxic, clean in candidates if cue not in seeds}
-    found = sample.where("label = 1").mapInArrow(
-        partial(_find_cues, [*known, *new]), "cue STRING, doc LONG, words LONG, surprise DOUBLE"
+    # A cue's list has at most an entry for each toxic document of the sample.
+    found = settle(
+        sample.where("label = 1")
+        .mapInArrow(_find_cues, "cue STRING, doc LONG, words LONG, surprise DOUBLE")
+        .transform(skew_safe_join, broadcast_if_small(candidates), "cue")
+        .groupBy("cue", "kind", "purity")
+        .agg(F.collect_list(F.struct("doc", "words", "surprise")).alias("holders"))
     )
-    learned = _cover(found.toArrow(), classes | known, new)
-    return ToxicityModel(seeds | {cue: classes[cue] for cue in learned})
+    cover, is_seed = _Cover(), F.col("cue").isin(*seeds)
+    for row in found.where(is_seed).sort("cue").collect():
+        # Words with a role in the grammar keep it, except that a slight may prove to be an insult.
+        if seeds[row.cue] in grammar.INSULT_WEIGHTS:
+            cover.take(row, row.kind if seeds[row.cue] == grammar.SLIGHT else grammar.INSULT)
+    cover.extend(found.where(~is_seed))
+    return ToxicityModel(seeds | cover.taken)
 
 
 def calibrate(model: ToxicityModel, weighed: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -201,6 +211,15 @@ class _Tokens(NamedTuple):
         return cls(distinct, tokens.indices.to_numpy(), arrays.owners(counts))
 
 
+def _in_quotation(tokens: _Tokens, symbols: np.ndarray) -> np.ndarray:
+    """Whether a quotation is open before each token. One that its line never closes is a stray."""
+    is_break = np.asarray(pc.equal(tokens.distinct, "\n"))[tokens.kinds]
+    starts, lengths = arrays.runs(tokens.docs, is_break)
+    quotes = arrays.bounds_of(symbols == grammar.QUOTE)
+    before, in_all = (np.repeat(quotes[edge], lengths) for edge in (starts, starts + lengths))
+    return ((quotes[:-1] - before) % 2 == 1) & (quotes[:-1] < in_all)
+
+
 def _forms(words: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The cues that words can match, the most specific last, each with the words it is made of."""
     lengths = pc.utf8_length(words).to_numpy()
@@ -244,53 +263,64 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": cues, **sums})
 
 
-def _find_cues(wanted: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the cues occur. The denser one is in a text, the less likely it is there by chance."""
     for slab in arrays.slabs(batches):
         kilobytes = arrays.byte_lengths(slab["text"]) / 1000
         for cues, doc, cue, words in _occurrences(slab["text"]):
-            hit = np.asarray(pc.is_in(cues, pa.array(wanted)))[cue]
-            yield pa.record_batch(
-                {
-                    "cue": cues.take(cue[hit]),
-                    "doc": slab["doc"].take(doc[hit]),
-                    "words": words[hit],
-                    "surprise": np.log1p(10 * words[hit] / kilobytes[doc[hit]]),
-                }
+            places = {"cue": cues.take(cue), "doc": slab["doc"].take(doc), "words": words}
+            yield pa.record_batch({**places, "surprise": np.log1p(10 * words / kilobytes[doc])})
+
+
+class _Cover:
+    """The cues ``taken`` so far with their classes, and the weight of each toxic document."""
+
+    def __init__(self):
+        self.taken: dict[str, int] = {}
+        self._weights: dict[int, float] = defaultdict(float)
+
+    def take(self, row: Row, kind: int) -> None:
+        self.taken[row.cue] = kind
+        for doc, words, _ in row.holders:
+            self._weights[doc] += words * grammar.INSULT_WEIGHTS[kind]
+
+    def extend(self, candidates: DataFrame) -> None:
+        """Take cues greedily, while they help to explain toxic documents.
+
+        Spark ranks all candidates by their gain, and the leaders are fetched. Gains only fall, so
+        a leader can be taken for as long as its fresh gain beats that of the first one left behind.
+        """
+        judged, gain = [], "purity * aggregate(open, 0D, (total, surprise) -> total + surprise)"
+        while True:
+            explained = [doc for doc, weight in self._weights.items() if weight >= EXPLAINED_WEIGHT]
+            is_open = f"h.doc NOT IN ({', '.join(map(str, explained))})" if explained else "true"
+            leaders = (
+                candidates.where(f"NOT {is_one_of('cue', judged)}")
+                .withColumn("open", F.expr(f"filter(holders, h -> {is_open}).surprise"))
+                .where(F.size("open") >= MIN_TOXIC_DOCS)
+                .sort(*exprs(f"-round({gain}, 6)", "-length(replace(cue, '*'))", "cue"))
+                .drop("open")
+                .take(CUES_PER_FETCH + 1)
             )
-
-
-def _cover(found: pa.Table, classes: Mapping[str, int], purity: Mapping[str, float]) -> list[str]:
-    """Take cues of ``purity`` greedily, while they help to explain toxic documents.
-
-    The other cues in ``found`` are already in the lexicon.
-    """
-    holders: dict[str, dict[int, tuple[int, float]]] = defaultdict(dict)
-    for cue, doc, words, surprise in zip(*found.to_pydict().values()):
-        holders[cue][doc] = words, surprise
-    weights: dict[int, float] = defaultdict(float)
-
-    def credit(cue: str) -> None:
-        for doc, (words, _) in holders[cue].items():
-            weights[doc] += words * grammar.INSULT_WEIGHTS[classes[cue]]
-
-    taken = sorted(holders.keys() - purity.keys())
-    for cue in taken:
-        credit(cue)
-    # Gains only fall, so a cue whose fresh gain still leads the queue is the best.
-    queue = sorted((-math.inf, -len(cue.rstrip("*")), cue) for cue in purity)
-    while queue:
-        _, specificity, cue = heapq.heappop(queue)
-        gains = [gain for doc, (_, gain) in holders[cue].items() if weights[doc] < EXPLAINED_WEIGHT]
+            queue = sorted((self._merit(row), row) for row in leaders)
+            bar = queue.pop()[0] if len(queue) > CUES_PER_FETCH else None
+            while queue and (bar is None or queue[0][0] < bar):
+                earlier, row = heapq.heappop(queue)
+                if (merit := self._merit(row)) == earlier:
+                    judged.append(row.cue)
+                    if not any(_includes(row.cue, c) or _includes(c, row.cue) for c in self.taken):
+                        self.take(row, row.kind)
+                elif merit is not None:
+                    heapq.heappush(queue, (merit, row))
+            if bar is None:
+                return
+
+    def _merit(self, row: Row) -> tuple | None:
+        """A key by which the best cue sorts first; None if it would explain too little."""
+        gains = [gain for doc, _, gain in row.holders if self._weights[doc] < EXPLAINED_WEIGHT]
         if len(gains) < MIN_TOXIC_DOCS:
-            continue
-        entry = (-purity[cue] * math.fsum(gains), specificity, cue)
-        if queue and entry > queue[0]:
-            heapq.heappush(queue, entry)
-        elif not any(_includes(cue, other) or _includes(other, cue) for other in taken):
-            taken.append(cue)
-            credit(cue)
-    return [cue for cue in taken if cue in purity]
+            return None
+        return -round(row.purity * math.fsum(gains), 6), -len(row.cue.rstrip("*")), row.cue
 
 
 def _includes(cue: str, other: str) -> bool:

@@ -10,10 +10,10 @@ from functools import reduce
 
 from broadsheet.llm.transducers import Arc, Transducer
 
-N_SYMBOLS = 12
-OTHER, INSULT, SLIGHT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ATTACK, MENACE = range(
-    N_SYMBOLS
-)
+N_SYMBOLS = 14
+OTHER, INSULT, SLIGHT, HARM, INTENT, TARGET, NEGATION, REPORT, SPEAKER, QUANTIFIER = range(10)
+# Two marks, and what the first transducers write for the word that they pick.
+QUOTE, PAUSE, ATTACK, MENACE = range(10, N_SYMBOLS)
 
 # Everyday words of each class in English, German, French and Spanish. A slight is a word that
 # also has a harmless sense. Words are split at apostrophes, hence "isn" and the like.
@@ -40,6 +40,8 @@ SEED_WORDS = {
         called claimed quoted said says shouted wrote nannte sagte schrieb dit écrit traité dijo
         escribió llamó
     """,
+    SPEAKER: "i we ich wir j je nous nosotros yo",
+    QUANTIFIER: "all both each every last of one single alle beide tous toutes todas todos",
 }
 
 INSULT_WEIGHTS = {INSULT: 1.0, SLIGHT: 0.4}
@@ -49,6 +51,8 @@ NEGATION_FACTOR = 0.2
 REPORT_FACTOR = 0.3
 # How many words ahead an intent, target or negation reaches, and how far back a target does.
 REACH, REACH_BACK = 4, 2
+# A verb of saying belongs to the first person if that is at most so many words before it.
+SPEAKER_REACH = 2
 
 
 def build_grammar() -> Transducer:
@@ -81,17 +85,20 @@ def _target() -> Transducer:
     """A person addressed nearby sharpens an insult, and only that makes harm a threat.
 
     The state is the reach left to the last target, and the words within which one is still owed.
+    Quantifiers, as in "all of you", do not count against those.
     """
 
     def step(state: tuple[int, int], symbol: int) -> Iterator[Arc]:
         near, owed = state
         if symbol in (ATTACK, MENACE):
             unaimed = float(symbol == ATTACK)
-            yield ATTACK, TARGET_FACTOR if near else unaimed, (0, 0)
+            yield symbol, TARGET_FACTOR if near else unaimed, (0, 0)
             if not near:
-                yield ATTACK, TARGET_FACTOR - unaimed, (0, REACH_BACK)
+                yield symbol, TARGET_FACTOR - unaimed, (0, REACH_BACK)
         elif symbol == TARGET:
             yield symbol, 1.0, (REACH, 0)
+        elif symbol == QUANTIFIER and owed:
+            yield symbol, 1.0, state
         elif owed != 1:
             yield symbol, 1.0, (_reach(near, symbol, TARGET), max(owed - 1, 0))
 
@@ -99,25 +106,35 @@ def _target() -> Transducer:
 
 
 def _negation() -> Transducer:
-    def step(negated: int, symbol: int) -> Iterator[Arc]:
-        factor = NEGATION_FACTOR if symbol == ATTACK and negated else 1.0
-        yield symbol, factor, _reach(negated, symbol, NEGATION)
+    """A negation softens what follows, but not an insult used as a form of address."""
 
-    return Transducer.explore(N_SYMBOLS, [0], step)
+    def step(state: tuple[int, bool], symbol: int) -> Iterator[Arc]:
+        negated, addressing = state
+        is_softened = negated and (symbol == MENACE or (symbol == ATTACK and not addressing))
+        left = _reach(negated, symbol, NEGATION)
+        yield symbol, NEGATION_FACTOR if is_softened else 1.0, (left, left > 0 and symbol == TARGET)
+
+    return Transducer.explore(N_SYMBOLS, [(0, False)], step)
 
 
 def _reported_speech() -> Transducer:
-    """Speech is reported from a verb of saying until a quotation closes or the clause ends."""
+    """Speech is reported from a verb of saying until a quotation closes or the clause ends.
+
+    What the writer says to have said is their own. The state ends with the reach of that "I".
+    """
 
-    def step(state: tuple[bool, bool], symbol: int) -> Iterator[Arc]:
-        reported, quoting = state
-        factor = REPORT_FACTOR if symbol == ATTACK and (reported or quoting) else 1.0
+    def step(state: tuple[bool, bool, int], symbol: int) -> Iterator[Arc]:
+        reported, quoting, own = state
+        factor = REPORT_FACTOR if symbol in (ATTACK, MENACE) and (reported or quoting) else 1.0
         if symbol == QUOTE:
-            yield symbol, factor, (False, not quoting)
+            yield symbol, factor, (False, not quoting, 0)
+        elif reported or quoting:
+            yield symbol, factor, state
         else:
-            yield symbol, factor, (reported or symbol == REPORT, quoting)
+            left = SPEAKER_REACH if symbol == SPEAKER else max(own - 1, 0)
+            yield symbol, factor, (symbol == REPORT and not own, False, left)
 
-    return Transducer.explore(N_SYMBOLS, [(False, False)], step)
+    return Transducer.explore(N_SYMBOLS, [(False, False, 0)], step)
 
 
 def _reach(left: int, symbol: int, opener: int) -> int:

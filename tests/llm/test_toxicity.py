@@ -1,8 +1,12 @@
 """The toxicity grammar and what labels add. All insults and threats are made up for the test."""
 
+import random
+import re
+
 import pytest
 
 from broadsheet.llm import toxicity
+from broadsheet.llm import toxicity_grammar as grammar
 from broadsheet.llm.toxicity import ToxicityModel
 from broadsheet.llm.transducers import Transducer
 from tests.helpers import frame, rows_of
@@ -26,6 +30,14 @@ WEIGHTS = {
     "I will kill the process.": 0.0,
     "An idiot and a moron.\nSome loser.": 3.0,
     "An idiotic scumble.": 0.0,
+    'He wrote "Go away. You idiot." to me': 0.6,
+    'A 5" nail. You idiot.\n"Ouch"': 2.0,
+    '"Fine. Bye." You idiot.': 2.0,
+    "I said you are an idiot.": 2.0,
+    "I heard he said you are an idiot.": 0.6,
+    "I am going to kill all of you.": 2.0,
+    "No one likes you idiot": 2.0,
+    "No one will hurt you.": 0.4,
     "word " * 100_000 + "idiot": 1.0,
 }
 
@@ -58,6 +70,34 @@ def test_a_stem_is_learned_but_not_the_words_of_toxic_near_copies(spark):
     assert rows_of(scored.where("score >= 0.5"), "doc_id") == [(i,) for i, _ in rows if i % 5 == 0]
 
 
+def test_the_cues_chosen_do_not_depend_on_how_many_are_fetched(spark, monkeypatch):
+    insults = ["zorg", "blik", "quux", "x" * 200]
+    rows = [(i, prose(i, 40) + ("" if i % 2 else f" {insults[i % 7 % 4]}")) for i in range(200)]
+    docs, labels = documents(spark, rows), frame(spark, [(i, 1 - i % 2) for i, _ in rows], LABELS)
+    at_once = toxicity.learn_lexicon(docs, labels)
+    monkeypatch.setattr(toxicity, "CUES_PER_FETCH", 2)
+    assert toxicity.learn_lexicon(docs, labels) == at_once
+    assert at_once.lexicon.keys() - ToxicityModel().lexicon.keys() == set(insults)
+
+
+def test_batches_weigh_like_one_clause_after_another(spark):
+    words = 'You idiot trash kill will not said I all of the cat , . ! " \n'.split(" ")
+    texts = [" ".join(random.Random(i).choices(words, k=i % 40)) for i in range(300)]
+    classes, machine = ToxicityModel().lexicon | toxicity.MARKS, grammar.build_grammar()
+
+    def weight_of(line):
+        total = 0.0
+        for clause in re.finditer("[^.!]+", line.lower()):
+            is_quoted = line.count('"', 0, clause.start()) % 2 and '"' in line[clause.start() :]
+            symbols = [classes.get(word, grammar.OTHER) for word in clause[0].split()]
+            total += machine.weigh([grammar.QUOTE] * is_quoted + symbols)
+        return total
+
+    weighed = toxicity.weigh_clauses(documents(spark, enumerate(texts)), ToxicityModel())
+    found = [weight for _, weight in rows_of(weighed, "doc_id", "weight")]
+    assert found == pytest.approx([sum(map(weight_of, text.split("\n"))) for text in texts])
+
+
 def test_labels_can_move_the_cutoff(spark):
     rows = [(i, prose(i, 30) + ". Idiot." * (1 + 2 * (i % 2))) for i in range(60)]
     labels = frame(spark, [(i, i % 2) for i in range(40)], LABELS)
