@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # A record's header line in each version. Version 2 adds result code, checksum, location, offset
 # and file name. Old crawlers left spaces in URLs and content types, so the date anchors the line.
 _COMMON_FIELDS = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<mime>.+?) "
+_ADDED_FIELDS = rb"(?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ "
 HEADER_LINES = {
     1: re.compile(_COMMON_FIELDS + rb"(?P<length>\d+)\r?\n"),
-    2: re.compile(_COMMON_FIELDS + rb"\S+ \S+ \S+ \d+ \S+ (?P<length>\d+)\r?\n"),
+    2: re.compile(_COMMON_FIELDS + _ADDED_FIELDS + rb"(?P<length>\d+)\r?\n"),
 }
 VERSION_BLOCK = b"filedesc://"
 MAX_LINE_BYTES = 1 << 24
@@ -33,6 +34,9 @@ CAPTURE = pa.schema(
         "ip": pa.string(),
         "date": pa.string(),
         "mime": pa.string(),
+        "result_code": pa.string(),
+        "checksum": pa.string(),
+        "location": pa.string(),
         "head": pa.binary(),
         "payload": pa.binary(),
         "problem": pa.string(),
@@ -128,5 +132,7 @@ def _describe(header: re.Match, block: bytes, version: int) -> dict:
         moment = datetime.fromisoformat(f"{fields['date'][:8]}T{fields['date'][8:]}")
     except ValueError:
         return {"problem": "bad_date"}
+    for name in ("result_code", "checksum", "location") if version == 2 else ():
+        fields[name] = None if header[name] == b"-" else header[name].decode(errors="replace")
     head, payload = split_http(block)
     return fields | {"date": f"{moment.isoformat()}Z", "head": head, "payload": payload}

@@ -1,11 +1,17 @@
 """Converting ARC captures to WARC 1.1 records, and writing and reading WARC files."""
 
 import gzip
+import hashlib
+import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
+from functools import partial
+from itertools import count
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +32,23 @@ FIELDS = {
     "date": "WARC-Date",
     "target_uri": "WARC-Target-URI",
     "ip": "WARC-IP-Address",
-    "warcinfo_id": "WARC-Warcinfo-ID",
     "refers_to": "WARC-Refers-To",
+    "refers_to_uri": "WARC-Refers-To-Target-URI",
+    "refers_to_date": "WARC-Refers-To-Date",
     "profile": "WARC-Profile",
     "payload_digest": "WARC-Payload-Digest",
     "block_digest": "WARC-Block-Digest",
     "content_type": "Content-Type",
+    # What only version 2 of ARC records, as extension fields.
+    "result_code": "ARC-Result-Code",
+    "checksum": "ARC-Checksum",
+    "location": "ARC-Location",
 }
 RECORD = pa.schema(
     {**dict.fromkeys(FIELDS, pa.string()), "head": pa.binary(), "payload": pa.binary()}
 )
 END_OF_RECORD = b"\r\n\r\n"
+FILE_INFO = b"software: broadsheet\r\nformat: WARC File Format 1.1\r\n"
 
 
 def convert(
@@ -44,7 +56,7 @@ def convert(
 ) -> DataFrame:
     """Make a WARC record of each capture of `arc.parse_captures` that has no ``problem``.
 
-    A version block becomes 'warcinfo', an HTTP response 'response' and anything else 'resource'.
+    A version block becomes 'metadata', an HTTP response 'response' and anything else 'resource'.
     Record ids are name-based UUIDs of file and offset, so a rerun gives the same ones. Of responses
     with equal payloads of at least ``min_revisit_bytes``, that of lowest ``precedence`` (by default
     the date; nulls last, ties by id) keeps its payload. The others become 'revisit' records that
@@ -58,6 +70,7 @@ def convert(
     described = captures.where(F.col("problem").isNull()).select(
         *arc.CAPTURE.names,
         _record_id(F.col("arc_offset")).alias("record_id"),
+        F.replace(F.col("url"), F.lit(" "), F.lit("%20")).alias("uri"),
         _digest(F.col("payload")).alias("payload_digest"),
         F.struct(precedence.isNull(), precedence).alias("precedence"),
         (is_http & (F.length("payload") >= min_revisit_bytes)).alias("revisitable"),
@@ -65,21 +78,22 @@ def convert(
     originals = settle(
         described.where("revisitable")
         .groupBy("payload_digest")
-        .agg(*exprs("min(struct(precedence, record_id)) AS first", "count(*) AS copies"))
-        .where("copies > 1")
-        .select("payload_digest", F.col("first.record_id").alias("original"))
+        .agg(*exprs("min(struct(precedence, record_id, uri, date)) AS original", "count(*) AS n"))
+        .where("n > 1")
+        .drop("n")
     )
-    revisits = F.col("revisitable") & (F.col("original") != F.col("record_id"))
+    revisits = F.col("revisitable") & (F.col("original.record_id") != F.col("record_id"))
     payload = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     columns = {
-        "record_type": F.when(is_info, "warcinfo")
+        "record_type": F.when(is_info, "metadata")
         .when(revisits, "revisit")
         .when(is_http, "response")
         .otherwise("resource"),
-        "target_uri": F.when(~is_info, F.replace(F.col("url"), F.lit(" "), F.lit("%20"))),
+        "target_uri": F.col("uri"),
         "ip": F.when(~F.col("ip").isin("-", "0", "0.0.0.0"), F.col("ip")),
-        "warcinfo_id": F.when(~is_info, _record_id(F.lit(0))),
-        "refers_to": F.when(revisits, F.col("original")),
+        "refers_to": F.when(revisits, F.col("original.record_id")),
+        "refers_to_uri": F.when(revisits, F.col("original.uri")),
+        "refers_to_date": F.when(revisits, F.col("original.date")),
         "profile": F.when(revisits, REVISIT_PROFILE),
         "payload_digest": F.when(~is_info, F.col("payload_digest")),
         "block_digest": _digest(F.concat("head", payload)),
@@ -95,7 +109,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
 
     Spark's text writer does the writing, so it works on every file system that Spark can reach
     and a lost task leaves no partial file. A null head or payload is empty, a null field is left
-    out, and line breaks in a field are percent-encoded.
+    out, and line breaks in a field are percent-encoded. Every file begins with its own 'warcinfo'.
     """
     records = _without_null_blocks(records)
     block = F.concat("head", "payload")
@@ -103,8 +117,10 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length, F.lit("\r\n"))
     record = F.concat(header.cast("binary"), block, F.lit(END_OF_RECORD))
-    members = records.select(F.arrow_udf(_gzip_members, "binary")(record).cast("string"))
-    members.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    compress = partial(_gzip_members, folder, datetime.now(UTC), records_per_file)
+    members = records.select(record.alias("record")).mapInArrow(compress, "member BINARY")
+    writer = members.selectExpr("string(member)").write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     Folder(records.sparkSession, folder).change_endings(".txt", ".warc.gz")
 
 
@@ -113,6 +129,28 @@ def parse_records(files: DataFrame) -> DataFrame:
     return arc.parse_files(files, _records, RECORD)
 
 
+def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
+    """Each response and revisit with its ``key``, and the size and SHA-256 of its full payload.
+
+    For a revisit those come from the response that it refers to, as does ``original_key``; all
+    three are null if that response is not among the records. No payload is shuffled.
+    """
+    measured = settle(
+        records.where("record_type IN ('response', 'revisit')").select(
+            key.alias("key"),
+            "record_type",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+            F.coalesce("refers_to", "record_id").alias("holder"),
+        )
+    )
+    responses = measured.where("record_type = 'response'")
+    holders = responses.drop("record_type").withColumnRenamed("key", "original_key")
+    revisits = measured.where("record_type = 'revisit'").select("key", "record_type", "holder")
+    resolved = skew_safe_join(revisits, holders.dropDuplicates(["holder"]), "holder", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("holder")
+
+
 def _without_null_blocks(rows: DataFrame) -> DataFrame:
     return rows.withColumns({part: F.coalesce(part, F.lit(b"")) for part in ("head", "payload")})
 
@@ -134,14 +172,36 @@ def _digest(content: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(content, 256))
 
 
-def _gzip_members(records: pa.Array) -> pa.Array:
+def _gzip_members(
+    folder: str, now: datetime, records_per_file: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Compress each record and leave off the closing zero byte, which the writer puts back.
 
     A member ends with the high byte of its length. Where that is not zero, an empty member follows.
+    A record that will open a file gets the file's description in front.
     """
-    members = (zlib.compress(record.as_py(), 1, wbits=31) for record in records)
-    closed = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
-    return pa.array([member[:-1] for member in closed], pa.binary())
+    numbers, task = count(), TaskContext.get().partitionId()
+    for batch in batches:
+        members = []
+        for record, number in zip(batch["record"], numbers):
+            member = zlib.compress(record.as_py(), 1, wbits=31)
+            if number % records_per_file == 0:
+                member = _file_info(f"{folder}#{task}-{number}", now) + member
+            members.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
+        yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+
+def _file_info(name: str, now: datetime) -> bytes:
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",
+        "WARC-Date": f"{now:%Y-%m-%dT%H:%M:%SZ}",
+        "WARC-Block-Digest": f"sha256:{hashlib.sha256(FILE_INFO).hexdigest()}",
+        "Content-Type": "application/warc-fields",
+        "Content-Length": len(FILE_INFO),
+    }
+    header = "".join(f"{field}: {value}\r\n" for field, value in fields.items())
+    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + FILE_INFO + END_OF_RECORD, mtime=0)
 
 
 def _records(path: str, stream: BinaryIO) -> Iterator[dict]:
