@@ -1,6 +1,7 @@
 """Packing tokenized documents into training sequences without needless cuts.
 
 `cut_pieces` tokenizes, `pack` gives each piece its place and `assemble` builds the sequences.
+`pack_documents` does all three where the texts are read, so that no token is shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -11,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,6 +29,7 @@ SEPARATOR = " ^ "
 # Characters that no Unicode normalization composes with a neighbour; the marks all precede "a".
 PLAIN_LETTERS, PLAIN_MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", " \n.,;:!?#*$%&"
 PIECE_SCHEMA = "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
+SEQUENCE_SCHEMA = "ids BINARY, doc_ids ARRAY<LONG>, pieces ARRAY<INT>, offsets ARRAY<LONG>"
 
 
 def cut_pieces(
@@ -37,18 +39,52 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece holding
-    ``end_id``. Every input row has pieces of its own. The tokenizer, a file of the ``tokenizers``
-    library, must split words at spaces, as each distinct word of a batch is encoded only once.
+    ``end_id``. Every input row has pieces of its own, other columns are ignored and an empty table
+    gives no rows. The tokenizer, a file of the ``tokenizers`` library, must split words at spaces,
+    as each distinct word of a batch is encoded only once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    cut = _cutter(docs.sparkSession, tokenizer_path, capacity, end_id)
+    return id_and_text(docs).mapInArrow(cut, PIECE_SCHEMA)
 
-    def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_encoder(Tokenizer.from_str(shared.value))
-        for slab in arrays.slabs(batches, limit=SLAB_BYTES):
-            for part, ids in encode_by_word(slab["text"], encode):
-                yield _pieces(slab["doc_id"][part], ids, capacity, end_id)
 
-    return id_and_text(docs).mapInArrow(cut_partition, PIECE_SCHEMA)
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    shard_pieces: int = 2_048,
+    steps_per_piece: int = 20,
+) -> DataFrame:
+    """Training sequences: their ``ids``, and the ``doc_ids``, ``pieces`` and ``offsets`` inside.
+
+    Texts are cut as by `cut_pieces`, and each task packs its own in shards of about
+    ``shard_pieces``. That is as tight as `pack` unless the texts are stored in order of length.
+    """
+    cut = _cutter(docs.sparkSession, tokenizer_path, capacity, end_id)
+
+    def sequences(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.concat_batches(held)
+        held.clear()
+        lengths = shard["length"].to_numpy()
+        steps = steps_per_piece * max(len(shard), shard_pieces)
+        numbers, offsets = _places(lengths, capacity, steps)
+        order, sizes = np.lexsort((offsets, numbers)), np.bincount(numbers)
+        firsts = arrays.bounds_of(sizes)
+        for part in arrays.portions(np.bincount(numbers, 4 * lengths), arrays.SLAB_BYTES):
+            rows = order[firsts[part.start] : firsts[part.stop]]
+            yield _sequences(shard.take(rows), offsets[rows], arrays.bounds_of(sizes[part]))
+
+    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for pieces in cut(batches):
+            held.append(pieces)
+            if sum(map(len, held)) >= shard_pieces:
+                yield from sequences(held)
+        if held:
+            yield from sequences(held)
+
+    packed = id_and_text(docs).mapInArrow(pack_partition, SEQUENCE_SCHEMA)
+    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def pack(
@@ -74,16 +110,9 @@ def pack(
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "ascending"), ("number", "ascending")])
         steps = steps_per_piece * max(len(shard), shard_pieces)
-        bins = complete_bins(shard["length"].to_pylist(), capacity, steps)
-        sizes = np.array([len(each) for each in bins])
-        lengths = np.fromiter(chain.from_iterable(bins), np.int64)
-        starts = arrays.bounds_of(lengths)[:-1]
-        offsets = starts - np.repeat(starts[arrays.bounds_of(sizes)[:-1]], sizes)
-        by_length = np.argsort(lengths, kind="stable")
-        sequences = (shard["shard"][0].as_py() << 32) + arrays.owners(sizes)[by_length]
-        return pa.table(
-            {"number": shard["number"], "sequence_id": sequences, "offset": offsets[by_length]}
-        )
+        numbers, offsets = _places(shard["length"].to_numpy(), capacity, steps)
+        sequences = (shard["shard"][0].as_py() << 32) + numbers
+        return pa.table({"number": shard["number"], "sequence_id": sequences, "offset": offsets})
 
     shard = F.pmod(F.xxhash64("number"), F.lit(max(-(-total // shard_pieces), 1)))
     places = (
@@ -104,6 +133,40 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cutter(
+    spark: SparkSession, tokenizer_path: str, capacity: int, end_id: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    shared = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+    def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _word_encoder(Tokenizer.from_str(shared.value))
+        for slab in arrays.slabs(batches, limit=SLAB_BYTES):
+            for part, ids in encode_by_word(slab["text"], encode):
+                yield _pieces(slab["doc_id"][part], ids, capacity, end_id)
+
+    return cut_partition
+
+
+def _places(lengths: np.ndarray, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence, from 0, and the offset that bin completion gives each piece of a shard."""
+    bins = complete_bins(lengths.tolist(), capacity, steps)
+    sizes = np.array([len(each) for each in bins])
+    placed = np.fromiter(chain.from_iterable(bins), np.int64)
+    starts = arrays.bounds_of(placed)[:-1]
+    offsets = starts - np.repeat(starts[arrays.bounds_of(sizes)[:-1]], sizes)
+    slots = np.argsort(placed, kind="stable")[np.argsort(np.argsort(lengths, kind="stable"))]
+    return arrays.owners(sizes)[slots], offsets[slots]
+
+
+def _sequences(pieces: pa.RecordBatch, offsets: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """One row for the pieces between each two neighbouring ``bounds``."""
+    data, ends = arrays.flat_bytes(pieces["ids"])
+    ids = arrays.split_bytes(data, ends[bounds]).cast(pa.binary())
+    inside = pieces["doc_id"], pieces["piece"], offsets
+    lists = (pa.ListArray.from_arrays(bounds.astype(np.int32), values) for values in inside)
+    return pa.record_batch([ids, *lists], ["ids", "doc_ids", "pieces", "offsets"])
+
+
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     """Encoding by runs if that changes nothing for this tokenizer, and else by whole words."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

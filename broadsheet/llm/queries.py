@@ -97,6 +97,11 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` in sequences of at most 2,048, with the pieces that each holds."""
+    return packing.pack_documents(docs, _tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a ranking learned on two thirds of the labels."""
     held_out = in_fold(1, 3)

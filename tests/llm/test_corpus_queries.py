@@ -1,13 +1,22 @@
 """The ready-made corpus queries and the pipeline, on the given tables and on odd and empty ones."""
 
+import hashlib
+import os
+import zlib
+from collections import defaultdict
+
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from broadsheet.llm import queries, queries_sql
+from broadsheet.llm import byte_bpe, queries, queries_sql
+from broadsheet.llm.bin_completion import best_fit
 from tests.helpers import arrow_table, assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, ordered, prose
 
 SCHEMAS = {
     "documents": "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG",
@@ -31,6 +40,24 @@ def run_sql(folder, statement, **tables):
         return connection.sql(statement).to_arrow_table()
 
 
+def token_ids(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.PACKING_TOKENIZER_FILE)
+    encode = Tokenizer.from_file(path).encode
+    return [[*encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+
+
+def ids_in(sequences):
+    """Each document's ids, put together from its pieces in the sequences."""
+    pieces, ids = [], defaultdict(list)
+    for row in sequences.collect():
+        assert 0 < len(row.ids) <= 4 * 2048
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        pieces += zip(row.pieces, row.doc_ids, parts)
+    for _, doc_id, part in sorted(pieces, key=lambda piece: piece[0]):
+        ids[doc_id] += part.tolist()
+    return ids
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -111,10 +138,66 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert rows_of(docs, "doc_id") == [(doc_id,) for doc_id in texts]
     texts |= {52: f"{prose(52, 90)}A", 53: f"B{prose(53, 90)}"}
     assert rows_of(docs, "doc_id", "text", "n_chars") == [(i, t, len(t)) for i, t in texts.items()]
-    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(i,) for i in texts]
+    rebuilt = ids_in(corpus_pipeline.run(spark, folder))
+    assert rebuilt == dict(zip(texts, token_ids(texts.values())))
+
+
+def test_every_stage_takes_odd_rows_and_a_very_long_text(spark, tmp_path):
+    rows = [*ODD_ROWS, (1, prose("long", 150_000))]
+    folder, docs = write_corpus(tmp_path, rows, [(None, None)]), documents(spark, rows)
+    *filtered, sequences = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    null, empty, repeated = ODD_ROWS[0], ODD_ROWS[1], ODD_ROWS[8]
+    gone = [], [null, repeated], [repeated], [null, empty, repeated, repeated]
+    for kept, dropped in zip(filtered, gone, strict=True):
+        assert kept.columns[: len(docs.columns)] == docs.columns
+        assert ordered(rows_of(kept, "doc_id", "text") + dropped) == ordered(rows)
+    packed, expected = ids_in(sequences), token_ids(text for _, text in rows)
+    assert sum(map(len, packed.values())) == sum(map(len, expected))
+    assert (packed[900], packed[1]) == ([0], expected[-1])
+
+
+def test_the_digests_of_the_round_trip(spark, tmp_path):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.BYTE_RANKS_FILE))
+    options = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    encode, expected = tiktoken.Encoding("expected", **options).encode_ordinary, []
+    for doc_id, text in ODD_ROWS:
+        ids = encode(text or "")
+        contents = ",".join(map(str, ids)), text or ""
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in contents)
+        expected.append((doc_id, len(ids), *digests))
+    result = queries.bpe_round_trip(spark, write_corpus(tmp_path, ODD_ROWS, []))
+    assert rows_of(result) == ordered(expected)
+
+
+def test_packed_pieces_have_their_checksums_and_beat_best_fit(spark, tmp_path):
+    lengths = [1000, 800, 800, 600, 400, 400]
+    texts = ["a " * (length - 1) for length in [*lengths[:-1], 2 * 2048 + lengths[-1]]]
+    expected = [
+        (doc_id, start // 2048, start, len(piece), zlib.crc32(piece))
+        for doc_id, ids in enumerate(token_ids(texts))
+        for start in range(0, len(ids), 2048)
+        for piece in [np.array(ids[start : start + 2048], "<u4")]
+    ]
+    result = queries.packed_pieces(spark, write_corpus(tmp_path, enumerate(texts), []))
+    assert rows_of(result, "doc_id", "piece", "start", "length", "ids_crc32") == expected
+    assert len(set(rows_of(result, "sequence_id"))) == 4 < 2 + len(best_fit(lengths, 2048))
 
 
-def test_every_stage_takes_odd_rows(spark, tmp_path):
-    folder, docs = write_corpus(tmp_path, ODD_ROWS, [(None, None)]), documents(spark, ODD_ROWS)
-    counts = [len(stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES]
-    assert [len(ODD_ROWS) - count for count in counts] == [0, 2, 1, 0, 0]
+@pytest.mark.parametrize(
+    ("query", "fold", "folds"),
+    [(queries.languages, 2, 4), (queries.quality_scores, 1, 3), (queries.toxicity_scores, 0, 5)],
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, query, fold, folds):
+    # Every other text is deliberately spoiled with markup and an invented insult.
+    texts = [prose(i, 60, "abcdefg") if i % 2 else prose(i, 60) + " ## zorg" for i in range(120)]
+    held_out = [zlib.crc32(str(i).encode()) % folds == fold for i in range(120)]
+
+    def result(flip):
+        classes = [i % 2 ^ (flip and held_out[i]) for i in range(120)]
+        docs = [(i, text, f"lang {classes[i]}") for i, text in enumerate(texts)]
+        labels = [(i, kind, 1 - kind) for i, kind in enumerate(classes)]
+        return rows_of(query(spark, write_corpus(tmp_path, docs, labels)))
+
+    true = result(flip=False)
+    assert [row[1] for row in true] == held_out and len({row[2:] for row in true}) > 1
+    assert result(flip=True) == true

@@ -60,3 +60,31 @@ def test_odd_rows_get_a_score(spark, described, labels):
 def test_without_both_labels_everything_is_kept(spark, described, labels):
     model = quality_ranking.fit(described, labels.where("quality = 1"))
     assert quality_ranking.keep_good(documents(spark, ODD_ROWS), model).count() == len(ODD_ROWS)
+
+
+def plain_features(text):
+    data, words = text.encode(), text.encode().lower().split()
+    counts = [sum(map(data.count, members.encode())) for members in quality_ranking.BYTE_CLASSES]
+    shares = [(count / max(len(data), 1)) ** 0.5 for count in [*counts, len(data) - sum(counts)]]
+    repeats = []
+    for width in quality_ranking.REPEAT_WIDTHS:
+        runs = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
+        repeats.append((len(runs) - len(set(runs))) / max(len(runs), 1))
+    sizes, n = np.array([len(word) for word in words]), max(len(words), 1)
+    lengths = np.log1p([len(words), min(len(words), 50), sizes.sum() / n])
+    return [*shares, *repeats, *lengths, (sizes <= 3).sum() / n, (sizes > 20).sum() / n]
+
+
+def test_scores_equal_a_plain_computation_per_text(spark, described, labels):
+    texts = [*(each or "" for _, each in ODD_ROWS), *map(text, range(12))]
+    model = quality_ranking.fit(described, labels)
+    strengths = np.array(list(map(plain_features, texts))) @ model.weights - model.centre
+    docs, score = documents(spark, enumerate(texts)), model.score(quality_ranking.text_features())
+    scores = [each for _, each in rows_of(docs.select("doc_id", score))]
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(model.cutoff - strengths)))
+
+
+def test_copies_that_straddle_the_chosen_share_all_stay(spark, labels):
+    docs = documents(spark, [(i, text(i if i in range(0, 20, 4) else 1)) for i in range(100)])
+    model = quality_ranking.fit(quality_ranking.describe(docs), labels.where("doc_id < 20"), 0.5)
+    assert quality_ranking.keep_good(docs, model).count() == 95
