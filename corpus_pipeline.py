@@ -2,6 +2,9 @@
 
 Each stage takes what its predecessor kept. Its result is written as Parquet to the shared folder,
 so a lost executor never costs more than the stage at hand.
+
+Every stage reads texts of any length whole, and gives no rows for an empty table. Columns that it
+does not know, whatever their names, pass through the first four unchanged; the last drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from broadsheet.llm import quality_ranking
 from broadsheet.llm.exact_dedup import drop_exact_duplicates
 from broadsheet.llm.frames import whole_text
 from broadsheet.llm.jaccard_join import drop_near_duplicates
-from broadsheet.llm.queries import packing_plan, read_corpus_table
+from broadsheet.llm.queries import read_corpus_table, training_sequences
 from broadsheet.llm.repeated_spans import remove_repeats
 from broadsheet.workspace import new_folder
 
@@ -19,7 +22,8 @@ from broadsheet.workspace import new_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a ranking learned from the folder's labelled documents rejects.
 
-    Each row is judged by its text alone, a null one as empty. Without labels all rows stay.
+    Each row is judged by its text alone, a null one as empty, so repeated rows fare alike. A score
+    at the cutoff stays, and so do all rows if there are no labels.
     """
     described = quality_ranking.describe(read_corpus_table(spark, sf_dir))
     model = quality_ranking.fit(described, read_corpus_table(spark, sf_dir, "labels"))
@@ -34,7 +38,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the lowest id per group of texts 80% alike in five-word shingles.
 
-    Texts without words are like no other and stay.
+    Null and other texts without words are like no other and stay, a repeated row once.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -42,14 +46,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice, and recount ``n_chars``.
 
-    All rows stay. A null text stays null and has 0 characters.
+    A row goes only if no text is left of it, which includes null and empty texts.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.length(whole_text()).cast("long"))
+    cut = remove_repeats(docs).withColumn("n_chars", F.length(whole_text()).cast("long"))
+    return cut.where("n_chars > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's pieces in sequences of 2,048 tokens; an empty text is one token."""
-    return packing_plan(docs)
+    """Tokenize every row, repeated ones too, and return sequences of at most 2,048 ``ids``.
+
+    Each text ends with id 0, which is all there is of a null or empty one.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -62,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder and return the packed pieces."""
+    """Apply all stages to the ``documents`` of a folder and return the training sequences."""
     docs, folder = read_corpus_table(spark, sf_dir), new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
