@@ -91,7 +91,8 @@ def test_loading_a_folder_writes_events_rejects_and_counts(spark, tmp_path):
     assert rows_of(rejects) == [("2", 1, "not_an_object", "oops")]
     counts = Table(spark, f"{output}/file_counts").read()
     assert rows_of(counts) == [("1", False, 2), ("2", False, 1), (None, True, 3)]
-    assert open_event_log(spark, f"{output}/events", files=["1"]).events.count() == 2
+    first = frame(spark, [("1",)], "file_name STRING")
+    assert open_event_log(spark, f"{output}/events", files=first).events.count() == 2
 
 
 def test_unknown_attributes_never_take_the_name_of_another_column():

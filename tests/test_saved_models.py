@@ -50,7 +50,9 @@ def test_articles_can_be_requested_without_readers(spark, awkward_site, tmp_path
     wanted = f"{tmp_path}/wanted.parquet"
     frame(spark, [("a",), ("a",), ("unknown",), (None,)], "doc_id STRING").write.parquet(wanted)
     tables = ("page_views", "article_meta", "user_factors", "article_factors")
-    paths = (table_path(awkward_site, name) for name in tables)
-    answers = requests.answer_requests(spark, *paths, f"{tmp_path}/out", requested_articles=wanted)
+    events, metadata, *factors = (table_path(awkward_site, name) for name in tables)
+    store, output = f"{tmp_path}/store", f"{tmp_path}/out"
+    requests.prepare_requests(spark, events, metadata, store)
+    answers = requests.answer_requests(spark, store, *factors, output, requested_articles=wanted)
     expected = [*(("a", rank) for rank in range(1, 6)), ("unknown", 0)]
     assert rows_of(answers, "request_id", "rank") == expected
