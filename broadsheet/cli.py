@@ -32,6 +32,8 @@ JOBS: tuple[Callable, ...] = (
     ingestion.extract_cohort,
     deliveries.sync_deliveries,
     deliveries.reconcile_deliveries,
+    deliveries.repair_deliveries,
+    deliveries.audit_deliveries,
     preparation.prepare_events,
     preparation.update_prepared_events,
     preparation.reload_prepared_events,

@@ -1,5 +1,7 @@
 """Keeping tables in step with the folders into which clicks and articles are delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,18 @@ from broadsheet.functions.sql import exprs
 from broadsheet.operators.joins import union_all
 from broadsheet.sources import article_files, event_files
 from broadsheet.sources.folders import DeliveryFolder
-from broadsheet.sources.manifest import Manifest
-from broadsheet.sources.storage import Table
+from broadsheet.sources.manifest import Ledger, Manifest
 from broadsheet.workspace import materialize
 
 _FILE = ["kind", "file_name"]
+_ACCOUNT = [*_FILE, "run_no", "bytes", "accepted", "rejected"]
+# Each table of records: the kind of file that they come from, and whether they were accepted.
+_RECORDS = {
+    "events": ("clicks", True),
+    "rejected_lines": ("clicks", False),
+    "metadata": ("articles", True),
+    "rejected_files": ("articles", False),
+}
 
 
 def sync_deliveries(spark: SparkSession, clicks: str, articles: str, output: str) -> DataFrame:
@@ -24,47 +33,25 @@ def sync_deliveries(spark: SparkSession, clicks: str, articles: str, output: str
     that loaded it and how many records were ``accepted`` and ``rejected``. A file is loaded once,
     as it was when first seen, and a stopped run is finished by the next.
     """
-    folders = _folders(spark, clicks, articles)
-
-    def load(files: DataFrame, run_no: int) -> DataFrame:
-        lines = folders["clicks"].read_lines(files.where("kind = 'clicks'"))
-        lines = materialize(event_files.without_valid_text(event_files.parse_event_lines(lines)))
-        texts = folders["articles"].read_whole(files.where("kind = 'articles'"))
-        parsed = materialize(article_files.parse_article_files(texts.toDF("file_name", "raw_json")))
-        events = event_files.valid_events(lines)
-        results = {
-            "events": events.withColumn("local_time", local_time("event_time")),
-            "rejected_lines": event_files.rejected_lines(lines),
-            "metadata": article_files.article_metadata(parsed, with_file_name=True),
-            "rejected_files": article_files.rejected_files(parsed),
-        }
-        for name, rows in results.items():
-            Table(spark, f"{output}/{name}").upsert_once(rows, [], run_no=run_no)
-
-        counts = (
-            lines.selectExpr("'clicks' AS kind", "file_name", "reason IS NULL AS is_accepted")
-            .union(parsed.selectExpr("'articles'", "file_name", "status = 'ok'"))
-            .groupBy(*_FILE)
-            .agg(*exprs("count_if(is_accepted) AS accepted", "count_if(!is_accepted) AS rejected"))
-        )
-        return files.join(counts, _FILE, "left").fillna(0)
-
-    manifest = Manifest(spark, f"{output}/manifest", _FILE)
-    manifest.load_new(_listing(folders), load)
-    return manifest.read().select(*_FILE, "run_no", "bytes", "accepted", "rejected")
+    folders, manifest = _folders(spark, clicks, articles), _manifest(spark, output)
+    manifest.load_new(_listing(folders), partial(_load, folders, manifest, output))
+    return manifest.read().select(_ACCOUNT)
 
 
 def reconcile_deliveries(spark: SparkSession, clicks: str, articles: str, output: str) -> DataFrame:
     """List the files on which the folders and the ``manifest`` of a synced output disagree.
 
-    Their ``state`` is 'waiting' if not loaded yet, 'gone' if no longer there and 'resized' if they
-    were rewritten after loading, which syncing does not pick up. Nothing is written.
+    Their ``state`` is 'waiting' if not loaded yet and 'gone' if no longer there. One that changed
+    after loading, which syncing does not pick up, is 'resized' or, at the same size, 'rewritten'.
+    Nothing is written.
     """
-    loaded = Table(spark, f"{output}/manifest").read().withColumnRenamed("bytes", "loaded_bytes")
+    loaded = _manifest(spark, output).read()
+    loaded = loaded.withColumnsRenamed({"bytes": "loaded_bytes", "modified": "loaded_modified"})
     state = """CASE
         WHEN loaded_bytes IS NULL THEN 'waiting'
         WHEN bytes IS NULL THEN 'gone'
         WHEN bytes != loaded_bytes THEN 'resized'
+        WHEN modified != loaded_modified THEN 'rewritten'
     END AS state"""
     return (
         _listing(_folders(spark, clicks, articles))
@@ -74,11 +61,85 @@ def reconcile_deliveries(spark: SparkSession, clicks: str, articles: str, output
     )
 
 
+def repair_deliveries(
+    spark: SparkSession, clicks: str, articles: str, output: str, drop_gone: bool = False
+) -> DataFrame:
+    """Sync the folders, and replace the records of every file that changed after it was loaded.
+
+    Loaded files are often archived, so the records of those that are gone stay unless
+    ``drop_gone`` is set. A stopped repair is finished by the next repair or sync.
+    """
+    folders, manifest = _folders(spark, clicks, articles), _manifest(spark, output)
+    manifest.load_changed(_listing(folders), partial(_load, folders, manifest, output), drop_gone)
+    return manifest.read().select(_ACCOUNT)
+
+
+def audit_deliveries(spark: SparkSession, output: str) -> DataFrame:
+    """Count each file's records in the tables of a synced output, beside its ``manifest`` entry.
+
+    A file ``is_intact`` if ``stored_accepted`` and ``stored_rejected`` are what was entered for it.
+    Records without an entry, as after a stop, give a row without ``run_no``. Nothing is written.
+    """
+    origins = union_all(
+        Ledger(spark, f"{output}/{name}")
+        .read()
+        .select(F.lit(kind).alias("kind"), "file_name", F.lit(is_accepted).alias("is_accepted"))
+        for name, (kind, is_accepted) in _RECORDS.items()
+    )
+    stored = ["stored_accepted", "stored_rejected"]
+    is_intact = "accepted <=> stored_accepted AND rejected <=> stored_rejected AS is_intact"
+    return (
+        _manifest(spark, output)
+        .read()
+        .join(_count_records(origins).toDF(*_FILE, *stored), _FILE, "full")
+        .fillna(0, stored)
+        .selectExpr(*_ACCOUNT, *stored, is_intact)
+    )
+
+
+def _load(
+    folders: dict[str, DeliveryFolder],
+    manifest: Manifest,
+    output: str,
+    files: DataFrame,
+    run_no: int,
+) -> DataFrame:
+    lines = folders["clicks"].read_lines(files.where("kind = 'clicks'"))
+    lines = materialize(event_files.without_valid_text(event_files.parse_event_lines(lines)))
+    texts = folders["articles"].read_whole(files.where("kind = 'articles'"))
+    parsed = materialize(article_files.parse_article_files(texts.toDF("file_name", "raw_json")))
+    events = event_files.valid_events(lines)
+    results = {
+        "events": events.withColumn("local_time", local_time("event_time")),
+        "rejected_lines": event_files.rejected_lines(lines),
+        "metadata": article_files.article_metadata(parsed, with_file_name=True),
+        "rejected_files": article_files.rejected_files(parsed),
+    }
+    withdrawn = manifest.withdrawn()
+    for name, (kind, _) in _RECORDS.items():
+        of_kind = None if withdrawn is None else withdrawn.where(F.col("kind") == kind).drop("kind")
+        Ledger(manifest.spark, f"{output}/{name}").enter(results[name], run_no, of_kind)
+
+    origins = lines.selectExpr("'clicks' AS kind", "file_name", "reason IS NULL AS is_accepted")
+    origins = origins.union(parsed.selectExpr("'articles'", "file_name", "status = 'ok'"))
+    return files.join(_count_records(origins), _FILE, "left").fillna(0)
+
+
+def _count_records(origins: DataFrame) -> DataFrame:
+    counts = exprs("count_if(is_accepted) AS accepted", "count_if(!is_accepted) AS rejected")
+    return origins.groupBy(*_FILE).agg(*counts)
+
+
+def _manifest(spark: SparkSession, output: str) -> Manifest:
+    return Manifest(spark, f"{output}/manifest", _FILE)
+
+
 def _folders(spark: SparkSession, clicks: str, articles: str) -> dict[str, DeliveryFolder]:
     return {"clicks": DeliveryFolder(spark, clicks), "articles": DeliveryFolder(spark, articles)}
 
 
 def _listing(folders: dict[str, DeliveryFolder]) -> DataFrame:
     return union_all(
-        folder.files().select(F.lit(kind).alias("kind"), "*") for kind, folder in folders.items()
+        folder.files(with_times=True).select(F.lit(kind).alias("kind"), "*")
+        for kind, folder in folders.items()
     )

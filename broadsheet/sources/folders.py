@@ -41,6 +41,9 @@ OPEN_COST_BYTES = 64 << 10
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 10_000
 
+# An entry of a folder. A subfolder has no size.
+_ENTRY = "file_name STRING, bytes LONG, modified LONG"
+
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a URI as Hadoop writes it, and the path within it."""
@@ -59,21 +62,24 @@ class DeliveryFolder:
         self._spark, self._uri, self._only_file = spark, folder.uri(), None
         if folder.is_file():
             self._uri, _, name = self._uri.rpartition("/")
-            self._only_file = unquote(name), folder.size()
+            self._only_file = unquote(name)
 
-    def files(self) -> DataFrame:
+    def files(self, with_times: bool = False) -> DataFrame:
         """The ``file_name`` and ``bytes`` of every file but Hadoop's bookkeeping, as of now.
 
-        Each folder's entries stream through a task, and all folders of one depth are listed side by
-        side. The listing is stored, so every later use and retry sees the same files.
+        ``with_times`` adds when each was last ``modified``, in epoch nanoseconds. All folders of
+        one depth are listed side by side. The listing is stored, so every later use and retry sees
+        the same files.
         """
+        columns = ["file_name", "bytes", "modified"] if with_times else ["file_name", "bytes"]
+        start = self._spark.range(0, 1, 1, 1)
         if self._only_file:
-            return self._spark.createDataFrame([self._only_file], "file_name STRING, bytes LONG")
-        folders, levels = self._spark.range(0, 1, 1, 1).selectExpr("'' AS prefix"), []
+            name = start.select(F.lit(self._only_file).alias("file_name"))
+            return materialize(self._per_row(name, _entry, _ENTRY).select(columns))
+        folders, levels = start.selectExpr("'' AS prefix"), []
         while True:
-            entries = self._per_row(folders, _entries, "file_name STRING, bytes LONG")
-            entries = materialize(entries.hint("rebalance"))
-            levels.append(entries.where("bytes IS NOT NULL"))
+            entries = materialize(self._entries_of(folders))
+            levels.append(entries.where("bytes IS NOT NULL").select(columns))
             deeper = entries.where("bytes IS NULL").selectExpr("file_name || '/' AS prefix")
             if deeper.isEmpty():
                 return union_all(levels)
@@ -113,6 +119,18 @@ class DeliveryFolder:
             .selectExpr("file_name", "before + place + 1 AS line_no", "string(line) AS raw_line")
         )
 
+    def _entries_of(self, folders: DataFrame) -> DataFrame:
+        """The entries of some folders. Each folder's names stream through one task.
+
+        A remote store sends sizes along with the names. On a mounted disk every size takes a call
+        of its own, so all cores share those, even for one flat folder.
+        """
+        if urlsplit(self._uri).scheme != "file":
+            return self._per_row(folders, _entries, _ENTRY).hint("rebalance")
+        names = self._per_row(folders, _names_on_disk, "file_name STRING")
+        cores = self._spark.sparkContext.defaultParallelism
+        return self._per_row(names.repartition(cores, "file_name"), _entry, _ENTRY)
+
     def _per_row(self, rows: DataFrame, visit: Callable[..., Iterable], schema: str) -> DataFrame:
         """The rows that ``visit`` makes of the file system, the root and each row's values."""
         schema = StructType.fromDDL(schema)
@@ -151,18 +169,26 @@ def _payload(value: object) -> int:
     return len(value) if isinstance(value, bytes) else 0
 
 
-def _entries(system: fs.FileSystem, root: str, prefix: str) -> Iterator[tuple[str, int | None]]:
-    """Name and size of a folder's entries, where a subfolder has no size."""
-    is_bookkeeping = re.compile(BOOKKEEPING, re.DOTALL).fullmatch
-    if isinstance(system, fs.LocalFileSystem):
-        # Unlike Arrow's listing, this does not hold all entries at once.
-        entries = (system.get_file_info(entry.path) for entry in os.scandir(f"{root}/{prefix}"))
-    else:
-        entries = system.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-    for entry in entries:
-        if entry.type in (fs.FileType.File, fs.FileType.Directory):
-            if not is_bookkeeping(entry.base_name):
-                yield prefix + entry.base_name, entry.size if entry.is_file else None
+def _entries(system: fs.FileSystem, root: str, prefix: str) -> Iterator[tuple]:
+    for info in system.get_file_info(fs.FileSelector(f"{root}/{prefix}")):
+        yield from _described(prefix + info.base_name, info)
+
+
+def _names_on_disk(system: fs.FileSystem, root: str, prefix: str) -> Iterator[tuple[str]]:
+    # Unlike Arrow's listing, this does not hold all entries at once.
+    with os.scandir(f"{root}/{prefix}") as entries:
+        yield from ((prefix + entry.name,) for entry in entries)
+
+
+def _entry(system: fs.FileSystem, root: str, name: str) -> Iterator[tuple]:
+    return _described(name, system.get_file_info(f"{root}/{name}"))
+
+
+def _described(name: str, info: fs.FileInfo) -> Iterator[tuple[str, int | None, int | None]]:
+    """The entry of a file or subfolder. Bookkeeping, and what has vanished since, has none."""
+    if info.type in (fs.FileType.File, fs.FileType.Directory):
+        if not re.fullmatch(BOOKKEEPING, info.base_name, re.DOTALL):
+            yield name, info.size if info.is_file else None, info.mtime_ns
 
 
 def _content(system: fs.FileSystem, root: str, name: str, size: int) -> Iterator[tuple[str, bytes]]:

@@ -1,18 +1,44 @@
-"""Loading each delivered file exactly once, however many there are."""
+"""Loading each delivered file exactly once, however many there are, and taking files back."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.sources.storage import Table
+from broadsheet.operators.joins import broadcast_if_small, skew_safe_join
+from broadsheet.sources.storage import COMPLETION_NOTE, Table
 from broadsheet.workspace import materialize
 
 # Loads the given files as the run of the given number, and returns their rows for the manifest.
 Load = Callable[[DataFrame, int], DataFrame]
 
 
-class Manifest(Table):
+class Ledger(Table):
+    """A table that grows run by run, with rows that name the file they came from."""
+
+    def enter(self, rows: DataFrame, run_no: int, withdrawn: DataFrame | None = None) -> None:
+        """Append a run's rows and drop those of ``withdrawn`` files, in one step and only once.
+
+        ``withdrawn`` has the columns that name a file, and the ``run_no`` that loaded it. What was
+        stored before the earliest of those runs is not read, so a recent file costs little.
+        """
+        if self.is_current(run_no=run_no):
+            return
+        (since,) = (None,) if withdrawn is None else withdrawn.agg(F.min("run_no")).first()
+        if since is None:
+            self.upsert(rows, [], run_no=run_no)
+            return
+        version, files = self.current(), broadcast_if_small(withdrawn.drop("run_no"))
+        older = [part for part in version.notes["parts"] if self._last_run_in(part) < since]
+        newer = self._read_version(version, skip=len(older))
+        staying = skew_safe_join(newer, files, files.columns, "left_anti")
+        self._add_part(rows.unionByName(staying), older, {"run_no": run_no})
+
+    def _last_run_in(self, part: dict) -> int:
+        return self._folder.read_note(f"{part['name']}/{COMPLETION_NOTE}")["run_no"]
+
+
+class Manifest(Ledger):
     """A table with a row for every file that was loaded, and the ``run_no`` that loaded it.
 
     A run first saves which files it is going to load, and enters them here last. After a stop it is
@@ -23,6 +49,7 @@ class Manifest(Table):
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("file_name",)):
         super().__init__(spark, path)
         self._key, self._planned = list(key), Table(spark, f"{self.path}/planned")
+        self._withdrawn = Table(spark, f"{self.path}/withdrawn")
 
     def last_run(self) -> int:
         """The number of the last finished run; 0 before the first."""
@@ -34,8 +61,7 @@ class Manifest(Table):
 
         Without new files nothing is written, except that a first run creates the outputs.
         """
-        if self._planned.is_current(run_no=self.last_run() + 1):
-            self._finish(load)
+        self._finish(load)
         if self.last_run():
             offered = materialize(offered.join(self.read(), self._key, "left_anti"))
             if offered.isEmpty():
@@ -43,7 +69,34 @@ class Manifest(Table):
         self._planned.write(offered, run_no=self.last_run() + 1)
         self._finish(load)
 
+    def load_changed(self, offered: DataFrame, load: Load, drop_gone: bool = False) -> None:
+        """Like ``load_new``, but also load again each file that differs from its entry.
+
+        Those entries are ``withdrawn``, and with ``drop_gone`` also those of files not offered.
+        """
+        self._finish(load)
+        if not self.last_run():
+            self.load_new(offered, load)
+            return
+        entered = self.read()
+        changed = materialize(offered.join(entered, offered.columns, "left_anti"))
+        outdated = entered.join(changed, self._key, "left_semi")
+        if drop_gone:
+            outdated = outdated.union(entered.join(offered, self._key, "left_anti"))
+        outdated = materialize(outdated.select(*self._key, "run_no"))
+        if changed.isEmpty() and outdated.isEmpty():
+            return
+        self._withdrawn.write(outdated)
+        self._planned.write(changed, run_no=self.last_run() + 1, withdraws=True)
+        self._finish(load)
+
+    def withdrawn(self) -> DataFrame | None:
+        """The entries whose records the run in progress takes back, if it is of that kind."""
+        return self._withdrawn.read() if self._planned.is_current(withdraws=True) else None
+
     def _finish(self, load: Load) -> None:
+        """Carry out the planned run, if it is still open."""
         run_no = self.last_run() + 1
-        entries = load(self._planned.read(), run_no).withColumn("run_no", F.lit(run_no))
-        self.upsert(entries, [], run_no=run_no)
+        if self._planned.is_current(run_no=run_no):
+            entries = load(self._planned.read(), run_no).withColumn("run_no", F.lit(run_no))
+            self.enter(entries, run_no, self.withdrawn())

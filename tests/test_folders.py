@@ -58,8 +58,20 @@ def test_no_name_passes_through_the_driver(spark, tmp_path, monkeypatch, capsys)
 def test_a_file_system_that_is_not_mounted_is_listed_alike(tmp_path):
     put(tmp_path / "in", {"_a": "1", "sub/b": "", "_SUCCESS": ""})
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    assert dict(folders._entries(remote, "in", "")) == {"_a": 1, "sub": None}
-    assert dict(folders._entries(remote, "in", "sub/")) == {"sub/b": 0}
+    for prefix, sizes in {"": {"_a": 1, "sub": None}, "sub/": {"sub/b": 0}}.items():
+        times = [(tmp_path / "in" / name).stat().st_mtime_ns for name in sizes]
+        expected = list(zip(sizes, sizes.values(), times))
+        assert sorted(folders._entries(remote, "in", prefix)) == expected
+
+
+def test_all_cores_measure_the_files_of_one_flat_folder(spark, tmp_path):
+    put(tmp_path, {f"{n}.json": "x" * n for n in range(300)})
+    facts = [(p.name, p.stat().st_size, p.stat().st_mtime_ns) for p in tmp_path.iterdir()]
+    (tmp_path / "dangling").symlink_to(tmp_path / "nothing")
+    listed = DeliveryFolder(spark, str(tmp_path)).files(with_times=True)
+    assert rows_of(listed) == sorted(facts)
+    tasks = listed.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
 
 
 def test_one_file_can_stand_for_a_folder_and_a_missing_path_fails(spark, tmp_path):
