@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -44,6 +45,9 @@ BATCH_ROWS = 10_000
 # An entry of a folder. A subfolder has no size.
 _ENTRY = "file_name STRING, bytes LONG, modified LONG"
 
+# Names of files, each with its bytes as a stream that stays open until the next is asked for.
+OpenFiles = Iterator[tuple[str, BinaryIO]]
+
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a URI as Hadoop writes it, and the path within it."""
@@ -92,6 +96,17 @@ class DeliveryFolder:
         contents = self._per_row(files.repartition(tasks), _content, "name STRING, data BINARY")
         return contents.selectExpr("name AS file_name", "string(data) AS content")
 
+    def map_files(
+        self,
+        files: DataFrame,
+        parse: Callable[[OpenFiles], Iterator[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """What ``parse`` makes of each task's share of some listed files, not decompressed."""
+        uri, (tasks, _) = self._uri, _workload(files)
+        names = files.select("file_name").repartition(tasks)
+        return names.mapInArrow(lambda batches: parse(_opened(uri, batches)), schema)
+
     def read_lines(self, files: DataFrame) -> DataFrame:
         """``file_name``, ``line_no`` from 1 and ``raw_line`` of some listed text files.
 
@@ -163,6 +178,15 @@ def _visit(
         yield pa.record_batch(list(map(list, zip(*held))), schema)
 
 
+def _opened(uri: str, batches: Iterator[pa.RecordBatch]) -> OpenFiles:
+    system, root = open_location(uri)
+    for batch in batches:
+        for name in batch["file_name"].to_pylist():
+            source = system.open_input_stream(f"{root.rstrip('/')}/{name}", compression=None)
+            with io.BufferedReader(source, 1 << 16) as stream:
+                yield name, stream
+
+
 def _payload(value: object) -> int:
     if isinstance(value, list):
         return len(value) + sum(map(len, value))
