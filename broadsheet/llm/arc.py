@@ -6,6 +6,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from broadsheet.sources.folders import DeliveryFolder, OpenFiles
+
 # A record's header line in each version. Version 2 adds result code, checksum, location, offset
 # and file name. Old crawlers left spaces in URLs and content types, so the date anchors the line.
 _COMMON_FIELDS = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<mime>.+?) "
@@ -43,9 +46,17 @@ CAPTURE = pa.schema(
     }
 )
 
+# Yields the records of one uncompressed archive, given its name and its bytes.
+Parser = Callable[[str, BinaryIO], Iterator[dict]]
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """`parse_captures` for all archives in and below a folder, whatever their number and size."""
+    return parse_folder(spark, folder, _captures, CAPTURE)
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of each archive in a folder; Spark allows up to 2 GB a file."""
+    """The ``path`` and ``content`` of each archive, up to 2 GB, where only Spark can open them."""
     return spark.read.format("binaryFile").load(folder).select("path", "content")
 
 
@@ -60,22 +71,22 @@ def parse_captures(files: DataFrame) -> DataFrame:
     return parse_files(files, _captures, CAPTURE)
 
 
-def parse_files(
-    files: DataFrame, parse: Callable[[str, BinaryIO], Iterator[dict]], schema: pa.Schema
-) -> DataFrame:
-    """Apply a record parser to each file, decompressing as it reads."""
+def parse_folder(spark: SparkSession, path: str, parse: Parser, schema: pa.Schema) -> DataFrame:
+    """Stream each file of a folder through a record parser. A task holds one batch of records."""
+    folder, parse_all = DeliveryFolder(spark, path), partial(_record_batches, parse, schema)
+    return folder.map_files(folder.files(), parse_all, from_arrow_schema(schema))
+
+
+def parse_files(files: DataFrame, parse: Parser, schema: pa.Schema) -> DataFrame:
+    """Apply a record parser to each row's file, decompressing as it reads."""
 
     def parse_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for row in parse(path, _open(content.as_py() or b"")):
-                    rows.append(row)
-                    size += len(row.get("payload", b"")) + 1024
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        opened = (
+            (path.as_py(), io.BufferedReader(io.BytesIO(content.as_py() or b"")))
+            for batch in batches
+            for path, content in zip(batch["path"], batch["content"])
+        )
+        return _record_batches(parse, schema, opened)
 
     files = files.select(F.col("path").cast("string"), F.col("content").cast("binary"))
     return files.mapInArrow(parse_partition, from_arrow_schema(schema))
@@ -100,9 +111,17 @@ def read_exactly(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
-def _open(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
+def _record_batches(parse: Parser, schema: pa.Schema, files: OpenFiles) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for path, stream in files:
+        is_gzipped = stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
+        for row in parse(path, gzip.GzipFile(fileobj=stream, mode="rb") if is_gzipped else stream):
+            rows.append(row)
+            size += len(row.get("payload", b"")) + 1024
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _captures(path: str, stream: BinaryIO) -> Iterator[dict]:

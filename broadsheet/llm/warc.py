@@ -12,7 +12,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import exprs
@@ -124,6 +124,11 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000)
     Folder(records.sparkSession, folder).change_endings(".txt", ".warc.gz")
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """`parse_records` for all archives in and below a folder, whatever their number and size."""
+    return arc.parse_folder(spark, folder, _records, RECORD)
+
+
 def parse_records(files: DataFrame) -> DataFrame:
     """The records of WARC files, in the columns that `convert` returns. Damage raises an error."""
     return arc.parse_files(files, _records, RECORD)
