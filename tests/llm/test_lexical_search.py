@@ -73,6 +73,13 @@ def test_search_equals_scoring_everything(spark, tmp_path, corpus, items, shard_
     assert rows_of(search(index, queries, **limits)) == ordered(plain_search(corpus, items, 10))
 
 
+def test_appended_shards_rank_like_an_index_built_at_once(spark, tmp_path, corpus, items):
+    for delivery in (corpus[:450], [], corpus[450:]):
+        build_index(documents(spark, delivery)).write.parquet(str(tmp_path), mode="append")
+    found = search(spark.read.parquet(str(tmp_path)), documents(spark, items, QUERY_SCHEMA))
+    assert rows_of(found) == ordered(plain_search(corpus, items, 10))
+
+
 def test_the_list_length_and_the_scoring_can_be_chosen(spark, corpus, items):
     index = build_index(documents(spark, corpus), 20_000).cache()
     found = search(index, documents(spark, items, QUERY_SCHEMA), 300, Bm25(12, 75))

@@ -3,11 +3,18 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate
 
-from broadsheet.llm.quality_rules import allowed_rejections, apply_quality_rules, measure
+from broadsheet.llm.quality_rules import (
+    LEVELS,
+    RULES,
+    allowed_rejections,
+    apply_quality_rules,
+    measure,
+)
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose
 
@@ -85,6 +92,69 @@ def test_each_stratum_gets_the_cutoff_that_its_good_documents_allow(spark):
     assert [row[2:] for row in rows[1600:]] == verdicts
 
 
+@cache
+def failing_levels(text):
+    n_words, chars, symbols, dup_lines, repeats, _ = count_by_hand(text)
+    values = {
+        "symbols": symbols / n_words,
+        "capitals": sum(map(str.isupper, text)) / chars,
+        "duplicate_lines": dup_lines / sum(bool(line.strip()) for line in text.split("\n")),
+        "repeated_words": repeats / n_words,
+        "long_words": chars / n_words,
+        "short_words": chars / n_words,
+    }
+    return {
+        level
+        for name, _, lenient, strict in RULES
+        for level in range(LEVELS + 1)
+        for cutoff in [lenient * (strict / lenient) ** (level / LEVELS)]
+        if (values[name] > cutoff if lenient > strict else values[name] < cutoff)
+    }
+
+
+def level_by_hand(good_texts, risk, error):
+    n, passed = len(good_texts), None
+    for level in range(LEVELS + 1):
+        rejected = sum(level in failing_levels(text) for text in good_texts)
+        tail = sum(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(rejected + 1))
+        if tail > error:
+            break
+        passed = level
+    return passed
+
+
+def test_levels_and_verdicts_match_a_plain_calibration(spark):
+    chance = random.Random(2)
+
+    def text(seed, roughness):
+        amount = int(chance.expovariate(1 / roughness))
+        flaws = ["#" * amount, "X" * 9 * amount, "\nagain" * amount, "o" * 40 * amount]
+        return prose(seed, 101) + chance.choice(flaws)
+
+    strata = {"calm": (300, 2), None: (300, 9), "wild": (200, 150), "few": (12, 2)}
+    texts = [(text((s, i), rough), s) for s, (n, rough) in strata.items() for i in range(n)]
+    rows = [(1000 + i, *row) for i, row in enumerate(texts)]
+    rows += rows[:40] + [(None, *row) for row in texts[::20]] + [(*row, "calm") for row in ODD_ROWS]
+    marks = {1000 + i: chance.choice([1, 1, 1, 0, None]) for i in range(len(texts))}
+    contradicted = [(doc_id, 0) for doc_id in range(1000, 1030)]
+
+    good = defaultdict(set)
+    for doc_id, body, lang in rows:
+        if (marks | dict(contradicted)).get(doc_id) and not count_by_hand(body)[-1]:
+            good[lang].add(body)
+    risk, error = Fraction(1, 10), Fraction(1, 20) / len(good)
+    levels = {lang: level_by_hand(good[lang], risk, error) for lang in strata}
+    assert levels["few"] is None and levels[None] < levels["calm"] < LEVELS
+
+    def kept(body, lang):
+        return not count_by_hand(body)[-1] and levels[lang] not in failing_levels(body)
+
+    labels = frame(spark, [*marks.items(), *contradicted], LABELS)
+    judged = apply_quality_rules(documents(spark, rows, DOCS), labels, risk=float(risk))
+    expected = ordered((doc_id, levels[lang], kept(body, lang)) for doc_id, body, lang in rows)
+    assert rows_of(judged, "doc_id", "level", "kept") == expected
+
+
 def test_copies_of_one_good_text_prove_nothing(spark):
     docs = documents(spark, [(i, prose(0, 60), "en") for i in range(300)], DOCS)
     judged = apply_quality_rules(docs, frame(spark, [(i, 1) for i in range(300)], LABELS))
