@@ -46,6 +46,7 @@ JOBS: tuple[Callable, ...] = (
     serving.build_content_index,
     serving.add_to_content_index,
     serving.serve_content_lists,
+    serving.serve_neighbour_lists,
     collaborative.build_matrices,
     collaborative.recommend_by_neighbours,
     collaborative.refine_neighbours,

@@ -4,7 +4,9 @@ from broadsheet.queries.steps_sql import (
     CORPUS,
     EVENT_LINES,
     LOG,
+    best_twenty,
     content_lists,
+    neighbour_scores,
     neighbourhood,
     similar,
 )
@@ -57,3 +59,9 @@ WITH reads AS (SELECT DISTINCT user_id, doc_id FROM page_views WHERE doc_id IS N
 {neighbourhood("item", "reads")}
 SELECT doc_id, rank, neighbour_id, shared AS shared_users, cosine
 FROM item_cosines WHERE rank <= 50"""
+
+SERVE_STREAMED_NEIGHBOURS = f"""
+WITH train AS (SELECT DISTINCT user_id, doc_id FROM page_views WHERE doc_id IS NOT NULL),
+{neighbourhood("item")},
+unread AS (FROM {neighbour_scores("item", 50)} ANTI JOIN train USING (user_id, doc_id))
+SELECT * FROM {best_twenty("unread SEMI JOIN served_lists USING (user_id)")}"""
