@@ -76,11 +76,12 @@ class DeliveryFolder:
         the same files.
         """
         columns = ["file_name", "bytes", "modified"] if with_times else ["file_name", "bytes"]
-        start = self._spark.range(0, 1, 1, 1)
+        # All size estimates derive from this row's. That of an RDD is unknown, whereas one row of
+        # a range would let Spark broadcast the listing and whatever is read from its files.
+        start = self._spark.sparkContext.parallelize([(self._only_file or "",)], 1)
+        folders, levels = self._spark.createDataFrame(start, "prefix STRING"), []
         if self._only_file:
-            name = start.select(F.lit(self._only_file).alias("file_name"))
-            return materialize(self._per_row(name, _entry, _ENTRY).select(columns))
-        folders, levels = start.selectExpr("'' AS prefix"), []
+            return materialize(self._per_row(folders, _entry, _ENTRY).select(columns))
         while True:
             entries = materialize(self._entries_of(folders))
             levels.append(entries.where("bytes IS NOT NULL").select(columns))

@@ -55,6 +55,15 @@ def test_no_name_passes_through_the_driver(spark, tmp_path, monkeypatch, capsys)
     assert files == count and tasks > 10
 
 
+def test_nothing_from_a_folder_is_broadcast_on_an_estimate(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    folder = DeliveryFolder(spark, put(tmp_path, {"a": "x"}))
+    listed, large = folder.files(), spark.range(10**9).selectExpr("string(id) AS file_name")
+    for rows in (listed, folder.read_whole(listed), folder.read_lines(listed)):
+        large.join(rows, "file_name").explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_file_system_that_is_not_mounted_is_listed_alike(tmp_path):
     put(tmp_path / "in", {"_a": "1", "sub/b": "", "_SUCCESS": ""})
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
