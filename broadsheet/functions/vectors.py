@@ -1,11 +1,16 @@
 """Dense vectors as ARRAY<DOUBLE> columns, and their NumPy form inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sparse product gathers this many numbers at a time, which fits a processor's cache.
+GATHERED_VALUES = 1 << 16
+
 
 def dot(left: str, right: str) -> Column:
     """Dot product, null if either vector is."""
@@ -42,7 +47,29 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 def sparse_product(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
 ) -> np.ndarray:
-    """Multiply a sparse matrix, given by its entries and without empty rows, with a dense one."""
-    rows, columns = rows.astype(np.intp), columns.astype(np.intp)
-    components = np.ascontiguousarray(dense.T)
-    return np.array([np.bincount(rows, values * part[columns]) for part in components]).T
+    """Multiply a sparse matrix, given by its entries in any order, with a dense one.
+
+    Rows with equally many entries go through one batch of small dense products, which reads
+    whole vectors where a pass per component would read single numbers.
+    """
+    dense, lengths = np.ascontiguousarray(dense), np.bincount(rows)
+    # Sorting rows and places as one number is many times faster than a stable argsort.
+    order = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows))) & 0xFFFFFFFF
+    columns, values = columns[order], values[order]
+    product = np.zeros((len(lengths), dense.shape[1]))
+    for batch, entries in _even_batches(lengths, max(1, GATHERED_VALUES // dense.shape[1])):
+        product[batch] += (values[entries][:, None] @ dense.take(columns[entries], axis=0))[:, 0]
+    return product
+
+
+def _even_batches(lengths: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one length, with a matrix of the places of at most ``size`` of their entries."""
+    starts, by_length = np.cumsum(lengths) - lengths, np.argsort(lengths, kind="stable")
+    distinct, firsts = np.unique(lengths[by_length], return_index=True)
+    for length, alike in zip(distinct, np.split(by_length, firsts[1:])):
+        for done in range(0, length, size):
+            places = np.arange(done, min(length, done + size))
+            height = size // len(places)
+            for top in range(0, len(alike), height):
+                batch = alike[top : top + height]
+                yield batch, starts[batch, None] + places

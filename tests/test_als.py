@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from broadsheet.functions import vectors
 from broadsheet.operators.factorization import als, block_grid, block_matrix
 from broadsheet.operators.factorization.als import AlsSetting, AlsTrainer
 from tests.dense import Matrix
@@ -30,6 +31,18 @@ def assert_equals_dense(state, setting, cells):
     assert_same_rows(state.model(setting).rows.drop("bias"), matrix.factor_rows(*factors), 1e-8)
 
 
+@pytest.mark.parametrize("gathered", [1, 20, 1 << 16])
+def test_the_sparse_product_equals_the_dense_one_in_batches_of_any_size(monkeypatch, gathered):
+    monkeypatch.setattr(vectors, "GATHERED_VALUES", gathered)
+    chance = np.random.default_rng(1)
+    # From an empty row to a full one.
+    is_entry = chance.random((40, 30)) < np.linspace(0, 1, 40)[:, None] ** 3
+    matrix, dense = is_entry * chance.normal(size=(40, 30)), chance.normal(size=(3, 30)).T
+    rows, columns = chance.permutation(np.argwhere(is_entry)).astype(np.int32).T
+    product = vectors.sparse_product(rows, columns, matrix[rows, columns], dense)
+    np.testing.assert_allclose(product, matrix @ dense, atol=1e-12)
+
+
 def test_errors_after_two_iterations(spark):
     later = [("u1", "d"), ("u2", "a"), ("u2", "c"), ("u3", "a"), ("u4", "e"), ("u6", "a")]
     cells = [(*cell, "train") for cell in CLICKS] + [(*pair, 1.0, "test") for pair in later]
