@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Streams and training loops run in sessions of their own. This lets them share Python workers and
@@ -44,3 +46,14 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         if sibling.conf.isModifiable(key):
             sibling.conf.set(key, value)
     return sibling
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Their Spark jobs keep the caller's job group, pool and tags. Returns the results in order, or
+    raises the first step's error once all have ended, so that none goes on writing afterwards.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
