@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from broadsheet.llm import arc
 from broadsheet.llm.frames import settle
 from broadsheet.operators.joins import skew_safe_join
 from broadsheet.sources.filesystem import Folder
+from broadsheet.sources.folders import open_location
 
 # The namespace of name-based UUIDs for URLs, from RFC 4122.
 URL_NAMESPACE = bytes.fromhex("6ba7b8119dad11d180b400c04fd430c8")
@@ -104,24 +105,27 @@ def convert(
     return joined.withColumns(columns).select(*RECORD.names)
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
+def write_warc(records: DataFrame, folder: str) -> None:
     """Write records to a new folder of ``.warc.gz`` files, each record a gzip member of its own.
 
-    Spark's text writer does the writing, so it works on every file system that Spark can reach
-    and a lost task leaves no partial file. A null head or payload is empty, a null field is left
+    Each partition that has records becomes one file, which its task writes and names. The file
+    appears only when it is whole, and a repeated task replaces it, so no record is lost or doubled.
+    ``_SUCCESS`` marks the finished folder. A null head or payload is empty, a null field is left
     out, and line breaks in a field are percent-encoded. Every file begins with its own 'warcinfo'.
     """
+    target = Folder(records.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} already holds files")
     records = _without_null_blocks(records)
     block = F.concat("head", "payload")
     lines = [F.concat(F.lit(f"{name}: "), _on_one_line(column)) for column, name in FIELDS.items()]
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length, F.lit("\r\n"))
     record = F.concat(header.cast("binary"), block, F.lit(END_OF_RECORD))
-    compress = partial(_gzip_members, folder, datetime.now(UTC), records_per_file)
-    members = records.select(record.alias("record")).mapInArrow(compress, "member BINARY")
-    writer = members.selectExpr("string(member)").write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    Folder(records.sparkSession, folder).change_endings(".txt", ".warc.gz")
+    write = partial(_write_file, target.uri(), datetime.now(UTC))
+    written = records.select(record.alias("record")).mapInArrow(write, "records LONG")
+    totals = written.selectExpr("count(*) AS files", "coalesce(sum(records), 0) AS records")
+    target.write_note("_SUCCESS", totals.first().asDict())
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,23 +181,23 @@ def _digest(content: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(content, 256))
 
 
-def _gzip_members(
-    folder: str, now: datetime, records_per_file: int, batches: Iterable[pa.RecordBatch]
+def _write_file(
+    uri: str, now: datetime, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Compress each record and leave off the closing zero byte, which the writer puts back.
-
-    A member ends with the high byte of its length. Where that is not zero, an empty member follows.
-    A record that will open a file gets the file's description in front.
-    """
-    numbers, task = count(), TaskContext.get().partitionId()
-    for batch in batches:
-        members = []
-        for record, number in zip(batch["record"], numbers):
-            member = zlib.compress(record.as_py(), 1, wbits=31)
-            if number % records_per_file == 0:
-                member = _file_info(f"{folder}#{task}-{number}", now) + member
-            members.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
-        yield pa.record_batch({"member": pa.array(members, pa.binary())})
+    """Stream a partition into a hidden draft of this attempt, and then give that its name."""
+    records = (record.as_py() for batch in batches for record in batch["record"])
+    if (first := next(records, None)) is None:
+        return
+    task, (system, root) = TaskContext.get(), open_location(uri)
+    name = f"part-{task.partitionId():06}.warc.gz"
+    draft = f"{root}/.{name}.{task.taskAttemptId()}._COPYING_"
+    system.create_dir(root)
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+        file.write(_file_info(f"{uri}/{name}", now))
+        for count, record in enumerate(chain([first], records), 1):
+            file.write(zlib.compress(record, 1, wbits=31))
+    system.move(draft, f"{root}/{name}")
+    yield pa.record_batch({"records": [count]})
 
 
 def _file_info(name: str, now: datetime) -> bytes:
