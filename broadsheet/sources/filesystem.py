@@ -47,15 +47,6 @@ class Folder:
         modified = self._fs.getFileStatus(self._root).getModificationTime()
         return f"{self.path}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
-    def change_endings(self, old: str, new: str) -> None:
-        """Give files just written by Spark the ending of the format that they really hold."""
-        for name in self.names():
-            if name.endswith(old):
-                source = self._path_class(self._root, name)
-                target = self._path_class(self._root, name.removesuffix(old) + new)
-                if not self._fs.rename(source, target):
-                    raise OSError(f"Could not rename {self.path}/{name}")
-
     def read_note(self, name: str) -> dict[str, Any] | None:
         """Read a small JSON file, or return None if there is none."""
         path = self._path_class(f"{self.path}/{name}")
