@@ -108,7 +108,7 @@ def test_full_predictions_build_only_the_wedges_and_totals_they_use(spark, awkwa
     plan = plan_of(Neighbourhood(log.train).predict_full(log.test, ["user"]), capsys)
     joins = [line for line in plan.splitlines() if "Join" in line and "foot_rank" in line]
     assert "item_total" not in plan
-    assert len(joins) == 2 and any("asks_second" in line.partition("Inner")[0] for line in joins)
+    assert len(joins) == 0 and plan.count("MapInArrow") == 2 and "Generate" not in plan
 
 
 def test_the_tails_of_common_features_are_computed_once(spark, capsys):
