@@ -17,6 +17,8 @@ from broadsheet.workspace import materialize
 
 # A reader with up to this many articles is weighed inside one task.
 MAX_ARTICLES_IN_ONE_TASK = 2_000
+# How many aggregates and windows of that task hold a row for each term at the same time.
+TERM_COPIES = 4
 
 
 def smoothed_idf(documents: int | str) -> str:
@@ -81,44 +83,68 @@ def user_tfidf(events: DataFrame, corpus: DataFrame) -> DataFrame:
     An ordinary reader's articles are shuffled once, before they are split into terms, and all
     else happens in their task. A very active reader is weighed by joins across many tasks.
     """
-    documents = materialize(with_terms(corpus))
-    reads = materialize(skew_safe_join(distinct_reads(events), documents, "doc_id", "left_semi"))
-    sizes = reads.groupBy("user_id").agg(F.expr("count(*) AS articles"))
-    reads = skew_safe_join(skew_safe_join(reads, sizes, "user_id"), documents, "doc_id")
-
-    ordinary = count_terms(
-        spread(reads.where(f"articles <= {MAX_ARTICLES_IN_ONE_TASK}"), "user_id")
-    ).selectExpr("*", "count(*) OVER (PARTITION BY user_id, term) AS doc_freq")
-    active = count_terms(reads.where(f"articles > {MAX_ARTICLES_IN_ONE_TASK}"))
-    frequencies = active.groupBy("user_id", "term").agg(F.expr("count(*) AS doc_freq"))
-    active = skew_safe_join(active, frequencies, ["user_id", "term"])
-
-    ordinary, active = (
-        _with_unit_weight(counts, smoothed_idf("articles"), "user_id, doc_id")
-        for counts in (ordinary, active)
-    )
+    ordinary, active = _user_weights(events, corpus)
     return ordinary.unionByName(active).select(*PAIR, "term", "doc_freq", "weight")
 
 
 def closest_to_last_read(events: DataFrame, corpus: DataFrame, n: int) -> DataFrame:
-    """The ``n`` articles of each history that are closest to its latest, by ``user_tfidf``."""
-    latest = (
+    """The ``n`` articles of each history that are closest to its latest, by ``user_tfidf``.
+
+    An ordinary reader's weights are compared in the task that makes them, and are never stored.
+    """
+    latest = materialize(
         skew_safe_join(events, corpus.select("doc_id"), "doc_id", "left_semi")
         .transform(first_per_group, "user_id", "event_time DESC, event_id", 1)
-        .select(*PAIR)
+        .selectExpr("user_id", "doc_id AS seed_doc_id")
     )
-    weights = materialize(user_tfidf(events, corpus).drop("doc_freq"))
-    seeds = weights.join(latest, PAIR, "left_semi").selectExpr(
-        "user_id", "term", "doc_id AS seed_doc_id", "weight AS seed_weight"
+    ordinary, active = _user_weights(events, corpus, latest)
+    of_seed = "sum(IF(doc_id = seed_doc_id, weight, NULL)) OVER (PARTITION BY user_id, term)"
+    active = materialize(active)
+    seeds = active.where("doc_id = seed_doc_id").selectExpr(
+        "user_id", "term", "weight AS seed_weight"
     )
-    return (
-        skew_safe_join(weights, seeds, ["user_id", "term"])
-        .where("doc_id != seed_doc_id")
+    ordinary, active = (
+        weights.where("doc_id != seed_doc_id AND seed_weight IS NOT NULL")
         .groupBy("user_id", "seed_doc_id", "doc_id")
         .agg(F.expr("least(sum(weight * seed_weight), 1D) AS cosine"))
         .transform(first_per_group, "user_id", best_first("cosine", "doc_id"), n)
-        .select("user_id", "rank", "seed_doc_id", "doc_id", "cosine")
+        for weights in (
+            ordinary.withColumn("seed_weight", F.expr(of_seed)),
+            skew_safe_join(active, seeds, ["user_id", "term"]),
+        )
+    )
+    return ordinary.union(active).select("user_id", "rank", "seed_doc_id", "doc_id", "cosine")
+
+
+def _user_weights(
+    events: DataFrame, corpus: DataFrame, readers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The weights of ordinary and of very active readers, with any columns of ``readers``.
+
+    The number of tasks follows the number of terms, so that those of a task fit its memory.
+    """
+    documents = materialize(with_terms(corpus))
+    lengths = documents.selectExpr("doc_id", "array_size(terms) AS length")
+    lengths = lengths.groupBy("doc_id").agg(F.expr("sum(length) AS length"))
+    reads = materialize(skew_safe_join(distinct_reads(events), lengths, "doc_id"))
+    terms, reads = reads.agg(F.sum("length")).first()[0] or 0, reads.drop("length")
+    sizes = reads.groupBy("user_id").agg(F.expr("count(*) AS articles"))
+    if readers is not None:
+        sizes = sizes.join(readers, "user_id")
+    reads = skew_safe_join(skew_safe_join(reads, sizes, "user_id"), documents, "doc_id")
+
+    ordinary = reads.where(f"articles <= {MAX_ARTICLES_IN_ONE_TASK}")
+    ordinary = count_terms(spread(ordinary, "user_id", grows_to=TERM_COPIES * terms))
+    ordinary = ordinary.selectExpr("*", "count(*) OVER (PARTITION BY user_id, term) AS doc_freq")
+    active = count_terms(reads.where(f"articles > {MAX_ARTICLES_IN_ONE_TASK}"))
+    frequencies = active.groupBy("user_id", "term").agg(F.expr("count(*) AS doc_freq"))
+    active = skew_safe_join(active, frequencies, ["user_id", "term"])
+
+    ordinary, active = (
+        _with_unit_weight(counts, smoothed_idf("articles"), "user_id, doc_id")
+        for counts in (ordinary, active)
     )
+    return ordinary, active
 
 
 def _with_unit_weight(counts: DataFrame, idf: str, document: str) -> DataFrame:
