@@ -1,7 +1,8 @@
 """Jobs that recommend from what readers have in common. They learn from all but the last days."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from broadsheet.operators.factorization import als, scoring
 from broadsheet.operators.factorization.model import FactorModel
 from broadsheet.operators.graph_refinement import RECALL
 from broadsheet.operators.interactions import PAIR, Holdout, distinct_reads, index_matrices
-from broadsheet.operators.joins import union_all
+from broadsheet.operators.joins import translate, union_all
 from broadsheet.operators.lists import compare_recommenders
 from broadsheet.operators.neighbourhood import (
     ID_COLUMN,
@@ -23,9 +24,11 @@ from broadsheet.operators.neighbourhood import (
     Kind,
     Neighbourhood,
 )
+from broadsheet.operators.ordering import with_sort_code
 from broadsheet.operators.popularity import most_read
 from broadsheet.operators.profiling import matrix_stats
 from broadsheet.operators.splits import TEST_DAYS, holdout_start, split_last_days
+from broadsheet.session import side_by_side
 from broadsheet.sources.event_log import EventLog, open_event_log
 from broadsheet.sources.metadata_csv import read_metadata
 from broadsheet.sources.models import read_factor_tables, read_model
@@ -34,6 +37,8 @@ from broadsheet.sources.tables import read_stop_words
 from broadsheet.workspace import materialize, only_result, settle, temporary_results
 
 FACTOR_METRICS = ["recommendations", "mean_recall", "mean_error", "mean_f1"]
+# So many weeks of a backtest run side by side, and have their working files on the disks.
+WEEKS_AT_ONCE = 2
 
 
 def load_holdout(
@@ -254,9 +259,9 @@ def backtest(spark: SparkSession, events: str, weeks: int = 4, n: int = LIST_LEN
     days = [date_at(start or 0) + timedelta(weeks=week) for week in range(weeks)]
     # Week 0 is all that came before the first one replayed.
     week_of = sum((F.col("event_time") >= start_of(day)).cast("int") for day in days)
-    reads = materialize(distinct_reads(log.withColumn("week", week_of), "week"))
-    reports = []
-    for week, day in enumerate(days, start=1):
+    reads = only_result(lambda: _numbered(distinct_reads(log.withColumn("week", week_of), "week")))
+
+    def replay(week: int, day: date) -> DataFrame:
         train = materialize(distinct_reads(reads.where(f"week < {week}")))
         test = reads.where(f"week = {week}").drop("week")
         users = materialize(test.select("user_id").intersect(train.select("user_id").distinct()))
@@ -264,11 +269,24 @@ def backtest(spark: SparkSession, events: str, weeks: int = 4, n: int = LIST_LEN
             "item_cf": Neighbourhood(train).recommend("item", n, users=users),
             "most_read": most_read(train, n, users),
         }
-        report = compare_recommenders(lists, test, users)
-        reports.append(materialize(report.select(F.lit(day).alias("week_start"), "*")))
+        return compare_recommenders(lists, test, users).select(F.lit(day).alias("week_start"), "*")
+
+    steps = [partial(only_result, partial(replay, *week)) for week in enumerate(days, start=1)]
+    reports = []
+    for first in range(0, weeks, WEEKS_AT_ONCE):
+        reports += side_by_side(spark, *steps[first : first + WEEKS_AT_ONCE])
     return union_all(reports).where(F.lit(start is not None))
 
 
+def _numbered(reads: DataFrame) -> DataFrame:
+    """The reads with integers for ids, in the same order, which are cheaper to join and sort."""
+    numbered = reads = materialize(reads)
+    for key in PAIR:
+        codes = with_sort_code(reads.select(key).distinct(), [key], "code")
+        numbered = translate(numbered, key, codes, key)
+    return numbered
+
+
 def _write_described_lists(model: FactorModel, holdout: Holdout, n: int, output: str) -> DataFrame:
     lists = settle(scoring.recommend(model, holdout.train, n, holdout.returning_users))
     described = describe_recommendations(lists, holdout.test_events)
