@@ -1,6 +1,7 @@
 """Content-based recommendation: articles whose wording is close to what a reader just read."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,15 @@ class ContentIndex:
         self._limits = limits
         articles, self._size = number_rows(corpus, ["doc_id"], "id")
         self._ids = articles.select("id", "doc_id")
-        counts = tfidf.corpus_terms(articles, "id")
-        self._vocabulary = tfidf.term_vocabulary(counts, self._size)
-        self._vectors = self._weigh(counts)
+        self._counts = tfidf.corpus_terms(articles, "id")
+        self._vocabulary = tfidf.term_vocabulary(self._counts, self._size)
+
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        """Short vectors for comparing the articles with each other, but not with other texts."""
+        weights = tfidf.weigh_terms(self._counts, self._vocabulary, "id", ["doc_freq"])
+        merged = tfidf.merge_unshared_terms(weights, "id")
+        return materialize(merged.selectExpr("id", "term AS feature", "weight"))
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair ``doc_id < neighbour_id`` from ``min_cosine`` up, and its ``shared`` terms."""
@@ -160,7 +167,7 @@ class ContentIndex:
         """The ``k`` closest indexed articles for texts that take no part in the fit."""
         numbered = with_sort_code(articles, ["doc_id"], "id")
         vectors = self._weigh(tfidf.corpus_terms(numbered, "id"))
-        nearest = SparseJoin(vectors, self._vectors, limits=self._limits).top(k)
+        nearest = SparseJoin(vectors, self._weigh(self._counts), limits=self._limits).top(k)
         return self._decode(nearest.drop("shared"), numbered.select("id", "doc_id"))
 
     def _weigh(self, counts: DataFrame) -> DataFrame:

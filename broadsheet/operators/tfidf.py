@@ -4,6 +4,8 @@ Terms are kept as text: hashing them would merge different ones, and a vocabular
 have to fit on one machine.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +67,25 @@ def term_vocabulary(counts: DataFrame, documents: int) -> DataFrame:
     )
 
 
-def weigh_terms(counts: DataFrame, vocabulary: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add each term's ``weight``, at unit length per document. Unknown terms drop out first."""
-    known = skew_safe_join(counts, vocabulary.select("term", "idf"), "term")
-    return _with_unit_weight(known, "idf", key).select(*counts.columns, "weight")
+def weigh_terms(
+    counts: DataFrame, vocabulary: DataFrame, key: str = "doc_id", facts: Sequence[str] = ()
+) -> DataFrame:
+    """Add each term's ``weight``, at unit length per document. Unknown terms drop out first.
+
+    ``facts`` names columns of the vocabulary to add as well.
+    """
+    known = skew_safe_join(counts, vocabulary.select("term", "idf", *facts), "term")
+    return _with_unit_weight(known, "idf", key).select(*counts.columns, "weight", *facts)
+
+
+def merge_unshared_terms(weights: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Replace a document's terms of ``doc_freq`` 1 by a single one of their joint length.
+
+    They add only to its product with itself, so no cosine within the corpus changes. Most word
+    pairs are such terms. The new one begins with a space, which no real term does.
+    """
+    term = F.expr(f"IF(doc_freq > 1, term, ' ' || {key}) AS term")
+    return weights.groupBy(key, term).agg(F.expr("sqrt(sum(weight * weight)) AS weight"))
 
 
 def tfidf(corpus: DataFrame) -> DataFrame:
