@@ -1,12 +1,14 @@
 """A TF-IDF index that is fitted once, kept up to date, and searched without reading it whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import words_text
 from broadsheet.operators import deliveries, tfidf
 from broadsheet.operators.articles import METADATA_VALUES, with_words
 from broadsheet.operators.content import SIMILAR_ARTICLES, fill_lists
+from broadsheet.operators.joins import translate
+from broadsheet.operators.ordering import with_sort_code
 from broadsheet.operators.sparse_join import SparseJoin
 from broadsheet.sources.keyed import KeyedTables
 from broadsheet.workspace import materialize
@@ -63,12 +65,24 @@ class SavedIndex:
         articles = materialize(self.articles(wanted).select("doc_id", "terms"))
         sources = articles.selectExpr("doc_id", "inline(terms)")
         postings = self._lookup("postings", sources).where("weight > 0")
-        sides = sources, materialize(postings.select(sources.columns))
+        lowest = self._tables.notes[self._name][:k]
+        padding = articles.sparkSession.range(1).select(F.explode(_array(lowest, "string")))
+        # The search copies postings to many tiles, so they hold numbers in the order of their ids.
+        ids = postings.select("doc_id").union(articles.select("doc_id")).union(padding)
+        codes = with_sort_code(ids.distinct(), ["doc_id"], "id")
+        asked = materialize(translate(articles, "doc_id", codes, "id"))
+        sides = (
+            asked.selectExpr("id", "inline(terms)"),
+            materialize(translate(postings, "doc_id", codes, "id").select("id", "term", "weight")),
+        )
         nearest = SparseJoin(*(side.toDF("id", "feature", "weight") for side in sides)).top(k)
-        lowest = F.lit(self._tables.notes[self._name][:k]).cast("array<string>")
-        fillers = articles.select(F.col("doc_id").alias("src"), F.explode(lowest).alias("dst"))
-        return fill_lists(nearest, fillers, k).selectExpr(
-            "src AS doc_id", "rank", "dst AS neighbour_id", "least(score, 1D) AS cosine"
+        lowest = [row.id for row in codes.where(F.col("doc_id").isin(lowest)).collect()]
+        fillers = asked.select("id", F.explode(_array(lowest, "long"))).toDF("src", "dst")
+        return (
+            fill_lists(nearest, fillers, k)
+            .transform(translate, "src", codes.select("id", "doc_id"), "doc_id")
+            .transform(translate, "dst", codes.select("id", "doc_id"), "neighbour_id")
+            .selectExpr("doc_id", "rank", "neighbour_id", "least(score, 1D) AS cosine")
         )
 
     def _replace(self, changed: DataFrame) -> None:
@@ -91,6 +105,10 @@ class SavedIndex:
         return self._tables.lookup(f"{self._name}/{table}", keys)
 
 
+def _array(values: list, element_type: str) -> Column:
+    return F.lit(values).cast(f"array<{element_type}>")
+
+
 def _term_counts(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     corpus = with_words(articles, stop_words).withColumn("text", words_text("words"))
     return tfidf.corpus_terms(corpus)
