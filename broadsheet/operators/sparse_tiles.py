@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import exprs
-from broadsheet.operators.joins import skew_safe_join, union_all
+from broadsheet.operators.joins import TASK_ROWS, skew_safe_join, spread, union_all
 
 # The entries that fit a tile, and the products that are worth one.
 TILE_SOURCE_ENTRIES = 1_000_000
@@ -28,10 +28,15 @@ STRIP_PRODUCTS = 1 << 17
 
 
 class Grid(NamedTuple):
-    """Into how many parts the sources and the targets are hashed."""
+    """Into how many parts the sources and the targets are hashed.
+
+    Both sides together have so many ``entries``, and a single feature at most ``longest``.
+    """
 
     blocks: int
     shards: int
+    entries: int
+    longest: int
 
 
 class Lists:
@@ -78,16 +83,17 @@ def plan_grid(
     sides = sources.selectExpr("feature", "1 AS s", "0 AS t").union(
         targets.selectExpr("feature", "0", "1")
     )
-    # One row per power of two of a feature's sources.
+    # One row per power of two of a feature's sources, and one for the features of a single side.
     classes = (
         sides.groupBy("feature")
         .agg(*exprs("double(sum(s)) AS s", "double(sum(t)) AS t"))
-        .where("s > 0 AND t > 0")
-        .groupBy(F.expr("floor(log2(s))"))
-        .agg(*exprs("sum(s)", "sum(t)", "sum(s * t)"))
+        .groupBy(F.expr("IF(s > 0 AND t > 0, floor(log2(s)), -1)"))
+        .agg(*exprs("sum(s)", "sum(t)", "sum(s * t)", "max(s + t)"))
         .collect()
     )
-    _, probes, listed, products = np.array(sorted(classes), float).reshape(-1, 4).T
+    classes = np.array(sorted(classes), float).reshape(-1, 5)
+    sizes = int(classes[:, 1:3].sum()), int(classes[:, 4].max(initial=0))
+    probes, listed, products = classes[classes[:, 0] >= 0, 1:4].T
     cores = sources.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, int(products.sum() // MIN_TILE_PRODUCTS))
     fewest = max(1, worthwhile, math.ceil(probes.sum() / TILE_SOURCE_ENTRIES))
@@ -97,7 +103,7 @@ def plan_grid(
         needed = (listed * chance).sum()
         shards = max(1, math.ceil(needed / TILE_TARGET_ENTRIES))
         # A result travels as a row of its own, which costs as much as several packed entries.
-        return blocks * needed + shards * (probes.sum() + 4 * results), Grid(blocks, shards)
+        return blocks * needed + shards * (probes.sum() + 4 * results), Grid(blocks, shards, *sizes)
 
     return min(priced(fewest << doublings) for doublings in range(8))[1]
 
@@ -115,11 +121,7 @@ def join_in_tiles(
     Both sides have ``id``, ``feature`` and any further numbers, none null. ``marked`` lists pairs
     of ``src, dst`` for their tile to know about.
     """
-    lists = skew_safe_join(
-        _packed(sources, grid.blocks, "block", "sources"),
-        _packed(targets, grid.shards, "shard", "targets"),
-        "feature",
-    ).drop("feature")
+    lists = _joined_lists(sources, targets, grid).drop("feature")
     if marked is not None:
         places = _part("src", grid.blocks, "block"), _part("dst", grid.shards, "shard")
         marked = marked.selectExpr(*places, "src", "dst")
@@ -173,13 +175,32 @@ def _part(key: str, parts: int, name: str) -> str:
     return f"int(pmod(xxhash64(string({key})), {parts})) AS {name}"
 
 
-def _packed(entries: DataFrame, parts: int, part: str, name: str) -> DataFrame:
-    columns = [column for column in entries.columns if column != "feature"]
+def _joined_lists(sources: DataFrame, targets: DataFrame, grid: Grid) -> DataFrame:
+    """Each feature's list in every block with its list in every shard.
+
+    If each feature fits a task, one shuffle serves both packing and joining.
+    """
+    features_fit = grid.longest <= TILE_SOURCE_ENTRIES
+
+    def packed(entries: DataFrame, parts: int, part: str, name: str) -> DataFrame:
+        placed = entries.selectExpr("*", _part("id", parts, part))
+        keys = ["feature"] if features_fit else ["feature", part]
+        if grid.entries > TASK_ROWS:
+            return _packed(spread(placed, *keys, grows_to=grid.entries), part, name)
+        return _packed(placed.repartition(*keys), part, name)
+
+    blocks = packed(sources, grid.blocks, "block", "sources")
+    shards = packed(targets, grid.shards, "shard", "targets")
+    if features_fit:
+        return blocks.join(shards.hint("merge"), "feature")
+    return skew_safe_join(blocks, shards, "feature")
+
+
+def _packed(entries: DataFrame, part: str, name: str) -> DataFrame:
+    columns = [column for column in entries.columns if column not in ("feature", part)]
     arrays = ", ".join(f"entries.{column} AS {column}" for column in columns)
     return (
-        entries.selectExpr("*", _part("id", parts, part))
-        .repartition("feature", part)
-        .groupBy("feature", part)
+        entries.groupBy("feature", part)
         .agg(F.collect_list(F.struct(*columns)).alias("entries"))
         .selectExpr("feature", part, f"struct({arrays}) AS {name}")
     )
