@@ -108,13 +108,23 @@ class SparseJoin:
             found.append(best)
         return union_all(found)
 
-    def pairs(self, min_score: float = 0.0, where: str = "true") -> DataFrame:
-        """All matches with at least ``min_score``. ``where`` is a condition on ``src, dst``."""
+    def pairs(
+        self, min_score: float = 0.0, where: str = "true", names: DataFrame | None = None
+    ) -> DataFrame:
+        """All matches with at least ``min_score``. ``where`` is a condition on ``src, dst``.
+
+        Given ``names``, the ``name`` of every ``id``, they also have ``src_name`` and ``dst_name``.
+        Where matches far outnumber the ids, that shuffles much less than joining those afterwards.
+        """
         search, targets = partial(_pairs, self._limits, min_score - TIE_MARGIN), self._targets
-        found = []
+        found, schema = [], self._schema
+        if names is not None:
+            name_type = names.schema["name"].dataType.simpleString()
+            schema += f", src_name {name_type}, dst_name {name_type}"
         for sources, _, are_wide in self._groups:
             grid = plan_grid(sources, targets, are_wide=are_wide)
-            found.append(join_in_tiles(sources, targets, grid, search, self._schema, self._exclude))
+            pairs = join_in_tiles(sources, targets, grid, search, schema, self._exclude, names)
+            found.append(pairs)
         return union_all(found).where(where).where(reaches("score", min_score))
 
 
@@ -125,7 +135,8 @@ def _top(limits: Limits, k: int, share: float, tile: Tile) -> Iterator[dict]:
 
 def _pairs(limits: Limits, floor: float, tile: Tile) -> Iterator[dict]:
     for matches in _search(tile, limits, None).pairs(floor):
-        yield _with_ids(matches, tile)
+        ends = zip(("src_name", "dst_name"), tile.names, (matches.src, matches.dst))
+        yield _with_ids(matches, tile) | {end: names.take(places) for end, names, places in ends}
 
 
 def _search(tile: Tile, limits: Limits, k: int | None) -> TileSearch:

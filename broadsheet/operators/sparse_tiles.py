@@ -65,11 +65,15 @@ class Lists:
 
 
 class Tile(NamedTuple):
-    """Both sides' lists for the same features, and the places of the marked ``src`` and ``dst``."""
+    """Both sides' lists for the same features, and the places of the marked ``src`` and ``dst``.
+
+    ``names`` has those of both sides' sorted ids, if any were given.
+    """
 
     sources: Lists
     targets: Lists
     marked: tuple[np.ndarray, np.ndarray]
+    names: tuple[pa.Array, ...] = ()
 
 
 def plan_grid(
@@ -115,21 +119,29 @@ def join_in_tiles(
     reduce: Callable[[Tile], Iterable[dict]],
     schema: str,
     marked: DataFrame | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``reduce`` makes of each tile in which the sides share a feature.
 
     Both sides have ``id``, ``feature`` and any further numbers, none null. ``marked`` lists pairs
-    of ``src, dst`` for their tile to know about.
+    of ``src, dst`` for their tile to know about, and ``names`` the ``name`` of every ``id``.
     """
     lists = _joined_lists(sources, targets, grid).drop("feature")
+    notes = []
     if marked is not None:
         places = _part("src", grid.blocks, "block"), _part("dst", grid.shards, "shard")
-        marked = marked.selectExpr(*places, "src", "dst")
+        notes.append(marked.selectExpr(*places, "src", "dst"))
+    if names is not None:
+        lines = ("block", grid.blocks), ("shard", grid.shards)
+        for (own, parts), (other, count) in (lines, lines[::-1]):
+            places = _part("id", parts, own), f"explode(sequence(0, {count - 1})) AS {other}"
+            notes.append(names.selectExpr(*places, "id", "name"))
+    for rows in notes:
         # Runs of null lists would take quadratic time to convert to Arrow, so these are empty.
         for side in ("sources", "targets"):
             empty = (F.array().cast(f.dataType).alias(f.name) for f in lists.schema[side].dataType)
-            marked = marked.withColumn(side, F.struct(*empty))
-        lists = union_all([lists, marked])
+            rows = rows.withColumn(side, F.struct(*empty))
+        lists = union_all([lists, rows])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tile := _unpacked(batches):
@@ -208,6 +220,7 @@ def _packed(entries: DataFrame, part: str, name: str) -> DataFrame:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Tile | None:
     sides, ends = {"sources": {}, "targets": {}}, {"src": [], "dst": []}
+    named = {"id": [], "name": []}
     for batch in batches:
         is_marked = pc.equal(pc.list_value_length(batch["sources"].field("id")), 0)
         for side, columns in sides.items():
@@ -215,8 +228,9 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Tile | None:
             for field, values in zip(lists.type, lists.flatten() if len(lists) else ()):
                 columns.setdefault(field.name, []).append(values)
         if is_marked.true_count:
-            for end, chunks in ends.items():
-                chunks.append(batch[end].filter(is_marked))
+            for column, chunks in (ends | named).items():
+                if column in batch.column_names:
+                    chunks.append(batch[column].filter(is_marked))
     if not sides["sources"]:
         return None
     sources, targets = map(Lists, sides.values())
@@ -225,4 +239,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Tile | None:
         for chunks, lists in zip(ends.values(), (sources, targets))
     )
     is_here = (src >= 0) & (dst >= 0)
-    return Tile(sources, targets, (src[is_here], dst[is_here]))
+    tile = Tile(sources, targets, (src[is_here], dst[is_here]))
+    if not named["id"]:
+        return tile
+    ids, names = map(pa.concat_arrays, named.values())
+    return tile._replace(names=tuple(names.take(pc.index_in(side.ids, ids)) for side in tile[:2]))
