@@ -24,11 +24,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.scores import TIE_MARGIN, best_first, reaches
+from broadsheet.functions.scores import TIE_MARGIN, reaches
 from broadsheet.operators.joins import skew_safe_join, union_all
-from broadsheet.operators.ordering import first_per_group
 from broadsheet.operators.sparse_search import Matches, TileSearch
-from broadsheet.operators.sparse_tiles import Tile, join_in_tiles, plan_grid
+from broadsheet.operators.sparse_tiles import Best, Tile, join_in_tiles, plan_grid
 from broadsheet.workspace import materialize
 
 # The share of the best scores that an approximate search is sure to reach.
@@ -99,13 +98,10 @@ class SparseJoin:
         if not 0 < share <= 1:
             raise ValueError(f"share must be above 0 and at most 1, not {share}")
         search, schema = partial(_top, self._limits, k, share), f"{self._schema}, rank INT"
-        found = []
+        found, targets, exclude = [], self._targets, self._exclude
         for sources, count, are_wide in self._groups:
-            grid = plan_grid(sources, self._targets, count * k, are_wide)
-            best = join_in_tiles(sources, self._targets, grid, search, schema, self._exclude)
-            if grid.shards > 1:
-                best = first_per_group(best, "src", best_first("score", "dst"), k)
-            found.append(best)
+            grid, best = plan_grid(sources, targets, count * k, are_wide), Best(k, count)
+            found.append(join_in_tiles(sources, targets, grid, search, schema, exclude, best=best))
         return union_all(found)
 
     def pairs(
@@ -129,7 +125,7 @@ class SparseJoin:
 
 
 def _top(limits: Limits, k: int, share: float, tile: Tile) -> Iterator[dict]:
-    for matches, ranks in _search(tile, limits, k).top(share):
+    for matches, ranks in _search(tile, limits, k).top(share, tile.floors):
         yield {**_with_ids(matches, tile), "rank": ranks}
 
 

@@ -112,21 +112,26 @@ class TileSearch:
         # Complex numbers sort by their real part first, so one search finds list and depth.
         self._heads = owners - 1j * tails[self._listed[self._starts[owners] + numbers * chunk]]
 
-    def top(self, share: float) -> Iterator[tuple[Matches, np.ndarray]]:
-        """Each source's ``k`` best matches and their ranks."""
+    def top(
+        self, share: float, known: np.ndarray | None = None
+    ) -> Iterator[tuple[Matches, np.ndarray]]:
+        """Each source's ``k`` best matches and their ranks, from any ``known`` floor up."""
         k, sources = self._k, self._sources
+        known = np.zeros(len(sources.sizes)) if known is None else known
         for low, high, rare in self._rare_sums(2 * k * sources.sizes):
             lists = self._lists(low, high)
             if not len(lists):
-                yield _best(rare, k)
+                yield _best(rare.take(rare.score >= known[rare.src]), k)
                 continue
-            # The k-th score among a few good pairs is one that every true match must reach.
-            leaders = np.minimum(self._sizes[lists], [2 * k, 0])
-            seen, so_far = self._with_common(rare, low, high, leaders)
-            chosen = np.sort(_leading(so_far, 2 * k)[0])
-            estimate, ranks = _best(self._complete(seen.take(chosen)), k)
-            floors = np.zeros(high - low)
-            floors[estimate.src[ranks == k] - low] = estimate.score[ranks == k] - TIE_MARGIN
+            floors, leaders = np.maximum(known[low:high], 0), 0
+            if sources.sizes[low:high][floors == 0].any():
+                # The k-th score among a few good pairs is one that every true match must reach.
+                leaders = np.minimum(self._sizes[lists], [2 * k, 0])
+                seen, so_far = self._with_common(rare, low, high, leaders)
+                chosen = np.sort(_leading(so_far, 2 * k)[0])
+                estimate, ranks = _best(self._complete(seen.take(chosen)), k)
+                last = estimate.take(ranks == k)
+                np.maximum.at(floors, last.src - low, last.score - TIE_MARGIN)
             depths = np.maximum(leaders, self._depths(low, high, floors / share))
             for found in self._reaching(rare, low, floors, depths):
                 yield _best(found, k)

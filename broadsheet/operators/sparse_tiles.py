@@ -4,10 +4,16 @@ Sources are hashed into *blocks* and targets into *shards*. A feature's entries
 packed into a list, and the lists are joined. A *tile*, one block with one shard, thus gets each
 list that it needs once, however many of its sources use it. Pairs exist only inside the tile's
 task, a strip of sources at a time. More data makes more tiles, not larger ones.
+
+A common feature's list is needed by every block, so its copies grow with the square of the data.
+Where there would be many, both sides are stored once instead, and the tiles pick their lists from
+the stored parts (``crossing``).
 """
 
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +21,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from broadsheet.functions.scores import best_first
 from broadsheet.functions.sql import exprs
+from broadsheet.operators import crossing
 from broadsheet.operators.joins import TASK_ROWS, skew_safe_join, spread, union_all
+from broadsheet.operators.ordering import first_per_group
 
 # The entries that fit a tile, and the products that are worth one.
 TILE_SOURCE_ENTRIES = 1_000_000
 TILE_TARGET_ENTRIES = 8_000_000
 MIN_TILE_PRODUCTS = 500_000
+# Beyond this many copies of targets' entries, the lists are worth storing.
+MIN_STORED_COPIES = 500_000
+# The entries of a stored shard, and the best matches that a task keeps from shard to shard.
+STORED_SHARD_ENTRIES = 2_000_000
+HELD_MATCHES = 1_000_000
 # A strip has about this many products.
 STRIP_PRODUCTS = 1 << 17
 
@@ -30,13 +45,23 @@ STRIP_PRODUCTS = 1 << 17
 class Grid(NamedTuple):
     """Into how many parts the sources and the targets are hashed.
 
-    Both sides together have so many ``entries``, and a single feature at most ``longest``.
+    Both sides together have so many ``entries``, and a single feature at most ``longest``. The
+    targets have ``listed`` entries, of which all tiles together need so many ``copies``.
     """
 
     blocks: int
     shards: int
     entries: int
     longest: int
+    listed: int
+    copies: int
+
+
+class Best(NamedTuple):
+    """Asks for only the ``k`` best rows of each of so many ``sources``."""
+
+    k: int
+    sources: int
 
 
 class Lists:
@@ -57,6 +82,15 @@ class Lists:
             for name in list(packed)
         }
 
+    def only(self, features: np.ndarray) -> "Lists":
+        """The lists of some features, in that order. The ``ids`` all stay."""
+        chosen, sizes = copy.copy(self), self.sizes[features]
+        entries = ranges(self.starts[features], sizes)[1]
+        chosen.sizes, chosen.starts = sizes, np.cumsum(sizes) - sizes
+        chosen.owners = self.owners[entries]
+        chosen.values = {name: values[entries] for name, values in self.values.items()}
+        return chosen
+
     def by_owner(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The feature and the place of each entry of ``features``, in the order of their owners."""
         lists, entries = ranges(self.starts[features], self.sizes[features])
@@ -67,13 +101,24 @@ class Lists:
 class Tile(NamedTuple):
     """Both sides' lists for the same features, and the places of the marked ``src`` and ``dst``.
 
-    ``names`` has those of both sides' sorted ids, if any were given.
+    ``names`` has those of both sides' sorted ids, if any were given. ``floors`` has the score that
+    each source's matches must reach, if other tiles have shown that.
     """
 
     sources: Lists
     targets: Lists
     marked: tuple[np.ndarray, np.ndarray]
     names: tuple[pa.Array, ...] = ()
+    floors: np.ndarray | None = None
+
+
+class _Part(NamedTuple):
+    """A stored block or shard: a list for each of its features, and any marked pairs and names."""
+
+    features: pa.Array
+    lists: Lists
+    marked: list[pa.ChunkedArray]
+    names: tuple[pa.Array, ...]
 
 
 def plan_grid(
@@ -96,7 +141,7 @@ def plan_grid(
         .collect()
     )
     classes = np.array(sorted(classes), float).reshape(-1, 5)
-    sizes = int(classes[:, 1:3].sum()), int(classes[:, 4].max(initial=0))
+    sizes = int(classes[:, 1:3].sum()), int(classes[:, 4].max(initial=0)), int(classes[:, 2].sum())
     probes, listed, products = classes[classes[:, 0] >= 0, 1:4].T
     cores = sources.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, int(products.sum() // MIN_TILE_PRODUCTS))
@@ -107,7 +152,8 @@ def plan_grid(
         needed = (listed * chance).sum()
         shards = max(1, math.ceil(needed / TILE_TARGET_ENTRIES))
         # A result travels as a row of its own, which costs as much as several packed entries.
-        return blocks * needed + shards * (probes.sum() + 4 * results), Grid(blocks, shards, *sizes)
+        price = blocks * needed + shards * (probes.sum() + 4 * results)
+        return price, Grid(blocks, shards, *sizes, int(blocks * needed))
 
     return min(priced(fewest << doublings) for doublings in range(8))[1]
 
@@ -120,12 +166,87 @@ def join_in_tiles(
     schema: str,
     marked: DataFrame | None = None,
     names: DataFrame | None = None,
+    best: Best | None = None,
 ) -> DataFrame:
     """The rows that ``reduce`` makes of each tile in which the sides share a feature.
 
     Both sides have ``id``, ``feature`` and any further numbers, none null. ``marked`` lists pairs
     of ``src, dst`` for their tile to know about, and ``names`` the ``name`` of every ``id``.
+    To be merged into the ``best`` of all tiles, rows have ``src, dst, score`` and last ``rank``.
     """
+    found = _from_stored_lists(sources, targets, grid, reduce, schema, marked, names, best)
+    if found is None:
+        found = _from_copies(sources, targets, grid, reduce, schema, marked, names), grid.shards
+    rows, tasks_per_source = found
+    if best and tasks_per_source > 1:
+        return first_per_group(rows, "src", best_first("score", "dst"), best.k)
+    return rows
+
+
+def _from_stored_lists(
+    sources: DataFrame,
+    targets: DataFrame,
+    grid: Grid,
+    reduce: Callable[[Tile], Iterable[dict]],
+    schema: str,
+    marked: DataFrame | None,
+    names: DataFrame | None,
+    best: Best | None,
+) -> tuple[DataFrame, int] | None:
+    """The rows and how many tasks see each source, unless the lists are better copied.
+
+    They are if the copies are few, if a tile needs little of its shard, or if a single vector makes
+    its part too large for a task.
+    """
+    cores = sources.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(grid.listed / STORED_SHARD_ENTRIES)
+    merges = best is not None and shards > 1
+    blocks = max(
+        min(cores, grid.blocks * grid.shards),
+        math.ceil((grid.entries - grid.listed) / TILE_SOURCE_ENTRIES),
+        math.ceil(best.k * best.sources / HELD_MATCHES) if merges else 1,
+    )
+    if grid.copies <= max(MIN_STORED_COPIES, blocks * grid.listed / crossing.READS_PER_COPY):
+        return None
+
+    def placed(entries: DataFrame, parts: int, *notes: DataFrame | None) -> DataFrame:
+        given = [entries.where("feature IS NOT NULL"), *(n for n in notes if n is not None)]
+        return union_all(given).selectExpr("*", _part("id", parts, "part"))
+
+    pairs = None if marked is None else marked.selectExpr("src AS id", "dst")
+    sides = placed(sources, blocks, pairs, names), placed(targets, shards, names)
+    if any(crossing.largest_part(side) > TILE_TARGET_ENTRIES for side in sides):
+        return None
+
+    def run(block: _Part | None, parts: Iterator[_Part | None]) -> Iterator[dict | pa.RecordBatch]:
+        if block is None:
+            return
+        tiles = filter(None, (_tile_of(block, shard) for shard in parts if shard))
+        if merges:
+            leaders = crossing.BestRows(block.lists.ids, "src", "dst", best.k)
+            for tile in tiles:
+                leaders.add(reduce(tile._replace(floors=leaders.floors)))
+            yield from leaders.ranked()
+        else:
+            for tile in tiles:
+                yield from reduce(tile)
+
+    packs = (partial(_pack, to_arrow_type(s.schema["id"].dataType)) for s in (sources, targets))
+    stored = map(crossing.store_parts, sides, (blocks, shards), packs)
+    tasks = crossing.tasks_per_block(shards)
+    return crossing.cross_parts(*stored, tasks, run, schema), tasks
+
+
+def _from_copies(
+    sources: DataFrame,
+    targets: DataFrame,
+    grid: Grid,
+    reduce: Callable[[Tile], Iterable[dict]],
+    schema: str,
+    marked: DataFrame | None,
+    names: DataFrame | None,
+) -> DataFrame:
+    """The rows of tiles that each get a copy of the lists they need."""
     lists = _joined_lists(sources, targets, grid).drop("feature")
     notes = []
     if marked is not None:
@@ -218,6 +339,54 @@ def _packed(entries: DataFrame, part: str, name: str) -> DataFrame:
     )
 
 
+def _pack(id_type: pa.DataType, rows: pa.Table) -> _Part | None:
+    """A part's entries as lists. Its rows without a feature are marked pairs or names."""
+    entries = rows.drop([name for name in ("dst", "name") if name in rows.column_names])
+    notes = rows.filter(rows["feature"].is_null())
+    if len(notes) == len(rows):
+        return None
+    if len(notes):
+        entries = entries.filter(entries["feature"].is_valid())
+    features = entries["feature"].dictionary_encode().combine_chunks()
+    order = stable_order(features.indices.to_numpy())
+    offsets = np.r_[0, np.cumsum(np.bincount(features.indices))]
+    columns = {name: entries[name] for name in entries.column_names if name != "feature"}
+    columns["id"] = columns["id"].cast(id_type)
+    lists = Lists(
+        {
+            name: [pa.LargeListArray.from_arrays(offsets, values.combine_chunks().take(order))]
+            for name, values in columns.items()
+        }
+    )
+    marked, names = [], ()
+    if "dst" in notes.column_names:
+        marked = notes.select(["id", "dst"]).drop_null().columns
+    if "name" in notes.column_names:
+        named = notes.filter(notes["name"].is_valid())
+        names = (named["name"].combine_chunks().take(pc.index_in(lists.ids, named["id"])),)
+    return _Part(features.dictionary, lists, marked, names)
+
+
+def _tile_of(block: _Part, shard: _Part) -> Tile | None:
+    in_block = pc.index_in(shard.features, block.features).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(in_block >= 0)
+    if not len(shared):
+        return None
+    sides = block.lists.only(in_block[shared]), shard.lists.only(shared)
+    ends = [end.chunks for end in block.marked] or [[], []]
+    return Tile(*sides, _places(ends, sides), block.names + shard.names)
+
+
+def _places(ends: Iterable[list[pa.Array]], sides: Iterable[Lists]) -> tuple[np.ndarray, ...]:
+    """The places of marked pairs among both sides' ids; those with an end elsewhere drop out."""
+    src, dst = (
+        pc.index_in(pa.chunked_array(chunks or [lists.ids[:0]]), lists.ids).fill_null(-1).to_numpy()
+        for chunks, lists in zip(ends, sides)
+    )
+    is_here = (src >= 0) & (dst >= 0)
+    return src[is_here], dst[is_here]
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Tile | None:
     sides, ends = {"sources": {}, "targets": {}}, {"src": [], "dst": []}
     named = {"id": [], "name": []}
@@ -234,12 +403,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Tile | None:
     if not sides["sources"]:
         return None
     sources, targets = map(Lists, sides.values())
-    src, dst = (
-        pc.index_in(pa.chunked_array(chunks or [lists.ids[:0]]), lists.ids).fill_null(-1).to_numpy()
-        for chunks, lists in zip(ends.values(), (sources, targets))
-    )
-    is_here = (src >= 0) & (dst >= 0)
-    tile = Tile(sources, targets, (src[is_here], dst[is_here]))
+    tile = Tile(sources, targets, _places(ends.values(), (sources, targets)))
     if not named["id"]:
         return tile
     ids, names = map(pa.concat_arrays, named.values())
