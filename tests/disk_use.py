@@ -1,8 +1,10 @@
 """How much a piece of work leaves on the disks of a local session."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from time import sleep
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -25,3 +27,24 @@ def bytes_added(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     before = sizes()
     yield lambda: sum(size for path, size in sizes().items() if path not in before)
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files seen during ``work``, also of those that it frees again."""
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders, sizes = [Path(folder) for folder in local], {}
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, is_done = files(), False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while not is_done:
+            sleep(0.05)
+            is_done = running.done()
+            for path in files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    running.result()
+    return sum(sizes.values())
