@@ -6,24 +6,30 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import exprs
 from broadsheet.operators.content import ContentIndex, seed_events
 from broadsheet.operators.interactions import PAIR
-from broadsheet.operators.joins import skew_safe_join
+from broadsheet.operators.joins import sift, skew_safe_join, split_by_presence
 from broadsheet.operators.neighbourhood import LIST_LENGTH
 from broadsheet.operators.ordering import best_per_user
 from broadsheet.workspace import materialize
 
+# A reader with up to this many candidates is blended inside one task.
+MAX_CANDIDATES_IN_ONE_TASK = 10_000
+_KINDS = ("cf", "content")
+
 
 def content_candidates(events: DataFrame, reads: DataFrame, corpus: DataFrame) -> DataFrame:
     """Articles outside ``reads`` that are close to a reader's latest ones in ``corpus``.
 
     The ``score`` is the highest cosine with any of these seeds.
     """
-    described = skew_safe_join(events, corpus.select("doc_id"), "doc_id", "left_semi")
+    described, _ = split_by_presence(events, corpus.select("doc_id"), "doc_id")
     seeds = materialize(seed_events(described).select(*PAIR).distinct())
+    close = skew_safe_join(seeds, ContentIndex(corpus).neighbours(of=seeds, pad=False), "doc_id")
+    close = materialize(close.selectExpr("user_id", "neighbour_id AS doc_id", "cosine"))
+    perhaps_close, _ = sift(reads, close, PAIR)
     return (
-        skew_safe_join(seeds, ContentIndex(corpus).neighbours(of=seeds, pad=False), "doc_id")
-        .groupBy("user_id", F.expr("neighbour_id AS doc_id"))
+        close.groupBy(*PAIR)
         .agg(F.expr("max(cosine) AS score"))
-        .join(reads, PAIR, "left_anti")
+        .join(perhaps_close, PAIR, "left_anti")
     )
 
 
@@ -35,19 +41,38 @@ def blend(
     The kinds have different scales, so each is first divided by the reader's highest. An article
     that one recommender did not propose scores 0 there.
     """
-    candidates = materialize(
-        collaborative.selectExpr(*PAIR, "score AS cf", "0D AS content")
-        .union(content.selectExpr(*PAIR, "0D", "score"))
-        .groupBy(*PAIR)
-        .agg(*exprs("max(cf) AS cf", "max(content) AS content"))
+    proposed = materialize(
+        collaborative.selectExpr(*PAIR, "score AS cf", "0D AS content").union(
+            content.selectExpr(*PAIR, "0D", "score")
+        )
     )
-    # Tied seeds can give a reader any number of candidates, so no window brings them together.
-    kinds = ("cf", "content")
-    highest = candidates.groupBy("user_id").agg(*(F.max(k).alias(f"top_{k}") for k in kinds))
-    scaled = (f"coalesce(try_divide({kind}, top_{kind}), 0) AS {kind}_score" for kind in kinds)
+    # Tied seeds can give a reader any number of candidates, so no window brings those together.
+    is_crowded = f"count > {MAX_CANDIDATES_IN_ONE_TASK} OR user_id IS NULL"
+    crowded = materialize(proposed.groupBy("user_id").count().where(is_crowded))
+    if crowded.isEmpty():
+        return _blend_in_place(proposed, n, cf_weight)
+    many, few = sift(proposed, crowded, ["user_id"])
+    many = materialize(_once_per_pair(many))
+    highest = many.groupBy("user_id").agg(*(F.max(kind).alias(f"top_{kind}") for kind in _KINDS))
+    lists = _best_blends(skew_safe_join(many, highest, "user_id", "left"), n, cf_weight)
+    return lists.union(_blend_in_place(few, n, cf_weight))
+
+
+def _blend_in_place(proposed: DataFrame, n: int, cf_weight: float) -> DataFrame:
+    """One shuffle by reader serves the merging, the scaling and the ranking."""
+    highest = (f"max({kind}) OVER (PARTITION BY user_id) AS top_{kind}" for kind in _KINDS)
+    candidates = _once_per_pair(proposed.repartition("user_id"))
+    return _best_blends(candidates.selectExpr("*", *highest), n, cf_weight)
+
+
+def _once_per_pair(proposed: DataFrame) -> DataFrame:
+    return proposed.groupBy(*PAIR).agg(*exprs("max(cf) AS cf", "max(content) AS content"))
+
+
+def _best_blends(candidates: DataFrame, n: int, cf_weight: float) -> DataFrame:
+    scaled = (f"coalesce(try_divide({kind}, top_{kind}), 0) AS {kind}_score" for kind in _KINDS)
     return (
-        skew_safe_join(candidates, highest, "user_id", "left")
-        .selectExpr(*PAIR, *scaled)
+        candidates.selectExpr(*PAIR, *scaled)
         .selectExpr("*", f"{cf_weight}D * cf_score + {1 - cf_weight}D * content_score AS score")
         .transform(best_per_user, n)
         .select("user_id", "rank", "doc_id", "score", "cf_score", "content_score")
