@@ -15,6 +15,8 @@ from broadsheet.workspace import materialize
 
 # So many of the lowest ids are noted, to fill short lists with. No list may be longer.
 MAX_NEIGHBOURS = 1_000
+# About what one term of one article takes in a saved table.
+ENTRY_BYTES = 16
 
 
 class SavedIndex:
@@ -31,12 +33,16 @@ class SavedIndex:
     def fit(self, articles: DataFrame, stop_words: DataFrame) -> None:
         """Index articles with one row of metadata per ``doc_id``, in place of any earlier ones."""
         stop_words = self._write("stop_words", stop_words.select("word"), "word")
-        articles = materialize(articles.selectExpr("doc_id", *METADATA_VALUES, "false AS is_new"))
-        counts = materialize(_term_counts(articles, stop_words))
+        articles = articles.selectExpr("doc_id", *METADATA_VALUES, "false AS is_new")
+        # While they are weighed, terms carry a number instead of their article's long id.
+        articles = materialize(articles.withColumn("id", F.monotonically_increasing_id()))
+        counts = materialize(_term_counts(articles, stop_words, "id"))
         vocabulary = tfidf.term_vocabulary(counts, articles.count()).select("term", "idf")
         vocabulary = self._write("vocabulary", vocabulary, "term")
-        postings = self._write("postings", _postings(counts, vocabulary), "term")
-        self._write("articles", _with_terms(articles, postings), "doc_id")
+        weighed = _with_terms(articles, _postings(counts, vocabulary, "id"), "id").drop("id")
+        size = ENTRY_BYTES * counts.count()
+        entries = self._write("articles", weighed, "doc_id", size).selectExpr("*", "inline(terms)")
+        self._write("postings", entries.select("term", "doc_id", "weight"), "term", size)
         self._tables.notes[self._name] = _lowest_ids(articles)
 
     def add(self, delivered: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ class SavedIndex:
             raise ValueError(f"A saved index lists at most {MAX_NEIGHBOURS} neighbours")
         articles = materialize(self.articles(wanted).select("doc_id", "terms"))
         sources = articles.selectExpr("doc_id", "inline(terms)")
-        postings = self._lookup("postings", sources).where("weight > 0")
+        postings = materialize(self._lookup("postings", sources).where("weight > 0"))
         lowest = self._tables.notes[self._name][:k]
         padding = articles.sparkSession.range(1).select(F.explode(_array(lowest, "string")))
         # The search copies postings to many tiles, so they hold numbers in the order of their ids.
@@ -98,8 +104,8 @@ class SavedIndex:
         lowest = {*self._tables.notes[self._name], *_lowest_ids(changed)}
         self._tables.notes[self._name] = sorted(lowest)[:MAX_NEIGHBOURS]
 
-    def _write(self, table: str, rows: DataFrame, by: str) -> DataFrame:
-        return self._tables.write(f"{self._name}/{table}", rows, by)
+    def _write(self, table: str, rows: DataFrame, by: str, size: int = 0) -> DataFrame:
+        return self._tables.write(f"{self._name}/{table}", rows, by, part_bytes=size)
 
     def _lookup(self, table: str, keys: DataFrame) -> DataFrame:
         return self._tables.lookup(f"{self._name}/{table}", keys)
@@ -109,18 +115,18 @@ def _array(values: list, element_type: str) -> Column:
     return F.lit(values).cast(f"array<{element_type}>")
 
 
-def _term_counts(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _term_counts(articles: DataFrame, stop_words: DataFrame, key: str = "doc_id") -> DataFrame:
     corpus = with_words(articles, stop_words).withColumn("text", words_text("words"))
-    return tfidf.corpus_terms(corpus)
+    return tfidf.corpus_terms(corpus, key)
 
 
-def _postings(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return tfidf.weigh_terms(counts, vocabulary).select("term", "doc_id", "weight")
+def _postings(counts: DataFrame, vocabulary: DataFrame, key: str = "doc_id") -> DataFrame:
+    return tfidf.weigh_terms(counts, vocabulary, key).select("term", key, "weight")
 
 
-def _with_terms(articles: DataFrame, postings: DataFrame) -> DataFrame:
-    terms = postings.groupBy("doc_id").agg(F.expr("collect_list(struct(term, weight)) AS terms"))
-    return articles.join(terms, "doc_id", "left")
+def _with_terms(articles: DataFrame, postings: DataFrame, key: str = "doc_id") -> DataFrame:
+    terms = postings.groupBy(key).agg(F.expr("collect_list(struct(term, weight)) AS terms"))
+    return articles.join(terms, key, "left")
 
 
 def _lowest_ids(articles: DataFrame) -> list[str]:
